@@ -66,8 +66,8 @@ def all_raw_values(sections: Column) -> Column:
 def resolve(raw: Column) -> Column:
     """A section's raw values with ``%%`` and ``%(key)s`` filled in; null if unreadable.
 
-    Each pass settles the values that point only to settled ones. A stray ``%``, a missing key or a
-    circle of pointers never settles, and spoils no value that does not use it.
+    Each pass settles the values that point only to settled ones, until a pass adds none. A stray
+    ``%``, a missing key or a circle of pointers never settles, and spoils no value that does not use it.
     """
 
     def fill_in(value: Column, settled: Column) -> Column:
@@ -75,15 +75,19 @@ def resolve(raw: Column) -> Column:
         filled = F.aggregate(pieces, F.lit(""), lambda text, piece: F.concat(text, _meaning(piece, settled)))
         return F.when(value.contains("%"), filled).otherwise(value)
 
+    def next_pass(values: Column, state: Column) -> Column:
+        filled = F.transform_values(values, lambda _, value: fill_in(value, state["settled"]))
+        advanced = let(filled, lambda settled: progress(settled, state["count"]))
+        return F.when(state["count"] > state["count_before"], advanced).otherwise(state)
+
+    def progress(settled: Column, count_before: Column) -> Column:
+        return record(settled=settled, count=F.size(F.array_compact(F.map_values(settled))), count_before=count_before)
+
     def settle(values: Column) -> Column:
         texts = F.map_values(values)
-        passes = F.sequence(F.lit(0), F.size(F.filter(texts, lambda text: text.contains("%("))))
-        settled = F.aggregate(
-            passes,
-            F.lit(None).cast("map<string,string>"),
-            lambda so_far, _: F.transform_values(values, lambda _, value: fill_in(value, so_far)),
-        )
-        return F.when(F.concat_ws("", texts).contains("%"), settled).otherwise(values)
+        start = progress(F.create_map().cast("map<string,string>"), F.lit(-1))
+        end = F.aggregate(texts, start, lambda state, _: next_pass(values, state))
+        return F.when(F.concat_ws("", texts).contains("%"), end["settled"]).otherwise(values)
 
     return let(raw, settle)
 

@@ -71,20 +71,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     if core.row_count <= limit:
         return _search_parts(core.rows.withColumn("part", F.lit(0)), tasks=1)
 
-    colours = _colours(core.rows)
-    closed = colours.where(F.col("colour.ahead") == F.col("colour.behind"))
-    smallest = closed.groupBy("colour").agg(F.min("node").alias("component"))
-    found = lookup_join(closed, smallest, "colour").select("node", "component")
+    parts = checkpoint(_edges_within(core.rows, _colours(core.rows)))
+    members = parts.where("is_component").select(F.col("src").alias("node"), "part").distinct()
+    smallest = members.groupBy("part").agg(F.min("node").alias("component"))
+    found = lookup_join(members, smallest, "part").drop("part")
 
-    parts = checkpoint(_edges_within(core.rows, colours.where(F.col("colour.ahead") != F.col("colour.behind"))))
-    large = measure(parts.groupBy("part").count().where(F.col("count") > limit).select("part"))
-    searched = _search_parts(lookup_join(parts, large, "part", "anti"), tasks=2 * core.row_count // limit)
-    rest = strong_components(lookup_join(parts, large, "part", "semi").select("src", "dst"))
-    return found.union(searched).union(rest)
+    undecided = parts.where("NOT is_component")
+    large = measure(undecided.groupBy("part").count().where(F.col("count") > limit).select("part"))
+    searched = _search_parts(lookup_join(undecided, large, "part", "anti"), tasks=2 * core.row_count // limit)
+    if large.row_count:
+        searched = searched.union(strong_components(lookup_join(undecided, large, "part", "semi").select("src", "dst")))
+    return found.union(searched)
 
 
 def _colours(edges: DataFrame) -> DataFrame:
-    """Per ``node``, a ``colour``: the first node ahead of it and the first behind it, in hash order.
+    """Per ``node``, its colour: the first node ``ahead`` of it and the first ``behind`` it, in hash order.
 
     Hash order makes a split as good as a random one, however the nodes are named.
     """
@@ -98,8 +99,8 @@ def _colours(edges: DataFrame) -> DataFrame:
     )
     labels = _least_reachable(edges.select(F.inline(both_ways)))
     forward, least = F.col("node.forward"), F.col("label.name")
-    colour = record(ahead=F.max(F.when(forward, least)), behind=F.max(F.when(~forward, least)))
-    return checkpoint(labels.groupBy(F.col("node.name").alias("node")).agg(colour.alias("colour")))
+    ends = F.max(F.when(forward, least)).alias("ahead"), F.max(F.when(~forward, least)).alias("behind")
+    return checkpoint(labels.groupBy(F.col("node.name").alias("node")).agg(*ends))
 
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
@@ -127,10 +128,14 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
 
 
 def _edges_within(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """The edges whose ends have the same colour, which is their ``part``."""
-    coloured = lookup_join(edges, colours.toDF("src", "part"), "src")
-    coloured = lookup_join(coloured, colours.toDF("dst", "other_part"), "dst")
-    return coloured.where(F.col("part") == F.col("other_part")).select("src", "dst", "part")
+    """The edges whose ends have the same colour, which is their ``part``.
+
+    A part ``is_component`` if one node is both ahead of and behind all its nodes.
+    """
+    part, is_component = F.to_json(F.array("ahead", "behind")), F.col("ahead") == F.col("behind")
+    coloured = lookup_join(edges, colours.select("node", part, is_component).toDF("src", "part", "is_component"), "src")
+    coloured = lookup_join(coloured, colours.select("node", part).toDF("dst", "other_part"), "dst")
+    return coloured.where(F.col("part") == F.col("other_part")).drop("other_part")
 
 
 def _search_parts(edges: DataFrame, tasks: int) -> DataFrame:

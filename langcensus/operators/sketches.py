@@ -35,10 +35,11 @@ def frequent_rows(rows: DataFrame, share: float, count_column: str) -> DataFrame
     branches = items.groupBy("branch").agg(
         F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = branches.agg(
+    # Grouped, because combining no sketches at all is an error.
+    merged = branches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("rows")
     )
-    top = merged.where("rows > 0").select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))"))
+    top = merged.select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))"))
     frequent = top.where(F.col("count") >= F.col("rows") * (share - error))
     parsed = frequent.select(F.from_json("item", rows.schema).alias("item"), F.col("count").alias(count_column))
     return parsed.select("item.*", count_column)

@@ -18,16 +18,13 @@ _QUANTILE_ACCURACY = 500
 
 def estimate_richness(catalogue: DataFrame) -> DataFrame:
     """Entries, distinct codes and distinct names per country, and for the world as a null country."""
-    with_world = F.array_append(country_set(), F.lit(None).cast("string"))
-    return (
-        catalogue.select(F.explode(with_world).alias("country"), "iso639_3", "name")
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("entries"),
-            approx_distinct("iso639_3").alias("distinct_codes"),
-            approx_distinct("name").alias("distinct_names"),
-        )
-    )
+    figures = [
+        F.count("*").alias("entries"),
+        approx_distinct("iso639_3").alias("distinct_codes"),
+        approx_distinct("name").alias("distinct_names"),
+    ]
+    countries = catalogue.withColumn("country", F.explode(country_set())).groupBy("country").agg(*figures)
+    return countries.unionByName(catalogue.agg(*figures), allowMissingColumns=True)
 
 
 def estimate_quantiles(records: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.plans.codes import known_codes
-from langcensus.sources.responses import choose_answers, unpack_answers
-from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, RetryPolicy, attempt_batch
+from langcensus.plans.knowledge_graph import (
+    HAS_CODE,
+    HAS_SCRIPT,
+    HAS_STAGE,
+    INSTANCE_OF,
+    LABEL_LANGUAGE,
+    LANGUAGE_CLASS,
+    SUBCLASS_OF,
+)
+from langcensus.sources.responses import VARIABLES, choose_answers, unpack_answers
+from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, Lookup, RetryPolicy, attempt_batch
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
 
@@ -23,15 +31,17 @@ PLACEHOLDER = "{iso_values}"
 ATTEMPTS = "lookups/attempts"
 LOST_BATCHES = "lookups/lost_batches"
 
+_OPTIONAL_ATTRIBUTES = " ".join(
+    f"OPTIONAL {{ ?wd wdt:{prop} ?{variable} }}"
+    for variable, prop in {"egids": HAS_STAGE, "writingSystem": HAS_SCRIPT, "family": SUBCLASS_OF}.items()
+)
 
-class Lookup(NamedTuple):
-    """What a service is asked. It answers with an HTTP status and a body, or raises."""
-
-    batch_no: int
-    codes: list[str]
-    request: str
-    attempt: int
-
+# The SPARQL request whose answers the enrichment job reads, with the graph service's own prefixes.
+ATTRIBUTE_QUERY = (
+    f"SELECT {' '.join('?' + variable for variable in VARIABLES)} {{ VALUES ?iso {{ {PLACEHOLDER} }} "
+    f"?wd wdt:{HAS_CODE} ?iso ; wdt:{INSTANCE_OF}/wdt:{SUBCLASS_OF}* wd:{LANGUAGE_CLASS} . {_OPTIONAL_ATTRIBUTES} "
+    f'SERVICE wikibase:label {{ bd:serviceParam wikibase:language "{LABEL_LANGUAGE}" }} }}'
+)
 
 LookupService = Callable[[Lookup], tuple[int, str]]
 
@@ -55,7 +65,7 @@ def look_up_codes(
     catalogue: DataFrame,
     service: LookupService,
     warehouse: Warehouse,
-    template: str = PLACEHOLDER,
+    template: str = ATTRIBUTE_QUERY,
     batch_size: int = BATCH_SIZE,
     policy: RetryPolicy = RetryPolicy(),
     connections: int = 4,
@@ -99,8 +109,7 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     journal = Journal(folder, policy, _has_bindings)
     for row in (row for batch in batches for row in batch.to_pylist()):
-        lookup = partial(Lookup, row["batch_no"], row["codes"], row["request"])
-        attempts = journal.ask(row["digest"], lambda attempt: service(lookup(attempt)))
+        attempts = journal.ask(row["digest"], service, partial(Lookup, row["batch_no"], row["codes"], row["request"]))
         yield attempt_batch(attempts, batch_id=row["batch_no"], codes=row["codes"])
 
 

@@ -13,6 +13,7 @@ from langcensus.plans.reports import split_by_country, with_preservation_coeffic
 from langcensus.plans.speakers import load_speakers
 from langcensus.plans.tree import gather_files
 from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS
+from langcensus.sources.database import Database, load_database
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
 
@@ -55,6 +56,11 @@ def refresh_warehouse(warehouse: Warehouse, data_dir: str, tree_dir: str | None
     return pending
 
 
+def copy_to_database(warehouse: Warehouse, database: Database) -> None:
+    """Replace the catalogue, speaker and enrichment tables of a database in one transaction."""
+    load_database(database, *((table, warehouse.read(table.name)) for table in (CATALOGUE, SPEAKERS, ENRICHMENT)))
+
+
 def country_figures(catalogue: DataFrame, speakers: DataFrame, enrichment: DataFrame) -> DataFrame:
     """Per country: its languages, how many are safe or extinct, and how many each other table covers."""
     items = split_by_country(catalogue)

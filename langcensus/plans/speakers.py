@@ -13,7 +13,7 @@ from langcensus.operators.constraints import broken_rules
 from langcensus.operators.lineage import checkpoint, measure
 from langcensus.plans.codes import known_codes, report_coverage
 from langcensus.schemas import SPEAKERS, SPEAKERS_32_BIT
-from langcensus.sources.database import Database, load_database_table, read_database_table
+from langcensus.sources.database import Database, load_database, read_database_table
 from langcensus.sources.loading import is_unloaded, reload_table
 from langcensus.sources.pages import COMPLETE, complete_records, find_stops, summarise_pages
 from langcensus.sources.tables import read_tables
@@ -113,5 +113,5 @@ def load_speakers_database(
     database = database or Database.in_process(spark)
     judged = checkpoint(aggregate_speakers(spark, data_dir).withColumn("reason", broken_rules(SPEAKERS_32_BIT)))
     Warehouse(spark, output_dir).publish({OVERSIZED_TOTALS: judged.where("reason IS NOT NULL")})
-    load_database_table(judged.where("reason IS NULL"), database, SPEAKERS_32_BIT)
+    load_database(database, (SPEAKERS_32_BIT, judged.where("reason IS NULL")))
     return read_database_table(spark, database, SPEAKERS_32_BIT)

@@ -26,6 +26,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select the columns with their declared types."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+
     def without_limits(self) -> "Table":
         """The same table with only its key and its parent enforced."""
         return replace(self, required=(self.key,), max_length={}, value_range={})

@@ -47,7 +47,7 @@ def reload_table(
         parent_keys = warehouse.read(table.refers_to).select(entry_code(table.key).alias(table.key)).distinct()
 
     observation = Observation()
-    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+    typed = rows.selectExpr(*table.casts)
     staged = warehouse.stage(table.name, typed.observe(observation, F.count(broken_rules(table)).alias("bad")))
     offered, written = staged.row_count, warehouse.read_staged(staged)
 

@@ -41,6 +41,23 @@ class RetryPolicy:
         return (attempt + 1) * self.throttle_step
 
 
+class Lookup(NamedTuple):
+    """What the graph service is asked. A service returns an HTTP status and a body, or raises."""
+
+    batch_no: int
+    codes: list[str]
+    request: str
+    attempt: int
+
+
+class PageRequest(NamedTuple):
+    """What the people-group service is asked."""
+
+    listing: str
+    page: int
+    attempt: int
+
+
 class Attempt(NamedTuple):
     """One try. If the call raised, status and body are null and ``error`` names the exception."""
 
@@ -65,13 +82,13 @@ class Journal:
         self._is_answer = is_answer
         self._system.create_dir(self._folder)
 
-    def ask(self, name: str, call: Callable[[int], tuple[int, str]]) -> list[Attempt]:
-        """The attempts for the request ``name``; ``call`` makes one and gives its status and body."""
+    def ask(self, name: str, service: Callable, request: Callable[[int], Lookup | PageRequest]) -> list[Attempt]:
+        """The stored or new attempts for ``name``; ``request`` builds what to send at each attempt."""
         path = f"{self._folder}/{name}.json"
         if self._system.get_file_info(path).type == fs.FileType.File:
             with self._system.open_input_file(path) as file:
                 return [Attempt(**stored) for stored in json.loads(file.read())]
-        attempts = self._try(call)
+        attempts = self._try(lambda attempt: service(request(attempt)))
         draft = f"{path}.{uuid.uuid4().hex}.unanswered"
         with self._system.open_output_stream(draft) as file:
             file.write(json.dumps([attempt._asdict() for attempt in attempts]).encode())

@@ -34,6 +34,10 @@ def track_preservation(
     return start(after_each_delivery(revisions, warehouse, partial(_apply, entries)), warehouse, LIVE_MONITOR, interval)
 
 
+def live_monitor(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(LIVE_MONITOR)
+
+
 def _apply(entries: RevisedCatalogue, revisions: DataFrame) -> None:
     warehouse = entries.warehouse
     changes = checkpoint(entries.changes(revisions))

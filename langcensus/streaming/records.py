@@ -125,6 +125,10 @@ def track_intake(
     return start(writer, warehouse, DAILY_INTAKE.name, interval)
 
 
+def daily_intake(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(DAILY_INTAKE.name)
+
+
 def _fixed_codes(catalogue: DataFrame) -> DataFrame:
     """The known codes, computed once so that no delivery scans the catalogue again."""
     return F.broadcast(checkpoint(known_codes(catalogue)))
