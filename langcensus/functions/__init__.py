@@ -1 +1 @@
-"""Column expressions: everything here maps columns to a column and runs inside the JVM."""
+"""Column expressions: everything here maps columns to a column."""

@@ -22,5 +22,5 @@ def entry_code(text: ColumnLike = "iso639_3") -> Column:
 
 
 def record_code(text: ColumnLike = "rol3") -> Column:
-    """The code of a people-group record: stripped and lower-cased."""
-    return F.lower(strip(text))
+    """The code of a people-group record: stripped and lower-cased, which clean ones can skip."""
+    return F.when(is_code(text), as_column(text)).otherwise(F.lower(strip(text)))

@@ -29,3 +29,11 @@ def unpack_once(record: Column) -> Column:
 def record(**fields: ColumnLike) -> Column:
     """A struct with the given field names. Structs compare field by field, in this order."""
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate: the non-null ``value`` with the greatest count, and that count negated as ``rarity``.
+
+    Of values with the same count the smallest wins, so the result never depends on row order.
+    """
+    return F.min(F.when(F.isnotnull(value), record(rarity=-F.col(count), value=value)))

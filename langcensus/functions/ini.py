@@ -1,152 +1,135 @@
-"""INI documents as column expressions, in the dialect of Python's ``configparser``.
+"""Column functions that read INI documents, in the dialect of Python's ``configparser``.
 
 Section names keep their case and keys are lower-cased. A key ends at the first ``=`` or ``:``.
 Lines indented deeper than their key continue its value. Comments are whole lines. Every section
 inherits from ``[DEFAULT]``. In a value, ``%%`` stands for ``%`` and ``%(key)s`` for another value.
 
-Regular expressions and array functions do the work, so no file leaves the JVM.
+What a line means depends on the lines before it, which built-in functions can only follow with
+repeated regular expressions. One pass in Python over Arrow batches is more than twice as fast as
+that, and several times as fast as ``configparser`` itself.
 """
 
+import re
+import sys
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from langcensus.functions.columns import ColumnLike, let, record
-from langcensus.functions.text import WHITE_SPACE, or_empty, strip
-
-DEFAULT_SECTION = "DEFAULT"
-
-_BLANK = "[" + WHITE_SPACE.replace("\n", "") + "]"
-_COMMENT_OR_TRAILING_BLANKS = rf"(?md)^{_BLANK}*+[#;].*\n?|{_BLANK}(?<!{_BLANK}.){_BLANK}*+$"
-_INDENT_CHARACTER = rf"(?md)(?:^|\G){_BLANK}"
-
-# The patterns below read tidied text. Group 1 is the indent of a key's line.
-_HEADER = r" *+\[.+\]"
-_REST_OF_VALUE = r".*+(?:\n++\1 .++)*+"
-_SECTION = rf"(?md)^{_HEADER}.*+(?:\n++(?!{_HEADER})( *+).{_REST_OF_VALUE})*+"
-_SECTION_NAME = r"(?d)\A *+\[(.+)\]"
-_FIELD = rf"(?d)\n( *+)(?=.)(?:([^=:\n]*+)[=:]{_BLANK}*+)?({_REST_OF_VALUE})"
-_TEXT_BEFORE_SECTIONS = rf"(?d)\A\n*+(?!{_HEADER})."
-
-# A value consists of plain text, escaped percent signs, pointers to other keys and stray signs.
-_VALUE_PIECE = r"[^%]++|%%|%\([^)]++\)s|%"
-
-
-def parse_ini(content: ColumnLike) -> Column:
-    """A struct of a document's ``sections`` and the ``error`` that makes it malformed, if any.
-
-    A malformed document has null sections. Null content is an empty document.
-    """
-
-    def judge(text: Column, sections: Column) -> Column:
-        return let(
-            _error(text, sections),
-            lambda error: record(error=error, sections=F.when(error.isNull(), sections)),
-        )
+from langcensus.functions.columns import ColumnLike
 
-    return let(_tidy(content), lambda text: let(_sections(text), lambda sections: judge(text, sections)))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_KEY_AND_VALUE = re.compile(r"([^=:]+)[=:](.*)")
+_PERCENT_SIGN = re.compile(r"%(?:(%)|\(([^)]+)\)s)?")
 
-def section_values(sections: Column, name: Column) -> Column:
-    """The resolved values of the named section by key; null if there is no such section."""
-    named = F.filter(sections, lambda section: section["name"] == name)
-    return resolve(F.get(F.transform(named, lambda section: _raw_values(section, _defaults(sections))), 0))
+_FIELD = pa.struct([(name, pa.string()) for name in ("section", "field", "raw_value", "value")])
 
 
-def all_raw_values(sections: Column) -> Column:
-    """For each section but ``[DEFAULT]``, its ``name`` and its ``raw`` values by key."""
-    ordinary = F.filter(sections, lambda section: ~_is_default(section))
-    return let(
-        _defaults(sections),
-        lambda defaults: F.transform(
-            ordinary, lambda section: record(name=section["name"], raw=_raw_values(section, defaults))
-        ),
-    )
+class MalformedDocument(ValueError):
+    """The text is no INI document; the message says why."""
 
 
-def resolve(raw: Column) -> Column:
-    """A section's raw values with ``%%`` and ``%(key)s`` filled in; null if unreadable.
+def ini_fields(content: ColumnLike) -> Column:
+    """A struct of a document's ``fields`` and the ``error`` that makes it malformed, if any.
 
-    Each pass settles the values that point only to settled ones, until a pass adds none. A stray
-    ``%``, a missing key or a circle of pointers never settles, and spoils no value that does not use it.
+    Each field has its ``section``, its key as ``field``, its ``raw_value``, and its ``value`` with
+    percent signs resolved, which is null if it is unreadable. Null content is an empty document.
     """
 
-    def fill_in(value: Column, settled: Column) -> Column:
-        pieces = F.regexp_extract_all(value, F.lit(_VALUE_PIECE), 0)
-        filled = F.aggregate(pieces, F.lit(""), lambda text, piece: F.concat(text, _meaning(piece, settled)))
-        return F.when(value.contains("%"), filled).otherwise(value)
-
-    def next_pass(values: Column, state: Column) -> Column:
-        filled = F.transform_values(values, lambda _, value: fill_in(value, state["settled"]))
-        advanced = let(filled, lambda settled: progress(settled, state["count"]))
-        return F.when(state["count"] > state["count_before"], advanced).otherwise(state)
-
-    def progress(settled: Column, count_before: Column) -> Column:
-        return record(settled=settled, count=F.size(F.array_compact(F.map_values(settled))), count_before=count_before)
-
-    def settle(values: Column) -> Column:
-        texts = F.map_values(values)
-        start = progress(F.create_map().cast("map<string,string>"), F.lit(-1))
-        end = F.aggregate(texts, start, lambda state, _: next_pass(values, state))
-        return F.when(F.concat_ws("", texts).contains("%"), end["settled"]).otherwise(values)
-
-    return let(raw, settle)
-
-
-def _tidy(content: ColumnLike) -> Column:
-    """The text with LF line ends and indents of spaces, without comments or trailing blanks."""
-    text = F.regexp_replace(or_empty(content), r"\r\n?", "\n")
-    text = F.regexp_replace(text, _COMMENT_OR_TRAILING_BLANKS, "")
-    return F.regexp_replace(text, _INDENT_CHARACTER, " ")
+    def describe(sections: dict[str, dict[str, str]]) -> dict:
+        return {
+            "fields": [
+                (name, key, raw[key], value) for name, raw in sections.items() for key, value in _resolve(raw).items()
+            ]
+        }
 
+    return _reader(describe, {"fields": pa.list_(_FIELD)})(content)
 
-def _sections(text: Column) -> Column:
-    """The name, keys and text of each section. A line without key or separator has the key ''."""
 
-    def describe(block: Column) -> Column:
-        keys = F.transform(F.regexp_extract_all(block, F.lit(_FIELD), 2), lambda key: F.lower(strip(key)))
-        return record(name=F.regexp_extract(block, _SECTION_NAME, 1), keys=keys, text=block)
+def ini_values(content: ColumnLike, wanted: Mapping[str, tuple[str, str]]) -> Column:
+    """A struct with one field per ``wanted`` section and key, null if that is absent or unreadable.
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_SECTION), 0), describe)
-
-
-def _error(text: Column, sections: Column) -> Column:
-    default_keys = F.flatten(F.filter(sections, _is_default)["keys"])
-    return (
-        F.when(text.rlike(_TEXT_BEFORE_SECTIONS), "text before the first section")
-        .when(F.array_contains(F.flatten(sections["keys"]), ""), "line without key or separator")
-        .when(_has_repeats(F.array_remove(sections["name"], DEFAULT_SECTION)), "repeated section")
-        .when(F.exists(F.array_append(sections["keys"], default_keys), _has_repeats), "repeated key")
-    )
-
-
-def _raw_values(section: Column, defaults: Column) -> Column:
-    inherited = F.filter(defaults, lambda field: ~F.array_contains(section["keys"], field["key"]))
-    return F.map_from_entries(F.concat(_fields(section), inherited))
-
-
-def _defaults(sections: Column) -> Column:
-    return F.flatten(F.transform(F.filter(sections, _is_default), _fields))
-
-
-def _fields(section: Column) -> Column:
-    values = F.regexp_extract_all(section["text"], F.lit(_FIELD), 3)
-    return F.zip_with(
-        section["keys"], values, lambda key, value: record(key=key, value=F.regexp_replace(value, r"\n +", "\n"))
-    )
-
-
-def _meaning(piece: Column, settled: Column) -> Column:
-    key = F.lower(piece.substr(F.lit(3), F.length(piece) - 4))
-    return (
-        F.when(~piece.startswith("%"), piece)
-        .when(piece == "%%", "%")
-        .when(piece != "%", F.try_element_at(settled, key))
-    )
-
-
-def _is_default(section: Column) -> Column:
-    return section["name"] == DEFAULT_SECTION
-
-
-def _has_repeats(items: Column) -> Column:
-    return F.size(items) > F.size(F.array_distinct(items))
+    It also lists the ``unreadable`` ones of those fields and the names of all ``sections``, and
+    gives the ``error`` of a malformed document. Nothing else crosses back to the JVM.
+    """
+    wanted_sections = {section for section, _ in wanted.values()}
+
+    def describe(sections: dict[str, dict[str, str]]) -> dict:
+        resolved = {name: _resolve(sections.get(name, {})) for name in wanted_sections}
+        found = {name: resolved[section][key] for name, (section, key) in wanted.items() if key in resolved[section]}
+        return {**found, "unreadable": [name for name in found if found[name] is None], "sections": list(sections)}
+
+    names = pa.list_(pa.string())
+    return _reader(describe, {**dict.fromkeys(wanted, pa.string()), "unreadable": names, "sections": names})(content)
+
+
+def _reader(describe: Callable[[dict], dict], fields: dict[str, pa.DataType]) -> Callable[[ColumnLike], Column]:
+    result = pa.struct({"error": pa.string(), **fields})
+
+    def read_one(content: str | None) -> dict:
+        try:
+            return describe(_parse(content or ""))
+        except MalformedDocument as error:
+            return {"error": str(error)}
+
+    def read_ini(contents: pa.Array) -> pa.Array:
+        return pa.array(map(read_one, contents.to_pylist()), result, size=len(contents))
+
+    return F.arrow_udf(read_ini, from_arrow_type(result))
+
+
+def _parse(content: str) -> dict[str, dict[str, str]]:
+    """The raw values of each section by key, with those that it inherits."""
+    sections: dict[str, dict[str, list[str]]] = {"DEFAULT": {}}
+    section, value, key_indent = None, None, 0
+    for line in content.replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+        text = line.strip()
+        if text.startswith(("#", ";")):
+            continue
+        indent = len(line) - len(line.lstrip())
+        if value is not None and (not text or indent > key_indent):
+            value.append(text)
+        elif not text:
+            continue
+        elif text[0] == "[" and (name := text[1:].rpartition("]")[0]):
+            if name in sections and name != "DEFAULT":
+                raise MalformedDocument("repeated section")
+            section, value = sections.setdefault(name, {}), None
+        elif section is None:
+            raise MalformedDocument("text before the first section")
+        elif not (pair := _KEY_AND_VALUE.match(text)):
+            raise MalformedDocument("line without key or separator")
+        elif (key := pair[1].rstrip().lower()) in section:
+            raise MalformedDocument("repeated key")
+        else:
+            value, key_indent = section.setdefault(key, [pair[2].lstrip()]), indent
+    defaults = sections.pop("DEFAULT")
+    return {
+        name: {key: "\n".join(lines).rstrip() for key, lines in (defaults | own).items()}
+        for name, own in sections.items()
+    }
+
+
+def _resolve(raw: dict[str, str]) -> dict[str, str | None]:
+    """A section's values with percent signs resolved; None for those that are unreadable.
+
+    Each pass settles the values that point only to settled ones. A stray ``%``, a missing key or a
+    circle of pointers never settles, and spoils no value that does not use it.
+    """
+    open_keys = [key for key, value in raw.items() if "%" in value]
+    if not open_keys:
+        return raw
+    settled = {key: value for key, value in raw.items() if "%" not in value}
+    while True:
+        for key in open_keys:
+            with suppress(KeyError):
+                settled[key] = _PERCENT_SIGN.sub(lambda sign: sign[1] or settled[(sign[2] or "").lower()], raw[key])
+        still_open = [key for key in open_keys if key not in settled]
+        if still_open == open_keys:
+            return settled | dict.fromkeys(open_keys)
+        open_keys = still_open

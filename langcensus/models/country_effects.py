@@ -20,7 +20,7 @@ from langcensus.models.features import (
     with_probability,
     with_speakers,
 )
-from langcensus.operators.lineage import measure
+from langcensus.operators.lineage import checkpoint, measure
 from langcensus.plans.codes import known_codes
 from langcensus.plans.speakers import speaker_totals
 from langcensus.sources.tables import read_tables
@@ -29,6 +29,7 @@ from langcensus.sources.tables import read_tables
 PRIOR_SPREAD = 1.0
 
 _SLOTS = 4096
+_STEPS = 25
 
 
 def with_neighbours(entries: DataFrame) -> DataFrame:
@@ -68,8 +69,8 @@ def estimate_effects(catalogue: DataFrame, records: DataFrame) -> DataFrame:
     )
     numbers = {**size_features(), "crowding": F.log1p("neighbours"), "no_place": F.isnull("neighbours")}
     region = {"macroarea": F.trim("macroareas")}
-    training = with_features(assessed.rows, numbers, {**region, "country": home_country()}, _SLOTS)
-    model = fit_logistic(training, assessed.row_count, PRIOR_SPREAD) if assessed.row_count else None
+    training = checkpoint(with_features(assessed.rows, numbers, {**region, "country": home_country()}, _SLOTS))
+    model = fit_logistic(training, assessed.row_count, PRIOR_SPREAD, _STEPS) if assessed.row_count else None
 
     chance = F.col("probability")
     countries = (

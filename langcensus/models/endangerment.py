@@ -30,6 +30,7 @@ MODEL_NOTE = "models.endangerment"
 
 _SLOTS = 4096
 _PRIOR_SPREAD = 0.7
+_STEPS = 10
 _REGION_DEGREES = 10
 
 
@@ -59,7 +60,7 @@ def learn_endangerment(catalogue: DataFrame, records: DataFrame, warehouse: Ware
     if not training["rows"]:
         return with_probability(entries, None)
 
-    model = fit_logistic(entries.where(teaches).withColumn("label", label), training["rows"], _PRIOR_SPREAD)
+    model = fit_logistic(entries.where(teaches).withColumn("label", label), training["rows"], _PRIOR_SPREAD, _STEPS)
     scored = with_probability(entries.where(~teaches), model)
     location = f"{warehouse.root}/models/endangerment-{uuid.uuid4().hex}"
     figures, _ = run_together(

@@ -61,10 +61,10 @@ def with_features(
     return assembler.transform(hasher.transform(rows.withColumns(numeric | textual))).select(*rows.columns, "features")
 
 
-def fit_logistic(training: DataFrame, row_count: int, prior_spread: float) -> LogisticRegressionModel:
+def fit_logistic(training: DataFrame, row_count: int, prior_spread: float, steps: int) -> LogisticRegressionModel:
     """Fit ``label`` on ``features``, with a normal prior of that standard deviation on each weight."""
     penalty = 1 / (row_count * prior_spread**2)
-    learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=steps, tol=1e-4)
     return without_summary(learner.fit(training), training.sparkSession)
 
 

@@ -25,7 +25,7 @@ def find_hotspots(catalogue: DataFrame, count: int = HOTSPOTS) -> tuple[DataFram
 
     K-means runs on unit vectors, so a hotspot can lie across longitude 180 or around a pole.
     """
-    entries = catalogue.where(is_placed() & is_endangered()).select("glottocode", *unit_vector())
+    entries = catalogue.where(is_placed() & is_endangered()).select("glottocode", unpack_once(F.struct(unit_vector())))
     places = measure(entries.groupBy(_AXES).agg(F.count("*").alias("languages")))
     count = min(count, places.row_count)
     centres, sizes = _occupy_all(places.rows, _learn_centres(places.rows, count), count) if count else ([], [])
@@ -35,7 +35,7 @@ def find_hotspots(catalogue: DataFrame, count: int = HOTSPOTS) -> tuple[DataFram
         [(number, *_degrees(centre), size) for number, (centre, size) in enumerate(zip(centres, sizes))],
         _CENTRE_SCHEMA,
     )
-    members = entries.select("glottocode", _nearest(centres)["hotspot"].alias("hotspot"))
+    members = entries.select("glottocode", unpack_once(_nearest(centres)))
     return members.join(F.broadcast(table), "hotspot").select("glottocode", *table.columns[:3]), table
 
 

@@ -5,16 +5,19 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.functions.columns import record
+from langcensus.functions.columns import most_frequent
 from langcensus.functions.geo import grid_cell, is_placed
 from langcensus.functions.text import non_empty
 from langcensus.models.features import is_held_out_entry
 from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint_with, measure
 from langcensus.sources.tables import read_table
+from langcensus.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_NOTE = "models.macroareas"
+
 # Grids from fine to coarse, by the side of a cell in degrees. The whole world comes after the last.
 GRID_DEGREES = (2, 6, 18, 45)
 MIN_VOTES = 3
@@ -32,7 +35,7 @@ def learn_map(labelled: DataFrame) -> DataFrame:
     The map has at most one row per cell, however many entries there are.
     """
     votes = labelled.select(F.explode(F.array(_cells())).alias("cell"), "actual").groupBy("cell", "actual").count()
-    winner = F.min(record(rarity=-F.col("count"), label="actual"))["label"]
+    winner = most_frequent("actual", "count")["value"]
     cells = votes.groupBy("cell").agg(winner.alias("winner"), F.max("count").alias("votes"))
     return cells.where((F.col("votes") >= MIN_VOTES) | (F.col("cell") == _WORLD)).drop("votes")
 
@@ -47,8 +50,11 @@ def apply_map(places: DataFrame, winners: DataFrame) -> DataFrame:
     return rows.select(*places.columns, F.coalesce(*choices).alias("predicted"))
 
 
-def fill_macroareas(catalogue: DataFrame) -> DataFrame:
-    """The ``predicted`` macroarea of each placed entry that has none, or is held out beside its ``actual``."""
+def fill_macroareas(catalogue: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The ``predicted`` macroarea of each placed entry that has none, or is held out beside its ``actual``.
+
+    The held-out accuracy is logged and noted as ``models.macroareas``.
+    """
     trimmed = non_empty(F.trim("macroareas"))
     placed = catalogue.where(is_placed()).withColumn("actual", F.when(~trimmed.contains(","), trimmed))
     labelled = F.isnotnull("actual")
@@ -60,9 +66,10 @@ def fill_macroareas(catalogue: DataFrame) -> DataFrame:
         accuracy=F.avg((F.col("actual") == F.col("predicted")).cast("double")),
     )
     log.info("macroareas: on %(held_out)d held-out entries the accuracy is %(accuracy)s", figures)
+    warehouse.commit(notes={MODEL_NOTE: figures})
     return predictions
 
 
-def impute_macroarea(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_macroarea(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn macroareas from coordinates and fill them in for languages that have none."""
-    return fill_macroareas(read_table(spark, data_dir, "languages"))
+    return fill_macroareas(read_table(spark, data_dir, "languages"), Warehouse(spark, output_dir))

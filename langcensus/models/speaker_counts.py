@@ -12,7 +12,9 @@ from langcensus.operators.lineage import checkpoint_with
 from langcensus.plans.codes import known_codes
 from langcensus.plans.speakers import speaker_totals
 from langcensus.sources.tables import read_tables
+from langcensus.sources.warehouse import Warehouse
 
+MODEL_NOTE = "models.speaker_counts"
 HELD_OUT_ENDINGS = ("a", "b", "c", "d", "e")
 
 _SLOTS = 256
@@ -42,10 +44,10 @@ def describe_codes(catalogue: DataFrame) -> DataFrame:
     return described.select("iso639_3", "features")
 
 
-def learn_speaker_counts(catalogue: DataFrame, records: DataFrame) -> DataFrame:
+def learn_speaker_counts(catalogue: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``predicted_log_speakers`` for each known code that is held out or has no positive total.
 
-    A ridge regression on one row per code; its held-out error is logged.
+    A ridge regression on one row per code. Its held-out error is logged and noted as ``models.speaker_counts``.
     """
     label = F.col("log_speakers")
     teaches = label.isNotNull() & ~F.substring("iso639_3", -1, 1).isin(*HELD_OUT_ENDINGS)
@@ -61,10 +63,12 @@ def learn_speaker_counts(catalogue: DataFrame, records: DataFrame) -> DataFrame:
         scored = model.transform(codes.where(~teaches))
     else:
         scored = codes.where(~teaches).withColumn("prediction", F.lit(training["mean"]).cast("double"))
-    report_error("speaker counts", scored, label, "prediction", training["mean"])
+    figures = report_error("speaker counts", scored, label, "prediction", training["mean"])
+    warehouse.commit(notes={MODEL_NOTE: figures})
     return scored.select("iso639_3", label, F.round("prediction", 6).alias("predicted_log_speakers"))
 
 
-def estimate_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_speakers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the number of speakers of catalogued languages that no people-group record covers."""
-    return learn_speaker_counts(*read_tables(spark, data_dir, "languages", "people_groups"))
+    catalogue, records = read_tables(spark, data_dir, "languages", "people_groups")
+    return learn_speaker_counts(catalogue, records, Warehouse(spark, output_dir))

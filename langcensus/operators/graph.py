@@ -3,6 +3,7 @@
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOPS_PER_CHECKPOINT = 4
 
+_PATHS_PER_BATCH = 100_000
+
 
 def inner_edges(edges: DataFrame) -> DataFrame:
     """The edges whose source is itself the target of an edge.
@@ -35,11 +38,39 @@ def reverse(edges: DataFrame) -> DataFrame:
 def walk(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that each ``origin`` reaches, itself included, with the least ``steps``.
 
-    Breadth-first search from all origins at once, without a depth limit. Paths are merged after
-    every hop, so cycles and diamonds multiply nothing.
+    A breadth-first search without a depth limit. If the edges fit a broadcast, each task searches
+    from its own share of the origins, with no shuffle at all. Otherwise every hop is a join.
     """
+    measured = measure(edges.select("src", "dst").distinct())
+    search = _walk_in_tasks if measured.fits_broadcast else _walk_by_joins
+    return search(origins.select("origin"), measured.rows)
+
+
+def _walk_in_tasks(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    lists = edges.groupBy("src").agg(F.collect_list("dst")).toArrow()
+    ahead = origins.sparkSession.sparkContext.broadcast(dict(zip(*lists.to_pydict().values())))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        paths = (path for batch in batches for origin in batch["origin"] for path in _breadth_first(origin, ahead.value))
+        while found := list(islice(paths, _PATHS_PER_BATCH)):
+            yield pd.DataFrame(found, columns=["origin", "node", "steps"])
+
+    return origins.mapInPandas(search, "origin string, node string, steps int")
+
+
+def _breadth_first(origin: str, ahead: dict[str, list[str]]) -> Iterator[tuple[str, str, int]]:
+    seen, ring, steps = {origin}, {origin}, 0
+    while ring:
+        yield from ((origin, node, steps) for node in ring)
+        ring = {following for node in ring for following in ahead.get(node, ())} - seen
+        seen |= ring
+        steps += 1
+
+
+def _walk_by_joins(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Several hops make one job. Paths are merged after each, so cycles and diamonds multiply nothing."""
     move_or_stay = F.array(record(node="src", dst="dst", cost=F.lit(1)), record(node="dst", dst="dst", cost=F.lit(0)))
-    hops = measure(edges.select(F.inline(move_or_stay)).distinct()).for_join()
+    hops = checkpoint(edges.select(F.inline(move_or_stay)).distinct())
 
     def shortest(paths: DataFrame) -> DataFrame:
         return paths.groupBy("origin", "node").agg(F.min("steps").alias("steps"))

@@ -26,8 +26,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, key: str, how: s
 
     The lookup is measured and broadcast if it is small. Beyond that size both sides are shuffled,
     with the facts of each hot key salted over all partitions. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``. The salt is a hash of the row, so that a repeated task salts alike; exact
-    copies among the facts should be merged first.
+    ``semi`` or ``anti``.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
@@ -55,7 +54,8 @@ def is_among(key: str, values: Sequence[Any]) -> Column:
 
 
 def _salted(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+    """A hash of the row and its partition spreads even exact copies, and a repeated task salts alike."""
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
     return rows.withColumn("salt", F.when(is_among(key, hot), salt).otherwise(0).cast("int"))
 
 

@@ -32,8 +32,8 @@ class Measured(NamedTuple):
         return self._replace(rows=self.rows.toDF(*columns))
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        """The rows, marked for a broadcast or a shuffle by their measured size instead of Spark's guess."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -17,9 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AXES = ["x", "y", "z"]
 SITES_PER_TILE = 4096
+LANDMARKS_PER_TILE = 32
 
-# Tiles grow beyond their usual size rather than pass this number, which bounds their index to 20 MB.
-MAX_TILES = 250_000
+# Tiles grow beyond their usual size rather than pass this number, which bounds their index to 30 MB.
+MAX_TILES = 32_768
 
 _PAIRS_PER_BLOCK = 16_384
 _ROUNDING_SLACK = 1e-12
@@ -31,9 +32,9 @@ def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
     ``points`` has the columns ``point, x, y, z`` and ``sites`` has ``site, x, y, z``; ids are text.
     Without any site, both results are null.
 
-    Sites are packed into tiles of equal size, so dense regions get small tiles. One site per tile
-    bounds how far each point has to look, and the point visits just the tiles within that bound.
-    Tiles with many visitors are salted. There is no search radius, and no result is approximate.
+    Sites are packed into tiles of equal size, so dense regions get small tiles. A few landmark
+    sites per tile bound how far each point has to look, and the point visits just the tiles within
+    that bound. Tiles with many visitors are salted. There is no search radius and no approximation.
     """
     spark = points.sparkSession
     distinct = measure(sites.groupBy(*AXES).agg(F.min("site").alias("site")))
@@ -45,12 +46,12 @@ def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
     visits = checkpoint(_route(points, tiled))
 
     salts = F.broadcast(visits.groupBy("tile").agg(F.ceil(F.count("*") / task_rows(spark)).alias("salts")))
-    visitors = visits.join(salts, "tile").withColumn("salt", F.pmod(F.xxhash64("point"), F.col("salts")))
-    hosts = tiled.join(salts, "tile").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    visitors, hosts = (
-        side.drop("salts").groupBy("tile", "salt") for side in (visitors, hosts)
-    )
-    found = visitors.cogroup(hosts).applyInPandas(_search_tile, "point string, site string, distance double")
+    one_salt = F.pmod(F.xxhash64("point"), F.col("salts")).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    visitors = visits.join(salts, "tile").select("tile", one_salt, "point", *AXES)
+    hosts = tiled.join(salts, "tile").select("tile", every_salt, "site", *AXES)
+    meetings = visitors.groupBy("tile", "salt").cogroup(hosts.groupBy("tile", "salt"))
+    found = meetings.applyInPandas(_search_tile, "point string, site string, distance double")
     best = found.groupBy("point").agg(F.min(F.struct("distance", "site")).alias("best"))
     return best.select("point", "best.site", "best.distance")
 
@@ -60,28 +61,33 @@ def _pack(sites: DataFrame, count: int, tile_size: int) -> DataFrame:
     bands = math.ceil(math.sqrt(count / tile_size))
     banded = checkpoint(sites.repartitionByRange(bands, "z", "x", "y").withColumn("band", F.spark_partition_id()))
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.atan2("y", "x"), *AXES)) - 1
-    return banded.select("site", *AXES, (F.floor(place / tile_size) * bands + F.col("band")).alias("tile"))
+    return banded.withColumn("place", place).select(
+        "site",
+        *AXES,
+        (F.floor(F.col("place") / tile_size) * bands + F.col("band")).alias("tile"),
+        (F.col("place") % tile_size % math.ceil(tile_size / LANDMARKS_PER_TILE) == 0).alias("is_landmark"),
+    )
 
 
 def _route(points: DataFrame, tiled: DataFrame) -> DataFrame:
-    """Each point once for every ``tile`` that could hold its nearest site."""
+    """Each point once for every ``tile`` whose box is no farther away than the nearest landmark."""
     boxes = tiled.groupBy("tile").agg(
         F.array(*map(F.min, AXES)).alias("low"),
         F.array(*map(F.max, AXES)).alias("high"),
-        F.min_by(F.array(*AXES), F.xxhash64("site")).alias("anchor"),
+        F.flatten(F.collect_list(F.when(F.col("is_landmark"), F.array(AXES)))).alias("landmarks"),
     )
-    table = boxes.toArrow()
-    corners = [np.stack(table[name].to_numpy()) for name in ("anchor", "low", "high")]
-    index = points.sparkSession.sparkContext.broadcast((table["tile"].to_numpy(), *corners))
+    table = boxes.withColumn("anchor", F.slice("landmarks", 1, len(AXES))).toArrow()
+    vectors = [np.concatenate(table[name].to_numpy()).reshape(-1, len(AXES)) for name in table.column_names[1:]]
+    index = points.sparkSession.sparkContext.broadcast((table["tile"].to_numpy(), *vectors))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tiles, anchors, low, high = index.value
+        tiles, low, high, landmarks, anchors = index.value
         for batch in batches:
             places = batch[AXES].to_numpy()
+            reach = _nearest(places, landmarks)[1] + _ROUNDING_SLACK
             visitors, visited = [], []
             for rows, near in _blocks(places, anchors, low, high):
-                reach = _gaps(places[rows], anchors[near], anchors[near]).min(axis=1, keepdims=True)
-                row, tile = np.nonzero(_gaps(places[rows], low[near], high[near]) <= reach + _ROUNDING_SLACK)
+                row, tile = np.nonzero(_gaps(places[rows], low[near], high[near]) <= reach[rows, None])
                 visitors.append(rows[row])
                 visited.append(tiles[near[tile]])
             yield batch.iloc[np.concatenate(visitors)].assign(tile=np.concatenate(visited))
@@ -90,14 +96,19 @@ def _route(points: DataFrame, tiled: DataFrame) -> DataFrame:
 
 
 def _search_tile(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
-    places, sites = visitors[AXES].to_numpy(), hosts[AXES].to_numpy()
-    nearest, distance = np.empty(len(places), dtype=np.int64), np.empty(len(places))
-    for rows, near in _blocks(places, sites, sites, sites):
-        gaps = _gaps(places[rows], sites[near], sites[near])
-        nearest[rows], distance[rows] = near[gaps.argmin(axis=1)], gaps.min(axis=1)
+    nearest, distance = _nearest(visitors[AXES].to_numpy(), hosts[AXES].to_numpy())
     return pd.DataFrame({"point": visitors["point"], "site": hosts["site"].to_numpy()[nearest], "distance": distance})
 
 
+def _nearest(places: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the index of the nearest site and the distance to it."""
+    nearest = np.empty(len(places), dtype=np.int64)
+    for rows, near in _blocks(places, sites, sites, sites):
+        squares = sum(np.subtract.outer(here, there) ** 2 for here, there in zip(places[rows].T, sites[near].T))
+        nearest[rows] = near[squares.argmin(axis=1)]
+    return nearest, np.linalg.norm(places - sites[nearest], axis=1)
+
+
 def _blocks(
     places: np.ndarray, anchors: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,7 +134,7 @@ def _blocks(
 
 
 def _gaps(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The distance from each place to each box. A point is a box whose corners are equal."""
+    """The distance from each place to each box."""
     squares = np.zeros((len(places), len(low)))
     for axis in range(places.shape[1]):
         along = places[:, axis, None]

@@ -59,14 +59,13 @@ def load_catalogue(files: DataFrame, warehouse: Warehouse, notes: Mapping[str, A
     """
     judged = judge_files(files)
     good = loadable_rows(judged)
-    warehouse.publish(
-        {
-            EXPORT: judged.where("extracted").select(*CATALOGUE.columns),
-            QUARANTINE: judged.where("reason IS NOT NULL").select("path", "reason", *CATALOGUE.columns),
-            SHARED_CODES: repeated_values(good, "iso639_3"),
-        }
-    )
-    reload_table(warehouse, CATALOGUE, good, allow_empty=is_unloaded(warehouse, CATALOGUE), notes=notes)
+    by_products = {
+        EXPORT: judged.where("extracted").select(*CATALOGUE.columns),
+        QUARANTINE: judged.where("reason IS NOT NULL").select("path", "reason", *CATALOGUE.columns),
+        SHARED_CODES: repeated_values(good, "iso639_3"),
+    }
+    allow_empty = is_unloaded(warehouse, CATALOGUE)
+    reload_table(warehouse, CATALOGUE, good, allow_empty=allow_empty, by_products=by_products, notes=notes)
     log.info("%d codes are shared by several entries; see %s", warehouse.row_count(SHARED_CODES), SHARED_CODES)
     return warehouse.read(CATALOGUE.name)
 

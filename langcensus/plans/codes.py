@@ -1,38 +1,51 @@
 """The catalogue's list of language codes, to which every other source is matched."""
 
 import logging
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code, is_code, record_code
-from langcensus.functions.numbers import rounded_percent
+from langcensus.functions.columns import record, unpack_once
+from langcensus.operators.lineage import measure
 
 log = logging.getLogger(__name__)
 
 
 def known_codes(catalogue: DataFrame) -> DataFrame:
     """The distinct valid codes of a catalogue, as ``iso639_3``. Being at most 17,576, they are broadcast."""
-    codes = catalogue.select(entry_code().alias("iso639_3"))
-    return F.broadcast(codes.where(is_code("iso639_3")).distinct())
+    return F.broadcast(_distinct_codes(catalogue))
+
+
+def stored_codes(catalogue: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`known_codes` and their number, computed once for a job that uses them several times."""
+    codes = measure(_distinct_codes(catalogue))
+    return F.broadcast(codes.rows), codes.row_count
+
+
+def _distinct_codes(catalogue: DataFrame) -> DataFrame:
+    return catalogue.select(entry_code().alias("iso639_3")).where(is_code("iso639_3")).distinct()
+
+
+def with_record_code(records: DataFrame) -> DataFrame:
+    """Add to people-group records their cleaned code, ``iso639_3``."""
+    return records.select("*", unpack_once(record(iso639_3=record_code())))
+
+
+def only_known(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """The records whose cleaned code, added as ``iso639_3``, is known."""
+    return with_record_code(records).join(codes, "iso639_3", "semi")
 
 
 def mark_known(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Add to people-group records their cleaned code, ``iso639_3``, and whether it is ``known``."""
-    coded = records.withColumn("iso639_3", record_code())
-    marked = coded.join(codes.withColumn("known", F.lit(True)), "iso639_3", "left")
+    marked = with_record_code(records).join(codes.withColumn("known", F.lit(True)), "iso639_3", "left")
     return marked.withColumn("known", F.isnotnull("known"))
 
 
-def report_coverage(name: str, matched: DataFrame, codes: DataFrame) -> dict:
-    """Log and return how many of the known codes occur in ``matched``, which holds each code once."""
-    found = F.broadcast(matched.select("iso639_3", F.lit(True).alias("found")))
-    figures = (
-        codes.select("iso639_3")
-        .join(found, "iso639_3", "left")
-        .agg(F.count("found").alias("matched_codes"), F.count("*").alias("catalogue_codes"))
-        .withColumn("coverage_percent", rounded_percent("matched_codes", "catalogue_codes"))
-        .first()
-    )
-    log.info("%s cover %d of %d catalogue codes (%s%%)", name, *figures)
-    return figures.asDict()
+def report_coverage(name: str, matched_codes: int, catalogue_codes: int) -> dict:
+    """Log and return how many of the catalogue's codes got data, also in percent."""
+    percent = float(round(Fraction(100 * matched_codes, catalogue_codes), 1)) if catalogue_codes else None
+    log.info("%s cover %d of %d catalogue codes (%s%%)", name, matched_codes, catalogue_codes, percent)
+    return {"matched_codes": matched_codes, "catalogue_codes": catalogue_codes, "coverage_percent": percent}

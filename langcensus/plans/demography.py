@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code, is_code
-from langcensus.functions.columns import record
+from langcensus.functions.columns import most_frequent
 from langcensus.functions.entries import LIVING_ENDANGERED, country_set
 from langcensus.plans.codes import known_codes
 from langcensus.plans.speakers import speaker_totals
@@ -50,7 +50,7 @@ def diversity_per_country(catalogue: DataFrame, totals: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("codes"),
             F.sum(speakers).alias("speakers"),
-            F.min(record(rarity=-speakers, code="iso639_3"))["code"].alias("largest_code"),
+            most_frequent("iso639_3", "speaker_count")["value"].alias("largest_code"),
             ((all_pairs - alike_pairs).cast("double") / all_pairs.cast("double")).alias("diversity"),
         )
     )

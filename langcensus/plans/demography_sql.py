@@ -18,8 +18,9 @@ FROM ({CODED_ENTRIES}) JOIN ({SPEAKER_TOTALS}) USING (code) WHERE speaker_count
 
 COUNTRY_SPEAKER_DIVERSITY = f"""
 SELECT country, count(*) AS codes, sum(speaker_count)::BIGINT AS speakers,
-       first(code ORDER BY speaker_count DESC, code) AS largest_code, 1 - sum(share * share) AS diversity
-FROM (SELECT *, speaker_count / sum(speaker_count) OVER (PARTITION BY country) AS share
+       first(code ORDER BY speaker_count DESC, code) AS largest_code,
+       sum(speaker_count::HUGEINT * others)::DOUBLE / (sum(speaker_count) * sum(speaker_count))::DOUBLE AS diversity
+FROM (SELECT *, sum(speaker_count) OVER (PARTITION BY country) - speaker_count AS others
       FROM (SELECT DISTINCT country, code, speaker_count FROM ({SPOKEN_IN_COUNTRIES})))
 GROUP BY country
 """

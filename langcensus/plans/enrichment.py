@@ -14,8 +14,8 @@ from langcensus.functions.codes import is_code
 from langcensus.functions.columns import ColumnLike, record
 from langcensus.functions.text import last_segment, non_empty, or_empty, resolved_label
 from langcensus.operators.constraints import broken_rules
-from langcensus.operators.lineage import checkpoint
-from langcensus.plans.codes import known_codes, report_coverage
+from langcensus.operators.lineage import checkpoint, checkpoint_with
+from langcensus.plans.codes import report_coverage, stored_codes
 from langcensus.schemas import ENRICHMENT
 from langcensus.sources.loading import is_unloaded, reload_table
 from langcensus.sources.responses import choose_answers, flatten_bindings, unpack_answers
@@ -114,7 +114,7 @@ def upsert_bindings(bindings: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def load_attributes(
     attributes: DataFrame,
-    codes: DataFrame,
+    catalogue: DataFrame,
     warehouse: Warehouse,
     audits: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
@@ -123,14 +123,20 @@ def load_attributes(
 
     How many known codes got data is logged and noted as ``enrichment.coverage``.
     """
+    codes, code_count = stored_codes(catalogue)
     unknown = F.when(F.isnull("known"), "iso639_3 is not in the catalogue")
     marked = attributes.join(codes.withColumn("known", F.lit(True)), "iso639_3", "left")
-    judged = checkpoint(marked.select(*ENRICHMENT.columns, broken_rules(ENRICHMENT, unknown).alias("reason")))
-    coverage = report_coverage("attributes", judged, codes)
-    warehouse.publish({EXPORT: judged.drop("reason"), QUARANTINE: judged.where("reason IS NOT NULL"), **(audits or {})})
-    notes = {"enrichment.coverage": coverage, **(notes or {})}
+    judged, counts = checkpoint_with(
+        marked.withColumn("reason", broken_rules(ENRICHMENT, unknown)), matched=F.count("known")
+    )
+    by_products = {
+        EXPORT: judged.select(*ENRICHMENT.columns),
+        QUARANTINE: judged.where("reason IS NOT NULL").drop("known"),
+        **(audits or {}),
+    }
+    notes = {"enrichment.coverage": report_coverage("attributes", counts["matched"], code_count), **(notes or {})}
     good = judged.where("reason IS NULL")
-    reload_table(warehouse, ENRICHMENT, good, codes, is_unloaded(warehouse, ENRICHMENT), notes)
+    reload_table(warehouse, ENRICHMENT, good, codes, is_unloaded(warehouse, ENRICHMENT), by_products, notes)
     return warehouse.read(ENRICHMENT.name)
 
 
@@ -140,7 +146,7 @@ def load_enrichment(
     """Load the enrichment table from stored responses. Batches without an answer are listed."""
     answers = checkpoint(choose_answers(responses))
     audits = {UNANSWERED_BATCHES: answers.where("bindings IS NULL").select("batch_id")}
-    return load_attributes(attribute_table(unpack_answers(answers)), known_codes(catalogue), warehouse, audits, notes)
+    return load_attributes(attribute_table(unpack_answers(answers)), catalogue, warehouse, audits, notes)
 
 
 def fold_bindings(spark: SparkSession, data_dir: str) -> DataFrame:

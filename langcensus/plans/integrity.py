@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.functions.codes import is_code, record_code
+from langcensus.functions.codes import is_code
 from langcensus.functions.columns import record
 from langcensus.functions.numbers import rounded_percent
 from langcensus.functions.paths import folder_name
 from langcensus.operators.constraints import missing_values, orphans, repeated_values, values_out_of_bounds
-from langcensus.plans.codes import known_codes
+from langcensus.plans.codes import known_codes, with_record_code
 from langcensus.plans.enrichment import fold_bindings
 from langcensus.plans.knowledge_graph import HAS_CODE, statements
 from langcensus.plans.speakers import aggregate_speakers
@@ -25,7 +25,7 @@ def labelled_union(label: str, parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def record_codes(records: DataFrame) -> DataFrame:
-    return records.select(record_code().alias("iso639_3"))
+    return with_record_code(records).select("iso639_3")
 
 
 def binding_codes(bindings: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "languages", "people_groups", "lookup_bindings", "graph_triples"
     )
     sources = {
-        "people_groups": record_codes(records),
+        "people_groups": record_codes(records.select("rol3").distinct()),
         "lookup_bindings": binding_codes(bindings),
         "graph_triples": statements(triples, HAS_CODE, "entity", "iso639_3").select("iso639_3"),
     }

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.functions.text import non_empty, resolved_label
-from langcensus.operators.graph import reverse, walk
+from langcensus.operators.concurrency import run_together
+from langcensus.operators.graph import inner_edges, reverse, walk
 from langcensus.operators.joins import fan_out_join, hot_keys, lookup_join
 from langcensus.operators.lineage import Measured, measure
 from langcensus.plans.codes import known_codes
@@ -53,7 +54,11 @@ def with_label(rows: DataFrame, labels: Measured, column: str, name: str = "labe
 def language_classes(triples: DataFrame) -> DataFrame:
     """Every ``class_id`` that is a kind of language, with its least ``steps`` to the language class."""
     root = triples.sparkSession.range(1, numPartitions=1).select(F.lit(LANGUAGE_CLASS).alias("origin"))
-    return walk(root, reverse(subclass_edges(triples))).select(F.col("node").alias("class_id"), "steps")
+    edges = subclass_edges(triples)
+    with_subclasses = measure(walk(root, reverse(inner_edges(edges))).select(F.col("node").alias("dst"), "steps"))
+    subclasses = lookup_join(edges, with_subclasses, "dst").select("src", F.col("steps") + 1)
+    classes = with_subclasses.rows.union(subclasses).toDF("class_id", "steps")
+    return classes.groupBy("class_id").agg(F.min("steps").alias("steps"))
 
 
 def language_entities(triples: DataFrame) -> DataFrame:
@@ -72,17 +77,18 @@ def count_class_instances(triples: DataFrame) -> DataFrame:
 
 def match_entities(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
     """The entities that carry each known code, with their label and whether they are languages."""
-    languages = language_entities(triples).withColumn("is_language", F.lit(True))
-    matches = with_label(coded_entities(triples, codes), english_labels(labels), "entity")
-    return matches.join(languages, "entity", "left").select(
+    languages, names = run_together(triples.sparkSession, lambda: language_entities(triples), lambda: english_labels(labels))
+    matches = with_label(coded_entities(triples, codes), names, "entity")
+    return matches.join(languages.withColumn("is_language", F.lit(True)), "entity", "left").select(
         "iso639_3", "entity", "label", F.isnotnull("is_language").alias("is_language")
     )
 
 
 def _languages_and_values(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The labelled language entities of each code, and the labelled values of their attributes."""
-    names = english_labels(labels)
-    languages = measure(language_entities(triples))
+    languages, names = run_together(
+        triples.sparkSession, lambda: measure(language_entities(triples)), lambda: english_labels(labels)
+    )
     matches = lookup_join(coded_entities(triples, codes), languages, "entity", "semi")
     attributes = triples.where(F.col("p").isin(*ATTRIBUTES.values())).toDF("entity", "p", "value").distinct()
     values = lookup_join(attributes, languages, "entity", "semi")
@@ -154,5 +160,5 @@ def graph_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_enrichment_from_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, export and load the attribute table from the graph dump."""
-    triples, labels, codes = _graph_inputs(spark, data_dir)
-    return load_attributes(fold_graph(triples, labels, codes), codes, Warehouse(spark, output_dir))
+    triples, labels, catalogue = read_tables(spark, data_dir, "graph_triples", "entity_labels", "languages")
+    return load_attributes(fold_graph(triples, labels, known_codes(catalogue)), catalogue, Warehouse(spark, output_dir))

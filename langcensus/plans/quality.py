@@ -95,7 +95,8 @@ def suggest_codes(records: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def find_gaps(catalogue: DataFrame, records: DataFrame, bindings: DataFrame) -> DataFrame:
     """Per macroarea, the entries without status, place, speakers or attributes."""
-    sources = sources_per_code({"speakers": record_codes(records), "attributes": binding_codes(bindings)})
+    spellings = records.select("rol3").distinct()
+    sources = sources_per_code({"speakers": record_codes(spellings), "attributes": binding_codes(bindings)})
     entries = catalogue.withColumn("iso639_3", entry_code()).join(F.broadcast(sources), "iso639_3", "left")
     no_speakers, no_attributes = (~F.col(source).eqNullSafe(True) for source in ("speakers", "attributes"))
     return entries.groupBy("macroareas").agg(

@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from langcensus.functions.codes import record_code
-from langcensus.functions.columns import record
-from langcensus.functions.numbers import exact_sum, number_or_zero, whole_part
+from langcensus.functions.columns import most_frequent
+from langcensus.functions.numbers import exact_sum, sum_of_numbers, whole_part
+from langcensus.operators.concurrency import run_together
 from langcensus.operators.constraints import broken_rules
 from langcensus.operators.lineage import checkpoint, measure
-from langcensus.plans.codes import known_codes, report_coverage
+from langcensus.plans.codes import known_codes, only_known, report_coverage, stored_codes
 from langcensus.schemas import SPEAKERS, SPEAKERS_32_BIT
 from langcensus.sources.database import Database, load_database, read_database_table
 from langcensus.sources.loading import is_unloaded, reload_table
@@ -26,18 +26,14 @@ OVERSIZED_TOTALS = "quarantine/speaker_totals"
 PREVIEW_ROWS = 10
 
 
-def known_records(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """``iso639_3``, ``name`` and ``population`` of the records with a known code. Bad numbers count 0."""
-    coded = records.withColumn("iso639_3", record_code()).join(codes, "iso639_3", "semi")
-    return coded.select(
-        "iso639_3", F.col("primary_language_name").alias("name"), number_or_zero("population_pgac").alias("population")
-    )
-
-
 def speaker_totals(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """The ``speaker_count`` of each known code with a record: summed exactly, then truncated."""
+    """The ``speaker_count`` of each known code with a record: summed exactly, then truncated.
+
+    Records are summed by their code as written, so only its few spellings have to be cleaned.
+    """
+    per_spelling = records.groupBy("rol3").agg(sum_of_numbers("population_pgac").alias("population"))
     total = whole_part(exact_sum("population")).alias("speaker_count")
-    return known_records(records, codes).groupBy("iso639_3").agg(total)
+    return only_known(per_spelling, codes).groupBy("iso639_3").agg(total)
 
 
 def speaker_table(records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -46,21 +42,21 @@ def speaker_table(records: DataFrame, codes: DataFrame) -> DataFrame:
     Names are counted by an aggregation of their own. The built-in ``mode`` would hold all names of
     a code in the memory of one task.
     """
-    per_name = (
-        known_records(records, codes)
-        .groupBy("iso639_3", "name")
-        .agg(F.count("*").alias("records"), exact_sum("population").alias("population"))
+    per_spelling = records.groupBy("rol3", F.col("primary_language_name").alias("name")).agg(
+        F.count("*").alias("records"), sum_of_numbers("population_pgac").alias("population")
     )
-    return per_name.groupBy("iso639_3").agg(
-        usual_name()["name"].alias("language_name"), whole_part(exact_sum("population")).alias("speaker_count")
+    return (
+        only_known(per_spelling, codes)
+        .groupBy("iso639_3", "name")
+        .agg(F.sum("records").alias("records"), exact_sum("population").alias("population"))
+        .groupBy("iso639_3")
+        .agg(
+            most_frequent("name", "records")["value"].alias("language_name"),
+            whole_part(exact_sum("population")).alias("speaker_count"),
+        )
     )
 
 
-def usual_name() -> Column:
-    """Aggregate: the non-null ``name`` with the most ``records``; of equals, the smallest."""
-    return F.min(F.when(F.isnotnull("name"), record(rarity=-F.col("records"), name="name")))
-
-
 def load_speakers(
     pages: DataFrame, catalogue: DataFrame, warehouse: Warehouse, notes: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -69,20 +65,18 @@ def load_speakers(
     Incomplete crawls are rejected whole and listed. The raw records and the result are exported,
     and the coverage of the catalogue's codes is logged and noted as ``speakers.coverage``.
     """
-    codes = known_codes(catalogue)
-    stops = measure(find_stops(summarise_pages(pages)))
-    records = checkpoint(complete_records(pages, stops))
-    speakers = checkpoint(speaker_table(records, codes))
-    coverage = report_coverage("speakers", speakers, codes)
-    warehouse.publish(
-        {
-            REJECTED_CRAWLS: stops.rows.where(F.col("outcome") != COMPLETE).toDF("crawl_id", "reason", "page"),
-            RAW_EXPORT: records,
-            EXPORT: speakers.repartition(1).sortWithinPartitions("iso639_3"),
-        }
+    (codes, code_count), stops = run_together(
+        warehouse.spark, lambda: stored_codes(catalogue), lambda: measure(find_stops(summarise_pages(pages)))
     )
-    notes = {"speakers.coverage": coverage, **(notes or {})}
-    reload_table(warehouse, SPEAKERS, speakers, codes, is_unloaded(warehouse, SPEAKERS), notes)
+    records = checkpoint(complete_records(pages, stops))
+    speakers = measure(speaker_table(records, codes))
+    by_products = {
+        REJECTED_CRAWLS: stops.rows.where(F.col("outcome") != COMPLETE).toDF("crawl_id", "reason", "page"),
+        RAW_EXPORT: records,
+        EXPORT: speakers.rows.orderBy("iso639_3"),
+    }
+    notes = {"speakers.coverage": report_coverage("speakers", speakers.row_count, code_count), **(notes or {})}
+    reload_table(warehouse, SPEAKERS, speakers.rows, codes, is_unloaded(warehouse, SPEAKERS), by_products, notes)
     return warehouse.read(SPEAKERS.name)
 
 

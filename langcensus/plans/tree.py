@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.functions import ini
 from langcensus.functions.columns import record, unpack_once
 from langcensus.functions.entries import EXTINCT, has_status, is_endangered
+from langcensus.functions.ini import ini_fields, ini_values
 from langcensus.functions.paths import folder_name, folder_path, folders_above
 from langcensus.functions.text import last_segment, lines_to_list, non_empty
 from langcensus.operators.joins import lookup_join
@@ -48,26 +48,14 @@ def gather_files(root: str, warehouse: Warehouse) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each ``path`` with its ``sections`` or its ``error``. Other files than ``md.ini`` count as empty."""
-    content = F.when(is_metadata_file(), F.col("content"))
-    return spread(files).select("path", unpack_once(ini.parse_ini(content)))
+    """The ``path`` of each metadata file with all its ``fields``, or with its ``error``."""
+    return spread(files.where(is_metadata_file())).select("path", unpack_once(ini_fields("content")))
 
 
 def read_entries(files: DataFrame) -> DataFrame:
-    """The catalogue columns of each file as text, null if absent or unreadable.
-
-    ``unreadable`` lists the columns for which the latter holds. Works on streams too.
-    """
-    sections = F.col("sections")
-    wanted = {section: ini.section_values(sections, F.lit(section)) for section in ("core", "endangerment")}
-    values = parse_files(files).select("path", "error", unpack_once(record(**wanted)))
-    columns = {column: F.try_element_at(section, F.lit(key)) for column, (section, key) in SOURCE_KEYS.items()}
-    unreadable = (
-        F.when(F.map_contains_key(section, key) & columns[column].isNull(), column)
-        for column, (section, key) in SOURCE_KEYS.items()
-    )
-    entry = record(**columns, has_core=F.isnotnull("core"), unreadable=F.array_compact(F.array(*unreadable)))
-    return values.select("path", "error", unpack_once(entry))
+    """The catalogue columns of each file as text; files of other names count as empty. Works on streams too."""
+    content = F.when(is_metadata_file(), F.col("content"))
+    return spread(files).select("path", unpack_once(ini_values(content, SOURCE_KEYS)))
 
 
 def extract_entries(files: DataFrame) -> DataFrame:
@@ -76,7 +64,7 @@ def extract_entries(files: DataFrame) -> DataFrame:
     outcome = (
         F.when(~is_metadata_file(), "other_file")
         .when(F.isnotnull("error"), "malformed")
-        .when(~F.col("has_core"), "no_core")
+        .when(~F.array_contains("sections", "core"), "no_core")
         .when(F.array_contains(unreadable, "level"), "unreadable")
         .when(~F.col("level").eqNullSafe("language"), "not_language")
         .when(non_empty("iso639_3").isNull() & ~F.array_contains(unreadable, "iso639_3"), "no_code")
@@ -103,10 +91,7 @@ def catalogue_candidates(files: DataFrame) -> DataFrame:
 
 def list_fields(parsed: DataFrame) -> DataFrame:
     """One row per section and ``field`` of parsed files, with its ``raw_value`` and its ``value``."""
-    sections = F.col("sections")
-    raw = parsed.select("path", F.inline(ini.all_raw_values(sections)).alias("section", "raw"))
-    both = F.arrays_zip(F.map_keys("raw"), F.map_values("raw"), F.map_values(ini.resolve(F.col("raw"))))
-    return raw.select("path", "section", F.inline(both).alias("field", "raw_value", "value"))
+    return parsed.select("path", F.inline("fields"))
 
 
 def roll_up_families(files: DataFrame) -> DataFrame:
@@ -163,7 +148,7 @@ def attach_dialects(files: DataFrame) -> DataFrame:
 
 def extract_ini_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all metadata files into rows of section, key and value; quarantine the malformed ones."""
-    parsed = checkpoint(parse_files(read_table(spark, data_dir, "tree_files").where(is_metadata_file())))
+    parsed = checkpoint(parse_files(read_table(spark, data_dir, "tree_files")))
     malformed = parsed.where("error IS NOT NULL").select("path", F.col("error").alias("reason"))
     Warehouse(spark, output_dir).publish({MALFORMED_FILES: malformed})
     return list_fields(parsed)

@@ -33,6 +33,7 @@ def reload_table(
     rows: DataFrame,
     parent_keys: DataFrame | None = None,
     allow_empty: bool = False,
+    by_products: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> int:
     """Replace all rows of a table, creating it if it is missing, and return their number.
@@ -40,7 +41,10 @@ def reload_table(
     The rows are written first and checked as written. One null, oversized, repeated or orphaned
     value raises :class:`LoadRefused` and leaves the table and its dependants as they were; so does
     an empty load, unless it is allowed. Keys must be among ``parent_keys``, by default the codes
-    of the warehouse table that this one refers to. ``notes`` are committed with the rows.
+    of the warehouse table that this one refers to.
+
+    ``by_products``, such as exports and quarantines, are published before the check, so they are
+    there even if it fails. ``notes`` are committed with the rows.
     """
     warehouse.create(table)
     if parent_keys is None and table.refers_to:
@@ -48,7 +52,10 @@ def reload_table(
 
     observation = Observation()
     typed = rows.selectExpr(*table.casts)
-    staged = warehouse.stage(table.name, typed.observe(observation, F.count(broken_rules(table)).alias("bad")))
+    observed = typed.observe(observation, F.count(broken_rules(table)).alias("bad"))
+    *published, staged = warehouse.stage_all({**(by_products or {}), table.name: observed})
+    if published:
+        warehouse.commit(replace=published)
     offered, written = staged.row_count, warehouse.read_staged(staged)
 
     bad_keys = _bad_keys(written, table.key, parent_keys)
@@ -81,4 +88,4 @@ def _report_bad_rows(warehouse: Warehouse, table: Table, rows: DataFrame, bad_ke
     )
     report = f"refused/{table.name}"
     warehouse.publish({report: judged.where("reason IS NOT NULL")})
-    return warehouse.read(report).count()
+    return warehouse.row_count(report)

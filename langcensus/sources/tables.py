@@ -25,7 +25,7 @@ def spread(documents: DataFrame) -> DataFrame:
     Parsing a document costs far more than moving it. A table of many files is left as it is.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or not 0 < len(documents.inputFiles()) < cores:
+    if documents.isStreaming or not 0 < len(documents._jdf.inputFiles()) < cores:
         return documents
     return documents.repartition(cores)
 

@@ -3,7 +3,7 @@
 None of the streams has a watermark, because a row counts however late it is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,36 +13,48 @@ from langcensus.schemas import INPUT_SCHEMAS
 from langcensus.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore."
-_STATE_ON_DISK = {
+
+# For state that grows with the data: keep it on disk, and upload only what a delivery changed.
+STATE_ON_DISK = {
     _STATE_STORE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     _STATE_STORE + "rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE_STORE + "rocksdb.trackTotalNumberOfRows": "false",
+    _STATE_STORE + "rocksdb.blockCacheSizeMB": "64",
 }
 
+# Spark's default skips a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_delivery: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of that input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_delivery, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(INPUT_SCHEMAS[table]).parquet(folder)
 
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None, large_state: bool = False
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    name: str,
+    interval: str | None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream whose progress is kept beside its tables, so that a new start continues it.
 
     With an ``interval``, such as ``"5 minutes"``, it keeps running; without, it ends once it has
-    caught up. ``large_state`` keeps the state on disk, unless the session has chosen a store.
+    caught up. ``defaults`` are settings for this stream alone, used where the session has none.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    settings = warehouse.spark.conf
-    unset = [key for key in _STATE_ON_DISK if large_state and settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, _STATE_ON_DISK[key])
+    session = warehouse.spark.conf
+    added = {key: value for key, value in (defaults or {}).items() if session.get(key, None) is None}
+    for key, value in added.items():
+        session.set(key, value)
     try:
         return writer.start()
     finally:
-        for key in unset:
-            settings.unset(key)
+        for key in added:
+            session.unset(key)
 
 
 def after_each_delivery(rows: DataFrame, warehouse: Warehouse, update: Callable[[DataFrame], None]) -> DataStreamWriter:

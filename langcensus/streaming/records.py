@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from langcensus.functions.columns import record
-from langcensus.functions.numbers import exact_sum, is_decimal, number_or_zero, whole_part
+from langcensus.functions.columns import most_frequent
+from langcensus.functions.numbers import is_decimal, sum_of_numbers, whole_part
 from langcensus.functions.times import utc_day
-from langcensus.operators.lineage import checkpoint
-from langcensus.plans.codes import known_codes, mark_known
-from langcensus.plans.speakers import known_records
+from langcensus.plans.codes import mark_known, only_known, stored_codes
 from langcensus.schemas import INPUT_SCHEMAS, SPEAKERS, Table
 from langcensus.sources.warehouse import Warehouse
-from langcensus.streaming.feeds import after_each_delivery, start, upsert
+from langcensus.streaming.feeds import STATE_ON_DISK, after_each_delivery, start, upsert
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,7 +39,7 @@ def land_records(records: DataFrame, warehouse: Warehouse, interval: str | None
     """
     thinned = records.mapInArrow(_merge_copies, records.schema)
     writer = thinned.dropDuplicates().writeStream.format("parquet").option("path", f"{warehouse.root}/{LANDED_RECORDS}")
-    return start(writer, warehouse, LANDED_RECORDS, interval, large_state=True)
+    return start(writer, warehouse, LANDED_RECORDS, interval, STATE_ON_DISK)
 
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
@@ -62,17 +60,18 @@ def track_speakers(
     either the stored one or one that the delivery mentions, and the rest of the state is not read.
     """
     warehouse.create(LIVE_SPEAKERS)
+    codes, _ = stored_codes(catalogue)
     counts = (
-        known_records(records, _fixed_codes(catalogue))
+        only_known(records.withColumnRenamed("primary_language_name", "name"), codes)
         .groupingSets([["iso639_3"], ["iso639_3", "name"]], "iso639_3", "name")
         .agg(
             F.count("*").alias("count"),
-            whole_part(exact_sum("population")).alias("speaker_count"),
+            whole_part(sum_of_numbers("population_pgac")).alias("speaker_count"),
             (F.grouping("name") == 1).alias("is_total"),
         )
     )
     writer = after_each_delivery(counts, warehouse, partial(_update_speakers, warehouse))
-    return start(writer, warehouse, LIVE_SPEAKERS.name, interval, large_state=True)
+    return start(writer, warehouse, LIVE_SPEAKERS.name, interval, STATE_ON_DISK)
 
 
 def live_speakers(warehouse: Warehouse) -> DataFrame:
@@ -87,13 +86,13 @@ def _update_speakers(warehouse: Warehouse, counts: DataFrame) -> None:
         F.col("count").alias("name_records"),
         F.when(F.col("is_total"), F.col("count")).alias("records"),
     )
-    name = F.min(F.when(F.isnotnull("language_name"), record(rarity=-F.col("name_records"), name="language_name")))
+    name = most_frequent("language_name", "name_records")
     current = (
         warehouse.read(LIVE_SPEAKERS.name)
         .unionByName(changed)
         .groupBy("iso639_3")
         .agg(
-            name["name"].alias("language_name"),
+            name["value"].alias("language_name"),
             F.max_by("speaker_count", "records").alias("speaker_count"),
             (-name["rarity"]).alias("name_records"),
             F.max("records").alias("records"),
@@ -110,15 +109,16 @@ def track_intake(
     A late report corrects its day. Records without a time are counted under a null day.
     """
     warehouse.create(DAILY_INTAKE)
+    codes, _ = stored_codes(catalogue)
     known = F.col("known")
     days = (
-        mark_known(records, _fixed_codes(catalogue))
+        mark_known(records, codes)
         .groupBy(utc_day("reported_at").alias("day"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(~known).alias("unmatched"),
             F.count_if(~is_decimal("population_pgac")).alias("bad_populations"),
-            whole_part(exact_sum(number_or_zero(F.when(known, F.col("population_pgac"))))).alias("speakers"),
+            whole_part(sum_of_numbers(F.when(known, F.col("population_pgac")))).alias("speakers"),
         )
     )
     writer = after_each_delivery(days, warehouse, partial(upsert, warehouse, DAILY_INTAKE.name, DAILY_INTAKE.key))
@@ -127,8 +127,3 @@ def track_intake(
 
 def daily_intake(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DAILY_INTAKE.name)
-
-
-def _fixed_codes(catalogue: DataFrame) -> DataFrame:
-    """The known codes, computed once so that no delivery scans the catalogue again."""
-    return F.broadcast(checkpoint(known_codes(catalogue)))

@@ -12,7 +12,12 @@ from tests.support import settings, write_tables
 def spark():
     """A session far from UTC, so that nothing can depend on the time zone unnoticed."""
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Auckland"}
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -57,7 +57,7 @@ def test_only_decimal_numbers_count(spark):
 def test_totals_are_exact_and_null_when_they_cannot_be_held(spark):
     def total(*values):
         table = small_table(spark, [(value,) for value in values], "value string")
-        return table.agg(numbers.whole_part(numbers.exact_sum(numbers.number_or_zero("value")))).first()[0]
+        return table.agg(numbers.whole_part(numbers.sum_of_numbers("value"))).first()[0]
 
     assert total("1.6", "1.6", "junk") == 3
     assert total(*["0.1"] * 10) == 1

@@ -63,23 +63,30 @@ def test_learning_from_one_kind_of_status_or_none(spark, tmp_path, taught, lowes
     assert lowest <= probability <= highest
 
 
-def test_macroareas_are_learned_without_the_held_out_labels(spark, sample_dir, at_any_size):
-    filled = rows(macroareas.impute_macroarea(spark, sample_dir))
-    assert np.mean([actual == predicted for _, actual, predicted in filled if actual]) > 0.95
-    held_out = {name for name, actual, _ in filled if actual}
-    altered = [row | {"macroareas": "Atlantis"} if row["glottocode"] in held_out else row for row in stored(sample_dir, "languages")]
-    assert [row[2] for row in rows(macroareas.fill_macroareas(frame(spark, "languages", altered)))] == [row[2] for row in filled]
+def test_macroareas_are_learned_without_the_held_out_labels(spark, sample_dir, warehouse, request):
+    filled = rows(macroareas.impute_macroarea(spark, sample_dir, warehouse.root))
+    accuracy = np.mean([actual == predicted for _, actual, predicted in filled if actual])
+    assert warehouse.note(macroareas.MODEL_NOTE)["accuracy"] == pytest.approx(accuracy) and accuracy > 0.95
 
+    relabelled = {name: {"macroareas": "Atlantis"} for name, actual, _ in filled if actual}
+    altered = [entry | relabelled.get(entry["glottocode"], {}) for entry in stored(sample_dir, "languages")]
+    request.getfixturevalue("as_if_huge")
+    again = rows(macroareas.fill_macroareas(frame(spark, "languages", altered), warehouse))
+    assert [row[2] for row in again] == [row[2] for row in filled]
+
+
+def test_a_place_far_from_any_label_gets_the_most_common_one(spark, warehouse):
+    def fill(catalogue):
+        return rows(macroareas.fill_macroareas(frame(spark, "languages", catalogue), warehouse))
 
-def test_a_place_far_from_any_label_gets_the_most_common_one(spark):
     labels = {"a5": " North ", "b0": "South", "c0": "North,South", "d5": None, "e5": "", "f5": " "}
     entries = [
         {"glottocode": name, "macroareas": label, "latitude": 80.0 if name == "a5" else -80.0, "longitude": 180.0}
         for name, label in labels.items()
     ]
-    filled = macroareas.fill_macroareas(frame(spark, "languages", [*entries, {"glottocode": "unplaced5"}]))
-    assert rows(filled) == [("b0", "South", "North"), ("d5", None, "North"), ("e5", None, "North")]
-    assert {row[2] for row in rows(macroareas.fill_macroareas(frame(spark, "languages", entries[1:])))} == {None}
+    unplaced = {"glottocode": "g5"}
+    assert fill([*entries, unplaced]) == [("b0", "South", "North"), ("d5", None, "North"), ("e5", None, "North")]
+    assert {row[2] for row in fill(entries[1:])} == {None}
 
 
 def speaker_labels(data_dir):
@@ -87,14 +94,15 @@ def speaker_labels(data_dir):
     return {code: math.log10(total) if (total or 0) > 0 else None for code, total in totals}
 
 
-def test_speaker_counts_are_learned_without_the_held_out_totals(spark, sample_dir):
+def test_speaker_counts_are_learned_without_the_held_out_totals(spark, sample_dir, warehouse):
     estimated = rows(speaker_counts.estimate_speakers(spark, sample_dir))
     mean = np.mean([label for code, label in speaker_labels(sample_dir).items() if label is not None and code[-1] > "e"])
     assert squared_error(row[1:] for row in estimated) < 0.75 * squared_error((row[1], mean) for row in estimated)
 
     catalogue, records = read_tables(spark, sample_dir, "languages", "people_groups")
     extra = [{"rol3": code, "population_pgac": "1e9"} for code, *_ in estimated if code[-1] <= "e"]
-    again = rows(speaker_counts.learn_speaker_counts(catalogue, records.union(frame(spark, "people_groups", extra))))
+    inflated = records.union(frame(spark, "people_groups", extra))
+    again = rows(speaker_counts.learn_speaker_counts(catalogue, inflated, warehouse))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in estimated], abs=2e-6)
 
 
