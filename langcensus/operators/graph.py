@@ -51,7 +51,8 @@ def _walk_in_tasks(origins: DataFrame, edges: DataFrame) -> DataFrame:
     ahead = origins.sparkSession.sparkContext.broadcast(dict(zip(*lists.to_pydict().values())))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        paths = (path for batch in batches for origin in batch["origin"] for path in _breadth_first(origin, ahead.value))
+        starts = (origin for batch in batches for origin in batch["origin"])
+        paths = (path for origin in starts for path in _breadth_first(origin, ahead.value))
         while found := list(islice(paths, _PATHS_PER_BATCH)):
             yield pd.DataFrame(found, columns=["origin", "node", "steps"])
 

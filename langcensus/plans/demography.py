@@ -67,8 +67,10 @@ def smallest_living_languages(catalogue: DataFrame, totals: DataFrame, length: i
 def concentration_curve(totals: DataFrame) -> DataFrame:
     """The languages with speakers, largest first, with their share of all and the running share."""
     largest_first = Window.orderBy(F.desc("speaker_count"), "iso639_3")
-    so_far = F.sum("speaker_count").over(largest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    everyone = F.sum("speaker_count").over(largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far, everyone = (
+        F.sum("speaker_count").over(largest_first.rowsBetween(Window.unboundedPreceding, last))
+        for last in (Window.currentRow, Window.unboundedFollowing)
+    )
     return totals.where("speaker_count > 0").select(
         "iso639_3",
         "speaker_count",

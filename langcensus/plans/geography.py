@@ -8,6 +8,7 @@ from langcensus.functions.geo import chord_to_km, grid_cell, is_placed, unit_vec
 from langcensus.functions.numbers import rounded_ratio
 from langcensus.operators.lineage import checkpoint
 from langcensus.operators.nearest import nearest_join
+from langcensus.operators.unions import labelled_union
 from langcensus.plans.reports import endangerment_per
 from langcensus.sources.tables import read_table
 
@@ -57,30 +58,22 @@ def overlap_countries(catalogue: DataFrame) -> DataFrame:
 def roll_up_regions(catalogue: DataFrame) -> DataFrame:
     """Endangerment for the world, each macroarea and each country within one.
 
-    A subtotal counts an entry only with its first country, so border languages count once.
+    Subtotals are counted from the entries and not from the countries, so border languages count once.
     """
-    items = catalogue.select("macroareas", "status", F.posexplode_outer(country_set()).alias("place", "country"))
-    cells = items.groupBy("macroareas", "country", (F.coalesce("place", F.lit(0)) == 0).alias("is_first")).agg(
-        F.count("*").alias("total_languages"),
-        F.count_if(is_endangered()).alias("endangered_languages"),
-        F.count_if(has_status(EXTINCT)).alias("extinct_languages"),
-    )
-    measures = cells.columns[3:]
-    nothing = F.lit(None).cast("string")
-    scopes = F.array(
-        F.when(F.col("is_first"), F.struct(F.lit("world").alias("scope"), nothing.alias("macroareas"), nothing.alias("country"))),
-        F.when(F.col("is_first"), F.struct(F.lit("macroarea").alias("scope"), "macroareas", nothing.alias("country"))),
-        F.when(F.isnotnull("country"), F.struct(F.lit("country").alias("scope"), "macroareas", "country")),
-    )
-    empty_world = catalogue.sparkSession.range(1, numPartitions=1).select(
-        F.lit("world"), nothing, nothing, *(F.lit(0) for _ in measures)
-    )
-    return (
-        cells.select(F.inline(F.array_compact(scopes)), *measures)
-        .union(empty_world)
-        .groupBy("scope", "macroareas", "country")
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
-    )
+    counts = {
+        "total_languages": F.count("*"),
+        "endangered_languages": F.count_if(is_endangered()),
+        "extinct_languages": F.count_if(has_status(EXTINCT)),
+    }
+    named = [count.alias(name) for name, count in counts.items()]
+    listed = catalogue.withColumn("country", F.explode(country_set()))
+    macroareas = catalogue.groupBy("macroareas").agg(*named)
+    scopes = {
+        "country": listed.groupBy("macroareas", "country").agg(*named),
+        "macroarea": macroareas,
+        "world": macroareas.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)),
+    }
+    return labelled_union("scope", scopes)
 
 
 def find_nearest_safe(catalogue: DataFrame) -> DataFrame:

@@ -101,8 +101,9 @@ def monthly_preservation(
 
 def status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each language's history of endangerment status as periods with a start and an end."""
+    periods = status_periods(*read_tables(spark, data_dir, "languages", "language_revisions"))
     warehouse = Warehouse(spark, output_dir)
-    warehouse.publish({STATUS_HISTORY: status_periods(*read_tables(spark, data_dir, "languages", "language_revisions"))})
+    warehouse.publish({STATUS_HISTORY: periods})
     return warehouse.read(STATUS_HISTORY)
 
 

@@ -1,7 +1,5 @@
 """What in the sources would break the tables' keys and limits, found before a load is tried."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from langcensus.functions.columns import record
 from langcensus.functions.numbers import rounded_percent
 from langcensus.functions.paths import folder_name
 from langcensus.operators.constraints import missing_values, orphans, repeated_values, values_out_of_bounds
+from langcensus.operators.unions import labelled_union
 from langcensus.plans.codes import known_codes, with_record_code
 from langcensus.plans.enrichment import fold_bindings
 from langcensus.plans.knowledge_graph import HAS_CODE, statements
@@ -19,11 +18,6 @@ from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS_32_BIT
 from langcensus.sources.tables import read_table, read_tables
 
 
-def labelled_union(label: str, parts: dict[str, DataFrame]) -> DataFrame:
-    """The rows of all parts, after a first column that names their part."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
-
-
 def record_codes(records: DataFrame) -> DataFrame:
     return with_record_code(records).select("iso639_3")
 

@@ -42,7 +42,8 @@ _OVERLONG_VALUES = "".join(
 CHECK_COLUMN_BOUNDS = f"""
 WITH catalogue AS (FROM languages), enrichment AS ({FOLD_BINDINGS})
 {_OVERLONG_VALUES}
-SELECT 'speakers', code, 'speaker_count', speaker_count, least(greatest(speaker_count, -2147483648), 2147483647) AS bound
+SELECT 'speakers', code, 'speaker_count', speaker_count,
+       least(greatest(speaker_count, -2147483648), 2147483647) AS bound
 FROM ({SPEAKER_TOTALS}) WHERE speaker_count <> bound
 """
 

@@ -77,7 +77,9 @@ def count_class_instances(triples: DataFrame) -> DataFrame:
 
 def match_entities(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
     """The entities that carry each known code, with their label and whether they are languages."""
-    languages, names = run_together(triples.sparkSession, lambda: language_entities(triples), lambda: english_labels(labels))
+    languages, names = run_together(
+        triples.sparkSession, lambda: language_entities(triples), lambda: english_labels(labels)
+    )
     matches = with_label(coded_entities(triples, codes), names, "entity")
     return matches.join(languages.withColumn("is_language", F.lit(True)), "entity", "left").select(
         "iso639_3", "entity", "label", F.isnotnull("is_language").alias("is_language")

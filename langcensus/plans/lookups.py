@@ -10,16 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.plans.codes import known_codes
-from langcensus.plans.knowledge_graph import (
-    HAS_CODE,
-    HAS_SCRIPT,
-    HAS_STAGE,
-    INSTANCE_OF,
-    LABEL_LANGUAGE,
-    LANGUAGE_CLASS,
-    SUBCLASS_OF,
-)
-from langcensus.sources.responses import VARIABLES, choose_answers, unpack_answers
+from langcensus.sources.responses import choose_answers, unpack_answers
 from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, Lookup, RetryPolicy, attempt_batch
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
@@ -31,17 +22,18 @@ PLACEHOLDER = "{iso_values}"
 ATTEMPTS = "lookups/attempts"
 LOST_BATCHES = "lookups/lost_batches"
 
-_OPTIONAL_ATTRIBUTES = " ".join(
-    f"OPTIONAL {{ ?wd wdt:{prop} ?{variable} }}"
-    for variable, prop in {"egids": HAS_STAGE, "writingSystem": HAS_SCRIPT, "family": SUBCLASS_OF}.items()
-)
-
-# The SPARQL request whose answers the enrichment job reads, with the graph service's own prefixes.
-ATTRIBUTE_QUERY = (
-    f"SELECT {' '.join('?' + variable for variable in VARIABLES)} {{ VALUES ?iso {{ {PLACEHOLDER} }} "
-    f"?wd wdt:{HAS_CODE} ?iso ; wdt:{INSTANCE_OF}/wdt:{SUBCLASS_OF}* wd:{LANGUAGE_CLASS} . {_OPTIONAL_ATTRIBUTES} "
-    f'SERVICE wikibase:label {{ bd:serviceParam wikibase:language "{LABEL_LANGUAGE}" }} }}'
-)
+# The SPARQL request whose answers the enrichment job reads: the language entities that carry the
+# codes, with any endangerment stage, script and family, all labelled in English.
+ATTRIBUTE_QUERY = """
+SELECT ?iso ?wd ?wdLabel ?egidsLabel ?writingSystemLabel ?familyLabel WHERE {
+  VALUES ?iso { {iso_values} }
+  ?wd wdt:P220 ?iso ; wdt:P31/wdt:P279* wd:Q34770 .
+  OPTIONAL { ?wd wdt:P3823 ?egids }
+  OPTIONAL { ?wd wdt:P282 ?writingSystem }
+  OPTIONAL { ?wd wdt:P279 ?family }
+  SERVICE wikibase:label { bd:serviceParam wikibase:language "en" }
+}
+"""
 
 LookupService = Callable[[Lookup], tuple[int, str]]
 

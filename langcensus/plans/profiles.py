@@ -26,7 +26,8 @@ def join_profiles(catalogue: DataFrame, speakers: DataFrame, attributes: DataFra
 
 def cross_status_and_stage(catalogue: DataFrame, bindings: DataFrame) -> DataFrame:
     """Entries per catalogue status and graph stage (``''`` for none), and their share of the status."""
-    stages = valid_values(bindings).where("egids_status IS NOT NULL").groupBy("iso639_3").agg(last_valid("egids_status"))
+    staged = valid_values(bindings).where("egids_status IS NOT NULL")
+    stages = staged.groupBy("iso639_3").agg(last_valid("egids_status"))
     pairs = (
         count_entries(catalogue.withColumn("iso639_3", entry_code()), "iso639_3", "status")
         .join(stages, "iso639_3", "left")

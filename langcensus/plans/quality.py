@@ -8,9 +8,10 @@ from langcensus.functions.numbers import is_decimal, is_negative
 from langcensus.functions.text import name_key, non_empty
 from langcensus.operators.fuzzy import one_edit_join
 from langcensus.operators.lineage import checkpoint
+from langcensus.operators.unions import labelled_union
 from langcensus.plans.codes import known_codes, mark_known
 from langcensus.plans.enrichment import attribute_table
-from langcensus.plans.integrity import binding_codes, labelled_union, record_codes, sources_per_code
+from langcensus.plans.integrity import binding_codes, record_codes, sources_per_code
 from langcensus.plans.speakers import speaker_table
 from langcensus.sources.tables import read_tables
 
@@ -43,11 +44,10 @@ def catalogue_names(catalogue: DataFrame) -> DataFrame:
 def compare_names(catalogue: DataFrame, names_by_source: dict[str, DataFrame]) -> DataFrame:
     """The known codes whose name in a source is none of their catalogue names.
 
-    Each source has one name per code, as its second column. All names are grouped by code and
-    spelling first, so a code with very many entries is never gathered in one task.
+    Each source has one ``source_name`` per code. All names are grouped by code and spelling
+    first, so a code with very many entries is never gathered in one task.
     """
-    claims = labelled_union("source", names_by_source).toDF("source", "iso639_3", "source_name")
-    claims = claims.select(
+    claims = labelled_union("source", names_by_source).select(
         "iso639_3", name_key("source_name").alias("name"), F.struct("source", "source_name").alias("claim")
     )
     spellings = (
@@ -118,9 +118,10 @@ def group_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes for which another source uses a name that the catalogue does not have."""
     catalogue, records, bindings = read_tables(spark, data_dir, "languages", "people_groups", "lookup_bindings")
+    speakers = speaker_table(records, known_codes(catalogue))
     names = {
-        "speakers": speaker_table(records, known_codes(catalogue)).select("iso639_3", "language_name"),
-        "enrichment": attribute_table(bindings).select("iso639_3", "wd_label"),
+        "speakers": speakers.selectExpr("iso639_3", "language_name AS source_name"),
+        "enrichment": attribute_table(bindings).selectExpr("iso639_3", "wd_label AS source_name"),
     }
     return compare_names(catalogue, names)
 

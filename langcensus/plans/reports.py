@@ -1,7 +1,6 @@
 """The standing reports: how many languages there are, where, and how many of them are safe."""
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from langcensus.functions.entries import STATUS_COLUMNS, is_endangered
 from langcensus.functions.numbers import rounded_ratio
 from langcensus.operators.lineage import checkpoint
+from langcensus.operators.unions import labelled_union
 from langcensus.schemas import CATALOGUE
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
@@ -89,7 +89,8 @@ def rank_by_preservation(monitor: DataFrame) -> DataFrame:
 
 def rank_by_extinction(monitor: DataFrame) -> DataFrame:
     share = rounded_ratio("extinct", "languages_in_total").alias("extinction_coefficient")
-    return _ranked(monitor.select("country", "extinct", "languages_in_total", share), "country", "extinction_coefficient")
+    shares = monitor.select("country", "extinct", "languages_in_total", share)
+    return _ranked(shares, "country", "extinction_coefficient")
 
 
 def _ranked(regions: DataFrame, name: str, *measures: str) -> DataFrame:
@@ -130,15 +131,13 @@ def write_reports(warehouse: Warehouse, notes: Mapping[str, Any] | None = None)
 
 def summarise_reports(warehouse: Warehouse) -> DataFrame:
     """Per written report, its number of rows and the languages that they count."""
-
-    def counts(name: str, column: str) -> DataFrame:
-        return warehouse.read(f"reports/{name}").select(F.lit(name).alias("report"), F.col(column).alias("languages"))
-
-    names = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(REPORTS))), F.lit(None))
-    rows = reduce(DataFrame.union, (counts(name, column) for name, column in REPORTS.items())).union(names)
-    return rows.groupBy("report").agg(
-        F.count("languages").alias("row_count"), F.coalesce(F.sum("languages"), F.lit(0)).alias("languages_counted")
-    )
+    figures = {
+        name: warehouse.read(f"reports/{name}").agg(
+            F.count("*").alias("row_count"), F.coalesce(F.sum(column), F.lit(0)).alias("languages_counted")
+        )
+        for name, column in REPORTS.items()
+    }
+    return labelled_union("report", figures)
 
 
 def language_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ SELECT glottocode, name, level, unnest({COUNTRY_ITEMS}) AS country, macroareas,
 FROM languages
 """
 
-_STATUS_COUNTS = ", ".join(f"count(*) FILTER (status = '{status}') AS {name}" for name, status in STATUS_COLUMNS.items())
+_STATUS_COUNTS = ", ".join(
+    f"count(*) FILTER (status = '{status}') AS {name}" for name, status in STATUS_COLUMNS.items()
+)
 
 PRESERVATION_MONITOR = f"""
 SELECT country, {_STATUS_COUNTS}, count(*) AS languages_in_total,
@@ -32,7 +34,9 @@ SELECT country, {_STATUS_COUNTS}, count(*) AS languages_in_total,
 FROM ({LANGUAGE_COUNTRIES}) GROUP BY country
 """
 
-COUNTRIES_BY_RICHNESS = f"SELECT *, rank() OVER (ORDER BY languages_in_total DESC) AS rank FROM ({PRESERVATION_MONITOR})"
+COUNTRIES_BY_RICHNESS = f"""
+SELECT *, rank() OVER (ORDER BY languages_in_total DESC) AS rank FROM ({PRESERVATION_MONITOR})
+"""
 
 COUNTRIES_BY_PRESERVATION = f"""
 SELECT *, rank() OVER (ORDER BY preservation_coefficient DESC, languages_in_total DESC) AS rank

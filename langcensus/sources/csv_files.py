@@ -25,4 +25,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
     """Read CSV files whose header matches ``schema``; a row that does not fit fails the job."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(paths)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(paths)

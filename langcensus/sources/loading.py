@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from langcensus.functions.codes import entry_code
 from langcensus.operators.constraints import broken_rules, orphans, repeated_values
 from langcensus.operators.joins import lookup_join
+from langcensus.operators.unions import labelled_union
 from langcensus.schemas import Table
 from langcensus.sources.warehouse import Warehouse
 
@@ -77,8 +77,7 @@ def _bad_keys(rows: DataFrame, key: str, parent_keys: DataFrame | None) -> DataF
     findings = {f"{key} is repeated": repeated_values(rows, key)}
     if parent_keys is not None:
         findings[f"{key} has no parent"] = orphans(rows, parent_keys, key)
-    labelled = (keys.select(key, F.lit(problem).alias("problem")) for problem, keys in findings.items())
-    return reduce(DataFrame.union, labelled)
+    return labelled_union("problem", findings).select(key, "problem")
 
 
 def _report_bad_rows(warehouse: Warehouse, table: Table, rows: DataFrame, bad_keys: DataFrame) -> int:

@@ -32,9 +32,7 @@ def summarise_pages(pages: DataFrame) -> DataFrame:
     The outcome is null for a full page, after which the crawl goes on.
     """
     arrived = F.col("http_status").eqNullSafe(HTTP_OK)
-    counted = spread(pages).select(
-        "crawl_id", "page", "fetched_at", "http_status", unpack_once(record(records=F.when(arrived, _record_count("body"))))
-    )
+    counted = spread(pages).select("*", unpack_once(record(records=F.when(arrived, _record_count("body")))))
     outcome = (
         F.when(~arrived, "failed_page")
         .when(F.isnull("records"), "bad_body")
@@ -100,7 +98,8 @@ def complete_records(pages: DataFrame, stops: Measured) -> DataFrame:
 
 def _record_count(body: ColumnLike) -> Column:
     """The length of a JSON array of objects, whose fields are skipped unread; else null."""
-    return let(parse_json(body, "array<struct<>>"), lambda items: F.when(~F.exists(items, F.isnull), F.array_size(items)))
+    listing = parse_json(body, "array<struct<>>")
+    return let(listing, lambda items: F.when(~F.exists(items, F.isnull), F.array_size(items)))
 
 
 def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def track_attributes(bindings: DataFrame, warehouse: Warehouse, interval: str |
     """
     warehouse.create(LIVE_ENRICHMENT)
     update = partial(upsert, warehouse, LIVE_ENRICHMENT.name, LIVE_ENRICHMENT.key)
-    return start(after_each_delivery(attribute_table(bindings), warehouse, update), warehouse, LIVE_ENRICHMENT.name, interval)
+    writer = after_each_delivery(attribute_table(bindings), warehouse, update)
+    return start(writer, warehouse, LIVE_ENRICHMENT.name, interval)
 
 
 def live_attributes(warehouse: Warehouse) -> DataFrame:

@@ -16,7 +16,13 @@ from langcensus.streaming.feeds import after_each_delivery, start
 OPEN_PAGES = "crawls/open_pages"
 ENDED_CRAWLS = Table(
     name="crawls/ended",
-    columns={"crawl_id": "bigint", "outcome": "string", "pages": "int", "records": "bigint", "finished_at": "timestamp"},
+    columns={
+        "crawl_id": "bigint",
+        "outcome": "string",
+        "pages": "int",
+        "records": "bigint",
+        "finished_at": "timestamp",
+    },
     key="crawl_id",
 )
 

@@ -26,7 +26,13 @@ LIVE_SPEAKERS = Table(
 )
 DAILY_INTAKE = Table(
     name="daily_intake",
-    columns={"day": "date", "records": "bigint", "unmatched": "bigint", "bad_populations": "bigint", "speakers": "bigint"},
+    columns={
+        "day": "date",
+        "records": "bigint",
+        "unmatched": "bigint",
+        "bad_populations": "bigint",
+        "speakers": "bigint",
+    },
     key="day",
 )
 
