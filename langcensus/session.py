@@ -1,5 +1,6 @@
 """The Spark session that the jobs run best in, and the library's own two settings."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ TASK_ROWS = "spark.langcensus.taskRows"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,13 +20,29 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the tables are small: cut them finer to use all cores, and allocate smaller pages.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them, only speed."""
-    builder = SparkSession.builder.appName("langcensus")
+    """Start a session with the recommended settings. No result depends on them, only speed.
+
+    Without a ``master`` the session runs where ``spark-submit`` says, or else on this machine.
+    """
+    builder = SparkSession.builder.appName("langcensus").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return master.partition("[")[0] == "local"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -36,7 +36,8 @@ INI_LINES = [
     *["name = Alpha # 1", "name=5%%", "name = 5% off", "name = %(Alt)s!", "alt = %(name)s", "alt : a=b", "x = %(alt)s"],
     *["countries =", "status = extinct", "status = %(nowhere)s", "latitude = 4,5", "longitude = -1e1", "y = %()s"],
     *["\tPG", "    ID\xa0", "\xa0 AU", "  deep = 1", "\t[core]", "\x1cA B", "", "", "  \t", "# note", "\t; note"],
-    *["= no key", "no separator", "\N{BYTE ORDER MARK}[core]", "ÄB\xa0=\xa0c\x85d", "z = 100%", "w = %%(name)s%(x)s%(x)s"],
+    *["= no key", "no separator", "\N{BYTE ORDER MARK}[core]", "ÄB\xa0=\xa0c\x85d"],
+    *["z = 100%", "w = %%(name)s%(x)s%(x)s"],
 ]
 
 
@@ -140,12 +141,16 @@ def group_pages(chance):
             "Remarks": [{"ROL3": "zzz"}, [1.5]],
         }
         return json.dumps(
-            [{name: chance.choice(values) for name, values in fields.items() if chance.random() < 0.9} for _ in range(count)]
+            [
+                {name: chance.choice(values) for name, values in fields.items() if chance.random() < 0.9}
+                for _ in range(count)
+            ]
         )
 
     full, short = (lambda: (200, records(100))), (lambda: (200, records(7)))
     broken = [(None, None), (502, "<html>"), (500, "[]"), (200, None), (200, ""), (200, '{"error": "quota"}')]
-    broken += [(200, body) for body in ("[{}", "[{}] x", "[{}]]", "[1]", "[null]", "[[]]", "[{'a': 1}]", "null", "[],[]")]
+    broken += [(200, body) for body in ("[{}", "[{}] x", "[{}]]", "[1]", "[null]", "[[]]")]
+    broken += [(200, body) for body in ("[{'a': 1}]", "null", "[],[]")]
     crawls = [
         {page: full() for page in range(1, 30)} | {30: short()},
         {1: (200, " [ ] ")},
@@ -193,11 +198,13 @@ def lookup_responses(chance):
             {name: {"value": value} for name, value in zip(variables, binding(chance).values()) if value is not None}
             for _ in range(chance.randint(0, 12))
         ]
-        odd = [{"iso": {"value": "iii"}, "wdLabel": {"value": "x" * 201}}, {"iso": {"type": "uri"}}, None, 5, {"iso": "a"}]
+        overlong = {"iso": {"value": "iii"}, "wdLabel": {"value": "x" * 201}}
+        odd = [overlong, {"iso": {"type": "uri"}}, None, 5, {"iso": "a"}]
         return json.dumps({"head": {}, "results": {"bindings": bindings + chance.sample(odd, chance.randint(0, 2))}})
 
     failures = [(None, None), (429, "slow down"), (500, answer()), (503, "<html>"), (200, None), (200, "[]")]
-    failures += [(200, body) for body in ('{"error": 1}', '{"results": {"bindings": {}}}', answer()[:-1], answer() + "}")]
+    not_answers = ['{"error": 1}', '{"results": {"bindings": {}}}', answer()[:-1], answer() + "}"]
+    failures += [(200, body) for body in not_answers]
     responses = []
     for batch_id in range(50):
         for attempt in chance.sample([1, 2, 3, 4], chance.randint(1, 4)):
@@ -227,7 +234,7 @@ def graph_triples(chance):
     triples += [(chance.choice(entities), "P31", chance.choice(["Q34770"] * 7 + classes)) for _ in range(80)]
     triples += [(entity, "P220", chance.choice(HOT_CODES + BAD_CODES[1:5])) for entity in entities + entities[:9]]
     triples += [
-        (chance.choice(entities), chance.choice(["P282", "P3823", "P2200"]), chance.choice(values + ["http://x/unknown"]))
+        tuple(map(chance.choice, (entities, ["P282", "P3823", "P2200"], values + ["http://x/unknown"])))
         for _ in range(150)
     ]
     triples += [("E3", "P282", value) for value in values] + [("E3", "P31", "C10"), ("E3", "P220", "bbb")]

@@ -2,10 +2,10 @@ import os
 
 import pytest
 
-from langcensus.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from langcensus.session import build_session
 from langcensus.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_HUGE, TABLE_SETS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +45,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the plans of huge ones: nothing fits a broadcast, and keys turn hot."""
-    with settings(spark, {BROADCAST_BYTES: "-1", TASK_ROWS: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -56,12 +55,13 @@ def at_any_size(request):
         request.getfixturevalue("as_if_huge")
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward as if huge", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request):
     """Each set of input tables in turn."""
-    if request.param.endswith("huge"):
+    folder, is_huge = TABLE_SETS[request.param]
+    if is_huge:
         request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(request.param.split()[0] + "_dir")
+    return request.getfixturevalue(folder)
 
 
 @pytest.fixture

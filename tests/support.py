@@ -14,6 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from langcensus.schemas import INPUT_SCHEMAS
+from langcensus.session import BROADCAST_BYTES, TASK_ROWS
+
+# Settings under which small tables take the plans of huge ones: nothing fits a broadcast, and keys turn hot.
+AS_IF_HUGE = {BROADCAST_BYTES: "-1", TASK_ROWS: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Each set of input tables: the fixture with its folder, and whether it runs under those settings.
+TABLE_SETS = {
+    "sample": ("sample_dir", False),
+    "awkward": ("awkward_dir", False),
+    "awkward as if huge": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
 
 
 def at(text):
@@ -91,7 +103,7 @@ def assert_matches_sql(result, data_dir, sql):
     """The same columns, types and rows as DuckDB gives."""
 
     def columns(table):
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert columns(actual) == columns(expected)

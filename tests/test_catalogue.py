@@ -54,14 +54,16 @@ def test_an_empty_tree_does_not_wipe_out_a_loaded_catalogue(spark, awkward_dir,
 
 def test_a_bad_twin_does_not_quarantine_the_good_one(spark):
     content = "[core]\nlevel = language\niso639-3 = aaa\n"
-    files = [{"path": "a/twin1234/md.ini", "content": content + "name = A"}, {"path": "b/twin1234/md.ini", "content": content}]
+    good, bad = "a/twin1234/md.ini", "b/twin1234/md.ini"
+    files = [{"path": good, "content": content + "name = A"}, {"path": bad, "content": content}]
     judged = catalogue.judge_files(frame(spark, "tree_files", files))
-    assert rows(judged.select("path", "reason")) == [("a/twin1234/md.ini", None), ("b/twin1234/md.ini", "name is missing")]
+    assert rows(judged.select("path", "reason")) == [(good, None), (bad, "name is missing")]
 
 
 @pytest.mark.parametrize("folders_per_task", [10, 10_000])
 def test_a_folder_tree_is_read_back_exactly(spark, awkward_dir, tmp_path, folders_per_task):
-    files = stored(awkward_dir, "tree_files") + [{"path": "ä/[a]*{b}:c/md.ini/md.ini", "content": "\N{BYTE ORDER MARK}\r\n"}]
+    odd_file = {"path": "ä/[a]*{b}:c/md.ini/md.ini", "content": "\N{BYTE ORDER MARK}\r\n"}
+    files = [*stored(awkward_dir, "tree_files"), odd_file]
     wanted = [file.values() for file in files if file["content"] and file["path"].split("/")[-1] == "md.ini"]
     assert_same(read_file_tree(spark, "file:" + lay_out(files, tmp_path), "md.ini", folders_per_task), wanted)
 
@@ -75,7 +77,8 @@ def test_any_text_survives_the_csv_handoff(spark, tmp_path, warehouse):
     catalogue.catalogue_csv_handoff(spark, write_tables(tmp_path / "earlier", languages=entries[:5]), warehouse.root)
     data_dir = write_tables(tmp_path / "data", languages=entries)
     assert_same(catalogue.catalogue_csv_handoff(spark, data_dir, warehouse.root), frame(spark, "languages", entries))
-    assert sorted(row["status"] for row in exported(warehouse, catalogue.EXPORT)) == sorted(row["name"] for row in entries)
+    as_python_reads_it = sorted(row["status"] for row in exported(warehouse, catalogue.EXPORT))
+    assert as_python_reads_it == sorted(entry["status"] for entry in entries)
 
 
 def test_the_diff_names_every_difference(spark, data_dir):

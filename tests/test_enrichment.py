@@ -41,7 +41,8 @@ def test_an_upsert_erases_nothing_and_can_be_repeated(spark, warehouse):
 
 def test_the_build_lists_lost_batches_and_exports_before_it_validates(spark, tmp_path, warehouse):
     labels = {"aaa": "Alpha", "bbb": "x" * 201, "zzz": "Stray"}
-    body = {"results": {"bindings": [{"iso": {"value": code}, "wdLabel": {"value": name}} for code, name in labels.items()]}}
+    found = [{"iso": {"value": code}, "wdLabel": {"value": name}} for code, name in labels.items()]
+    body = {"results": {"bindings": found}}
     responses = [
         {"batch_id": batch_id, "attempt": attempt, "codes": [], "http_status": status, "body": json.dumps(body)}
         | {"fetched_at": at("2024-05-01")}
@@ -68,7 +69,10 @@ def test_a_language_needs_one_instance_edge_and_any_number_of_subclass_edges(spa
     data_dir = write_tables(
         tmp_path,
         graph_triples=[dict(zip("spo", statement.split())) for statement in statements.split(",")],
-        entity_labels=[{"entity": "Q20", "lang": "en", "label": "Latin"}, {"entity": "Q21", "lang": "fr", "label": "arabe"}],
+        entity_labels=[
+            {"entity": "Q20", "lang": "en", "label": "Latin"},
+            {"entity": "Q21", "lang": "fr", "label": "arabe"},
+        ],
         languages=[{"iso639_3": code} for code in ("aaa", "bbb", "ccc")],
     )
     assert [row[0] for row in rows(knowledge_graph.graph_bindings(spark, data_dir))] == ["aaa"] * 4 + ["bbb"]

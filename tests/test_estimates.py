@@ -33,7 +33,8 @@ def test_richness(spark, data_dir):
 
 
 def test_graph_profile(spark, data_dir):
-    sql = "SELECT p, count(*), count(DISTINCT s), count(DISTINCT o), count(DISTINCT (s, o)) FROM graph_triples GROUP BY p"
+    sql = """SELECT p, count(*), count(DISTINCT s), count(DISTINCT o), count(DISTINCT (s, o))
+             FROM graph_triples GROUP BY p"""
     assert_close_counts(rows(estimates.approx_graph_profile(spark, data_dir)), rows(run_sql(data_dir, sql)))
 
 

@@ -56,7 +56,9 @@ def test_every_wanted_entry_gets_a_probability(spark, request, tables):
     assert all(0 <= row[2] <= 1 for row in scored)
 
 
-@pytest.mark.parametrize("taught, lowest, highest", [([], 0.5, 0.5), (["extinct"] * 8, 0.6, 1), (["not endangered"] * 8, 0, 0.4)])
+@pytest.mark.parametrize(
+    "taught, lowest, highest", [([], 0.5, 0.5), (["extinct"] * 8, 0.6, 1), (["not endangered"] * 8, 0, 0.4)]
+)
 def test_learning_from_one_kind_of_status_or_none(spark, tmp_path, taught, lowest, highest):
     entries = [{"glottocode": "new5"}, *({"glottocode": f"{n}7", "status": status} for n, status in enumerate(taught))]
     ((*_, probability),) = rows(endangerment.predict_endangerment(spark, write_tables(tmp_path, languages=entries)))
@@ -96,7 +98,8 @@ def speaker_labels(data_dir):
 
 def test_speaker_counts_are_learned_without_the_held_out_totals(spark, sample_dir, warehouse):
     estimated = rows(speaker_counts.estimate_speakers(spark, sample_dir))
-    mean = np.mean([label for code, label in speaker_labels(sample_dir).items() if label is not None and code[-1] > "e"])
+    labels = speaker_labels(sample_dir)
+    mean = np.mean([label for code, label in labels.items() if label is not None and code[-1] > "e"])
     assert squared_error(row[1:] for row in estimated) < 0.75 * squared_error((row[1], mean) for row in estimated)
 
     catalogue, records = read_tables(spark, sample_dir, "languages", "people_groups")
@@ -117,10 +120,11 @@ def test_every_wanted_code_gets_a_finite_estimate(spark, request, tables):
 
 def assert_hotspots(members, centres, entries, count):
     """Check the clustering and return its squared distances relative to those to one best centre."""
-    members, places = dicts(members), {entry["glottocode"]: (entry["latitude"], entry["longitude"]) for entry in entries}
+    members = dicts(members)
+    places = {entry["glottocode"]: (entry["latitude"], entry["longitude"]) for entry in entries}
     centres = sorted(rows(centres))
     assert [centre[0] for centre in centres] == list(range(count))
-    assert [centre[3] for centre in centres] == [sum(row["hotspot"] == number for row in members) for number in range(count)]
+    assert [centre[3] for centre in centres] == list(np.bincount([row["hotspot"] for row in members]))
     assert {tuple(row.values())[1:] for row in members} == {centre[:3] for centre in centres}
     points = unit_vectors([places[row["glottocode"]] for row in members])
     distances = np.linalg.norm(points[:, None] - unit_vectors([centre[1:3] for centre in centres]), axis=2)
@@ -131,7 +135,8 @@ def assert_hotspots(members, centres, entries, count):
 
 def test_twenty_hotspots_explain_the_spread(spark, sample_dir, warehouse):
     members = hotspots.endangerment_hotspots(spark, sample_dir, warehouse.root)
-    sql = "SELECT glottocode FROM languages WHERE status <> 'not endangered' AND abs(latitude) <= 90 AND abs(longitude) <= 180"
+    sql = """SELECT glottocode FROM languages
+             WHERE status <> 'not endangered' AND abs(latitude) <= 90 AND abs(longitude) <= 180"""
     assert rows(members.select("glottocode")) == rows(run_sql(sample_dir, sql))
     assert assert_hotspots(members, warehouse.read(hotspots.CENTRES), stored(sample_dir, "languages"), 20) < 0.03
 
@@ -164,11 +169,13 @@ def test_planted_country_effects_are_told_apart_from_language_size(spark):
             code = "".join(chr(97 + len(entries) // 26**place % 26) for place in range(3))
             magnitude = chance.gauss(size, 0.7)
             is_safe = chance.random() < 1 / (1 + math.exp(-1.2 * (magnitude - 4) - effect))
-            entries.append({"iso639_3": code, "countries": country, "status": "not endangered" if is_safe else "shifting"})
+            status = "not endangered" if is_safe else "shifting"
+            entries.append({"iso639_3": code, "countries": country, "status": status})
             records.append({"rol3": code, "population_pgac": str(10**magnitude)})
     entries.append({"iso639_3": "aaa", "countries": "TINY", "status": "extinct"})
 
-    result = country_effects.estimate_effects(frame(spark, "languages", entries), frame(spark, "people_groups", records))
+    catalogue = frame(spark, "languages", entries)
+    result = country_effects.estimate_effects(catalogue, frame(spark, "people_groups", records))
     found = {row["country"]: row for row in dicts(result)}
     assert found["LARGE"]["preservation_share"] > found["CARING"]["preservation_share"] + 0.2
     assert found["CARING"]["own_effect"] > 0.2 and found["HARSH"]["own_effect"] < -0.2

@@ -23,7 +23,8 @@ def assert_nearest(result, entries):
     assert sorted(row["glottocode"] for row in found) == sorted(set(angles) - set(safe))
     for row in found:
         here = angles[row["glottocode"]]
-        haversine = np.sin((north - here[0]) / 2) ** 2 + np.cos(north) * np.cos(here[0]) * np.sin((east - here[1]) / 2) ** 2
+        across = np.cos(north) * np.cos(here[0]) * np.sin((east - here[1]) / 2) ** 2
+        haversine = np.sin((north - here[0]) / 2) ** 2 + across
         kilometres = 2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
         assert row["distance_km"] == pytest.approx(kilometres.min(), abs=1e-6)
         assert row["distance_km"] == pytest.approx(kilometres[safe.index(row["nearest_glottocode"])], abs=1e-6)

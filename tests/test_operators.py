@@ -42,7 +42,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, request):
     request.getfixturevalue("as_if_huge")
     joined = lookup_join(facts, lookup, "key", "left")
     assert "Broadcast" not in plan_of(joined)
-    assert largest_share_of_a_task(spark, joined) < 0.3 < largest_share_of_a_task(spark, facts.join(lookup, "key", "left"))
+    unsalted = facts.join(lookup, "key", "left")
+    assert largest_share_of_a_task(spark, joined) < 0.3 < largest_share_of_a_task(spark, unsalted)
 
 
 def test_fan_out_join_splits_the_values_of_a_hot_key(spark, as_if_huge):
@@ -61,7 +62,7 @@ def test_sliced_timelines_give_what_whole_windows_give(spark, at_any_size):
     timelines = Timelines.of(events, "key", "id", hot_keys(events, "key"))
     kept = timelines.where((F.col("id") < 400) | (F.col("id") > 2000))
     result = kept.with_previous("before", F.col("id")).with_next("after", F.col("id")).with_row_number("number")
-    windows = (f"{call} OVER (PARTITION BY key ORDER BY id) AS {call[:3]}" for call in ("lag(id)", "lead(id)", "row_number()"))
+    windows = (f"{call} OVER (PARTITION BY key ORDER BY id)" for call in ("lag(id)", "lead(id)", "row_number()"))
     assert_same(result.rows.select("id", "before", "after", "number"), kept.rows.selectExpr("id", *windows))
 
 
@@ -88,13 +89,15 @@ def tangled_graph():
     ring = [(f"ring{step}", f"ring{(step + 1) % 24}") for step in range(24)]
     ladder = [(f"{a}{level}", f"{b}{level + 1}") for level in range(6) for a in "xyz" for b in "xyz"]
     noise = [(f"n{chance.randrange(70)}", f"n{chance.randrange(70)}") for _ in range(95)]
-    pairs = [edge for step in range(8) for edge in [(f"p{step}", f"q{step}"), (f"q{step}", f"p{step}"), (f"p{step}", f"p{step + 1}")]]
-    return ring + ladder + noise + pairs + noise[:9] + [("self", "self"), ("ring3", "x0"), ("𝔸", "Ａ"), ("Ａ", "𝔸"), ("", "Ａ")]
+    pairs = [(f"{a}{step}", f"{b}{step + (a == b)}") for step in range(8) for a, b in ("pq", "qp", "pp")]
+    odd = [("self", "self"), ("ring3", "x0"), ("𝔸", "Ａ"), ("Ａ", "𝔸"), ("", "Ａ")]
+    return ring + ladder + noise + pairs + noise[:9] + odd
 
 
 def test_walk_finds_the_least_steps(spark, at_any_size):
     edges, origins = tangled_graph(), ["ring0", "x0", "n1", "n2", "self", "nowhere", ""]
-    found = walk(small_table(spark, list(zip(origins)), "origin string"), small_table(spark, edges, "src string, dst string"))
+    starts = small_table(spark, list(zip(origins)), "origin string")
+    found = walk(starts, small_table(spark, edges, "src string, dst string"))
     assert_same(found, [(origin, *reached) for origin in origins for reached in distances_from(origin, edges).items()])
 
 
@@ -114,7 +117,8 @@ def test_a_cycle_of_thousands_of_nodes_is_found(spark, at_any_size):
 def test_one_edit_join_finds_exactly_the_pairs_one_edit_apart(spark):
     def edits(text):
         cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
-        return {head + letter + tail[skip:] for head, tail in cuts for letter in ("", *"ab𝔸") for skip in (0, 1)} - {text}
+        edited = {head + letter + tail[skip:] for head, tail in cuts for letter in ("", *"ab𝔸") for skip in (0, 1)}
+        return edited - {text}
 
     texts = ["".join(letters) for length in range(5) for letters in itertools.product("ab𝔸", repeat=length)]
     texts += ["ab" * 400, "ab" * 399 + "b", "ab" * 200 + "𝔸" + "ab" * 200]

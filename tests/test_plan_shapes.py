@@ -17,7 +17,7 @@ def whole_plans(spark):
 
 
 def columns_read(plan):
-    return {column for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
 @pytest.mark.parametrize(
@@ -46,7 +46,9 @@ def test_no_window_gathers_the_rows_of_a_key(spark, small_dir, job):
     assert not re.search("Window|SinglePartition|Python", plan_of(job(spark, small_dir)))
 
 
-@pytest.mark.parametrize("job", [geography.shared_languages, geography.nearest_safe_language, quality.link_codeless_names])
+@pytest.mark.parametrize(
+    "job", [geography.shared_languages, geography.nearest_safe_language, quality.link_codeless_names]
+)
 def test_pairs_are_found_without_a_cross_join(spark, small_dir, job):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(job(spark, small_dir)))
 

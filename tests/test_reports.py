@@ -45,7 +45,8 @@ def test_publishing_again_replaces_the_reports_and_the_views_follow_the_table(sp
     reports.publish_reports(spark, awkward_dir, warehouse.root)
     reports.publish_reports(spark, write_tables(tmp_path / "data", languages=ENTRIES), warehouse.root)
     assert rows(warehouse.read("reports/language_count")) == [(8,)]
-    assert [row["country"] for row in warehouse.read("reports/countries_by_richness").collect()] == ["PG", "AU", "ID", "TW"]
+    richness = warehouse.read("reports/countries_by_richness").collect()
+    assert [row["country"] for row in richness] == ["PG", "AU", "ID", "TW"]
     assert spark.table("language_countries").count() == 9
 
     Warehouse(spark, warehouse.root).publish({"catalogue": frame(spark, "languages", ENTRIES[-1:])})

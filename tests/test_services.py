@@ -66,7 +66,8 @@ def test_default_waits(tmp_path, replies, waits):
 
 
 def test_requests_fill_the_callers_template(spark, tmp_path):
-    batches = lookups.batch_requests(spark, write_tables(tmp_path, languages=CATALOGUE[-3:]), "{ {iso_values} } 100% $1")
+    data_dir = write_tables(tmp_path, languages=CATALOGUE[-3:])
+    batches = lookups.batch_requests(spark, data_dir, "{ {iso_values} } 100% $1")
     assert rows(batches) == [(1, 2, '"aaa" "bbb"', '{ "aaa" "bbb" } 100% $1')]
 
 
@@ -80,7 +81,8 @@ def test_lost_batches_are_listed_and_only_they_are_asked_again(spark, tmp_path,
     assert calls(tmp_path / "first") == [1, 2, 2, 2, 3]
     assert 'VALUES ?iso { "ggg" }' in next((tmp_path / "first").glob("3 *")).read_text()
     assert rows(warehouse.read(lookups.LOST_BATCHES)) == [(2, ["ddd", "eee", "fff"], 3)]
-    assert rows(warehouse.read(lookups.ATTEMPTS).where("batch_id = 2").select("http_status", "body")) == [(429, "later")] * 3
+    refusals = warehouse.read(lookups.ATTEMPTS).where("batch_id = 2").select("http_status", "body")
+    assert rows(refusals) == [(429, "later")] * 3
 
     assert all(answered for *_, answered, _ in run("second"))
     assert calls(tmp_path / "second") == [2]
@@ -90,12 +92,14 @@ def test_lost_batches_are_listed_and_only_they_are_asked_again(spark, tmp_path,
 def test_answers_outlive_a_task_that_dies_after_them(spark, tmp_path, warehouse):
     def run(name, edition="first", **behaviour):
         service, catalogue = graph_service(tmp_path / name, **behaviour), frame(spark, "languages", CATALOGUE)
-        lookups.look_up_codes(catalogue, service, warehouse, batch_size=2, policy=no_waiting(), connections=1, edition=edition)
+        options = {"batch_size": 2, "policy": no_waiting(), "connections": 1, "edition": edition}
+        lookups.look_up_codes(catalogue, service, warehouse, **options)
 
     with pytest.raises(Exception, match="the executor is lost"):
         run("stopped", crash_at=3)
     run("continued")
-    assert calls(tmp_path / "stopped") and sorted(calls(tmp_path / "stopped") + calls(tmp_path / "continued")) == [1, 2, 3, 4]
+    before, after = calls(tmp_path / "stopped"), calls(tmp_path / "continued")
+    assert before and sorted(before + after) == [1, 2, 3, 4]
     run("fresh", edition="second")
     assert calls(tmp_path / "fresh") == [1, 2, 3, 4]
 
@@ -108,10 +112,12 @@ def test_listings_are_fetched_to_their_ends(spark, warehouse):
         on_page = min(100, max(0, int(size) - 100 * (request.page - 1)))
         return 200, json.dumps([{"ROL3": code, "PopulationPGAC": 1}] * on_page)
 
-    listings = small_table(spark, list(enumerate(["aaa 1737", "bbb 400", "ccc 0", "ddd 900"])), "crawl_id long, listing string")
+    sizes = ["aaa 1737", "bbb 400", "ccc 0", "ddd 900"]
+    listings = small_table(spark, list(enumerate(sizes)), "crawl_id long, listing string")
     pages = crawling.fetch_pages(listings, service, warehouse, no_waiting())
     assert rows(pages.groupBy("crawl_id").count()) == [(0, 32), (1, 8), (2, 4), (3, 4)]
-    assert rows(load_speakers(pages, frame(spark, "languages", CATALOGUE), warehouse)) == [("aaa", None, 1737), ("bbb", None, 400)]
+    speakers = load_speakers(pages, frame(spark, "languages", CATALOGUE), warehouse)
+    assert rows(speakers) == [("aaa", None, 1737), ("bbb", None, 400)]
 
 
 def test_http_endpoints_send_their_parameters_and_pass_refusals_on(monkeypatch):

@@ -74,7 +74,8 @@ def test_page_numbers_at_the_ends_of_their_range(spark, tmp_path):
 
 def test_loading_a_database_twice_leaves_one_copy_and_quarantines_large_totals(spark, tmp_path, warehouse):
     records = flat([*RECORDS, ("ddd", "Vast", "2147483648"), ("ccc", None, "-2147483648")])
-    data_dir, database = write_tables(tmp_path / "data", people_groups=records, languages=CATALOGUE), Database.in_process(spark)
+    data_dir = write_tables(tmp_path / "data", people_groups=records, languages=CATALOGUE)
+    database = Database.in_process(spark)
     for _ in range(2):
         loaded = rows(speakers.load_speakers_database(spark, data_dir, warehouse.root, database))
         assert loaded == [*EXPECTED[:2], ("ccc", None, -(2**31)), EXPECTED[3]]

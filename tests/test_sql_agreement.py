@@ -2,25 +2,46 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from langcensus.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, TABLE_SETS, assert_matches_sql, settings
 
 
-def jobs_with_sql():
-    for name, job in find_jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+def sql_of(job):
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+JOBS = [job for job in find_jobs().values() if sql_of(job)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side in sessions of their own, as each uses few cores."""
+
+    def compare(job, data_dir, is_huge):
+        session = spark.newSession()
+        with settings(session, AS_IF_HUGE if is_huge else {}):
+            assert_matches_sql(job(session, data_dir), data_dir, sql_of(job))
+
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.originalname == test_job_agrees_with_sql.__name__:
+            job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+            folder, is_huge = TABLE_SETS[tables]
+            started[job, tables] = pool.submit(compare, job, request.getfixturevalue(folder), is_huge)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 def test_most_jobs_have_sql():
-    assert len(list(jobs_with_sql())) >= 56
+    assert len(JOBS) >= 56
 
 
-@pytest.mark.parametrize("job, sql", list(jobs_with_sql()))
-def test_job_agrees_with_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_job_agrees_with_sql(comparisons, tables, job):
+    comparisons[job, tables].result()

@@ -82,7 +82,8 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     query = attributes.track_attributes(read_feed(spark, str(feed), "lookup_bindings"), warehouse, "100 milliseconds")
     try:
         query.processAllAvailable()
-        deliver(tmp_path / "late", "lookup_bindings", [{"batch_id": 1, "pos": 0, "iso": "aaa", "wd": "Q1", "wd_label": "Old"}])
+        late = {"batch_id": 1, "pos": 0, "iso": "aaa", "wd": "Q1", "wd_label": "Old"}
+        deliver(tmp_path / "late", "lookup_bindings", [late])
         (feed / "late.parquet").hardlink_to(tmp_path / "late" / "0.parquet")
         query.processAllAvailable()
         query.processAllAvailable()

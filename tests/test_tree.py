@@ -32,7 +32,7 @@ def assert_read_like_configparser(spark, contents):
     )
     assert_same(
         tree.read_entries(table).where("error IS NULL").select("path", *tree.SOURCE_KEYS),
-        [(path, *brute_force.columns_of(document).values()) for path, document in documents.items() if document is not None],
+        [(path, *brute_force.columns_of(read).values()) for path, read in documents.items() if read is not None],
     )
 
 
@@ -95,7 +95,7 @@ def test_every_file_has_an_outcome(spark, data_dir):
 
 def entries_by_folder(data_dir, level):
     documents = brute_force.documents(stored(data_dir, "tree_files"))
-    entries = {tuple(path.split("/")[:-1]): brute_force.columns_of(document or {}) for path, document in documents.items()}
+    entries = {tuple(path.split("/")[:-1]): brute_force.columns_of(read or {}) for path, read in documents.items()}
     return {folder: entry for folder, entry in entries.items() if entry["level"] == level}
 
 
@@ -104,7 +104,8 @@ def test_families_count_the_languages_at_any_depth_below(spark, data_dir):
     for folder, family in entries_by_folder(data_dir, "family").items():
         statuses = [entry["status"] for place, entry in languages.items() if place[: len(folder)] == folder]
         endangered = sum(status not in (None, "not endangered") for status in statuses)
-        share = float((Decimal(endangered) / len(statuses)).quantize(Decimal(".001"), ROUND_HALF_UP)) if statuses else None
+        exact = Decimal(endangered) / max(len(statuses), 1)
+        share = float(exact.quantize(Decimal(".001"), ROUND_HALF_UP)) if statuses else None
         expected.append(("/".join(folder), family["name"], len(statuses), endangered, statuses.count("extinct"), share))
     assert_same(tree.family_endangerment(spark, data_dir), expected)
 
@@ -114,6 +115,7 @@ def test_dialects_inherit_from_the_nearest_language_above(spark, data_dir):
     for folder, dialect in entries_by_folder(data_dir, "dialect").items():
         depth = next((up for up in range(1, len(folder) + 1) if folder[:-up] in languages), None)
         above = folder[:-depth] if depth else None
-        inherited = (dialect[column] or languages.get(above, {}).get(column) or None for column in ("iso639_3", "status"))
+        language = languages.get(above, {})
+        inherited = (dialect[column] or language.get(column) or None for column in ("iso639_3", "status"))
         expected.append(("/".join([*folder, "md.ini"]), above[-1] if above else None, depth, *inherited))
     assert_same(tree.inherit_dialect_codes(spark, data_dir), expected)

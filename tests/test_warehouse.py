@@ -35,7 +35,10 @@ def contents(warehouse):
     "offered, reasons",
     [
         ([OTHER, GOOD | {"name": None}], ["name is missing"]),
-        ([OTHER, GOOD | {"countries": "x" * 151, "level": None}], ["level is missing; countries passes its limit of 150"]),
+        (
+            [OTHER, GOOD | {"countries": "x" * 151, "level": None}],
+            ["level is missing; countries passes its limit of 150"],
+        ),
         ([OTHER, GOOD, GOOD | {"name": "Again"}], ["glottocode is repeated"] * 2),
         ([], []),
     ],
