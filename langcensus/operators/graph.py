@@ -136,27 +136,30 @@ def _colours(edges: DataFrame) -> DataFrame:
 
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
-    """Per ``node``, as ``label``, the least node that it reaches.
+    """Per ``node`` of a graph and its mirror image, as ``label``, the least node that it reaches.
 
-    A node takes the labels of its successors and of its own label, which shortens long chains
-    geometrically. Each pass is written as a table, whose true size then guides the next join.
+    A node takes the labels of its successors, of its own label, and of the nodes that it labelled
+    in the mirror image. With these shortcuts a chain or ring needs only logarithmically many passes.
+    Each pass is written as a table, whose true size then guides the next join.
     """
+
+    def mirrored(column: str) -> Column:
+        return F.col(column).withField("forward", ~F.col(column)["forward"])
+
     spark = edges.sparkSession
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = nodes.withColumn("label", F.col("node"))
+    state = nodes.selectExpr("node", "node AS label", "node AS old")
     while True:
-        pointers = edges.union(labels.toDF("src", "dst"))
-        offers = pointers.join(labels.toDF("dst", "label"), "dst").select(F.col("src").alias("node"), "label")
-        candidates = labels.withColumn("old", F.col("label")).unionByName(offers, allowMissingColumns=True)
-        best = candidates.groupBy("node").agg(
-            F.min("label").alias("label"), (F.min("label") < F.min("old")).alias("changed")
-        )
+        labels = state.select("node", "label")
+        pointers = edges.union(labels).union(state.select(mirrored("old"), mirrored("node")))
+        offers = pointers.join(labels.toDF("dst", "label"), "dst").selectExpr("src", "label", "NULL")
+        candidates = labels.withColumn("old", F.col("label")).union(offers)
+        best = candidates.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         folder = new_folder(spark, "labels")
         best.write.parquet(folder)
-        stored = spark.read.schema(best.schema).parquet(folder)
-        labels = stored.drop("changed")
-        if stored.where("changed").isEmpty():
-            return labels
+        state = spark.read.schema(best.schema).parquet(folder)
+        if state.where("label < old").isEmpty():
+            return state
 
 
 def _edges_within(edges: DataFrame, colours: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from langcensus.schemas import INPUT_SCHEMAS
+from langcensus.session import is_local
 from langcensus.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore."
@@ -46,8 +47,12 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    session = warehouse.spark.conf
-    added = {key: value for key, value in (defaults or {}).items() if session.get(key, None) is None}
+    session, context = warehouse.spark.conf, warehouse.spark.sparkContext
+    defaults = dict(defaults or {})
+    if is_local(context.master):
+        # Each partition has a state store of its own, and nothing merges small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    added = {key: value for key, value in defaults.items() if session.get(key, None) is None}
     for key, value in added.items():
         session.set(key, value)
     try:

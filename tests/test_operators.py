@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from langcensus.operators.concurrency import run_together
 from langcensus.operators.fuzzy import one_edit_join
-from langcensus.operators.graph import strong_components, walk
+from langcensus.operators.graph import reverse, strong_components, walk
 from langcensus.operators.joins import fan_out_join, hot_keys, lookup_join
 from langcensus.operators.lineage import checkpoint, measure, shared_folder
 from langcensus.operators.timelines import Timelines
@@ -109,9 +109,11 @@ def test_strong_components_are_the_nodes_that_reach_each_other(spark, at_any_siz
     assert_same(strong_components(small_table(spark, edges, "src string, dst string")), expected)
 
 
-def test_a_cycle_of_thousands_of_nodes_is_found(spark, at_any_size):
+def test_a_ring_and_a_two_way_chain_of_thousands_of_nodes_are_found(spark, at_any_size):
     ring = spark.range(3000).selectExpr("string(id) AS src", "string((id + 1) % 3000) AS dst")
-    assert_same(strong_components(ring), [(str(node), "0") for node in range(3000)])
+    chain = spark.range(5000, 8000).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    expected = [(str(node), "0") for node in range(3000)] + [(str(node), "5000") for node in range(5000, 8001)]
+    assert_same(strong_components(ring.union(chain).union(reverse(chain))), expected)
 
 
 def test_one_edit_join_finds_exactly_the_pairs_one_edit_apart(spark):
