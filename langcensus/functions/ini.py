@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from langcensus.functions.columns import ColumnLike
+from langcensus.functions.columns import ColumnLike, as_column
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,7 +48,7 @@ def ini_fields(content: ColumnLike) -> Column:
             ]
         }
 
-    return _reader(describe, {"fields": pa.list_(_FIELD)})(content)
+    return _read(content, describe, {"fields": pa.list_(_FIELD)})
 
 
 def ini_values(content: ColumnLike, wanted: Mapping[str, tuple[str, str]]) -> Column:
@@ -65,22 +65,24 @@ def ini_values(content: ColumnLike, wanted: Mapping[str, tuple[str, str]]) -> Co
         return {**found, "unreadable": [name for name in found if found[name] is None], "sections": list(sections)}
 
     names = pa.list_(pa.string())
-    return _reader(describe, {**dict.fromkeys(wanted, pa.string()), "unreadable": names, "sections": names})(content)
+    return _read(content, describe, {**dict.fromkeys(wanted, pa.string()), "unreadable": names, "sections": names})
 
 
-def _reader(describe: Callable[[dict], dict], fields: dict[str, pa.DataType]) -> Callable[[ColumnLike], Column]:
+def _read(content: ColumnLike, describe: Callable[[dict], dict], fields: dict[str, pa.DataType]) -> Column:
     result = pa.struct({"error": pa.string(), **fields})
 
-    def read_one(content: str | None) -> dict:
+    def read_one(document: bytes | None) -> dict:
         try:
-            return describe(_parse(content or ""))
+            return describe(_parse((document or b"").decode()))
+        except UnicodeDecodeError:
+            return {"error": "not UTF-8"}
         except MalformedDocument as error:
             return {"error": str(error)}
 
-    def read_ini(contents: pa.Array) -> pa.Array:
-        return pa.array(map(read_one, contents.to_pylist()), result, size=len(contents))
+    def read_ini(documents: pa.Array) -> pa.Array:
+        return pa.array(map(read_one, documents.to_pylist()), result, size=len(documents))
 
-    return F.arrow_udf(read_ini, from_arrow_type(result))
+    return F.arrow_udf(read_ini, from_arrow_type(result))(as_column(content).cast("binary"))
 
 
 def _parse(content: str) -> dict[str, dict[str, str]]:

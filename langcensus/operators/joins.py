@@ -9,28 +9,36 @@ from pyspark.sql import functions as F
 from langcensus.operators.lineage import Measured, measure
 from langcensus.session import shuffle_partitions, task_rows
 
+# A key that is just hot is seen this often while keys are counted, which tells its size to about 3%.
+_SIGHTINGS = 1000
+
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The values of ``key`` that have too many rows for one task.
 
     There are at most as many as there are shuffle partitions: any further key is smaller than an
-    average partition, so a plain shuffle handles it.
+    average partition, so a plain shuffle handles it. Sizes are estimated, since they only decide
+    where rows are processed and never change a result.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(key).count().where(F.col("count") > task_rows(spark))
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+    sightings = min(_SIGHTINGS, task_rows(spark))
+    seen = rows.select(key).sample(sightings / task_rows(spark), seed=0).groupBy(key).count()
+    hottest = seen.where(F.col("count") > sightings).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(shuffle_partitions(spark))]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     The lookup is measured and broadcast if it is small. Beyond that size both sides are shuffled,
     with the facts of each hot key salted over all partitions. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``.
+    ``semi`` or ``anti``. If the facts are costly to compute, hot keys are sought in their ``source``.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    if lookup.fits_broadcast or not (hot := hot_keys(facts, key)):
+    if lookup.fits_broadcast or not (hot := hot_keys(facts if source is None else source, key)):
         return facts.join(lookup.for_join(), key, how)
     return _salted(facts, key, hot).join(_replicated(lookup.rows, key, hot), [key, "salt"], how).drop("salt")
 

@@ -19,7 +19,8 @@ AXES = ["x", "y", "z"]
 SITES_PER_TILE = 4096
 LANDMARKS_PER_TILE = 32
 
-# Tiles grow beyond their usual size rather than pass this number, which bounds their index to 30 MB.
+# Tiles grow beyond their usual size rather than pass this number, which bounds what is broadcast
+# about them to 30 MB.
 MAX_TILES = 32_768
 
 _PAIRS_PER_BLOCK = 16_384

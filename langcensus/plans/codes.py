@@ -13,21 +13,22 @@ from langcensus.operators.lineage import measure
 log = logging.getLogger(__name__)
 
 
+def distinct_codes(catalogue: DataFrame) -> DataFrame:
+    """The known codes: the distinct valid ones of a catalogue, as ``iso639_3``."""
+    return catalogue.select(entry_code().alias("iso639_3")).where(is_code("iso639_3")).distinct()
+
+
 def known_codes(catalogue: DataFrame) -> DataFrame:
-    """The distinct valid codes of a catalogue, as ``iso639_3``. Being at most 17,576, they are broadcast."""
-    return F.broadcast(_distinct_codes(catalogue))
+    """The known codes as the small side of a join. Being at most 17,576, they are broadcast."""
+    return F.broadcast(distinct_codes(catalogue))
 
 
 def stored_codes(catalogue: DataFrame) -> tuple[DataFrame, int]:
     """:func:`known_codes` and their number, computed once for a job that uses them several times."""
-    codes = measure(_distinct_codes(catalogue))
+    codes = measure(distinct_codes(catalogue))
     return F.broadcast(codes.rows), codes.row_count
 
 
-def _distinct_codes(catalogue: DataFrame) -> DataFrame:
-    return catalogue.select(entry_code().alias("iso639_3")).where(is_code("iso639_3")).distinct()
-
-
 def with_record_code(records: DataFrame) -> DataFrame:
     """Add to people-group records their cleaned code, ``iso639_3``."""
     return records.select("*", unpack_once(record(iso639_3=record_code())))

@@ -31,9 +31,9 @@ def _lines_of_descent(members: DataFrame, edges: DataFrame) -> DataFrame:
 
 def find_ancestors(triples: DataFrame) -> DataFrame:
     """Every other id above each coded entity, with the least ``steps`` and whether it is a top."""
-    edges = subclass_edges(triples).where("src != dst").distinct()
+    edges = subclass_edges(triples).where("src != dst")
     coded = statements(triples, HAS_CODE, "entity", "code").select("entity").distinct()
-    members = checkpoint(lookup_join(edges.toDF("entity", "origin"), coded, "entity", "semi"))
+    members = checkpoint(lookup_join(edges.toDF("entity", "origin"), coded, "entity", "semi").distinct())
     ancestors = (
         _lines_of_descent(members, edges)
         .where("entity != node")
@@ -46,8 +46,11 @@ def find_ancestors(triples: DataFrame) -> DataFrame:
 
 
 def sum_up_families(triples: DataFrame, labels: DataFrame, records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per family at any level, its distinct known codes and their speakers, each code counted once."""
-    edges = subclass_edges(triples).distinct()
+    """Per family at any level, its distinct known codes and their speakers, each code counted once.
+
+    The totals have one number per valid code, so they are broadcast.
+    """
+    edges = subclass_edges(triples)
     parents = lookup_join(edges.toDF("entity", "origin"), coded_entities(triples, codes), "entity")
     members = checkpoint(parents.select("iso639_3", "origin").distinct())
     families = (

@@ -47,8 +47,8 @@ def english_labels(labels: DataFrame) -> Measured:
 
 
 def with_label(rows: DataFrame, labels: Measured, column: str, name: str = "label") -> DataFrame:
-    """Add the English label of the id in ``column``; an id without one stands for itself."""
-    return lookup_join(rows, labels.renamed(column, name), column, "left").withColumn(name, F.coalesce(name, column))
+    """Add the English label of the id in ``column``, which is on few rows; an id without one stands for itself."""
+    return rows.join(labels.renamed(column, name).for_join(), column, "left").withColumn(name, F.coalesce(name, column))
 
 
 def language_classes(triples: DataFrame) -> DataFrame:
@@ -91,10 +91,11 @@ def _languages_and_values(triples: DataFrame, labels: DataFrame, codes: DataFram
     languages, names = run_together(
         triples.sparkSession, lambda: measure(language_entities(triples)), lambda: english_labels(labels)
     )
-    matches = lookup_join(coded_entities(triples, codes), languages, "entity", "semi")
-    attributes = triples.where(F.col("p").isin(*ATTRIBUTES.values())).toDF("entity", "p", "value").distinct()
-    values = lookup_join(attributes, languages, "entity", "semi")
-    return with_label(matches, names, "entity", "wd_label"), with_label(values, names, "value")
+    matches = coded_entities(triples, codes).join(languages.for_join(), "entity", "semi")
+    stated = triples.where(F.col("p").isin(*ATTRIBUTES.values())).selectExpr("s AS entity", "p", "o AS value")
+    values = lookup_join(stated, languages, "entity", "semi").distinct()
+    values = lookup_join(values, names.renamed("value", "label"), "value", "left", source=stated)
+    return with_label(matches, names, "entity", "wd_label"), values.withColumn("label", F.coalesce("label", "value"))
 
 
 def bind_attributes(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
@@ -140,7 +141,8 @@ def fold_graph(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataF
     return as_published(folded)
 
 
-def _graph_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def graph_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The triples, the labels and the known codes."""
     triples, labels, catalogue = read_tables(spark, data_dir, "graph_triples", "entity_labels", "languages")
     return triples, labels, known_codes(catalogue)
 
@@ -152,12 +154,12 @@ def language_class_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_language_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the graph entities that carry each catalogue code, and tell which of them are languages."""
-    return match_entities(*_graph_inputs(spark, data_dir))
+    return match_entities(*graph_inputs(spark, data_dir))
 
 
 def graph_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every combination of endangerment stage, script and family per language entity, with labels."""
-    return bind_attributes(*_graph_inputs(spark, data_dir))
+    return bind_attributes(*graph_inputs(spark, data_dir))
 
 
 def build_enrichment_from_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

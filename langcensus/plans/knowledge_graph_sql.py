@@ -36,12 +36,12 @@ LEFT JOIN labelled AS parent ON parent.s = entity AND parent.p = 'P279'
 WHERE is_language
 """
 
-BUILD_ENRICHMENT_FROM_GRAPH = f"""
-SELECT * FROM (
-    SELECT iso AS iso639_3, max(wd) AS wd_qid, max(wd_label) AS wd_label,
-           coalesce(max({resolved("egids_label")}), '') AS egids_status,
-           coalesce(string_agg(DISTINCT script, '; ' ORDER BY script), '') AS writing_systems,
-           coalesce(max({resolved("family_label")}), '') AS language_family
-    FROM (SELECT *, {resolved("writing_system_label")} AS script FROM ({GRAPH_BINDINGS})) GROUP BY iso)
-WHERE {WITHIN_LIMITS}
+GRAPH_ATTRIBUTES = f"""
+SELECT iso AS iso639_3, max(wd) AS wd_qid, max(wd_label) AS wd_label,
+       coalesce(max({resolved("egids_label")}), '') AS egids_status,
+       coalesce(string_agg(DISTINCT script, '; ' ORDER BY script), '') AS writing_systems,
+       coalesce(max({resolved("family_label")}), '') AS language_family
+FROM (SELECT *, {resolved("writing_system_label")} AS script FROM ({GRAPH_BINDINGS})) GROUP BY iso
 """
+
+BUILD_ENRICHMENT_FROM_GRAPH = f"SELECT * FROM ({GRAPH_ATTRIBUTES}) WHERE {WITHIN_LIMITS}"

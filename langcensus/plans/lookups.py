@@ -9,10 +9,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from langcensus.plans.codes import known_codes
-from langcensus.sources.responses import choose_answers, unpack_answers
+from langcensus.functions.codes import is_code
+from langcensus.plans.codes import distinct_codes
+from langcensus.sources.responses import answered_requests, choose_answers, unpack_answers
 from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, Lookup, RetryPolicy, attempt_batch
-from langcensus.sources.tables import read_table
+from langcensus.sources.tables import read_table, read_tables
 from langcensus.sources.warehouse import Warehouse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +71,7 @@ def look_up_codes(
     goes on. Running the same ``edition`` again asks only for what is still unanswered; name a new
     one for fresh answers. At most ``connections`` requests are under way at a time.
     """
-    batches = cut_into_batches(known_codes(catalogue), batch_size, template).select(
+    batches = cut_into_batches(distinct_codes(catalogue), batch_size, template).select(
         "batch_no", "codes", "request", F.sha2(F.concat_ws("\n", "iso_values", "request"), 256).alias("digest")
     )
     ask = partial(_ask, service, policy, f"{warehouse.root}/lookups/journal/{edition}")
@@ -112,7 +113,20 @@ def _has_bindings(document: object) -> bool:
     return False
 
 
+def unanswered_codes(codes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The codes that no answered batch asked for. One that the service merely does not know is settled."""
+    settled = answered_requests(responses).select(F.explode("codes").alias("iso639_3"))
+    return codes.join(F.broadcast(settled.where(is_code("iso639_3")).distinct()), "iso639_3", "anti")
+
+
 def batch_requests(spark: SparkSession, data_dir: str, template: str | None = None) -> DataFrame:
     """Cut the catalogue's codes into lookups of 200; with a template, add each filled ``request``."""
-    batches = cut_into_batches(known_codes(read_table(spark, data_dir, "languages")), template=template or PLACEHOLDER)
+    codes = distinct_codes(read_table(spark, data_dir, "languages"))
+    batches = cut_into_batches(codes, template=template or PLACEHOLDER)
     return batches.drop("codes") if template else batches.drop("codes", "request")
+
+
+def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the codes that were never asked for, or only in lost batches, into follow-up lookups."""
+    catalogue, responses = read_tables(spark, data_dir, "languages", "lookup_responses")
+    return cut_into_batches(unanswered_codes(distinct_codes(catalogue), responses)).drop("codes", "request")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code, is_code
-from langcensus.functions.numbers import is_decimal, is_negative
+from langcensus.functions.numbers import exact_sum, is_decimal, is_negative, sum_of_numbers, whole_part
 from langcensus.functions.text import name_key, non_empty
 from langcensus.operators.fuzzy import one_edit_join
 from langcensus.operators.lineage import checkpoint
 from langcensus.operators.unions import labelled_union
-from langcensus.plans.codes import known_codes, mark_known
-from langcensus.plans.enrichment import attribute_table
+from langcensus.plans.codes import known_codes, mark_known, only_known
+from langcensus.plans.enrichment import attribute_table, fold_bindings
 from langcensus.plans.integrity import binding_codes, record_codes, sources_per_code
+from langcensus.plans.knowledge_graph import fold_graph, graph_inputs
 from langcensus.plans.speakers import speaker_table
 from langcensus.sources.tables import read_tables
 
@@ -35,6 +36,38 @@ def grade_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def measure_inflation(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per known code with repeated records: its total as counted, and with each record only once."""
+    distinct = records.groupBy(records.columns).agg(
+        F.count("*").alias("copies"), sum_of_numbers("population_pgac").alias("with_copies")
+    )
+    per_code = only_known(distinct, codes).groupBy("iso639_3")
+    totals = per_code.agg(
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        whole_part(exact_sum("with_copies")).alias("speaker_count"),
+        whole_part(sum_of_numbers("population_pgac")).alias("without_repeats"),
+    )
+    return totals.where("repeats > 0").withColumn("excess", F.try_subtract("speaker_count", "without_repeats"))
+
+
+def compare_attributes(service: DataFrame, dump: DataFrame) -> DataFrame:
+    """Per attribute, the codes on which two attribute tables agree or differ, or for which one has no value."""
+    both = labelled_union("source", {"service": service, "dump": dump})
+    values = (
+        both.unpivot(["source", "iso639_3"], None, "field", "value")
+        .where("value != ''")
+        .groupBy("iso639_3", "field")
+        .pivot("source", ["service", "dump"])
+        .agg(F.max("value"))
+    )
+    return values.groupBy("field").agg(
+        F.count_if(F.col("service") == F.col("dump")).alias("equal"),
+        F.count_if(F.col("service") != F.col("dump")).alias("different"),
+        F.count_if(F.isnull("dump")).alias("service_only"),
+        F.count_if(F.isnull("service")).alias("dump_only"),
+    )
+
+
 def catalogue_names(catalogue: DataFrame) -> DataFrame:
     """The valid code and the comparable ``name``, possibly null, of each entry."""
     names = catalogue.select(entry_code().alias("iso639_3"), name_key("name").alias("name"))
@@ -115,6 +148,17 @@ def group_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_records(records, known_codes(catalogue))
 
 
+def speaker_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how many speakers each language's total is too high because records were delivered again."""
+    records, catalogue = read_tables(spark, data_dir, "people_groups", "languages")
+    return measure_inflation(records, known_codes(catalogue))
+
+
+def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the attributes from lookups with those from the graph dump, before one replaces the other."""
+    return compare_attributes(fold_bindings(spark, data_dir), fold_graph(*graph_inputs(spark, data_dir)))
+
+
 def name_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes for which another source uses a name that the catalogue does not have."""
     catalogue, records, bindings = read_tables(spark, data_dir, "languages", "people_groups", "lookup_bindings")

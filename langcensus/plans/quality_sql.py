@@ -3,6 +3,7 @@
 from langcensus.functions.expressions_sql import is_code, name_key
 from langcensus.plans.codes_sql import CLEANED_RECORDS, CODED_ENTRIES
 from langcensus.plans.enrichment_sql import FOLD_BINDINGS
+from langcensus.plans.knowledge_graph_sql import GRAPH_ATTRIBUTES
 from langcensus.plans.speakers_sql import AGGREGATE_SPEAKERS
 
 GROUP_RECORD_QUALITY = f"""
@@ -14,6 +15,30 @@ SELECT code, known, count(*) AS records,
 FROM ({CLEANED_RECORDS}) GROUP BY code, known
 """
 
+SPEAKER_INFLATION = f"""
+SELECT code AS iso639_3, count(*) FILTER (delivery > 1) AS repeats,
+       trunc(coalesce(sum(population), 0))::BIGINT AS speaker_count,
+       trunc(coalesce(sum(population) FILTER (delivery = 1), 0))::BIGINT AS without_repeats,
+       speaker_count - without_repeats AS excess
+FROM (SELECT *, row_number() OVER (PARTITION BY record_id, rol3, primary_language_name, population_pgac, reported_at)
+                AS delivery
+      FROM ({CLEANED_RECORDS}) WHERE known)
+GROUP BY code HAVING repeats > 0
+"""
+
+_ATTRIBUTE_VALUES = """
+    FROM ({}) UNPIVOT (value FOR field IN (wd_qid, wd_label, egids_status, writing_systems, language_family))
+    WHERE value <> ''
+"""
+
+ATTRIBUTE_AGREEMENT = f"""
+WITH service AS ({_ATTRIBUTE_VALUES.format(FOLD_BINDINGS)}), dump AS ({_ATTRIBUTE_VALUES.format(GRAPH_ATTRIBUTES)})
+SELECT field, count(*) FILTER (service.value = dump.value) AS equal,
+       count(*) FILTER (service.value <> dump.value) AS different,
+       count(*) FILTER (dump.value IS NULL) AS service_only, count(*) FILTER (service.value IS NULL) AS dump_only
+FROM service FULL JOIN dump USING (iso639_3, field) GROUP BY field
+"""
+
 CATALOGUE_NAMES = f"SELECT DISTINCT code, {name_key('name')} AS spelling FROM ({CODED_ENTRIES}) WHERE {is_code('code')}"
 
 NAME_DISAGREEMENTS = f"""

@@ -62,7 +62,10 @@ def copy_to_database(warehouse: Warehouse, database: Database) -> None:
 
 
 def country_figures(catalogue: DataFrame, speakers: DataFrame, enrichment: DataFrame) -> DataFrame:
-    """Per country: its languages, how many are safe or extinct, and how many each other table covers."""
+    """Per country: its languages, how many are safe or extinct, and how many each other table covers.
+
+    Only the codes of those two tables, at most 17,576 each, are broadcast.
+    """
     items = split_by_country(catalogue)
     for flag, table in {"has_speakers": speakers, "has_attributes": enrichment}.items():
         items = items.join(F.broadcast(table.select("iso639_3", F.lit(True).alias(flag))), "iso639_3", "left")

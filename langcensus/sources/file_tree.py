@@ -4,6 +4,7 @@ Spark's own file sources skip folders whose names start with ``_`` or ``.``, and
 all files in one process. Here tasks list and read, so neither limit applies.
 """
 
+import os
 import sys
 from collections import deque
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import checkpoint_with
-from langcensus.sources.files import task_file_system
+from langcensus.sources.files import Folder, task_file_system
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,9 +36,9 @@ def read_file_tree(
 
     A task walks up to ``folders_per_task`` folders and hands back those it has not entered. These
     are dealt out afresh, so one huge branch ends up spread over all tasks. Symbolic links to
-    folders are followed.
+    folders are not followed.
     """
-    cores = spark.sparkContext.defaultParallelism
+    root, cores = Folder(spark, root).root, spark.sparkContext.defaultParallelism
     pending, waiting = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
     gathered = []
     while waiting:
@@ -71,7 +72,8 @@ def _walk(root: str, file_name: str, folders: deque[str], budget: int, enough_to
         folder = folders.popleft()
         for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
             if entry.type == fs.FileType.Directory:
-                folders.append(f"{folder}{entry.base_name}/")
+                if not (isinstance(system, fs.LocalFileSystem) and os.path.islink(entry.path)):
+                    folders.append(f"{folder}{entry.base_name}/")
             elif entry.base_name == file_name and entry.size:
                 with system.open_input_file(entry.path) as file:
                     yield {"path": folder + file_name, "content": file.read()}

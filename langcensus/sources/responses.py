@@ -30,6 +30,12 @@ def choose_answers(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
     return attempts.groupBy("batch_id").agg(F.min_by("bindings", _answering_attempt()).alias("bindings"))
 
 
+def answered_requests(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Per answered ``batch_id``, the ``codes`` that its answering attempt asked for."""
+    answering = _with_bindings(responses, ["iso"], policy).where("bindings IS NOT NULL")
+    return answering.groupBy("batch_id").agg(F.min_by("codes", "attempt").alias("codes"))
+
+
 def unpack_answers(answers: DataFrame) -> DataFrame:
     """One row per binding, with its ``pos`` in the answer. An unbound variable gives ``''``."""
     bindings = answers.select("batch_id", F.posexplode("bindings").alias("pos", "binding"))

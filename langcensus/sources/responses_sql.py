@@ -1,7 +1,7 @@
 """The answers of the graph service and the audit of its retries in DuckDB SQL."""
 
 ANSWERS = """
-SELECT batch_id, min(attempt) AS answered_attempt,
+SELECT batch_id, min(attempt) AS answered_attempt, arg_min(codes, attempt) AS answered_codes,
        json_extract(arg_min(body, attempt), '$.results.bindings[*]') AS bindings
 FROM lookup_responses
 WHERE attempt BETWEEN 1 AND 3 AND http_status = 200

@@ -68,6 +68,17 @@ def test_a_folder_tree_is_read_back_exactly(spark, awkward_dir, tmp_path, folder
     assert_same(read_file_tree(spark, "file:" + lay_out(files, tmp_path), "md.ini", folders_per_task), wanted)
 
 
+def test_a_file_in_another_encoding_is_quarantined_and_a_link_loop_ignored(spark, tmp_path, warehouse):
+    folder = tmp_path / "tree" / "lati1234"
+    folder.mkdir(parents=True)
+    # Made-up content, deliberately not in UTF-8.
+    (folder / "md.ini").write_bytes("[core]\nname = Alphá".encode("latin-1"))
+    (folder / "loop").symlink_to(folder.parent)
+    assert catalogue.build_catalogue(spark, "unused", warehouse.root, str(folder.parent)).isEmpty()
+    quarantined = warehouse.read(catalogue.QUARANTINE).select("path", "reason")
+    assert rows(quarantined) == [("lati1234/md.ini", "malformed: not UTF-8")]
+
+
 def test_any_text_survives_the_csv_handoff(spark, tmp_path, warehouse):
     names = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product('",\\\n\r #𝔸\t\x85', repeat=size)]
     entries = [

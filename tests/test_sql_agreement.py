@@ -38,7 +38,7 @@ def comparisons(request, spark):
 
 
 def test_most_jobs_have_sql():
-    assert len(JOBS) >= 56
+    assert len(JOBS) >= 59
 
 
 @pytest.mark.parametrize("job", JOBS)

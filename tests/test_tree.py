@@ -1,4 +1,7 @@
-"""The jobs on metadata files against a file-by-file reading with ``configparser``."""
+"""The jobs on metadata files against a file-by-file reading with ``configparser``.
+
+The documents here, malformed ones included, are made up for the tests.
+"""
 
 import random
 from decimal import ROUND_HALF_UP, Decimal
