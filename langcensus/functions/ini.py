@@ -10,19 +10,18 @@ that, and several times as fast as ``configparser`` itself.
 """
 
 import re
-import sys
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from langcensus.functions.columns import ColumnLike, as_column
+from langcensus.session import send_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 _KEY_AND_VALUE = re.compile(r"([^=:]+)[=:](.*)")
 _PERCENT_SIGN = re.compile(r"%(?:(%)|\(([^)]+)\)s)?")

@@ -1,21 +1,19 @@
 """Reachability and strongly connected components on a table of edges ``(src, dst)``."""
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langcensus.functions.columns import record
 from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint, checkpoint_with, measure, new_folder
-from langcensus.session import task_rows
+from langcensus.session import send_with_tasks, task_rows
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 HOPS_PER_CHECKPOINT = 4
 

@@ -1,19 +1,17 @@
 """Exact nearest-neighbour join between two large sets of points on the unit sphere."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import checkpoint, measure
-from langcensus.session import task_rows
+from langcensus.session import send_with_tasks, task_rows
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 AXES = ["x", "y", "z"]
 SITES_PER_TILE = 4096

@@ -1,20 +1,19 @@
 """Fetching the pages of people-group listings, whose lengths are not known in advance."""
 
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import checkpoint, measure
+from langcensus.session import send_with_tasks
 from langcensus.sources.pages import MISSING_PAGE, find_stops, summarise_pages
 from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, PageRequest, RetryPolicy, attempt_batch
 from langcensus.sources.warehouse import Warehouse
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 FETCHED_PAGES = "group_pages"
 PAGE_POLICY = RetryPolicy(pause=0.3)

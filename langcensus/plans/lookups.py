@@ -1,22 +1,21 @@
 """Asking the graph service about the catalogue's codes, 200 at a time."""
 
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import is_code
 from langcensus.plans.codes import distinct_codes
+from langcensus.session import send_with_tasks
 from langcensus.sources.responses import answered_requests, choose_answers, unpack_answers
 from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, Lookup, RetryPolicy, attempt_batch
 from langcensus.sources.tables import read_table, read_tables
 from langcensus.sources.warehouse import Warehouse
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 BATCH_SIZE = 200
 PLACEHOLDER = "{iso_values}"

@@ -1,8 +1,10 @@
 """The Spark session that the jobs run best in, and the library's own two settings."""
 
 import os
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.langcensus.broadcastBytes"
@@ -40,6 +42,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's code travel with the tasks that use it, so that executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def is_local(master: str) -> bool:
     """Whether all tasks run inside the session's own process."""
     return master.partition("[")[0] == "local"

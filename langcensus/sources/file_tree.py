@@ -13,14 +13,14 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import checkpoint_with
+from langcensus.session import send_with_tasks
 from langcensus.sources.files import Folder, task_file_system
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 FOLDERS_PER_TASK = 10_000
 

@@ -1,13 +1,13 @@
 """Access to single files on any file system that the cluster can reach."""
 
-import sys
 import uuid
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from langcensus.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

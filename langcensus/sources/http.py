@@ -1,19 +1,17 @@
 """The two remote services over HTTP. Their addresses and any keys come from the caller."""
 
-import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlencode
 from urllib.request import Request, urlopen
 
-from pyspark import cloudpickle
-
 from langcensus import __version__
+from langcensus.session import send_with_tasks
 from langcensus.sources.pages import PAGE_SIZE, RECORD_FIELDS
 from langcensus.sources.service import Lookup, PageRequest
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 USER_AGENT = f"langcensus/{__version__}"
 

@@ -1,7 +1,6 @@
 """Calling a remote service from tasks, with retries and a journal that survives a stop."""
 
 import json
-import sys
 import time
 import uuid
 from collections.abc import Callable
@@ -10,11 +9,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 
+from langcensus.session import send_with_tasks
 from langcensus.sources.files import task_file_system
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 HTTP_OK = 200
 ATTEMPT_SCHEMA = "attempt int, http_status int, body string, error string, fetched_at double, answered boolean"

@@ -33,6 +33,8 @@ from langcensus.sources.tables import small_table
 
 EXPORTS = "exports/"
 
+# Tables that keep a few rows of a large input. Written as they come, they would be countless tiny files.
+_SPARSE = ("quarantine/", "refused/", "audits/")
 _VIEW_SOURCE = "spark.langcensus.view."
 
 
@@ -101,6 +103,8 @@ class Warehouse:
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write rows to a new folder of the table, where readers do not look until the commit."""
         folder, observation = f"{name}/load-{uuid.uuid4().hex}", Observation()
+        if name.startswith(_SPARSE):
+            rows = rows.hint("rebalance")
         counted = rows.observe(observation, F.count("*").alias("rows"))
         if name.startswith(EXPORTS):
             write_csv(counted, f"{self.root}/{folder}")

@@ -1,11 +1,9 @@
 """Three views of the people-group feed: its distinct records, speaker totals, and daily intake."""
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +13,11 @@ from langcensus.functions.numbers import is_decimal, sum_of_numbers, whole_part
 from langcensus.functions.times import utc_day
 from langcensus.plans.codes import mark_known, only_known, stored_codes
 from langcensus.schemas import INPUT_SCHEMAS, SPEAKERS, Table
+from langcensus.session import send_with_tasks
 from langcensus.sources.warehouse import Warehouse
 from langcensus.streaming.feeds import STATE_ON_DISK, after_each_delivery, start, upsert
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 LANDED_RECORDS = "landed_records"
 LIVE_SPEAKERS = Table(
