@@ -43,6 +43,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command given by the arguments, by default those of the process."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in find_jobs().items():

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from langcensus.operators.joins import is_among
@@ -28,6 +28,7 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, position: str, hot: list[Any]) -> "Timelines":
+        """Slice the rows. ``hot`` lists the keys to cut, as ``hot_keys`` finds them."""
         if not hot:
             return cls(rows.withColumn("slice", F.lit(0)), key, position, hot)
         slices = max(shuffle_partitions(rows.sparkSession), 2)
@@ -43,37 +44,29 @@ class Timelines:
 
     def with_previous(self, name: str, value: Column) -> "Timelines":
         """Add the never-null ``value`` of the row before; null on the first row of a key."""
-        return self._add(name, F.lag(value), F.max_by(value, self.position), F.lag, F.coalesce)
+        end_of_slice_before = F.lag(F.max_by(value, self.position)).over(self._slices_in_order())
+        return self._add(name, F.lag(value), end_of_slice_before, F.coalesce)
 
     def with_next(self, name: str, value: Column) -> "Timelines":
         """Add the never-null ``value`` of the row after; null on the last row of a key."""
-        return self._add(name, F.lead(value), F.min_by(value, self.position), F.lead, F.coalesce)
+        start_of_slice_after = F.lead(F.min_by(value, self.position)).over(self._slices_in_order())
+        return self._add(name, F.lead(value), start_of_slice_after, F.coalesce)
 
     def with_row_number(self, name: str) -> "Timelines":
         """Number the rows of each key from 1."""
-        return self._add(
-            name,
-            F.row_number(),
-            F.count("*"),
-            F.sum,
-            lambda number, up_to_slice_end: number + F.coalesce(up_to_slice_end - F.col("summary"), F.lit(0)),
-        )
+        earlier_rows = F.sum(F.count("*")).over(self._slices_in_order().rowsBetween(Window.unboundedPreceding, -1))
+        return self._add(name, F.row_number(), earlier_rows, lambda number, earlier: number + F.zeroifnull(earlier))
+
+    def _slices_in_order(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy("slice")
 
     def _add(
-        self,
-        name: str,
-        within_slice: Column,
-        summary: Column,
-        across_slices: Callable[[str], Column],
-        combine: Callable[[Column, Column], Column],
+        self, name: str, within_slice: Column, from_other_slices: Column, combine: Callable[[Column, Column], Column]
     ) -> "Timelines":
         in_order = Window.partitionBy(self.key, "slice").orderBy(self.position)
         rows = self.rows.withColumn(name, within_slice.over(in_order))
         if self.hot:
             slices = self.rows.where(is_among(self.key, self.hot)).groupBy(self.key, "slice")
-            carried = slices.agg(summary.alias("summary")).withColumn(
-                "carried", across_slices("summary").over(Window.partitionBy(self.key).orderBy("slice"))
-            )
-            rows = rows.join(carried, [self.key, "slice"], "left")
-            rows = rows.withColumn(name, combine(F.col(name), F.col("carried"))).drop("summary", "carried")
+            rows = rows.join(slices.agg(from_other_slices.alias("carried")), [self.key, "slice"], "left")
+            rows = rows.withColumn(name, combine(F.col(name), F.col("carried"))).drop("carried")
         return replace(self, rows=rows)

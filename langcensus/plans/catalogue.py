@@ -47,6 +47,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def loadable_rows(judged: DataFrame) -> DataFrame:
+    """The rows of :func:`judge_files` that have no reason against them, with numeric coordinates."""
     good = judged.where("reason IS NULL").select(*CATALOGUE.columns)
     return good.withColumns({column: double_or_null(column) for column in _COORDINATES})
 

@@ -63,6 +63,7 @@ def as_published(folded: DataFrame, *extra: ColumnLike) -> DataFrame:
 
 
 def attribute_table(bindings: DataFrame) -> DataFrame:
+    """One published attribute row per valid code of the bindings, catalogued or not."""
     return as_published(fold(bindings))
 
 

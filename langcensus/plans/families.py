@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import is_code
+from langcensus.operators.concurrency import run_together
 from langcensus.operators.graph import inner_edges, reverse, strong_components, walk
 from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint
@@ -20,29 +21,31 @@ from langcensus.plans.speakers import speaker_totals
 from langcensus.sources.tables import read_table, read_tables
 
 
-def _lines_of_descent(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Join rows that name a direct parent, ``origin``, to that parent and every ``node`` above it.
+def _lines_of_descent(members: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each direct parent of the members, as ``origin``, with itself and every ``node`` above it.
 
     Siblings share their whole line, so the walk starts once from each parent and not from each member.
     """
-    lines = walk(members.select("origin").distinct(), inner_edges(edges))
-    return lookup_join(members, lines, "origin")
+    return walk(members.select("origin").distinct(), hierarchy)
 
 
 def find_ancestors(triples: DataFrame) -> DataFrame:
     """Every other id above each coded entity, with the least ``steps`` and whether it is a top."""
     edges = subclass_edges(triples).where("src != dst")
     coded = statements(triples, HAS_CODE, "entity", "code").select("entity").distinct()
-    members = checkpoint(lookup_join(edges.toDF("entity", "origin"), coded, "entity", "semi").distinct())
-    ancestors = (
-        _lines_of_descent(members, edges)
+    members, hierarchy = run_together(
+        triples.sparkSession,
+        lambda: checkpoint(lookup_join(edges.toDF("entity", "origin"), coded, "entity", "semi").distinct()),
+        lambda: checkpoint(inner_edges(edges)),
+    )
+    below_top = hierarchy.select(F.col("src").alias("node"), F.lit(False).alias("is_top")).distinct()
+    lines = lookup_join(_lines_of_descent(members, hierarchy), below_top, "node", "left").fillna(True, ["is_top"])
+    return (
+        lookup_join(members, lines, "origin")
         .where("entity != node")
         .groupBy("entity", F.col("node").alias("ancestor"))
-        .agg((F.min("steps") + 1).alias("steps"))
+        .agg((F.min("steps") + 1).alias("steps"), F.bool_and("is_top").alias("is_top"))
     )
-    below_top = inner_edges(edges).select(F.col("src").alias("ancestor"), F.lit(False).alias("is_top")).distinct()
-    marked = lookup_join(ancestors, below_top, "ancestor", "left").fillna(True, ["is_top"])
-    return marked.select("entity", "ancestor", "steps", "is_top")
 
 
 def sum_up_families(triples: DataFrame, labels: DataFrame, records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -52,16 +55,21 @@ def sum_up_families(triples: DataFrame, labels: DataFrame, records: DataFrame, c
     """
     edges = subclass_edges(triples)
     parents = lookup_join(edges.toDF("entity", "origin"), coded_entities(triples, codes), "entity")
-    members = checkpoint(parents.select("iso639_3", "origin").distinct())
+    members, totals, names = run_together(
+        triples.sparkSession,
+        lambda: checkpoint(parents.select("iso639_3", "origin").distinct()),
+        lambda: checkpoint(speaker_totals(records, codes)),
+        lambda: english_labels(labels),
+    )
     families = (
-        _lines_of_descent(members, edges)
+        lookup_join(members, _lines_of_descent(members, inner_edges(edges)), "origin")
         .select("iso639_3", F.col("node").alias("family"))
         .distinct()
-        .join(F.broadcast(speaker_totals(records, codes)), "iso639_3", "left")
+        .join(F.broadcast(totals), "iso639_3", "left")
         .groupBy("family")
         .agg(F.count("*").alias("codes"), F.coalesce(F.sum("speaker_count"), F.lit(0)).alias("speakers"))
     )
-    return with_label(families, english_labels(labels), "family").select("family", "label", "codes", "speakers")
+    return with_label(families, names, "family").select("family", "label", "codes", "speakers")
 
 
 def find_cycles(triples: DataFrame) -> DataFrame:

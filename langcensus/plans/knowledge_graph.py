@@ -34,6 +34,7 @@ def statements(triples: DataFrame, prop: str, subject: str, value: str) -> DataF
 
 
 def subclass_edges(triples: DataFrame) -> DataFrame:
+    """Edges from each class or language (``src``) up to its parent (``dst``)."""
     return statements(triples, SUBCLASS_OF, "src", "dst")
 
 
@@ -43,6 +44,7 @@ def coded_entities(triples: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def english_labels(labels: DataFrame) -> Measured:
+    """The one English ``label`` of each ``entity`` that has one."""
     return measure(labels.where(F.col("lang") == LABEL_LANGUAGE).select("entity", "label").distinct())
 
 

@@ -76,18 +76,22 @@ def monitor_countries(catalogue: DataFrame) -> DataFrame:
 
 
 def rank_macroareas(catalogue: DataFrame) -> DataFrame:
+    """Macroareas by their share of endangered languages."""
     return _ranked(endangerment_per(catalogue, "macroareas"), "macroareas", "endangerment_coefficient")
 
 
 def rank_by_richness(monitor: DataFrame) -> DataFrame:
+    """The rows of :func:`monitor_countries` by number of languages."""
     return _ranked(monitor, "country", "languages_in_total")
 
 
 def rank_by_preservation(monitor: DataFrame) -> DataFrame:
+    """The rows of :func:`monitor_countries` by share of safe languages, then by number of languages."""
     return _ranked(monitor, "country", "preservation_coefficient", "languages_in_total")
 
 
 def rank_by_extinction(monitor: DataFrame) -> DataFrame:
+    """The countries of :func:`monitor_countries` by share of extinct languages."""
     share = rounded_ratio("extinct", "languages_in_total").alias("extinction_coefficient")
     shares = monitor.select("country", "extinct", "languages_in_total", share)
     return _ranked(shares, "country", "extinction_coefficient")

@@ -27,4 +27,5 @@ def track_attributes(bindings: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def live_attributes(warehouse: Warehouse) -> DataFrame:
+    """The attribute table as of the last delivery."""
     return warehouse.read(LIVE_ENRICHMENT.name)

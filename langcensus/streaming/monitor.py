@@ -35,6 +35,7 @@ def track_preservation(
 
 
 def live_monitor(warehouse: Warehouse) -> DataFrame:
+    """The figures per country as of the last delivery."""
     return warehouse.read(LIVE_MONITOR)
 
 

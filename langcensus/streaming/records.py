@@ -48,6 +48,7 @@ def land_records(records: DataFrame, warehouse: Warehouse, interval: str | None
 
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
+    """The distinct records of all finished deliveries."""
     return warehouse.spark.read.schema(INPUT_SCHEMAS["people_groups"]).parquet(f"{warehouse.root}/{LANDED_RECORDS}")
 
 
@@ -80,6 +81,7 @@ def track_speakers(
 
 
 def live_speakers(warehouse: Warehouse) -> DataFrame:
+    """The speaker table as of the last delivery."""
     return warehouse.read(LIVE_SPEAKERS.name).select(*SPEAKERS.columns)
 
 
@@ -131,4 +133,5 @@ def track_intake(
 
 
 def daily_intake(warehouse: Warehouse) -> DataFrame:
+    """The figures per day as of the last delivery."""
     return warehouse.read(DAILY_INTAKE.name)

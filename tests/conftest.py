@@ -17,6 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",
+            "spark.stage.maxConsecutiveAttempts": "50",
         },
     )
     session.sparkContext.setLogLevel("OFF")
