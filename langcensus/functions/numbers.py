@@ -63,7 +63,7 @@ def whole_part(number: ColumnLike) -> Column:
 def rounded_ratio(part: ColumnLike, whole: ColumnLike) -> Column:
     """A ratio of counts, divided in decimal and rounded half up to three places; null over 0.
 
-    Doubles would round 201/400 down to 0.502.
+    A binary fraction can fall just short of a tie such as 201/400.
     """
     return F.round(_divide(as_column(part), whole), 3).cast("double")
 

@@ -16,11 +16,11 @@ from langcensus.models.features import (
     fit_logistic,
     home_country,
     size_features,
-    with_features,
+    traits,
     with_probability,
     with_speakers,
 )
-from langcensus.operators.lineage import checkpoint, measure
+from langcensus.operators.lineage import measure
 from langcensus.plans.codes import known_codes
 from langcensus.plans.speakers import speaker_totals
 from langcensus.sources.tables import read_tables
@@ -28,7 +28,6 @@ from langcensus.sources.tables import read_tables
 # How far countries are believed to differ before any data is seen, in log-odds of being safe.
 PRIOR_SPREAD = 1.0
 
-_SLOTS = 4096
 _STEPS = 25
 
 
@@ -67,21 +66,22 @@ def estimate_effects(catalogue: DataFrame, records: DataFrame) -> DataFrame:
             "countries", "macroareas", "speaker_count", "neighbours", (~is_endangered()).cast("double").alias("label")
         )
     )
-    numbers = {**size_features(), "crowding": F.log1p("neighbours"), "no_place": F.isnull("neighbours")}
+    numbers = {**size_features(), "crowding": F.round(F.log1p("neighbours"), 1), "no_place": F.isnull("neighbours")}
     region = {"macroarea": F.trim("macroareas")}
-    training = checkpoint(with_features(assessed.rows, numbers, {**region, "country": home_country()}, _SLOTS))
+    training = assessed.rows.select("label", *traits(numbers, {**region, "country": home_country()}))
     model = fit_logistic(training, assessed.row_count, PRIOR_SPREAD, _STEPS) if assessed.row_count else None
 
-    chance = F.col("probability")
+    unnamed = assessed.rows.select("countries", "label", *traits(numbers, region))
+    chance, alike = F.col("probability"), F.col("count")
     countries = (
-        with_probability(with_features(assessed.rows, numbers, region, _SLOTS), model)
+        with_probability(unnamed.groupBy(unnamed.columns).count(), model)
         .withColumn("country", F.explode(country_set()))
         .groupBy("country")
         .agg(
-            F.count("*").alias("assessed_languages"),
-            F.avg("label").alias("preservation_share"),
-            F.avg(chance).alias("expected_share"),
-            F.sum(chance * (1 - chance)).alias("evidence"),
+            F.sum(alike).alias("assessed_languages"),
+            (F.sum(alike * F.col("label")) / F.sum(alike)).alias("preservation_share"),
+            (F.sum(alike * chance) / F.sum(alike)).alias("expected_share"),
+            F.sum(alike * chance * (1 - chance)).alias("evidence"),
         )
     )
     evidence = F.col("evidence")

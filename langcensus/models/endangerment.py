@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from langcensus.functions.entries import is_endangered
 from langcensus.functions.geo import grid_cell, is_placed
 from langcensus.models.features import (
+    evaluate,
     fit_logistic,
     home_country,
     is_held_out_entry,
     log_speakers,
-    report_error,
     size_features,
-    with_features,
+    traits,
     with_probability,
     with_speakers,
 )
@@ -28,14 +28,13 @@ from langcensus.sources.warehouse import Warehouse
 
 MODEL_NOTE = "models.endangerment"
 
-_SLOTS = 4096
 _PRIOR_SPREAD = 0.7
 _STEPS = 10
 _REGION_DEGREES = 10
 
 
 def describe_entries(catalogue: DataFrame, records: DataFrame) -> DataFrame:
-    """Each entry's ``endangered`` label and ``features``. No status of any entry enters the features."""
+    """Each entry's ``endangered`` label and its traits, into which no status of any entry enters."""
     entries = with_speakers(catalogue, speaker_totals(records, known_codes(catalogue)))
     categories = {
         "magnitude": F.floor(log_speakers()),
@@ -43,8 +42,7 @@ def describe_entries(catalogue: DataFrame, records: DataFrame) -> DataFrame:
         "country": home_country(),
         "region": F.when(is_placed(), F.struct(grid_cell(_REGION_DEGREES))),
     }
-    described = with_features(entries, size_features(), categories, _SLOTS)
-    return described.select("glottocode", is_endangered().alias("endangered"), "features")
+    return entries.select("glottocode", is_endangered().alias("endangered"), *traits(size_features(), categories))
 
 
 def learn_endangerment(catalogue: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -60,12 +58,12 @@ def learn_endangerment(catalogue: DataFrame, records: DataFrame, warehouse: Ware
     if not training["rows"]:
         return with_probability(entries, None)
 
-    model = fit_logistic(entries.where(teaches).withColumn("label", label), training["rows"], _PRIOR_SPREAD, _STEPS)
-    scored = with_probability(entries.where(~teaches), model)
+    examples = entries.where(teaches).withColumn("label", label).drop("glottocode", "endangered")
+    model = fit_logistic(examples, training["rows"], _PRIOR_SPREAD, _STEPS)
     location = f"{warehouse.root}/models/endangerment-{uuid.uuid4().hex}"
-    figures, _ = run_together(
+    (scored, figures), _ = run_together(
         warehouse.spark,
-        lambda: report_error("endangerment", scored, label, "probability", training["share"]),
+        lambda: evaluate(with_probability(entries.where(~teaches), model), label, "probability", training["share"]),
         lambda: model.save(location),
     )
     warehouse.commit(notes={MODEL_NOTE: {"location": location, **figures}})

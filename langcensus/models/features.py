@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code
 from langcensus.functions.entries import country_set
+from langcensus.operators.lineage import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
 
 Model = TypeVar("Model")
 
+_NUMBER, _CATEGORY = "number_", "category_"
+_LOGISTIC_SLOTS = 4096
+
 
 def is_held_out_entry() -> Column:
     """The fifth of all entries that no model learns from: those whose glottocode ends in 0 or 1."""
@@ -36,7 +40,7 @@ def log_speakers() -> Column:
 def size_features() -> dict[str, Column]:
     """How large an entry is: its speakers, relative to ten thousand, and its number of countries."""
     return {
-        "speakers": log_speakers() - 4,
+        "speakers": F.round(log_speakers() - 4, 1),
         "no_speakers": log_speakers().isNull(),
         "countries": F.log1p(F.size(country_set())),
     }
@@ -47,25 +51,41 @@ def home_country() -> Column:
     return F.get(country_set(), 0)
 
 
-def with_features(
-    rows: DataFrame, numbers: Mapping[str, Column], categories: Mapping[str, Column], slots: int
-) -> DataFrame:
-    """Add a ``features`` vector of the numbers, with null as 0, and the categories hashed into ``slots``.
+def traits(numbers: Mapping[str, Column], categories: Mapping[str, Column]) -> list[Column]:
+    """A model's inputs as plain columns, named so that :func:`with_features` finds them. A null number is 0."""
+    return [
+        *(F.zeroifnull(value.cast("double")).alias(_NUMBER + name) for name, value in numbers.items()),
+        *(value.cast("string").alias(_CATEGORY + name) for name, value in categories.items()),
+    ]
+
+
+def with_features(rows: DataFrame, slots: int) -> DataFrame:
+    """Replace the :func:`traits` by a ``features`` vector, with the categories hashed into ``slots``.
 
     Hashing needs no vocabulary, so the model has a fixed size and new categories need no refit.
     """
-    numeric = {f"number_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in numbers.items()}
-    textual = {f"category_{name}": value.cast("string") for name, value in categories.items()}
-    hasher = FeatureHasher(numFeatures=slots, inputCols=list(textual), outputCol="hashed")
-    assembler = VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(numeric | textual))).select(*rows.columns, "features")
+    numbers, categories = ([name for name in rows.columns if name.startswith(kind)] for kind in (_NUMBER, _CATEGORY))
+    hasher = FeatureHasher(numFeatures=slots, inputCols=categories, outputCol="hashed")
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(rows)).drop(*numbers, *categories, "hashed")
 
 
-def fit_logistic(training: DataFrame, row_count: int, prior_spread: float, steps: int) -> LogisticRegressionModel:
-    """Fit ``label`` on ``features``, with a normal prior of that standard deviation on each weight."""
-    penalty = 1 / (row_count * prior_spread**2)
-    learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=steps, tol=1e-4)
-    return without_summary(learner.fit(training), training.sparkSession)
+def fit_logistic(examples: DataFrame, count: int, prior_spread: float, steps: int) -> LogisticRegressionModel:
+    """Fit the ``label`` of ``count`` examples on their traits, with a normal prior of that spread on each weight.
+
+    Equal examples are merged into one of greater weight. So the work of each step depends on the
+    number of combinations of traits, which levels off, and not on the number of entries.
+    """
+    merged = with_features(examples.groupBy(examples.columns).count(), _LOGISTIC_SLOTS)
+    learner = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=1 / (count * prior_spread**2),
+        standardization=False,
+        maxIter=steps,
+        tol=1e-4,
+    )
+    return without_summary(learner.fit(checkpoint(merged)), examples.sparkSession)
 
 
 def without_summary(model: Model, spark: SparkSession) -> Model:
@@ -78,19 +98,21 @@ def without_summary(model: Model, spark: SparkSession) -> Model:
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Replace ``features`` by the model's ``probability`` of a true label; one half without a model."""
-    kept = [column for column in rows.columns if column != "features"]
+    """Replace the traits by the model's ``probability`` of a true label; one half without a model."""
+    featured = with_features(rows, _LOGISTIC_SLOTS)
+    kept = featured.drop("features").columns
     if model is None:
         return rows.select(*kept, F.lit(0.5).alias("probability"))
-    return model.transform(rows).select(*kept, F.round(vector_to_array("probability")[1], 6).alias("probability"))
-
-
-def report_error(name: str, scored: DataFrame, actual: Column, predicted: str, constant: float | None) -> dict:
-    """Log and return the mean squared error on the rows with a true value, beside that of a constant."""
-    figures = scored.agg(
-        F.count(actual).alias("held_out"),
-        F.avg(F.pow(actual - F.col(predicted), 2)).alias("error"),
-        F.avg(F.pow(actual - constant, 2)).alias("constant_error"),
-    ).first()
-    log.info("%s: on %d held-out rows the squared error is %s; a constant answer has %s", name, *figures)
-    return figures.asDict()
+    return model.transform(featured).select(*kept, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+
+
+def evaluate(scored: DataFrame, actual: Column, predicted: str, constant: float | None) -> tuple[DataFrame, dict]:
+    """Store the scored rows; log and return their mean squared error beside that of a constant answer."""
+    stored, figures = checkpoint_with(
+        scored,
+        held_out=F.count(actual),
+        error=F.avg(F.pow(actual - F.col(predicted), 2)),
+        constant_error=F.avg(F.pow(actual - constant, 2)),
+    )
+    log.info("held-out squared error of %s: %s", predicted, figures)
+    return stored, figures

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from langcensus.functions.codes import entry_code, is_code
 from langcensus.functions.entries import STATUS_COLUMNS, country_set
 from langcensus.functions.text import name_key, non_empty
-from langcensus.models.features import home_country, log_speakers, report_error, with_features, without_summary
+from langcensus.models.features import evaluate, home_country, log_speakers, traits, with_features, without_summary
 from langcensus.operators.lineage import checkpoint_with
 from langcensus.plans.codes import known_codes
 from langcensus.plans.speakers import speaker_totals
@@ -37,11 +37,7 @@ def describe_codes(catalogue: DataFrame) -> DataFrame:
     }
     categories = {name: F.min(name) for name in ("macroarea", "country")}
     codes = entries.where(is_code("iso639_3")).groupBy("iso639_3")
-    summary = codes.agg(*(value.alias(name) for name, value in (numbers | categories).items()))
-    described = with_features(
-        summary, {name: F.col(name) for name in numbers}, {name: F.col(name) for name in categories}, _SLOTS
-    )
-    return described.select("iso639_3", "features")
+    return with_features(codes.agg(*traits(numbers, categories)), _SLOTS)
 
 
 def learn_speaker_counts(catalogue: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -63,9 +59,10 @@ def learn_speaker_counts(catalogue: DataFrame, records: DataFrame, warehouse: Wa
         scored = model.transform(codes.where(~teaches))
     else:
         scored = codes.where(~teaches).withColumn("prediction", F.lit(training["mean"]).cast("double"))
-    figures = report_error("speaker counts", scored, label, "prediction", training["mean"])
+    estimates = scored.select("iso639_3", label, F.round("prediction", 6).alias("predicted_log_speakers"))
+    estimates, figures = evaluate(estimates, label, "predicted_log_speakers", training["mean"])
     warehouse.commit(notes={MODEL_NOTE: figures})
-    return scored.select("iso639_3", label, F.round("prediction", 6).alias("predicted_log_speakers"))
+    return estimates
 
 
 def estimate_speakers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langcensus.operators.lineage import measure
+
 
 def one_edit_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left and a right text that differ by one inserted, deleted or replaced character.
 
-    Each side has one column of distinct texts. Two texts are one edit apart exactly if they agree
-    after deleting the same position from both, or one position from either. That makes the match
-    an equi-join whose every result is a true pair, with no blocks to compare and nothing to miss.
+    Each side has one column of distinct texts, and the left should be the smaller. Two texts are
+    one edit apart exactly if they agree after deleting the same position from both, or one position
+    from either. That makes the match an equi-join, with no blocks to compare and nothing to miss.
     """
     (left_text,), (right_text,) = left.columns, right.columns
     left_gap, right_gap = F.col("left_gap"), F.col("right_gap")
-    pairs = _variants(left, left_text, "left_gap").join(
-        _variants(right, right_text, "right_gap").hint("merge"), "variant"
-    )
+    sought = measure(_variants(left, left_text, "left_gap"))
+    pairs = _variants(right, right_text, "right_gap").join(sought.for_join(), "variant")
     aligned = (left_gap == right_gap) | (left_gap == 0) | (right_gap == 0)
     confirmed = F.levenshtein(left_text, right_text, 1) == 1
     return pairs.where(aligned & confirmed).select(left_text, right_text).distinct()

@@ -26,7 +26,7 @@ def inner_edges(edges: DataFrame) -> DataFrame:
     Most nodes of a hierarchy are leaves. Walking the inner edges, and attaching the leaves with one
     join afterwards, keeps the bulk of the graph out of the loop.
     """
-    return edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "semi")
+    return lookup_join(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "semi")
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def walk(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _walk_in_tasks(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    lists = edges.groupBy("src").agg(F.collect_list("dst")).toArrow()
-    ahead = origins.sparkSession.sparkContext.broadcast(dict(zip(*lists.to_pydict().values())))
+    """Only for edges that were measured to fit a broadcast."""
+    ahead = origins.sparkSession.sparkContext.broadcast(_neighbours(zip(*edges.toArrow().to_pydict().values())))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = (origin for batch in batches for origin in batch["origin"])
@@ -57,6 +57,13 @@ def _walk_in_tasks(origins: DataFrame, edges: DataFrame) -> DataFrame:
     return origins.mapInPandas(search, "origin string, node string, steps int")
 
 
+def _neighbours(edges: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    ahead = defaultdict(list)
+    for src, dst in edges:
+        ahead[src].append(dst)
+    return ahead
+
+
 def _breadth_first(origin: str, ahead: dict[str, list[str]]) -> Iterator[tuple[str, str, int]]:
     seen, ring, steps = {origin}, {origin}, 0
     while ring:
@@ -67,7 +74,10 @@ def _breadth_first(origin: str, ahead: dict[str, list[str]]) -> Iterator[tuple[s
 
 
 def _walk_by_joins(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Several hops make one job. Paths are merged after each, so cycles and diamonds multiply nothing."""
+    """Several hops make one job. Paths are merged after each, so cycles and diamonds multiply nothing.
+
+    Both sides of a hop are plain shuffles, so adaptive execution can split a hot node on either.
+    """
     move_or_stay = F.array(record(node="src", dst="dst", cost=F.lit(1)), record(node="dst", dst="dst", cost=F.lit(0)))
     hops = checkpoint(edges.select(F.inline(move_or_stay)).distinct())
 
@@ -96,7 +106,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     the least such nodes without cutting a cycle. Parts with too many edges for one task are split
     again; each of the others is searched within a task.
     """
-    core = measure(reverse(inner_edges(reverse(inner_edges(edges.distinct())))))
+    core = measure(inner_edges(edges).distinct())
     limit = task_rows(edges.sparkSession)
     if core.row_count <= limit:
         return _search_parts(core.rows.withColumn("part", F.lit(0)), tasks=1)
@@ -175,19 +185,16 @@ def _search_parts(edges: DataFrame, tasks: int) -> DataFrame:
     """Find the components of parts of a bounded size, many parts to a task."""
 
     def search(bundle: pd.DataFrame) -> pd.DataFrame:
-        pairs = _nodes_on_cycles(zip(bundle["src"], bundle["dst"]))
+        pairs = _nodes_on_cycles(bundle["src"].tolist(), bundle["dst"].tolist())
         return pd.DataFrame(list(pairs), columns=["node", "component"], dtype=object)
 
     bundles = edges.select("src", "dst", F.pmod(F.xxhash64("part"), F.lit(tasks)).alias("bundle"))
     return bundles.groupBy("bundle").applyInPandas(search, "node string, component string")
 
 
-def _nodes_on_cycles(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+def _nodes_on_cycles(sources: list[str], targets: list[str]) -> Iterator[tuple[str, str]]:
     """Kosaraju's algorithm: search forward, then backward from the node that was finished last."""
-    ahead, behind = defaultdict(list), defaultdict(list)
-    for src, dst in edges:
-        ahead[src].append(dst)
-        behind[dst].append(src)
+    ahead, behind = _neighbours(zip(sources, targets)), _neighbours(zip(targets, sources))
     seen, assigned = set(), set()
     finished = [node for start in ahead for node in _depth_first(start, ahead, seen)]
     for start in reversed(finished):

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.functions.codes import is_code, record_code
+from langcensus.functions.codes import is_code
 from langcensus.functions.entries import country_set
 from langcensus.functions.numbers import is_decimal
 from langcensus.operators.sketches import approx_distinct, frequent_rows
+from langcensus.plans.codes import with_record_code
 from langcensus.sources.tables import read_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -32,10 +33,10 @@ def estimate_quantiles(records: DataFrame) -> DataFrame:
     population = F.col("population_pgac").cast("double")
     quantiles = F.percentile_approx(population, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        records.where(is_decimal("population_pgac"))
-        .groupBy(record_code().alias("iso639_3"))
-        .agg(F.count("*").alias("records"), quantiles.alias("quantiles"))
+        with_record_code(records.where(is_decimal("population_pgac")))
         .where(is_code("iso639_3"))
+        .groupBy("iso639_3")
+        .agg(F.count("*").alias("records"), quantiles.alias("quantiles"))
         .select("iso639_3", "records", *(F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 

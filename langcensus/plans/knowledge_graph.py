@@ -104,11 +104,15 @@ def bind_attributes(triples: DataFrame, labels: DataFrame, codes: DataFrame) ->
     """Per code and language entity, every combination of its stages, scripts and direct families."""
     rows, values = _languages_and_values(triples, labels, codes)
     values = measure(values)
+    could_be_hot = values.row_count > task_rows(triples.sparkSession)
+    attributes = []
     for variable, prop in ATTRIBUTES.items():
         choices = values.rows.where(F.col("p") == prop).select(
             "entity", F.col("value").alias(variable), F.col("label").alias(f"{variable}_label")
         )
-        hot = hot_keys(choices, "entity") if values.row_count > task_rows(triples.sparkSession) else []
+        attributes.append((choices, hot_keys(choices, "entity") if could_be_hot else []))
+    # Attributes with hot entities come last, so that no later join gathers their rows again.
+    for choices, hot in sorted(attributes, key=lambda attribute: len(attribute[1])):
         rows = fan_out_join(rows, choices, "entity", hot)
     return rows.select(
         F.col("iso639_3").alias("iso"),

@@ -41,13 +41,14 @@ def cross_status_and_stage(catalogue: DataFrame, bindings: DataFrame) -> DataFra
 def endangerment_per_script(catalogue: DataFrame, bindings: DataFrame) -> DataFrame:
     """Per writing system (null for none), the codes and entries that use it and the endangered share.
 
-    Entries are counted per code before they meet the scripts, which keeps the join small.
+    Entries are counted per valid code before they meet the scripts, so their side is broadcast.
     """
     scripts = valid_values(bindings).select("iso639_3", F.col("script").alias("writing_system")).dropna().distinct()
-    coded = catalogue.withColumn("iso639_3", entry_code()).where(is_code("iso639_3"))
+    per_code = endangerment_per(catalogue.withColumn("iso639_3", entry_code()).where(is_code("iso639_3")), "iso639_3")
+    unwritten = per_code.join(scripts.select("iso639_3").distinct(), "iso639_3", "anti")
     counts = (
-        endangerment_per(coded, "iso639_3")
-        .join(scripts, "iso639_3", "left")
+        scripts.join(F.broadcast(per_code), "iso639_3")
+        .unionByName(unwritten, allowMissingColumns=True)
         .groupBy("writing_system")
         .agg(
             F.count("*").alias("codes"),

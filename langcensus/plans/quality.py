@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code, is_code
-from langcensus.functions.numbers import exact_sum, is_decimal, is_negative, sum_of_numbers, whole_part
+from langcensus.functions.numbers import is_decimal, is_negative, sum_of_numbers, whole_part
 from langcensus.functions.text import name_key, non_empty
 from langcensus.operators.fuzzy import one_edit_join
 from langcensus.operators.lineage import checkpoint
@@ -13,7 +13,7 @@ from langcensus.plans.codes import known_codes, mark_known, only_known
 from langcensus.plans.enrichment import attribute_table, fold_bindings
 from langcensus.plans.integrity import binding_codes, record_codes, sources_per_code
 from langcensus.plans.knowledge_graph import fold_graph, graph_inputs
-from langcensus.plans.speakers import speaker_table
+from langcensus.plans.speakers import speaker_table, speaker_totals
 from langcensus.sources.tables import read_tables
 
 
@@ -38,16 +38,17 @@ def grade_records(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 def measure_inflation(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Per known code with repeated records: its total as counted, and with each record only once."""
-    distinct = records.groupBy(records.columns).agg(
-        F.count("*").alias("copies"), sum_of_numbers("population_pgac").alias("with_copies")
-    )
-    per_code = only_known(distinct, codes).groupBy("iso639_3")
-    totals = per_code.agg(
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        whole_part(exact_sum("with_copies")).alias("speaker_count"),
-        whole_part(sum_of_numbers("population_pgac")).alias("without_repeats"),
+    distinct = records.groupBy(records.columns).agg(F.count("*").alias("copies"))
+    repeats = F.sum(F.col("copies") - 1).alias("repeats")
+    return (
+        only_known(distinct, codes)
+        .groupBy("iso639_3")
+        .agg(repeats, whole_part(sum_of_numbers("population_pgac")).alias("without_repeats"))
+        .where("repeats > 0")
+        .join(speaker_totals(records, codes), "iso639_3")
+        .select("iso639_3", "repeats", "speaker_count", "without_repeats")
+        .withColumn("excess", F.try_subtract("speaker_count", "without_repeats"))
     )
-    return totals.where("repeats > 0").withColumn("excess", F.try_subtract("speaker_count", "without_repeats"))
 
 
 def compare_attributes(service: DataFrame, dump: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from langcensus.plans import reports
 from langcensus.sources.warehouse import Warehouse
+from tests.awkward import ODD_STATUSES, STATUSES
 from tests.support import frame, rows, write_tables
 
 ENTRIES = [
@@ -41,6 +44,22 @@ def test_rankings_come_in_order(spark, tmp_path, job, ranking):
     assert [(row[0], row["rank"]) for row in job(spark, write_tables(tmp_path, languages=ENTRIES)).collect()] == ranking
 
 
+ANY_ENTRY = st.fixed_dictionaries(
+    {"countries": st.none() | st.text("AB, ", max_size=6), "status": st.sampled_from(STATUSES + ODD_STATUSES)}
+)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(ANY_ENTRY, max_size=30), st.integers(1, 5))
+def test_totals_add_up_under_any_partitioning(spark, entries, partitions):
+    catalogue = frame(spark, "languages", entries).repartition(partitions)
+    items = sum(entry["countries"].count(",") + 1 for entry in entries if entry["countries"])
+    monitor = reports.monitor_countries(catalogue).collect()
+    assert sum(count for _, count in rows(reports.count_entries(catalogue, "status"))) == len(entries)
+    assert sum(row["languages_in_total"] for row in monitor) == items
+    assert all(0 <= row["preservation_coefficient"] <= 1 for row in monitor)
+
+
 def test_publishing_again_replaces_the_reports_and_the_views_follow_the_table(spark, tmp_path, awkward_dir, warehouse):
     reports.publish_reports(spark, awkward_dir, warehouse.root)
     reports.publish_reports(spark, write_tables(tmp_path / "data", languages=ENTRIES), warehouse.root)
