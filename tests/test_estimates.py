@@ -4,10 +4,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from langcensus.functions.expressions_sql import COUNTRY_SET, is_code
 from langcensus.operators.sketches import approx_distinct, frequent_rows
-from langcensus.plans import estimates
-from langcensus.plans.codes_sql import CLEANED_RECORDS
+from langcensus.plans import estimates, estimates_sql
 from tests.support import rows, run_sql
 
 
@@ -25,23 +23,18 @@ def assert_frequent(result, counts, share):
 
 
 def test_richness(spark, data_dir):
-    sql = f"""SELECT country, count(*), count(DISTINCT iso639_3), count(DISTINCT name)
-              FROM (SELECT *, unnest(list_append({COUNTRY_SET}, NULL)) AS country FROM languages)
-              WHERE country IS NOT NULL GROUP BY country
-              UNION ALL SELECT NULL, count(*), count(DISTINCT iso639_3), count(DISTINCT name) FROM languages"""
-    assert_close_counts(rows(estimates.approx_richness_by_country(spark, data_dir)), rows(run_sql(data_dir, sql)))
+    exact = rows(run_sql(data_dir, estimates_sql.EXACT_RICHNESS))
+    assert_close_counts(rows(estimates.approx_richness_by_country(spark, data_dir)), exact)
 
 
 def test_graph_profile(spark, data_dir):
-    sql = """SELECT p, count(*), count(DISTINCT s), count(DISTINCT o), count(DISTINCT (s, o))
-             FROM graph_triples GROUP BY p"""
-    assert_close_counts(rows(estimates.approx_graph_profile(spark, data_dir)), rows(run_sql(data_dir, sql)))
+    exact = rows(run_sql(data_dir, estimates_sql.EXACT_GRAPH_PROFILE))
+    assert_close_counts(rows(estimates.approx_graph_profile(spark, data_dir)), exact)
 
 
 def test_population_quantiles(spark, data_dir):
-    sql = f"SELECT code, population::DOUBLE FROM ({CLEANED_RECORDS}) WHERE {is_code('code')} AND population IS NOT NULL"
     populations = defaultdict(list)
-    for code, population in rows(run_sql(data_dir, sql)):
+    for code, population in rows(run_sql(data_dir, estimates_sql.VALID_POPULATIONS)):
         populations[code].append(population)
     found = rows(estimates.approx_population_quantiles(spark, data_dir))
     assert [row[:2] for row in found] == sorted((code, len(values)) for code, values in populations.items())
@@ -53,7 +46,7 @@ def test_population_quantiles(spark, data_dir):
 
 
 def test_frequent_graph_values(spark, data_dir):
-    counts = Counter(rows(run_sql(data_dir, "SELECT p, o FROM graph_triples")))
+    counts = Counter({(p, o): count for p, o, count in rows(run_sql(data_dir, estimates_sql.GRAPH_VALUE_COUNTS))})
     assert_frequent(estimates.frequent_graph_values(spark, data_dir), counts, 0.001)
 
 

@@ -1,10 +1,7 @@
 import pytest
 
-from langcensus.functions.expressions_sql import ratio
 from langcensus.plans import refresh
-from langcensus.plans.enrichment_sql import BUILD_ENRICHMENT
-from langcensus.plans.reports_sql import LANGUAGE_COUNTRIES
-from langcensus.plans.speakers_sql import BUILD_SPEAKERS
+from langcensus.plans.refresh_sql import COUNTRY_FIGURES
 from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS
 from langcensus.sources.database import Database, read_database_table
 from langcensus.sources.files import Folder
@@ -12,14 +9,6 @@ from langcensus.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same, rows, stored, write_tables
 
-COUNTRY_FIGURES = f"""
-SELECT country, count(*) AS languages_in_total, count(*) FILTER (status = 'not endangered') AS not_endangered,
-       count(*) FILTER (status = 'extinct') AS extinct, count(speaker_count) AS with_speakers,
-       count(wd_qid) AS with_attributes, {ratio("not_endangered", "languages_in_total")} AS preservation_coefficient
-FROM ({LANGUAGE_COUNTRIES})
-LEFT JOIN ({BUILD_SPEAKERS}) USING (iso639_3) LEFT JOIN ({BUILD_ENRICHMENT}) USING (iso639_3) GROUP BY country
-"""
-
 
 def contents(warehouse):
     return {name: rows(warehouse.read(name)) for name in warehouse.table_names()}
