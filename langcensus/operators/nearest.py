@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import checkpoint, measure
@@ -42,15 +42,7 @@ def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
 
     tile_size = max(min(SITES_PER_TILE, task_rows(spark)), math.ceil(distinct.row_count / MAX_TILES))
     tiled = checkpoint(_pack(distinct.rows, distinct.row_count, tile_size))
-    visits = checkpoint(_route(points, tiled))
-
-    salts = F.broadcast(visits.groupBy("tile").agg(F.ceil(F.count("*") / task_rows(spark)).alias("salts")))
-    one_salt = F.pmod(F.xxhash64("point"), F.col("salts")).alias("salt")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    visitors = visits.join(salts, "tile").select("tile", one_salt, "point", *AXES)
-    hosts = tiled.join(salts, "tile").select("tile", every_salt, "site", *AXES)
-    meetings = visitors.groupBy("tile", "salt").cogroup(hosts.groupBy("tile", "salt"))
-    found = meetings.applyInPandas(_search_tile, "point string, site string, distance double")
+    found = _search(checkpoint(_route(points, tiled)), tiled, tile_size)
     best = found.groupBy("point").agg(F.min(F.struct("distance", "site")).alias("best"))
     return best.select("point", "best.site", "best.distance")
 
@@ -94,7 +86,30 @@ def _route(points: DataFrame, tiled: DataFrame) -> DataFrame:
     return points.select("point", *AXES).mapInPandas(route, "point string, x double, y double, z double, tile bigint")
 
 
+def _search(visits: DataFrame, tiled: DataFrame, tile_size: int) -> DataFrame:
+    """The nearest site of each visit. Salts bound the visitors of a group, and pieces its sites."""
+    limit = task_rows(visits.sparkSession)
+    salts = F.broadcast(visits.groupBy("tile").agg(F.ceil(F.count("*") / limit).alias("salts")))
+    pieces = F.lit(math.ceil(tile_size / limit)).cast("bigint")
+
+    def one_of(count: Column, by: str) -> Column:
+        return F.pmod(F.xxhash64(by), count)
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    group = ["tile", "salt", "piece"]
+    visitors = visits.join(salts, "tile").withColumn("salt", one_of(F.col("salts"), "point"))
+    hosts = tiled.join(salts, "tile").withColumn("salt", each_of(F.col("salts")))
+    visitors = visitors.withColumn("piece", each_of(pieces)).select(*group, "point", *AXES)
+    hosts = hosts.withColumn("piece", one_of(pieces, "site")).select(*group, "site", *AXES)
+    meetings = visitors.groupBy(group).cogroup(hosts.groupBy(group))
+    return meetings.applyInPandas(_search_tile, "point string, site string, distance double")
+
+
 def _search_tile(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+    if hosts.empty:
+        return pd.DataFrame()
     nearest, distance = _nearest(visitors[AXES].to_numpy(), hosts[AXES].to_numpy())
     return pd.DataFrame({"point": visitors["point"], "site": hosts["site"].to_numpy()[nearest], "distance": distance})
 

@@ -9,7 +9,7 @@ are current::
     <root>/_manifests/0000000007.json
 
 One manifest can switch several tables and record a job's progress with them, which is what makes
-cascades atomic and jobs restartable. A warehouse expects one writing job at a time.
+cascades atomic and jobs restartable. A warehouse expects one writing process at a time.
 """
 
 import copy
@@ -50,12 +50,14 @@ class Staged(NamedTuple):
 class Warehouse:
     """The tables below ``root``. Those named ``exports/...`` are CSV, all others Parquet."""
 
+    # Shared by all instances, so that the jobs and streams of one process commit one after another.
+    _lock = threading.RLock()
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``, or start a new one in the cluster's shared folder."""
         self.spark = spark
         self._folder = Folder(spark, root or new_folder(spark, "warehouse"))
         self.root = self._folder.root
-        self._lock = threading.RLock()
         self._version = 0
         self._manifest: dict[str, Any] = {"tables": {}, "notes": {}}
         self._own_folders: set[str] = set()

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from langcensus.operators import nearest
 from langcensus.plans.geography import find_nearest_safe, nearest_safe_language
 from langcensus.session import TASK_ROWS
 from tests.support import dicts, frame, rows, settings, stored
@@ -53,6 +54,12 @@ def test_dense_clusters_far_away_poles_and_the_date_line(spark):
         assert_nearest(find_nearest_safe(frame(spark, "languages", entries)), entries)
 
 
+def test_tiles_that_outgrow_a_task_are_searched_in_pieces(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_TILES", 3)
+    with settings(spark, {TASK_ROWS: "100"}):
+        assert_nearest(nearest_safe_language(spark, sample_dir), stored(sample_dir, "languages"))
+
+
 def test_the_only_safe_language_may_be_on_the_other_side_of_the_world(spark):
     entries = entries_at("not endangered", [(0, 180)]) + entries_at("", [(0, 0)])
     assert_nearest(find_nearest_safe(frame(spark, "languages", entries)), entries)

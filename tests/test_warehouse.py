@@ -1,9 +1,11 @@
 import os
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from langcensus.operators.concurrency import run_together
 from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS
 from langcensus.sources.files import Folder
 from langcensus.sources.loading import LoadRefused, reload_table
@@ -101,6 +103,12 @@ def test_the_newest_of_many_commits_is_found(spark, warehouse):
         assert Warehouse(spark, warehouse.root).note("number") == number
 
 
+def test_simultaneous_commits_are_all_kept(spark, warehouse):
+    writers = [partial(Warehouse(spark, warehouse.root).commit, notes={str(number): number}) for number in range(12)]
+    run_together(spark, *writers)
+    assert [warehouse.note(str(number)) for number in range(12)] == list(range(12))
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("a.json", "fïrst")
