@@ -31,13 +31,13 @@ STREAMS = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the package that takes ``(spark, data_dir)`` and needs nothing else."""
+    """Every public function of the package that turns just ``(spark, data_dir)`` into a DataFrame."""
     jobs = {}
     for found in pkgutil.walk_packages(langcensus.__path__, "langcensus."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if needed == ["spark", "data_dir"] and not name.startswith("_"):
+            signature = inspect.signature(function)
+            needed = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+            if needed == ["spark", "data_dir"] and signature.return_annotation is DataFrame and name[0] != "_":
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -18,6 +18,7 @@ def run(spark, monkeypatch, capsys):
 def test_every_job_is_listed_with_its_purpose(run):
     lines = run("list").splitlines()
     assert len(lines) > 70 and all(line.endswith(".") for line in lines)
+    assert not any(line.startswith("graph_inputs") for line in lines)
 
 
 def test_a_built_catalogue_can_be_queried_by_name(run, small_dir, tmp_path):
