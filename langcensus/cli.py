@@ -6,10 +6,11 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import langcensus
+from langcensus import models, plans, sources
 from langcensus.plans.reports import define_views
 from langcensus.schemas import CATALOGUE
 from langcensus.session import build_session
@@ -31,9 +32,10 @@ STREAMS = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the package that turns just ``(spark, data_dir)`` into a DataFrame."""
+    """Every public function of the census that turns just ``(spark, data_dir)`` into a DataFrame."""
     jobs = {}
-    for found in pkgutil.walk_packages(langcensus.__path__, "langcensus."):
+    packages = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (models, plans, sources))
+    for found in chain.from_iterable(packages):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             signature = inspect.signature(function)
             needed = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]

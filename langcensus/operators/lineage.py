@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from langcensus.session import broadcast_bytes, is_local
+from langcensus.sources.files import Folder
 
 _WORD_BYTES = 8
 
@@ -57,6 +60,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet and read them back: unlike a checkpoint, compressed, prunable and of known size."""
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows as tables in a new shared folder, which is removed when the block ends.
+
+    Whatever is needed after the block must be checkpointed within it.
+    """
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    shared = Folder(spark, shared_folder(spark))
+    try:
+        yield lambda rows: write_table(rows, f"{shared.root}/{name}/{uuid.uuid4().hex}")
+    finally:
+        shared.remove(name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and forget how they were made."""
     shared_folder(rows.sparkSession)
