@@ -43,8 +43,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def send_with_tasks(module_name: str) -> None:
-    """Have a module's code travel with the tasks that use it, so that executors need not import it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    """Have a module's code travel with the tasks that use it, so that executors need not import it.
+
+    A module that a task refers to as a whole takes its import of this function along.
+    """
+    for name in (module_name, __name__):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
 def is_local(master: str) -> bool:
