@@ -91,5 +91,10 @@ def from_binary(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def python_texts(column: pa.Array) -> list[str]:
+    """The texts of a column; null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return [(text or b"").decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
+
+
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

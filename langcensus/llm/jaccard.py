@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from langcensus.llm import arrays
 from langcensus.llm.frames import KEY, derive_columns, map_batches, shard_count, with_key, without_keys
-from langcensus.llm.links import LINK_SUMMARY, assign_components, summarise_links
+from langcensus.llm.links import LINK_SUMMARY, assign_components, describe_copies, summarise_links
 from langcensus.llm.packets import Packets
 from langcensus.llm.words import hash_words
 from langcensus.operators.joins import lookup_join
@@ -92,11 +92,8 @@ def _classes(keyed: DataFrame, width: int, threshold: float, block_entries: int)
     with scratch_tables(keyed.sparkSession, "jaccard") as store:
         describe = partial(_describe_sets, width=width)
         members = store(derive_columns(keyed, describe, "n_shingles long, fingerprint binary", drop=["text"]))
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))
         groups = members.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        groups = store(
-            groups.agg(first[KEY].alias("node"), first["doc_id"].alias("least_id"), F.count("*").alias("copies"))
-        )
+        groups = store(groups.agg(*describe_copies("doc_id")))
         total = members.agg(F.sum("n_shingles")).first()[0]
         rows = store(_reduced_rows(keyed.select(KEY, "text"), groups, total, width, bound, block_entries))
         tiles = _tiles(rows, bound, block_entries, store).groupBy("left_block", "right_block")

@@ -1,12 +1,29 @@
 """Each operator applied to its whole table with the parameters used in production."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.llm import jaccard, language_model, repeats
+from langcensus.llm import bpe, cotraining, extraction, grid_join, jaccard, language_model, mixing, neighbours, repeats
+from langcensus.llm.frames import derive_columns
+from langcensus.llm.reputation import Rule, filter_urls, url_path
 from langcensus.llm.tables import read_corpus_table
+from langcensus.llm.words import count_words
+from langcensus.operators.lineage import checkpoint
 from langcensus.sources.tables import spread
 
+QUALITY = cotraining.CoTraining(wanted={"quality": 1, "toxic": 0})
+SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree that learned from nine tenths of them."""
@@ -24,11 +41,53 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how likely it is to be of good quality and to be toxic, and whether to keep it."""
+    return cotraining.classify(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), QUALITY)
+
+
+def encode_and_decode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode every document, decode it again, and give the number of tokens and the digests of both results."""
+
+    def digest_ids(batch: pa.RecordBatch) -> list[pa.Array]:
+        lists = (ids.values.to_numpy().astype("<u4") for ids in batch["token_ids"])
+        return [pa.array([hashlib.sha256(ids).hexdigest() for ids in lists])]
+
+    tokenizer = bpe.read_tokenizer(ranks_path)
+    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokenizer), tokenizer)
+    n_tokens, decoded_digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
+    counted = decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), decoded_digest.alias("decoded_sha256"))
+    digested = derive_columns(counted, digest_ids, "ids_sha256 string", drop=["token_ids"])
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles overlap by 85% or more."""
     return jaccard.near_duplicate_classes(_documents(spark, data_dir), width=4, threshold=0.85)
 
 
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources in the weights 5, 2, 1, 5, ..., and tell how many words the mix takes of each document."""
+    docs = _documents(spark, data_dir)
+    identity = F.xxhash64("doc_id", "text").alias("identity")
+    sized = checkpoint(docs.select("doc_id", "source", count_words("text").alias("size"), identity))
+    mix = mixing.mix_sources(sized, SOURCE_WEIGHTS, size=F.col("size"), identity=F.col("identity"))
+    sources = F.broadcast(mix.sources.withColumnRenamed("source", "name"))
+    mixed = mix.documents.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that have a cosine of 0.9 or more, and keep the first of each group."""
+    return grid_join.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
 def measure_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every repeat of 100 bytes or more, and tell per document what went and what stayed."""
     cut = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=100)
@@ -42,5 +101,25 @@ def measure_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page, by the standing rules or else by the reputation of its host.
+
+    A page shows the document whose id ends its path. It is bad if that is labelled as poor or as toxic.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    doc_id = F.regexp_extract(url_path("url"), r"/([0-9]+)(?:\.html?|/)?$", 1).try_cast("long")
+    outcomes = pages.withColumn("doc_id", doc_id).join(labels.distinct(), "doc_id")
+    judged = filter_urls(pages, outcomes.selectExpr("url", "quality = 0 OR toxic = 1 AS bad"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    extracted = extraction.extract_main_text(pages, extraction.fit_block_classifier(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))

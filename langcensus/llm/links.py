@@ -6,9 +6,10 @@ up in a row per linked representative, so a group of near copies yields rows in
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from langcensus.llm.frames import KEY
 from langcensus.operators.components import connected_components
 from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint
@@ -19,6 +20,12 @@ send_with_tasks(__name__)
 LINK_SUMMARY = "node long, root long, n_links long"
 
 
+def describe_copies(id_column: str) -> list[Column]:
+    """Aggregates for a group of exact copies: their ``least_id``, the key of its row as ``node``, and ``copies``."""
+    first = F.min(F.struct(F.col(id_column).isNull(), id_column, KEY))
+    return [first[KEY].alias("node"), first[id_column].alias("least_id"), F.count("*").alias("copies")]
+
+
 def summarise_links(left: np.ndarray, right: np.ndarray, nodes: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
     """Per linked ``node``: the smallest node that these links connect it to, and how many rows it links to.
 
@@ -41,7 +48,7 @@ def assign_components(members: DataFrame, groups: DataFrame, summaries: DataFram
     """Add to each member ``n_links`` and ``component_id``, the smallest id that it reaches, its own included.
 
     ``members`` have a ``fingerprint``, which is null if they can link with nothing. ``groups`` have one row
-    per fingerprint, with its representative ``node``, its number of ``copies`` and their ``least_id``.
+    per fingerprint, with the columns of ``describe_copies``.
     A member with links also gets the ``leader`` of its component: the representative with that smallest id.
     """
     components = connected_components(summaries.selectExpr("node AS src", "root AS dst"))

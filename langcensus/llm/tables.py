@@ -9,6 +9,8 @@ CORPUS_SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
+DOCUMENT_COLUMNS = [column.split()[0] for column in CORPUS_SCHEMAS["documents"].split(",")]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""

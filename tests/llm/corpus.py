@@ -15,6 +15,9 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One  TWO\tthree", "É é ß 漢字 🙂 a b \x00 \x1c", "x" * 5000]
 
+VECTORS = "vec_id long, embedding array<float>"
+ODD_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
