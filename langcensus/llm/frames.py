@@ -27,7 +27,9 @@ def with_key(rows: DataFrame, id_column: str = "doc_id", content: Iterable[str]
     repeats = "_llm_repeats"
     keyed = rows.drop(repeats).withColumn(KEY, F.col(id_column).cast("long"))
     repeated = keyed.groupBy(KEY).agg(F.count("*").alias(repeats)).where(F.col(repeats) > 1)
-    key = F.coalesce(F.when(F.col(repeats).isNull(), F.col(KEY)), F.xxhash64(KEY, *content))
+    # Nulls alone hash to a small number, which could be an id.
+    hashed = F.xxhash64(F.lit(True), KEY, *content)
+    key = F.coalesce(F.when(F.col(repeats).isNull(), F.col(KEY)), hashed)
     return lookup_join(keyed, repeated, KEY, "left").withColumn(KEY, key).drop(repeats)
 
 
