@@ -1,30 +1,65 @@
 """Matching texts that are one edit apart."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from langcensus.operators.lineage import measure
+from langcensus.functions.columns import as_column
+from langcensus.operators.joins import lookup_join
+from langcensus.operators.lineage import checkpoint
+from langcensus.session import send_with_tasks
+
+send_with_tasks(__name__)
+
+# The base of a polynomial hash modulo 2**64. It is odd, so it has an inverse.
+_BASE = 0x5851F42D4C957F2D
 
 
 def one_edit_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left and a right text that differ by one inserted, deleted or replaced character.
 
-    Each side has one column of distinct texts, and the left should be the smaller. Two texts are
-    one edit apart exactly if they agree after deleting the same position from both, or one position
-    from either. That makes the match an equi-join, with no blocks to compare and nothing to miss.
+    Each side has one column of distinct texts, and the left should be the smaller. Two texts that are one edit
+    apart agree after deleting at most one character from each. That makes the match an equi-join, with no blocks
+    to compare and nothing to miss. It moves only numbers, so its cost is in proportion to the length of the texts;
+    they are joined back to confirm each pair.
     """
     (left_text,), (right_text,) = left.columns, right.columns
-    left_gap, right_gap = F.col("left_gap"), F.col("right_gap")
-    sought = measure(_variants(left, left_text, "left_gap"))
-    pairs = _variants(right, right_text, "right_gap").join(sought.for_join(), "variant")
-    aligned = (left_gap == right_gap) | (left_gap == 0) | (right_gap == 0)
-    confirmed = F.levenshtein(left_text, right_text, 1) == 1
-    return pairs.where(aligned & confirmed).select(left_text, right_text).distinct()
-
-
-def _variants(texts: DataFrame, column: str, gap_column: str) -> DataFrame:
-    """A hash of the whole text (gap 0), and of the text without each of its positions."""
-    text, gap = F.col(column), F.col(gap_column)
-    gaps = texts.withColumn(gap_column, F.explode(F.sequence(F.lit(0), F.length(text))))
-    shortened = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    return gaps.withColumn("variant", F.xxhash64(shortened))
+    left = checkpoint(left.withColumn("left_id", F.xxhash64(left_text)))
+    right = right.withColumn("right_id", F.xxhash64(right_text))
+    sought = left.mapInArrow(_variants, "id long, gap long, variant long").toDF("left_id", "left_gap", "variant")
+    offered = right.mapInArrow(_variants, "id long, gap long, variant long").toDF("right_id", "right_gap", "variant")
+    pairs = lookup_join(offered, sought, "variant").join(left, "left_id").join(right, "right_id")
+
+    def without(text: str, gap: Column | str) -> Column:
+        return F.overlay(text, F.lit(""), as_column(gap).cast("int"), 1)
+
+    # A gap is the first of a run of equal characters. Where one replaces another, at least one of them starts a run.
+    replaced = F.greatest("left_gap", "right_gap")
+    confirmed = (
+        (without(left_text, "left_gap") == F.col(right_text))
+        | (without(right_text, "right_gap") == F.col(left_text))
+        | (without(left_text, replaced) == without(right_text, replaced))
+    )
+    return pairs.where(confirmed & (F.col(left_text) != F.col(right_text))).select(left_text, right_text).distinct()
+
+
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text and id, the hash of the whole text and of each distinct one without the character at ``gap``."""
+    for batch in filter(len, batches):
+        # Deleting the zero that closes each text leaves the text whole.
+        texts = [(text or "") + "\0" for text in batch[0].to_pylist()]
+        lengths = np.array(list(map(len, texts)))
+        ends = np.repeat(np.cumsum(lengths), lengths)
+        starts = ends - np.repeat(lengths, lengths)
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+        letters[ends - 1] = 0
+
+        powers, inverses = (np.cumprod(np.full(len(letters) + 1, pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+        sums = np.insert(np.cumsum(letters * powers[:-1]), 0, 0)
+        hashes = (sums[:-1] - sums[starts]) * inverses[starts] + (sums[ends] - sums[1:]) * inverses[starts + 1]
+        is_distinct = (letters != np.roll(letters, 1)) | (letters == 0)
+        ids, gaps = np.repeat(batch[1].to_numpy(), lengths), np.arange(len(letters)) - starts + 1
+        yield pa.record_batch({"id": ids, "gap": gaps, "variant": hashes.view(np.int64)}).filter(is_distinct)

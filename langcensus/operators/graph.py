@@ -1,23 +1,21 @@
-"""Reachability and strongly connected components on a table of edges ``(src, dst)``."""
+"""Reachability and strongly connected components on a table of edges ``(src, dst)``, by joins at any size."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from langcensus.functions.columns import record
 from langcensus.operators.joins import lookup_join
-from langcensus.operators.lineage import checkpoint, checkpoint_with, measure, new_folder
-from langcensus.session import send_with_tasks, task_rows
+from langcensus.operators.lineage import checkpoint, measure, new_folder, scratch_tables
 
-send_with_tasks(__name__)
+HOPS_PER_ROUND = 4
 
-HOPS_PER_CHECKPOINT = 4
+# Trimming is repeated while it leaves less than this share of the edges; colouring then takes over.
+_WORTH_TRIMMING = 0.8
 
-_PATHS_PER_BATCH = 100_000
+Store = Callable[[DataFrame], DataFrame]
 
 
 def inner_edges(edges: DataFrame) -> DataFrame:
@@ -36,182 +34,106 @@ def reverse(edges: DataFrame) -> DataFrame:
 def walk(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that each ``origin`` reaches, itself included, with the least ``steps``.
 
-    A breadth-first search without a depth limit. If the edges fit a broadcast, each task searches
-    from its own share of the origins, with no shuffle at all. Otherwise every hop is a join.
-    """
-    measured = measure(edges.select("src", "dst").distinct())
-    search = _walk_in_tasks if measured.fits_broadcast else _walk_by_joins
-    return search(origins.select("origin"), measured.rows)
-
-
-def _walk_in_tasks(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Only for edges that were measured to fit a broadcast."""
-    ahead = origins.sparkSession.sparkContext.broadcast(_neighbours(zip(*edges.toArrow().to_pydict().values())))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts = (origin for batch in batches for origin in batch["origin"])
-        paths = (path for origin in starts for path in _breadth_first(origin, ahead.value))
-        while found := list(islice(paths, _PATHS_PER_BATCH)):
-            yield pd.DataFrame(found, columns=["origin", "node", "steps"])
-
-    return origins.mapInPandas(search, "origin string, node string, steps int")
-
-
-def _neighbours(edges: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
-    ahead = defaultdict(list)
-    for src, dst in edges:
-        ahead[src].append(dst)
-    return ahead
-
-
-def _breadth_first(origin: str, ahead: dict[str, list[str]]) -> Iterator[tuple[str, str, int]]:
-    seen, ring, steps = {origin}, {origin}, 0
-    while ring:
-        yield from ((origin, node, steps) for node in ring)
-        ring = {following for node in ring for following in ahead.get(node, ())} - seen
-        seen |= ring
-        steps += 1
-
-
-def _walk_by_joins(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Several hops make one job. Paths are merged after each, so cycles and diamonds multiply nothing.
-
-    Both sides of a hop are plain shuffles, so adaptive execution can split a hot node on either.
+    A breadth-first search without a depth limit. Each round takes the frontier a few hops further and
+    appends the pairs that are new to a table. Paths are merged after every hop, so cycles and diamonds
+    multiply nothing, and a hot node meets only plain joins, which adaptive execution splits.
     """
+    spark, pair = origins.sparkSession, ["origin", "node"]
     move_or_stay = F.array(record(node="src", dst="dst", cost=F.lit(1)), record(node="dst", dst="dst", cost=F.lit(0)))
-    hops = checkpoint(edges.select(F.inline(move_or_stay)).distinct())
+    hops = measure(edges.select(F.inline(move_or_stay)).distinct()).for_join()
 
     def shortest(paths: DataFrame) -> DataFrame:
-        return paths.groupBy("origin", "node").agg(F.min("steps").alias("steps"))
+        return paths.groupBy(pair).agg(F.min("steps").alias("steps"))
 
     def extend(paths: DataFrame) -> DataFrame:
         return paths.join(hops, "node").selectExpr("origin", "dst AS node", "steps + cost AS steps")
 
-    reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("steps"))
-    depth = 0
+    def beyond(frontier: DataFrame) -> DataFrame:
+        for _ in range(HOPS_PER_ROUND - 1):
+            frontier = shortest(extend(frontier))
+        return extend(frontier)
+
+    starts = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("steps"))
+    new, depth, folder = shortest(starts.union(beyond(starts))), HOPS_PER_ROUND, new_folder(spark, "walk")
     while True:
-        ring = extend(reached.where(F.col("steps") == depth))
-        for _ in range(HOPS_PER_CHECKPOINT - 1):
-            ring = extend(shortest(ring))
-        depth += HOPS_PER_CHECKPOINT
-        reached, figures = checkpoint_with(shortest(reached.union(ring)), deepest=F.max("steps"))
-        if figures["deepest"] != depth:
+        observation = Observation()
+        new.observe(observation, F.max("steps").alias("deepest")).write.parquet(folder, mode="append")
+        reached = spark.read.schema(starts.schema).parquet(folder)
+        if observation.get["deepest"] != depth:
             return reached
+        new = shortest(beyond(reached.where(F.col("steps") == depth))).join(reached, pair, "anti")
+        depth += HOPS_PER_ROUND
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a cycle, with its ``component``: the smallest node it shares one with.
 
-    Nodes of one component reach, and are reached by, the same nodes. So the graph can be split by
-    the least such nodes without cutting a cycle. Parts with too many edges for one task are split
-    again; each of the others is searched within a task.
+    Sources and sinks are trimmed away. Each node that remains is coloured by the least node ahead of it
+    and the least behind it. Where those are the same node, the colour is a component. No cycle joins two
+    colours, so the search goes on within each of the others.
     """
-    core = measure(inner_edges(edges).distinct())
-    limit = task_rows(edges.sparkSession)
-    if core.row_count <= limit:
-        return _search_parts(core.rows.withColumn("part", F.lit(0)), tasks=1)
-
-    parts = checkpoint(_edges_within(core.rows, _colours(core.rows)))
-    members = parts.where("is_component").select(F.col("src").alias("node"), "part").distinct()
-    smallest = members.groupBy("part").agg(F.min("node").alias("component"))
-    found = lookup_join(members, smallest, "part").drop("part")
-
-    undecided = parts.where("NOT is_component")
-    large = measure(undecided.groupBy("part").count().where(F.col("count") > limit).select("part"))
-    searched = _search_parts(lookup_join(undecided, large, "part", "anti"), tasks=2 * core.row_count // limit)
-    if large.row_count:
-        searched = searched.union(strong_components(lookup_join(undecided, large, "part", "semi").select("src", "dst")))
-    return found.union(searched)
-
-
-def _colours(edges: DataFrame) -> DataFrame:
-    """Per ``node``, its colour: the first node ``ahead`` of it and the first ``behind`` it, in hash order.
-
-    Hash order makes a split as good as a random one, however the nodes are named.
-    """
-
-    def end(column: str, forward: bool) -> Column:
-        return record(forward=F.lit(forward), order=F.xxhash64(column), name=column)
-
-    both_ways = F.array(
-        record(src=end("src", True), dst=end("dst", True)),
-        record(src=end("dst", False), dst=end("src", False)),
-    )
-    labels = _least_reachable(edges.select(F.inline(both_ways)))
-    forward, least = F.col("node.forward"), F.col("label.name")
-    ends = F.max(F.when(forward, least)).alias("ahead"), F.max(F.when(~forward, least)).alias("behind")
-    return checkpoint(labels.groupBy(F.col("node.name").alias("node")).agg(*ends))
-
-
-def _least_reachable(edges: DataFrame) -> DataFrame:
-    """Per ``node`` of a graph and its mirror image, as ``label``, the least node that it reaches.
-
-    A node takes the labels of its successors, of its own label, and of the nodes that it labelled
-    in the mirror image. With these shortcuts a chain or ring needs only logarithmically many passes.
-    Each pass is written as a table, whose true size then guides the next join.
+    with scratch_tables(edges.sparkSession, "cycles") as store:
+        named, remaining = _trim(inner_edges(edges).select("src", "dst").distinct(), store)
+        # The hash of a long is one to one. Its order makes a split as good as a random one.
+        number = F.xxhash64(F.monotonically_increasing_id())
+        nodes = named.groupBy(F.col("src").alias("name")).agg(F.expr("bool_or(src = dst) AS loops"))
+        nodes = store(nodes.withColumn("node", number))
+        edges = store(_at_both_ends(named, nodes.drop("loops")).selectExpr("at_src AS src", "at_dst AS dst"))
+        found = [nodes.selectExpr("node", "node AS root").limit(0)]
+        while remaining:
+            colours = store(_colours(edges, store))
+            found.append(colours.where("ahead = behind").select("node", "ahead"))
+            undecided = colours.where("ahead != behind").select("node", F.struct("ahead", "behind"))
+            edges, remaining = _trim(_at_both_ends(edges, undecided).where("at_src = at_dst").select("src", "dst"), store)
+        members = store(reduce(DataFrame.union, found).join(nodes, "node"))
+        is_cycle = F.expr("count(*) > 1 OR bool_or(loops) AS is_cycle")
+        smallest = members.groupBy("root").agg(F.min("name").alias("component"), is_cycle).where("is_cycle")
+        return checkpoint(lookup_join(members, smallest, "root").selectExpr("name AS node", "component"))
+
+
+def _store_counting(rows: DataFrame, counted: Column, store: Store) -> tuple[DataFrame, int]:
+    observation = Observation()
+    return store(rows.observe(observation, F.count_if(counted).alias("rows"))), observation.get["rows"]
+
+
+def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges whose ends are both in the first column of ``values``, with the second as ``at_src`` and ``at_dst``."""
+    return edges.join(values.toDF("src", "at_src"), "src").join(values.toDF("dst", "at_dst"), "dst")
+
+
+def _trim(edges: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Drop edges at nodes that cannot be both entered and left; return the others and their number."""
+    (edges, count), before = _store_counting(edges, F.lit(True), store), float("inf")
+    while 0 < count < _WORTH_TRIMMING * before:
+        ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("passable")).where("passable")
+        before = count
+        edges, count = _store_counting(_at_both_ends(edges, passable).select("src", "dst"), F.lit(True), store)
+    return edges, count
+
+
+def _colours(edges: DataFrame, store: Store) -> DataFrame:
+    """Per ``node``, the least node ``ahead`` of it and the least ``behind`` it, itself included.
+
+    Both are labels that spread at once, one along the edges and one against them. Only labels that just
+    changed travel along edges. A node also takes the label of its label, and offers its own in the other
+    direction to that. With these shortcuts a chain or ring needs only logarithmically many passes.
     """
+    both_ways = F.array(record(forward=F.lit(True), src="src", dst="dst"), record(forward=F.lit(False), src="dst", dst="src"))
+    arcs = edges.select(F.inline(both_ways))
 
-    def mirrored(column: str) -> Column:
-        return F.col(column).withField("forward", ~F.col(column)["forward"])
+    def offers(pointers: DataFrame, labels: DataFrame) -> DataFrame:
+        joined = pointers.toDF("forward", "src", "node").join(labels, ["forward", "node"])
+        return joined.selectExpr("forward", "src AS node", "label", "NULL AS old")
 
-    spark = edges.sparkSession
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = nodes.selectExpr("node", "node AS label", "node AS old")
+    nodes = arcs.selectExpr("explode(array(true, false)) AS forward", "src AS node", "src AS label", "src AS old")
+    candidates = nodes.union(arcs.selectExpr("forward", "src", "dst", "NULL"))
     while True:
-        labels = state.select("node", "label")
-        pointers = edges.union(labels).union(state.select(mirrored("old"), mirrored("node")))
-        offers = pointers.join(labels.toDF("dst", "label"), "dst").selectExpr("src", "label", "NULL")
-        candidates = labels.withColumn("old", F.col("label")).union(offers)
-        best = candidates.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
-        folder = new_folder(spark, "labels")
-        best.write.parquet(folder)
-        state = spark.read.schema(best.schema).parquet(folder)
-        if state.where("label < old").isEmpty():
-            return state
-
-
-def _edges_within(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """The edges whose ends have the same colour, which is their ``part``.
-
-    A part ``is_component`` if one node is both ahead of and behind all its nodes.
-    """
-    part, is_component = F.to_json(F.array("ahead", "behind")), F.col("ahead") == F.col("behind")
-    coloured = lookup_join(edges, colours.select("node", part, is_component).toDF("src", "part", "is_component"), "src")
-    coloured = lookup_join(coloured, colours.select("node", part).toDF("dst", "other_part"), "dst")
-    return coloured.where(F.col("part") == F.col("other_part")).drop("other_part")
-
-
-def _search_parts(edges: DataFrame, tasks: int) -> DataFrame:
-    """Find the components of parts of a bounded size, many parts to a task."""
-
-    def search(bundle: pd.DataFrame) -> pd.DataFrame:
-        pairs = _nodes_on_cycles(bundle["src"].tolist(), bundle["dst"].tolist())
-        return pd.DataFrame(list(pairs), columns=["node", "component"], dtype=object)
-
-    bundles = edges.select("src", "dst", F.pmod(F.xxhash64("part"), F.lit(tasks)).alias("bundle"))
-    return bundles.groupBy("bundle").applyInPandas(search, "node string, component string")
-
-
-def _nodes_on_cycles(sources: list[str], targets: list[str]) -> Iterator[tuple[str, str]]:
-    """Kosaraju's algorithm: search forward, then backward from the node that was finished last."""
-    ahead, behind = _neighbours(zip(sources, targets)), _neighbours(zip(targets, sources))
-    seen, assigned = set(), set()
-    finished = [node for start in ahead for node in _depth_first(start, ahead, seen)]
-    for start in reversed(finished):
-        members = list(_depth_first(start, behind, assigned))
-        if len(members) > 1 or (members and start in ahead.get(start, ())):
-            smallest = min(members)
-            yield from ((member, smallest) for member in members)
-
-
-def _depth_first(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-    """The unseen nodes reachable from ``start``, each after all that were found through it."""
-    stack = [] if start in seen else [(start, iter(neighbours.get(start, ())))]
-    seen.add(start)
-    while stack:
-        following = next((node for node in stack[-1][1] if node not in seen), None)
-        if following is None:
-            yield stack.pop()[0]
-        else:
-            seen.add(following)
-            stack.append((following, iter(neighbours.get(following, ()))))
+        best = candidates.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        state, changes = _store_counting(best, F.expr("label < old"), store)
+        if not changes:
+            ends = F.expr("max(if(forward, label, NULL)) AS ahead"), F.expr("max(if(forward, NULL, label)) AS behind")
+            return state.groupBy("node").agg(*ends)
+        shortcuts = state.selectExpr("stack(2, forward, node, label, NOT forward, old, node)").where("col1 != col2")
+        kept = state.selectExpr("forward", "node", "label", "label AS old")
+        candidates = kept.union(offers(arcs, state.where("label < old"))).union(offers(shortcuts, state))

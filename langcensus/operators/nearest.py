@@ -17,8 +17,8 @@ AXES = ["x", "y", "z"]
 SITES_PER_TILE = 4096
 LANDMARKS_PER_TILE = 32
 
-# Tiles grow beyond their usual size rather than pass this number, which bounds what is broadcast
-# about them to 30 MB.
+# Full tiles grow beyond their usual size rather than pass this number. With one partial tile for each
+# band and partition, that bounds what is broadcast about them to about 30 MB.
 MAX_TILES = 32_768
 
 _PAIRS_PER_BLOCK = 16_384
@@ -48,14 +48,20 @@ def nearest_join(points: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _pack(sites: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Cut the sites into bands of latitude, and each band from west to east into tiles."""
+    """Cut the sites into bands of latitude, and each band from west to east into tiles.
+
+    The sites are sorted by band and longitude together, so a band can be shared by any number of tasks.
+    """
     bands = math.ceil(math.sqrt(count / tile_size))
-    banded = checkpoint(sites.repartitionByRange(bands, "z", "x", "y").withColumn("band", F.spark_partition_id()))
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.atan2("y", "x"), *AXES)) - 1
-    return banded.withColumn("place", place).select(
+    borders = sites.agg(F.percentile_approx("z", [band / bands for band in range(bands)])).first()[0]
+    northmost_first = " ".join(f"WHEN z >= {z!r}D THEN {band}" for band, z in reversed(list(enumerate(borders))))
+    banded = sites.selectExpr("*", f"CASE {northmost_first} END AS band", "atan2(y, x) AS east")
+    parts = checkpoint(banded.repartitionByRange("band", "east", *AXES).withColumn("part", F.spark_partition_id()))
+    place = F.row_number().over(Window.partitionBy("part", "band").orderBy("east", *AXES)) - 1
+    return parts.withColumn("place", place).select(
         "site",
         *AXES,
-        (F.floor(F.col("place") / tile_size) * bands + F.col("band")).alias("tile"),
+        F.xxhash64("part", "band", F.floor(F.col("place") / tile_size)).alias("tile"),
         (F.col("place") % tile_size % math.ceil(tile_size / LANDMARKS_PER_TILE) == 0).alias("is_landmark"),
     )
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from langcensus.operators.components import connected_components
 from langcensus.operators.concurrency import run_together
 from langcensus.operators.fuzzy import one_edit_join
 from langcensus.operators.graph import reverse, strong_components, walk
@@ -101,7 +102,7 @@ def test_walk_finds_the_least_steps(spark, at_any_size):
     assert_same(found, [(origin, *reached) for origin in origins for reached in distances_from(origin, edges).items()])
 
 
-def test_strong_components_are_the_nodes_that_reach_each_other(spark, at_any_size):
+def test_strong_components_are_the_nodes_that_reach_each_other(spark):
     edges = tangled_graph()
     reach = {node: distances_from(node, edges) for edge in edges for node in edge}
     on_cycles = {src for src, dst in edges if src in reach[dst]}
@@ -109,13 +110,31 @@ def test_strong_components_are_the_nodes_that_reach_each_other(spark, at_any_siz
     assert_same(strong_components(small_table(spark, edges, "src string, dst string")), expected)
 
 
-def test_a_ring_and_a_two_way_chain_of_thousands_of_nodes_are_found(spark, at_any_size):
+def test_a_ring_and_a_two_way_chain_of_thousands_of_nodes_are_found(spark, as_if_huge):
     ring = spark.range(3000).selectExpr("string(id) AS src", "string((id + 1) % 3000) AS dst")
     chain = spark.range(5000, 8000).selectExpr("string(id) AS src", "string(id + 1) AS dst")
     expected = [(str(node), "0") for node in range(3000)] + [(str(node), "5000") for node in range(5000, 8001)]
     assert_same(strong_components(ring.union(chain).union(reverse(chain))), expected)
 
 
+def test_connected_components_of_a_tangle_a_star_and_a_long_chain(spark):
+    edges = tangled_graph() + [("star", f"ray{n}") for n in range(300)] + [(f"c{n}", f"c{n + 1}") for n in range(300)]
+    both_ways, smallest = edges + [edge[::-1] for edge in edges], {}
+    for node in sorted({node for edge in edges for node in edge}):
+        if node not in smallest:
+            smallest |= dict.fromkeys(distances_from(node, both_ways), node)
+    found = connected_components(small_table(spark, edges, "src string, dst string"))
+    assert_same(found, [(node, component) for node, component in smallest.items() if node != component])
+
+
+def test_one_edit_join_reads_very_long_texts_whole(spark):
+    varied, uniform = "".join(random.Random(0).choices("abc𝔸", k=100_000)), "a" * 100_000
+    near = [(varied, varied[:-1] + "x"), (varied, varied[:500] + varied[501:]), (uniform, uniform + "a")]
+    left = small_table(spark, [(varied,), (uniform,)], "one string")
+    right = small_table(spark, [*(pair[1:] for pair in near), (f"x{varied[1:-1]}x",)], "other string")
+    assert_same(one_edit_join(left, right), near)
+
+
 def test_one_edit_join_finds_exactly_the_pairs_one_edit_apart(spark):
     def edits(text):
         cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
