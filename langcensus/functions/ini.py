@@ -11,7 +11,7 @@ that, and several times as fast as ``configparser`` itself.
 
 import re
 from collections.abc import Callable, Mapping
-from contextlib import suppress
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +23,13 @@ from langcensus.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# A value is unreadable if this many references in a row lead to one that still has a percent sign.
+MAX_LINKS = 10
+
+# References to references grow exponentially. A document that they blow up by more characters than
+# this is reported as malformed before its values are built.
+MAX_EXPANSION = 100_000_000
+
 _KEY_AND_VALUE = re.compile(r"([^=:]+)[=:](.*)")
 _PERCENT_SIGN = re.compile(r"%(?:(%)|\(([^)]+)\)s)?")
 
@@ -41,11 +48,9 @@ def ini_fields(content: ColumnLike) -> Column:
     """
 
     def describe(sections: dict[str, dict[str, str]]) -> dict:
-        return {
-            "fields": [
-                (name, key, raw[key], value) for name, raw in sections.items() for key, value in _resolve(raw).items()
-            ]
-        }
+        resolver = _Resolver(sections)
+        keys = ((name, key, raw) for name, section in sections.items() for key, raw in section.items())
+        return {"fields": [(name, key, raw, resolver.value(name, key)) for name, key, raw in keys]}
 
     return _read(content, describe, {"fields": pa.list_(_FIELD)})
 
@@ -56,11 +61,10 @@ def ini_values(content: ColumnLike, wanted: Mapping[str, tuple[str, str]]) -> Co
     It also lists the ``unreadable`` ones of those fields and the names of all ``sections``, and
     gives the ``error`` of a malformed document. Nothing else crosses back to the JVM.
     """
-    wanted_sections = {section for section, _ in wanted.values()}
 
     def describe(sections: dict[str, dict[str, str]]) -> dict:
-        resolved = {name: _resolve(sections.get(name, {})) for name in wanted_sections}
-        found = {name: resolved[section][key] for name, (section, key) in wanted.items() if key in resolved[section]}
+        resolver = _Resolver(sections)
+        found = {name: resolver.value(*place) for name, place in wanted.items() if place[1] in sections.get(place[0], ())}
         return {**found, "unreadable": [name for name in found if found[name] is None], "sections": list(sections)}
 
     names = pa.list_(pa.string())
@@ -116,21 +120,29 @@ def _parse(content: str) -> dict[str, dict[str, str]]:
     }
 
 
-def _resolve(raw: dict[str, str]) -> dict[str, str | None]:
-    """A section's values with percent signs resolved; None for those that are unreadable.
-
-    Each pass settles the values that point only to settled ones. A stray ``%``, a missing key or a
-    circle of pointers never settles, and spoils no value that does not use it.
-    """
-    open_keys = [key for key, value in raw.items() if "%" in value]
-    if not open_keys:
-        return raw
-    settled = {key: value for key, value in raw.items() if "%" not in value}
-    while True:
-        for key in open_keys:
-            with suppress(KeyError):
-                settled[key] = _PERCENT_SIGN.sub(lambda sign: sign[1] or settled[(sign[2] or "").lower()], raw[key])
-        still_open = [key for key in open_keys if key not in settled]
-        if still_open == open_keys:
-            return settled | dict.fromkeys(open_keys)
-        open_keys = still_open
+class _Resolver:
+    """Resolves the percent signs of one document, for just the values that are asked for."""
+
+    def __init__(self, sections: dict[str, dict[str, str]]):
+        self._sections, self._allowance = sections, MAX_EXPANSION
+        self._resolved: dict[tuple[str, str, int], str | None] = {}
+
+    def value(self, section: str, key: str, links: int = MAX_LINKS) -> str | None:
+        """None if the value is absent, has a stray ``%``, or points to one that is unreadable or too far away."""
+        raw = self._sections.get(section, {}).get(key)
+        if raw is None or "%" not in raw:
+            return raw
+        if (section, key, links) not in self._resolved:
+            self._resolved[section, key, links] = self._expand(section, raw, links) if links else None
+        return self._resolved[section, key, links]
+
+    def _expand(self, section: str, raw: str, links: int) -> str | None:
+        pieces = _PERCENT_SIGN.split(raw)
+        signs = zip(pieces[1::3], pieces[2::3])
+        meanings = [percent or key and self.value(section, key.lower(), links - 1) for percent, key in signs]
+        if None in meanings:
+            return None
+        self._allowance -= sum(map(len, meanings)) - len(raw)
+        if self._allowance < 0:
+            raise MalformedDocument(f"references add over {MAX_EXPANSION} characters")
+        return "".join(chain.from_iterable(zip(pieces[::3], [*meanings, ""])))

@@ -5,10 +5,12 @@ array of one record, ignores text after the document, accepts single quotes, and
 through a double even when they are asked for as text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from langcensus.functions.columns import ColumnLike, let
+from langcensus.functions.columns import ColumnLike, as_column, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,21 +19,24 @@ _STRICT = {
 }
 
 # A quote after a letter or digit can only close a string, so this never matches inside one.
-_NUMBER_VALUE = r'"(?<=\w")\s*:\s*(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0(?![\d.]))'
+_NUMBER_VALUE = r'"(?<=\w")[ \t\n\r]*:[ \t\n\r]*'
+_NUMBER_VALUE += r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0(?![\d.]))"
 
 
 def parse_json(body: ColumnLike, schema: str) -> Column:
     """The document as ``schema``; null unless it is well-formed and has exactly that shape."""
-    parsed = F.from_json(_envelope(body), f"value array<{schema}>, closed boolean, broken string", _STRICT)
-    return let(parsed, lambda envelope: F.when(envelope["broken"].isNull(), _content(envelope)))
+
+    def read(text: Column) -> Column:
+        parsed = F.from_json(text, f"value map<string, array<{schema}>>, broken string", _STRICT)
+        return let(parsed, lambda envelope: F.when(envelope["broken"].isNull(), envelope["value"]))
+
+    return _read_sealed(body, read)
 
 
 def parse_irregular_json(body: ColumnLike, schema: str) -> Column:
     """Like :func:`parse_json`, but a part of another shape becomes null and the rest is kept."""
-    parsed = F.try_variant_get(
-        F.try_parse_json(_envelope(body)), "$", f"struct<value: array<{schema}>, closed: boolean>"
-    )
-    return let(parsed, _content)
+    shape = f"map<string, array<{schema}>>"
+    return _read_sealed(body, lambda text: F.try_variant_get(F.try_parse_json(text), "$.value", shape))
 
 
 def quote_fractions(body: ColumnLike) -> Column:
@@ -39,10 +44,19 @@ def quote_fractions(body: ColumnLike) -> Column:
     return F.regexp_replace(body, _NUMBER_VALUE, '":"$1"')
 
 
-def _envelope(body: ColumnLike) -> Column:
-    """Nest the document, so that the parser has to read it to its very end."""
-    return F.concat(F.lit('{"value":['), body, F.lit('],"closed":true}'))
+def _read_sealed(body: ColumnLike, read: Callable[[Column], Column]) -> Column:
+    """Nest the document between two keys, so that the parser has to read it to its very end.
+
+    The keys are made of the document's own digest. So no document can close the nesting early and forge its rest.
+    """
+
+    def content(text: Column, seal: Column) -> Column:
+        envelope = F.concat(F.lit('{"value":{"'), seal, F.lit('":['), text, F.lit('],"'), seal, F.lit('.":[]}}'))
+
+        def unseal(parts: Column) -> Column:
+            is_intact = F.map_keys(parts) == F.array(seal, F.concat(seal, F.lit(".")))
+            return F.when(is_intact & (F.size(parts[seal]) == 1), F.get(parts[seal], 0))
 
+        return let(read(envelope), unseal)
 
-def _content(envelope: Column) -> Column:
-    return F.when(envelope["closed"] & (F.size(envelope["value"]) == 1), F.get(envelope["value"], 0))
+    return let(as_column(body), lambda text: let(F.md5(text), lambda seal: content(text, seal)))

@@ -1,6 +1,6 @@
 """Reading the tree of metadata files, in which each folder is a family, language or dialect."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.columns import record, unpack_once
@@ -17,6 +17,7 @@ from langcensus.sources.warehouse import Warehouse
 
 METADATA_FILE = "md.ini"
 GATHERED_FILES = "tree_files"
+PARSED_FILES = "parsed_files"
 MALFORMED_FILES = "quarantine/malformed_files"
 
 # Where each catalogue column is found in a metadata file: its section and key.
@@ -146,12 +147,45 @@ def attach_dialects(files: DataFrame) -> DataFrame:
     )
 
 
+def weigh_languages(files: DataFrame) -> DataFrame:
+    """Per language, the share of its lineage that it carries, and of how many families it is the last living member.
+
+    Each family splits its weight equally among the languages and subfamilies directly below it. A path names all
+    of a language's ancestors, so no level of the tree needs a round of its own.
+    """
+    entries = read_entries(files.where(is_metadata_file())).where(F.col("level").isin("family", "language"))
+    entries = checkpoint(entries.select("path", "level", "status"))
+    languages = entries.where("level = 'language'").drop("level")
+    families = entries.where("level = 'family'").select(folder_path("path").alias("folder"), F.col("path").alias("family"))
+    climbs = languages.select("*", F.posexplode(folders_above("path")).alias("up", "folder"))
+    child = F.coalesce(F.lag("family").over(Window.partitionBy("path").orderBy("up")), "path")
+    is_living = ~has_status(EXTINCT).eqNullSafe(True)
+    descents = checkpoint(
+        lookup_join(climbs, families, "folder").select("path", "up", "family", child.alias("child"), is_living.alias("lives"))
+    )
+    sizes = descents.groupBy("family").agg(F.count_distinct("child").alias("children"), F.count_if("lives").alias("living"))
+    lines = lookup_join(descents, sizes, "family").groupBy("path")
+    lines = lines.agg(
+        F.max_by("family", "up").alias("lineage"),
+        F.product("children").alias("shares"),
+        F.count_if(F.col("lives") & (F.col("living") == 1)).alias("last"),
+    )
+    return languages.join(lines, "path", "left").selectExpr(
+        "path",
+        "status",
+        "coalesce(lineage, path) AS lineage",
+        "1 / coalesce(shares, 1) AS distinctiveness",
+        "int(coalesce(last, 0)) AS last_of_families",
+    )
+
+
 def extract_ini_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all metadata files into rows of section, key and value; quarantine the malformed ones."""
-    parsed = checkpoint(parse_files(read_table(spark, data_dir, "tree_files")))
-    malformed = parsed.where("error IS NOT NULL").select("path", F.col("error").alias("reason"))
-    Warehouse(spark, output_dir).publish({MALFORMED_FILES: malformed})
-    return list_fields(parsed)
+    warehouse = Warehouse(spark, output_dir)
+    parsed = warehouse.stage(PARSED_FILES, parse_files(read_table(spark, data_dir, "tree_files")))
+    malformed = warehouse.read_staged(parsed).where("error IS NOT NULL").select("path", F.col("error").alias("reason"))
+    warehouse.commit(replace=[parsed, warehouse.stage(MALFORMED_FILES, malformed)])
+    return list_fields(warehouse.read(PARSED_FILES))
 
 
 def tree_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +201,8 @@ def family_endangerment(spark: SparkSession, data_dir: str) -> DataFrame:
 def inherit_dialect_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each dialect, which the catalogue drops, to its language and that language's code and status."""
     return attach_dialects(read_table(spark, data_dir, "tree_files"))
+
+
+def language_distinctiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much of its lineage would be lost with each language, and find the last ones of their families."""
+    return weigh_languages(read_table(spark, data_dir, "tree_files"))

@@ -3,8 +3,11 @@
 The documents here, malformed ones included, are made up for the tests.
 """
 
+import math
 import random
+from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -61,10 +64,24 @@ def test_very_long_files_are_read_whole(spark):
     assert_read_like_configparser(spark, [many_lines, many_keys, "[core]\nname = a" + " " * 200_000 + "b"])
 
 
-def test_a_chain_of_pointers_has_no_length_limit(spark):
-    content = "[core]\nname = %(k0)s" + "".join(f"\nk{step} = %(k{step + 1})s" for step in range(30)) + "\nk30 = end"
-    entries = tree.read_entries(frame(spark, "tree_files", [{"path": "a/md.ini", "content": content}]))
-    assert entries.first()["name"] == "end"
+def chain(links, copies=1, end="end"):
+    return "".join(f"\nk{step} = " + f"%(k{step + 1})s" * copies for step in range(links)) + f"\nk{links} = {end}"
+
+
+def test_a_chain_of_references_ends_after_ten_links(spark):
+    ends = [chain(links, end=end) for links in (8, 9, 10, 30) for end in ("end", "5%%", "")]
+    assert_read_like_configparser(spark, [f"[core]\nname = %(k0)s{end}" for end in ends])
+
+
+def test_references_that_are_not_read_are_not_expanded(spark):
+    language = "[core]\nname = A\nlevel = language\niso639-3 = aaa"
+    contents = {"doubling/md.ini": language + chain(40, 2), "exploding/md.ini": language + chain(9, 100)}
+    files = frame(spark, "tree_files", [{"path": path, "content": content} for path, content in contents.items()])
+    assert rows(tree.extract_entries(files).select("outcome")) == [("extracted",)] * 2
+    assert rows(tree.parse_files(files).selectExpr("path", "error", "array_size(fields)")) == [
+        ("doubling/md.ini", None, 44),
+        ("exploding/md.ini", "references add over 100000000 characters", None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -122,3 +139,24 @@ def test_dialects_inherit_from_the_nearest_language_above(spark, data_dir):
         inherited = (dialect[column] or language.get(column) or None for column in ("iso639_3", "status"))
         expected.append(("/".join([*folder, "md.ini"]), above[-1] if above else None, depth, *inherited))
     assert_same(tree.inherit_dialect_codes(spark, data_dir), expected)
+
+
+def test_each_family_splits_its_weight_among_its_children(spark, data_dir):
+    languages, families = (entries_by_folder(data_dir, level) for level in ("language", "family"))
+    lines = {place: [*(place[:depth] for depth in range(len(place)) if place[:depth] in families), place] for place in languages}
+    children, living = defaultdict(set), defaultdict(list)
+    for place, line in lines.items():
+        for family, child in pairwise(line):
+            children[family].add(child)
+            living[family] += [place] * (languages[place]["status"] != "extinct")
+    expected = [
+        (
+            "/".join([*place, "md.ini"]),
+            languages[place]["status"],
+            "/".join([*line[0], "md.ini"]),
+            1 / math.prod(len(children[family]) for family in line[:-1]),
+            sum(living[family] == [place] for family in line[:-1]),
+        )
+        for place, line in lines.items()
+    ]
+    assert_same(tree.language_distinctiveness(spark, data_dir), expected)
