@@ -3,17 +3,22 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from itertools import chain
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from langcensus import models, plans, sources
+from langcensus.plans.catalogue import CODE_SOURCES
+from langcensus.plans.handover import EXPORT_JOBS, copy_warehouse
 from langcensus.plans.reports import define_views
 from langcensus.schemas import CATALOGUE
 from langcensus.session import build_session
+from langcensus.sources.database import Database
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import EXPORTS, Warehouse
 from langcensus.streaming import attributes, crawls, files, monitor, records
@@ -63,8 +68,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} does not read a folder tree")
     if options.save and not options.warehouse:
         raise SystemExit("--save needs --warehouse")
-    locations = {"output_dir": options.warehouse, "tree_dir": options.tree}
-    result = job(spark, options.data, **{name: value for name, value in locations.items() if name in accepted})
+    if options.codes_from != CODE_SOURCES[0] and not ("codes_from" in accepted and options.warehouse):
+        raise SystemExit("--codes-from needs --warehouse, and a job that builds speakers or attributes")
+    given = {
+        "output_dir": options.warehouse,
+        "tree_dir": options.tree,
+        "codes_from": options.codes_from,
+        "allow_empty": options.allow_empty,
+    }
+    result = job(spark, options.data, **{name: value for name, value in given.items() if name in accepted})
     if options.save:
         warehouse = Warehouse(spark, options.warehouse)
         name = (EXPORTS if options.save == "csv" else "results/") + options.job
@@ -90,6 +102,19 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name:40} {warehouse.row_count(name):12}", *warehouse.locations(name))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(*Warehouse(spark, options.warehouse).superseded(), sep="\n")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    EXPORT_JOBS[options.export](Warehouse(spark, options.warehouse), options.data)
+
+
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    properties = json.loads(Path(options.properties).read_text()) if options.properties else {}
+    copy_warehouse(Warehouse(spark, options.warehouse), Database(options.url, properties, options.text_type))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     for name in filter(str.isidentifier, warehouse.table_names()):
@@ -115,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="job", help="see the command 'list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--tree", help="folder tree of metadata files, to read instead of tree_files")
+    run.add_argument("--codes-from", choices=CODE_SOURCES, default=CODE_SOURCES[0], help="the catalogue to build on")
+    run.add_argument("--allow-empty", action="store_true", help="let a build without rows empty its table")
     run.add_argument("--save", choices=["parquet", "csv"], help="publish the whole result in the warehouse")
     run.add_argument("--show", type=int, default=20, help="rows to print")
 
@@ -125,6 +152,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
 
     command("tables", _tables, "list the tables of a warehouse with their row counts and current folders")
+    command("superseded", _superseded, "list the folders of loads that are no longer current")
+
+    export = command("export", _export, "write one of the CSV exports; the later two read that of the catalogue")
+    export.add_argument("export", choices=EXPORT_JOBS)
+    export.add_argument("--data", required=True, help="folder of the input tables")
+
+    copy = command("copy", _copy, "replace the three tables of a database with those of a warehouse")
+    copy.add_argument("--url", required=True, help="JDBC address of the database")
+    copy.add_argument("--properties", help="JSON file with the connection's properties, such as user and password")
+    copy.add_argument("--text-type", default="TEXT", help="the database's type for text of any length")
 
     sql = command("sql", _sql, "query the tables of a warehouse and the two views on its catalogue")
     sql.add_argument("query")

@@ -1,13 +1,10 @@
-"""Exact arithmetic on numbers that arrive as text, and exactly rounded ratios."""
+"""Numbers that arrive as text, and exactly rounded ratios."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from langcensus.functions.columns import ColumnLike, as_column
 
-# Nineteen whole digits cover every 64-bit total; decimals add up alike under any partitioning.
-EXACT = "decimal(37,18)"
-_SMALLEST_EXACT = 1e-19
 _COUNT = "decimal(19,0)"
 
 
@@ -30,36 +27,6 @@ def double_or_null(text: ColumnLike) -> Column:
     return F.when(is_decimal(text), as_column(text).try_cast("double"))
 
 
-def number_or_zero(text: ColumnLike) -> Column:
-    """A decimal number to 18 places; 0 for any other text, and null if it is 1e19 or larger."""
-    matters = F.abs(double_or_null(text)) >= _SMALLEST_EXACT
-    return F.when(matters, as_column(text).try_cast(EXACT)).otherwise(F.lit(0).cast(EXACT))
-
-
-def sum_of_numbers(text: ColumnLike) -> Column:
-    """Aggregate: the exact sum of :func:`number_or_zero`, or null if it is too large to be held.
-
-    Nearly all populations are small whole numbers. They are added as integers, at a fraction of the
-    cost of wide decimals.
-    """
-    text = as_column(text)
-    is_plain = F.coalesce(text.rlike(r"\A[0-9]{1,9}\z"), F.lit(False))
-    plain_total = F.try_sum(F.when(is_plain, text.try_cast("bigint")).otherwise(0))
-    other, others = F.when(~is_plain, number_or_zero(text)), F.count_if(~is_plain)
-    other_total = F.when(others == 0, 0).when(others == F.count(other), F.try_sum(other))
-    return plain_total.cast(EXACT) + other_total.try_cast(EXACT)
-
-
-def exact_sum(number: ColumnLike) -> Column:
-    """Aggregate: the sum of decimals, or null if a term or the sum is too large to be held."""
-    return F.when(F.count(number) == F.count("*"), F.try_sum(number))
-
-
-def whole_part(number: ColumnLike) -> Column:
-    """A decimal truncated toward zero; null beyond 64 bits."""
-    return as_column(number).try_cast("bigint")
-
-
 def rounded_ratio(part: ColumnLike, whole: ColumnLike) -> Column:
     """A ratio of counts, divided in decimal and rounded half up to three places; null over 0.
 

@@ -22,14 +22,12 @@ from langcensus.models.features import (
 )
 from langcensus.operators.lineage import measure
 from langcensus.plans.codes import known_codes
-from langcensus.plans.speakers import speaker_totals
+from langcensus.plans.speakers import usable_totals
 from langcensus.sources.tables import read_tables
 
 # How far countries are believed to differ before any data is seen, in log-odds of being safe.
 PRIOR_SPREAD = 1.0
 
-_STEPS = 25
-
 
 def with_neighbours(entries: DataFrame) -> DataFrame:
     """Add the number of other entries in the nine one-degree cells around each; null without a place.
@@ -60,7 +58,7 @@ def estimate_effects(catalogue: DataFrame, records: DataFrame) -> DataFrame:
     is then asked without. ``own_effect`` is observed minus expected, shrunk toward 0 for countries
     with little evidence; one within two ``standard_error`` of 0 may be chance.
     """
-    entries = with_speakers(with_neighbours(catalogue), speaker_totals(records, known_codes(catalogue)))
+    entries = with_speakers(with_neighbours(catalogue), usable_totals(records, known_codes(catalogue)))
     assessed = measure(
         entries.where("status IS NOT NULL").select(
             "countries", "macroareas", "speaker_count", "neighbours", (~is_endangered()).cast("double").alias("label")
@@ -69,7 +67,7 @@ def estimate_effects(catalogue: DataFrame, records: DataFrame) -> DataFrame:
     numbers = {**size_features(), "crowding": F.round(F.log1p("neighbours"), 1), "no_place": F.isnull("neighbours")}
     region = {"macroarea": F.trim("macroareas")}
     training = assessed.rows.select("label", *traits(numbers, {**region, "country": home_country()}))
-    model = fit_logistic(training, assessed.row_count, PRIOR_SPREAD, _STEPS) if assessed.row_count else None
+    model = fit_logistic(training, assessed.row_count, PRIOR_SPREAD) if assessed.row_count else None
 
     unnamed = assessed.rows.select("countries", "label", *traits(numbers, region))
     chance, alike = F.col("probability"), F.col("count")

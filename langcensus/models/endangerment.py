@@ -22,20 +22,19 @@ from langcensus.models.features import (
 from langcensus.operators.concurrency import run_together
 from langcensus.operators.lineage import checkpoint_with
 from langcensus.plans.codes import known_codes
-from langcensus.plans.speakers import speaker_totals
+from langcensus.plans.speakers import usable_totals
 from langcensus.sources.tables import read_tables
 from langcensus.sources.warehouse import Warehouse
 
 MODEL_NOTE = "models.endangerment"
 
 _PRIOR_SPREAD = 0.7
-_STEPS = 10
 _REGION_DEGREES = 10
 
 
 def describe_entries(catalogue: DataFrame, records: DataFrame) -> DataFrame:
     """Each entry's ``endangered`` label and its traits, into which no status of any entry enters."""
-    entries = with_speakers(catalogue, speaker_totals(records, known_codes(catalogue)))
+    entries = with_speakers(catalogue, usable_totals(records, known_codes(catalogue)))
     categories = {
         "magnitude": F.floor(log_speakers()),
         "macroarea": F.trim("macroareas"),
@@ -59,7 +58,7 @@ def learn_endangerment(catalogue: DataFrame, records: DataFrame, warehouse: Ware
         return with_probability(entries, None)
 
     examples = entries.where(teaches).withColumn("label", label).drop("glottocode", "endangered")
-    model = fit_logistic(examples, training["rows"], _PRIOR_SPREAD, _STEPS)
+    model = fit_logistic(examples, training["rows"], _PRIOR_SPREAD)
     location = f"{warehouse.root}/models/endangerment-{uuid.uuid4().hex}"
     (scored, figures), _ = run_together(
         warehouse.spark,

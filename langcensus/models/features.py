@@ -18,10 +18,17 @@ log = logging.getLogger(__name__)
 
 Model = TypeVar("Model")
 
+# Fits run until they converge. This only ends one that never would, and that is an error.
+MAX_STEPS = 2000
+
 _NUMBER, _CATEGORY = "number_", "category_"
 _LOGISTIC_SLOTS = 4096
 
 
+class NotConverged(RuntimeError):
+    """A fit was still changing after ``MAX_STEPS``."""
+
+
 def is_held_out_entry() -> Column:
     """The fifth of all entries that no model learns from: those whose glottocode ends in 0 or 1."""
     return F.substring("glottocode", -1, 1).isin("0", "1")
@@ -70,7 +77,7 @@ def with_features(rows: DataFrame, slots: int) -> DataFrame:
     return assembler.transform(hasher.transform(rows)).drop(*numbers, *categories, "hashed")
 
 
-def fit_logistic(examples: DataFrame, count: int, prior_spread: float, steps: int) -> LogisticRegressionModel:
+def fit_logistic(examples: DataFrame, count: int, prior_spread: float) -> LogisticRegressionModel:
     """Fit the ``label`` of ``count`` examples on their traits, with a normal prior of that spread on each weight.
 
     Equal examples are merged into one of greater weight. So the work of each step depends on the
@@ -82,10 +89,18 @@ def fit_logistic(examples: DataFrame, count: int, prior_spread: float, steps: in
         weightCol="count",
         regParam=1 / (count * prior_spread**2),
         standardization=False,
-        maxIter=steps,
-        tol=1e-4,
+        maxIter=MAX_STEPS,
     )
-    return without_summary(learner.fit(checkpoint(merged)), examples.sparkSession)
+    model = learner.fit(checkpoint(merged))
+    require_convergence("the logistic regression", model.summary.totalIterations)
+    return without_summary(model, examples.sparkSession)
+
+
+def require_convergence(fit: str, steps: int) -> None:
+    """Log the steps that a fit took; raise if it stopped only because they ran out."""
+    if steps >= MAX_STEPS:
+        raise NotConverged(f"{fit} did not converge in {steps} steps")
+    log.info("%s converged in %d steps", fit, steps)
 
 
 def without_summary(model: Model, spark: SparkSession) -> Model:

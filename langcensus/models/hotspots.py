@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from langcensus.functions.columns import unpack_once
 from langcensus.functions.entries import is_endangered
 from langcensus.functions.geo import is_placed, unit_vector
+from langcensus.models import features
 from langcensus.operators.lineage import measure
 from langcensus.sources.tables import read_table, small_table
 from langcensus.sources.warehouse import Warehouse
@@ -16,6 +17,9 @@ from langcensus.sources.warehouse import Warehouse
 HOTSPOTS = 20
 CENTRES = "hotspot_centres"
 
+# K-means has converged when no centre moves further than this, in radii of the Earth: about 6 km.
+_SETTLED = 0.001
+
 _AXES = ["x", "y", "z"]
 _CENTRE_SCHEMA = "hotspot int, centre_latitude double, centre_longitude double, languages bigint"
 
@@ -44,8 +48,10 @@ def _learn_centres(places: DataFrame, count: int) -> list[np.ndarray]:
     if count == 1:
         means = [np.array(places.agg(*(F.sum(F.col(axis) * F.col("languages")) for axis in _AXES)).first())]
     else:
-        learner = KMeans(k=count, weightCol="languages", maxIter=10, tol=0.005, seed=1)
-        means = learner.fit(places.withColumn("features", array_to_vector(F.array(_AXES)))).clusterCenters()
+        learner = KMeans(k=count, weightCol="languages", maxIter=features.MAX_STEPS, tol=_SETTLED, seed=1)
+        model = learner.fit(places.withColumn("features", array_to_vector(F.array(_AXES))))
+        features.require_convergence("k-means", model.summary.numIter)
+        means = model.clusterCenters()
     return [mean / np.linalg.norm(mean) if mean.any() else np.array([1.0, 0, 0]) for mean in means]
 
 

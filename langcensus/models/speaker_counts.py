@@ -10,7 +10,7 @@ from langcensus.functions.text import name_key, non_empty
 from langcensus.models.features import evaluate, home_country, log_speakers, traits, with_features, without_summary
 from langcensus.operators.lineage import checkpoint_with
 from langcensus.plans.codes import known_codes
-from langcensus.plans.speakers import speaker_totals
+from langcensus.plans.speakers import usable_totals
 from langcensus.sources.tables import read_tables
 from langcensus.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def learn_speaker_counts(catalogue: DataFrame, records: DataFrame, warehouse: Wa
     """
     label = F.col("log_speakers")
     teaches = label.isNotNull() & ~F.substring("iso639_3", -1, 1).isin(*HELD_OUT_ENDINGS)
-    totals = F.broadcast(speaker_totals(records, known_codes(catalogue)))
+    totals = F.broadcast(usable_totals(records, known_codes(catalogue)))
     codes, training = checkpoint_with(
         describe_codes(catalogue).join(totals, "iso639_3", "left").withColumn("log_speakers", log_speakers()),
         mean=F.avg(F.when(teaches, label)),

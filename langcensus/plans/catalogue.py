@@ -14,7 +14,7 @@ from langcensus.operators.lineage import checkpoint
 from langcensus.plans.tree import LIST_COLUMNS, catalogue_candidates, gather_files
 from langcensus.schemas import CATALOGUE
 from langcensus.sources.csv_files import read_csv
-from langcensus.sources.loading import is_unloaded, reload_table
+from langcensus.sources.loading import reload_table
 from langcensus.sources.tables import read_table, read_tables
 from langcensus.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 EXPORT = "exports/catalogue"
 QUARANTINE = "quarantine/catalogue"
 SHARED_CODES = "audits/shared_codes"
+CODE_SOURCES = ("languages", "loaded", "exported")
 
 _COORDINATES = ("latitude", "longitude")
 
@@ -52,11 +53,13 @@ def loadable_rows(judged: DataFrame) -> DataFrame:
     return good.withColumns({column: double_or_null(column) for column in _COORDINATES})
 
 
-def load_catalogue(files: DataFrame, warehouse: Warehouse, notes: Mapping[str, Any] | None = None) -> DataFrame:
+def load_catalogue(
+    files: DataFrame, warehouse: Warehouse, notes: Mapping[str, Any] | None = None, allow_empty: bool = True
+) -> DataFrame:
     """Export all extracted rows, quarantine the bad ones and replace the catalogue with the rest.
 
     The tables that refer to the catalogue are emptied in the same step. A tree without a single
-    good row is refused if it would wipe out a loaded catalogue.
+    good row empties the catalogue, or is refused if ``allow_empty`` is false.
     """
     judged = judge_files(files)
     good = loadable_rows(judged)
@@ -65,7 +68,6 @@ def load_catalogue(files: DataFrame, warehouse: Warehouse, notes: Mapping[str, A
         QUARANTINE: judged.where("reason IS NOT NULL").select("path", "reason", *CATALOGUE.columns),
         SHARED_CODES: repeated_values(good, "iso639_3"),
     }
-    allow_empty = is_unloaded(warehouse, CATALOGUE)
     reload_table(warehouse, CATALOGUE, good, allow_empty=allow_empty, by_products=by_products, notes=notes)
     log.info("%d codes are shared by several entries; see %s", warehouse.row_count(SHARED_CODES), SHARED_CODES)
     return warehouse.read(CATALOGUE.name)
@@ -76,6 +78,21 @@ def read_catalogue_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return read_csv(spark, paths, CATALOGUE.schema).fillna("", LIST_COLUMNS)
 
 
+def exported_catalogue(warehouse: Warehouse) -> DataFrame:
+    """The CSV files at ``exports/catalogue``, whoever wrote them. They are not validated, so all columns are text."""
+    schema = ", ".join(f"{column} string" for column in CATALOGUE.columns)
+    return read_csv(warehouse.spark, f"{warehouse.root}/{EXPORT}", schema)
+
+
+def choose_catalogue(warehouse: Warehouse, data_dir: str, codes_from: str) -> DataFrame:
+    """One of the ``CODE_SOURCES``: the input table ``languages``, or the warehouse's loaded or exported catalogue."""
+    if codes_from not in CODE_SOURCES:
+        raise ValueError(f"codes_from must be one of {CODE_SOURCES}")
+    if codes_from == "languages":
+        return read_table(warehouse.spark, data_dir, "languages")
+    return warehouse.read(CATALOGUE.name) if codes_from == "loaded" else exported_catalogue(warehouse)
+
+
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries that were added, removed or changed, with the columns that differ."""
     columns = [column for column in CATALOGUE.columns if column != CATALOGUE.key]
@@ -94,12 +111,16 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def build_catalogue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tree_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree_dir: str | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Build, validate, export and load the catalogue, from ``tree_files`` or the folders at ``tree_dir``."""
     warehouse = Warehouse(spark, output_dir)
     files = gather_files(tree_dir, warehouse) if tree_dir else read_table(spark, data_dir, "tree_files")
-    return load_catalogue(files, warehouse)
+    return load_catalogue(files, warehouse, allow_empty=allow_empty)
 
 
 def catalogue_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

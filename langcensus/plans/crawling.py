@@ -1,71 +1,89 @@
 """Fetching the pages of people-group listings, whose lengths are not known in advance."""
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from langcensus.operators.lineage import checkpoint, measure
 from langcensus.session import send_with_tasks
-from langcensus.sources.pages import MISSING_PAGE, find_stops, summarise_pages
-from langcensus.sources.service import ATTEMPT_SCHEMA, Journal, PageRequest, RetryPolicy, attempt_batch
+from langcensus.sources.pages import PAGE_SIZE
+from langcensus.sources.service import (
+    ATTEMPT_SCHEMA,
+    HTTP_OK,
+    Journal,
+    PageRequest,
+    RetryPolicy,
+    attempt_batch,
+    load_json,
+)
 from langcensus.sources.warehouse import Warehouse
 
 send_with_tasks(__name__)
 
 FETCHED_PAGES = "group_pages"
+FAILED_CRAWLS = "audits/failed_crawls"
 PAGE_POLICY = RetryPolicy(pause=0.3)
 
-PageService = Callable[[PageRequest], tuple[int, str]]
+PageService = Callable[[PageRequest], tuple[int | None, str | None]]
 
 
-def fetch_pages(
+def crawl_listings(
     listings: DataFrame,
     service: PageService,
     warehouse: Warehouse,
+    page_size: int = PAGE_SIZE,
     policy: RetryPolicy = PAGE_POLICY,
     connections: int = 4,
-    first_wave: int = 4,
     edition: str = "first",
 ) -> DataFrame:
-    """Crawl each ``listing`` under its ``crawl_id``; store and return the pages as ``group_pages``.
+    """Follow each ``listing`` page by page under its ``crawl_id``; return each page's last reply and ``outcome``.
 
-    Pages are requested in waves that double in length, until each crawl has met a short page or a
-    page that keeps failing. So a long listing is fetched by all ``connections`` at once, at the
-    price of some pages past its end, which the readers of pages ignore. Running the same
-    ``edition`` again asks only for the pages that have not been answered.
+    A crawl goes on after a ``full`` page. It ends with its ``last``, which is short, or with one that ``failed`` in
+    every attempt. The replies are stored as ``group_pages``, which the speaker build can read, and failed crawls
+    are listed in ``audits/failed_crawls``. Up to ``connections`` crawls are under way at a time. Running the same
+    ``edition`` again asks only for pages that have no stored reply; name a new one to ask afresh.
     """
-    ask = partial(_ask, service, policy, f"{warehouse.root}/crawls/journal/{edition}")
-    unfinished, first, last = listings.select("crawl_id", "listing"), 1, first_wave
-    waves, summaries = [], []
-    while True:
-        requests = (
-            unfinished.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
-            .withColumn("digest", F.sha2(F.concat_ws("\n", "crawl_id", "page", "listing"), 256))
-            .repartition(connections, "digest")
-        )
-        pages = requests.mapInArrow(ask, f"crawl_id bigint, page bigint, {ATTEMPT_SCHEMA}").selectExpr(
-            "crawl_id", "int(page) AS page", "http_status", "body", "timestamp_seconds(fetched_at) AS fetched_at"
-        )
-        waves.append(warehouse.stage(FETCHED_PAGES, pages))
-        summaries.append(checkpoint(summarise_pages(warehouse.read_staged(waves[-1]))))
-        going_on = find_stops(reduce(DataFrame.union, summaries)).where(F.col("outcome") == MISSING_PAGE)
-        unfinished, remaining, _ = measure(unfinished.join(going_on, "crawl_id", "semi"))
-        if not remaining:
-            warehouse.commit(replace=waves)
-            return warehouse.read(FETCHED_PAGES)
-        first, last = last + 1, 2 * last
+    crawls = listings.select("crawl_id", "listing", F.sha2(F.to_json(F.struct("crawl_id", "listing")), 256).alias("digest"))
+    follow = partial(_follow, service, page_size, policy, f"{warehouse.root}/crawls/journal/{edition}")
+    replies = crawls.repartition(connections, "crawl_id").mapInArrow(
+        follow, f"crawl_id bigint, page bigint, records bigint, {ATTEMPT_SCHEMA}"
+    )
+    staged = warehouse.stage(
+        FETCHED_PAGES,
+        replies.selectExpr(
+            "crawl_id",
+            "int(page) AS page",
+            "attempt AS attempts",
+            "http_status",
+            "body",
+            "if(answered, int(records), NULL) AS records",
+            f"CASE WHEN NOT answered THEN 'failed' WHEN records < {page_size} THEN 'last' ELSE 'full' END AS outcome",
+            "timestamp_seconds(fetched_at) AS fetched_at",
+        ),
+    )
+    pages, status = warehouse.read_staged(staged), F.col("http_status")
+    reason = F.when(status.isNull(), "no reply").when(status == HTTP_OK, "bad body")
+    reason = reason.otherwise(F.format_string("status %d", status)).alias("reason")
+    failed = warehouse.stage(FAILED_CRAWLS, pages.where("outcome = 'failed'").select("crawl_id", "page", reason))
+    warehouse.commit(replace=[staged, failed])
+    return pages.drop("fetched_at")
 
 
-def _ask(
-    service: PageService, policy: RetryPolicy, folder: str, batches: Iterator[pa.RecordBatch]
+def _follow(
+    service: PageService, page_size: int, policy: RetryPolicy, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    journal = Journal(folder, policy, _is_page)
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        attempts = journal.ask(row["digest"], service, partial(PageRequest, row["listing"], row["page"]))
-        yield attempt_batch(attempts[-1:], crawl_id=row["crawl_id"], page=row["page"])
+    journal = Journal(folder, policy, _is_page, keep_failures=True)
+    for crawl in (crawl for batch in batches for crawl in batch.to_pylist()):
+        for page in count(1):
+            request = partial(PageRequest, crawl["listing"], page, size=page_size)
+            last = journal.ask(f"{crawl['digest']}-{page}", service, request)[-1]
+            records = len(load_json(last.body)) if last.answered else 0
+            yield attempt_batch([last], crawl_id=crawl["crawl_id"], page=page, records=records)
+            if records < page_size:
+                break
 
 
 def _is_page(document: object) -> bool:

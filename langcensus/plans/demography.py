@@ -1,6 +1,6 @@
 """How speakers are spread over languages, statuses and countries.
 
-``totals`` is always the result of ``speaker_totals``: one number per known code, so at most 17,576
+``totals`` is always the result of ``usable_totals``: one number per known code, so at most 17,576
 rows. That bounds each broadcast of it, and each window or median over the codes of a group.
 """
 
@@ -11,7 +11,7 @@ from langcensus.functions.codes import entry_code, is_code
 from langcensus.functions.columns import most_frequent
 from langcensus.functions.entries import LIVING_ENDANGERED, country_set
 from langcensus.plans.codes import known_codes
-from langcensus.plans.speakers import speaker_totals
+from langcensus.plans.speakers import usable_totals
 from langcensus.sources.tables import read_tables
 
 WATCHLIST_LENGTH = 5
@@ -82,7 +82,7 @@ def concentration_curve(totals: DataFrame) -> DataFrame:
 
 def _catalogue_and_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     catalogue, records = read_tables(spark, data_dir, "languages", "people_groups")
-    return catalogue, speaker_totals(records, known_codes(catalogue))
+    return catalogue, usable_totals(records, known_codes(catalogue))
 
 
 def speakers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from langcensus.functions.columns import ColumnLike, record
 from langcensus.functions.text import last_segment, non_empty, or_empty, resolved_label
 from langcensus.operators.constraints import broken_rules
 from langcensus.operators.lineage import checkpoint, checkpoint_with
+from langcensus.plans.catalogue import choose_catalogue
 from langcensus.plans.codes import report_coverage, stored_codes
 from langcensus.schemas import ENRICHMENT
-from langcensus.sources.loading import is_unloaded, reload_table
+from langcensus.sources.loading import reload_table
 from langcensus.sources.responses import choose_answers, flatten_bindings, unpack_answers
-from langcensus.sources.tables import read_table, read_tables
+from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
 
 EXPORT = "exports/enrichment"
@@ -119,6 +120,7 @@ def load_attributes(
     warehouse: Warehouse,
     audits: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Export all attribute rows, quarantine the bad ones and replace the enrichment table with the rest.
 
@@ -137,17 +139,21 @@ def load_attributes(
     }
     notes = {"enrichment.coverage": report_coverage("attributes", counts["matched"], code_count), **(notes or {})}
     good = judged.where("reason IS NULL")
-    reload_table(warehouse, ENRICHMENT, good, codes, is_unloaded(warehouse, ENRICHMENT), by_products, notes)
+    reload_table(warehouse, ENRICHMENT, good, codes, allow_empty, by_products, notes)
     return warehouse.read(ENRICHMENT.name)
 
 
 def load_enrichment(
-    responses: DataFrame, catalogue: DataFrame, warehouse: Warehouse, notes: Mapping[str, Any] | None = None
+    responses: DataFrame,
+    catalogue: DataFrame,
+    warehouse: Warehouse,
+    notes: Mapping[str, Any] | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Load the enrichment table from stored responses. Batches without an answer are listed."""
     answers = checkpoint(choose_answers(responses))
     audits = {UNANSWERED_BATCHES: answers.where("bindings IS NULL").select("batch_id")}
-    return load_attributes(attribute_table(unpack_answers(answers)), catalogue, warehouse, audits, notes)
+    return load_attributes(attribute_table(unpack_answers(answers)), catalogue, warehouse, audits, notes, allow_empty)
 
 
 def fold_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +166,17 @@ def binding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_conflicts(read_table(spark, data_dir, "lookup_bindings"))
 
 
-def build_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    codes_from: str = "languages",
+    allow_empty: bool = True,
+) -> DataFrame:
     """Turn stored graph-service responses into validated attribute rows; export and load them."""
-    responses, catalogue = read_tables(spark, data_dir, "lookup_responses", "languages")
-    return load_enrichment(responses, catalogue, Warehouse(spark, output_dir))
+    warehouse, responses = Warehouse(spark, output_dir), read_table(spark, data_dir, "lookup_responses")
+    catalogue = choose_catalogue(warehouse, data_dir, codes_from)
+    return load_enrichment(responses, catalogue, warehouse, allow_empty=allow_empty)
 
 
 def merge_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

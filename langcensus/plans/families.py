@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import is_code
+from langcensus.operators.components import connected_components
 from langcensus.operators.concurrency import run_together
-from langcensus.operators.graph import inner_edges, reverse, strong_components, walk
+from langcensus.operators.graph import inner_edges, strong_components, walk
 from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint
 from langcensus.plans.codes import known_codes
@@ -17,7 +18,7 @@ from langcensus.plans.knowledge_graph import (
     subclass_edges,
     with_label,
 )
-from langcensus.plans.speakers import speaker_totals
+from langcensus.plans.speakers import usable_totals
 from langcensus.sources.tables import read_table, read_tables
 
 
@@ -55,13 +56,12 @@ def sum_up_families(triples: DataFrame, labels: DataFrame, records: DataFrame, c
     """
     edges = subclass_edges(triples)
     parents = lookup_join(edges.toDF("entity", "origin"), coded_entities(triples, codes), "entity")
-    members, totals, names = run_together(
+    members, totals = run_together(
         triples.sparkSession,
         lambda: checkpoint(parents.select("iso639_3", "origin").distinct()),
-        lambda: checkpoint(speaker_totals(records, codes)),
-        lambda: english_labels(labels),
+        lambda: usable_totals(records, codes),
     )
-    families = (
+    families = checkpoint(
         lookup_join(members, _lines_of_descent(members, inner_edges(edges)), "origin")
         .select("iso639_3", F.col("node").alias("family"))
         .distinct()
@@ -69,6 +69,7 @@ def sum_up_families(triples: DataFrame, labels: DataFrame, records: DataFrame, c
         .groupBy("family")
         .agg(F.count("*").alias("codes"), F.coalesce(F.sum("speaker_count"), F.lit(0)).alias("speakers"))
     )
+    names = english_labels(labels, families.select("family"))
     return with_label(families, names, "family").select("family", "label", "codes", "speakers")
 
 
@@ -94,8 +95,7 @@ def cluster_codes(triples: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count_if(F.col("src") == F.col("dst")).alias("entities"))
     )
-    edges = links.select("src", "dst").where("src != dst")
-    components = strong_components(edges.union(reverse(edges))).toDF("iso639_3", "component")
+    components = connected_components(links).toDF("iso639_3", "component")
     cluster = Window.partitionBy("cluster_code")
     return (
         links.groupBy(F.col("src").alias("iso639_3"))

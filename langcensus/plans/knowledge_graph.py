@@ -7,7 +7,8 @@ from langcensus.functions.text import non_empty, resolved_label
 from langcensus.operators.concurrency import run_together
 from langcensus.operators.graph import inner_edges, reverse, walk
 from langcensus.operators.joins import fan_out_join, hot_keys, lookup_join
-from langcensus.operators.lineage import Measured, measure
+from langcensus.operators.lineage import Measured, checkpoint, measure
+from langcensus.plans.catalogue import choose_catalogue
 from langcensus.plans.codes import known_codes
 from langcensus.plans.enrichment import as_published, load_attributes
 from langcensus.session import task_rows
@@ -43,9 +44,10 @@ def coded_entities(triples: DataFrame, codes: DataFrame) -> DataFrame:
     return statements(triples, HAS_CODE, "entity", "iso639_3").join(codes, "iso639_3", "semi").distinct()
 
 
-def english_labels(labels: DataFrame) -> Measured:
-    """The one English ``label`` of each ``entity`` that has one."""
-    return measure(labels.where(F.col("lang") == LABEL_LANGUAGE).select("entity", "label").distinct())
+def english_labels(labels: DataFrame, ids: DataFrame) -> Measured:
+    """The one English ``label`` of each ``entity`` among the ids that has one. Other labels are not shuffled."""
+    english = labels.where(F.col("lang") == LABEL_LANGUAGE).select("entity", "label")
+    return measure(lookup_join(english, ids.toDF("entity").distinct(), "entity", "semi").distinct())
 
 
 def with_label(rows: DataFrame, labels: Measured, column: str, name: str = "label") -> DataFrame:
@@ -79,10 +81,11 @@ def count_class_instances(triples: DataFrame) -> DataFrame:
 
 def match_entities(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
     """The entities that carry each known code, with their label and whether they are languages."""
+    coded = coded_entities(triples, codes)
     languages, names = run_together(
-        triples.sparkSession, lambda: language_entities(triples), lambda: english_labels(labels)
+        triples.sparkSession, lambda: language_entities(triples), lambda: english_labels(labels, coded.select("entity"))
     )
-    matches = with_label(coded_entities(triples, codes), names, "entity")
+    matches = with_label(coded, names, "entity")
     return matches.join(languages.withColumn("is_language", F.lit(True)), "entity", "left").select(
         "iso639_3", "entity", "label", F.isnotnull("is_language").alias("is_language")
     )
@@ -90,13 +93,11 @@ def match_entities(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> D
 
 def _languages_and_values(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The labelled language entities of each code, and the labelled values of their attributes."""
-    languages, names = run_together(
-        triples.sparkSession, lambda: measure(language_entities(triples)), lambda: english_labels(labels)
-    )
-    matches = coded_entities(triples, codes).join(languages.for_join(), "entity", "semi")
+    matches = checkpoint(coded_entities(triples, codes).join(language_entities(triples), "entity", "semi"))
     stated = triples.where(F.col("p").isin(*ATTRIBUTES.values())).selectExpr("s AS entity", "p", "o AS value")
-    values = lookup_join(stated, languages, "entity", "semi").distinct()
-    values = lookup_join(values, names.renamed("value", "label"), "value", "left", source=stated)
+    values = checkpoint(lookup_join(stated, matches.select("entity").distinct(), "entity", "semi").distinct())
+    names = english_labels(labels, matches.select("entity").union(values.select("value")))
+    values = lookup_join(values, names.renamed("value", "label"), "value", "left")
     return with_label(matches, names, "entity", "wd_label"), values.withColumn("label", F.coalesce("label", "value"))
 
 
@@ -134,7 +135,8 @@ def fold_graph(triples: DataFrame, labels: DataFrame, codes: DataFrame) -> DataF
         F.max(stage).alias("egids_status"), F.max(family).alias("language_family")
     )
     folded = (
-        matches.join(reduced, "entity", "left")
+        lookup_join(reduced, matches.select("entity", "iso639_3"), "entity", source=values)
+        .unionByName(matches, allowMissingColumns=True)
         .groupBy("iso639_3")
         .agg(
             F.max(non_empty("entity")).alias("wd_qid"),
@@ -168,7 +170,15 @@ def graph_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_attributes(*graph_inputs(spark, data_dir))
 
 
-def build_enrichment_from_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_enrichment_from_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    codes_from: str = "languages",
+    allow_empty: bool = True,
+) -> DataFrame:
     """Build, export and load the attribute table from the graph dump."""
-    triples, labels, catalogue = read_tables(spark, data_dir, "graph_triples", "entity_labels", "languages")
-    return load_attributes(fold_graph(triples, labels, known_codes(catalogue)), catalogue, Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    catalogue = choose_catalogue(warehouse, data_dir, codes_from)
+    attributes = fold_graph(*read_tables(spark, data_dir, "graph_triples", "entity_labels"), known_codes(catalogue))
+    return load_attributes(attributes, catalogue, warehouse, allow_empty=allow_empty)

@@ -112,9 +112,13 @@ def _has_bindings(document: object) -> bool:
     return False
 
 
-def unanswered_codes(codes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The codes that no answered batch asked for. One that the service merely does not know is settled."""
-    settled = answered_requests(responses).select(F.explode("codes").alias("iso639_3"))
+def unanswered_codes(codes: DataFrame, responses: DataFrame, bindings: DataFrame) -> DataFrame:
+    """The codes that no answered batch asked for and that have no flat result from another request.
+
+    One that the service was asked about and merely does not know is settled.
+    """
+    asked = answered_requests(responses).select(F.explode("codes").alias("iso639_3"))
+    settled = asked.union(bindings.select("iso"))
     return codes.join(F.broadcast(settled.where(is_code("iso639_3")).distinct()), "iso639_3", "anti")
 
 
@@ -127,5 +131,5 @@ def batch_requests(spark: SparkSession, data_dir: str, template: str | None = No
 
 def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the codes that were never asked for, or only in lost batches, into follow-up lookups."""
-    catalogue, responses = read_tables(spark, data_dir, "languages", "lookup_responses")
-    return cut_into_batches(unanswered_codes(distinct_codes(catalogue), responses)).drop("codes", "request")
+    catalogue, *answers = read_tables(spark, data_dir, "languages", "lookup_responses", "lookup_bindings")
+    return cut_into_batches(unanswered_codes(distinct_codes(catalogue), *answers)).drop("codes", "request")

@@ -11,6 +11,7 @@ FROM ({BATCHED_CODES}) GROUP BY batch_no
 """
 
 PENDING_LOOKUPS = f"""
-WITH pending(iso639_3) AS ({KNOWN_CODES} EXCEPT SELECT unnest(answered_codes) FROM ({ANSWERS}))
+WITH pending(iso639_3) AS (
+    {KNOWN_CODES} EXCEPT SELECT unnest(answered_codes) FROM ({ANSWERS}) EXCEPT SELECT iso FROM lookup_bindings)
 SELECT * FROM (WITH languages AS (FROM pending) {BATCH_REQUESTS})
 """

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.functions.codes import entry_code, is_code
-from langcensus.functions.numbers import is_decimal, is_negative, sum_of_numbers, whole_part
+from langcensus.functions.numbers import is_decimal, is_negative
 from langcensus.functions.text import name_key, non_empty
 from langcensus.operators.fuzzy import one_edit_join
+from langcensus.operators.joins import lookup_join
 from langcensus.operators.lineage import checkpoint
 from langcensus.operators.unions import labelled_union
 from langcensus.plans.codes import known_codes, mark_known, only_known
-from langcensus.plans.enrichment import attribute_table, fold_bindings
+from langcensus.plans.enrichment import as_published, attribute_table, fold, merge_folded
 from langcensus.plans.integrity import binding_codes, record_codes, sources_per_code
 from langcensus.plans.knowledge_graph import fold_graph, graph_inputs
 from langcensus.plans.speakers import speaker_table, speaker_totals
-from langcensus.sources.tables import read_tables
+from langcensus.sources.responses import flatten_bindings
+from langcensus.sources.tables import read_table, read_tables
 
 
 def grade_records(records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -39,14 +41,13 @@ def grade_records(records: DataFrame, codes: DataFrame) -> DataFrame:
 def measure_inflation(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Per known code with repeated records: its total as counted, and with each record only once."""
     distinct = records.groupBy(records.columns).agg(F.count("*").alias("copies"))
-    repeats = F.sum(F.col("copies") - 1).alias("repeats")
+    distinct = checkpoint(distinct.select("rol3", "population_pgac", "copies"))
     return (
-        only_known(distinct, codes)
+        only_known(distinct.where("copies > 1"), codes)
         .groupBy("iso639_3")
-        .agg(repeats, whole_part(sum_of_numbers("population_pgac")).alias("without_repeats"))
-        .where("repeats > 0")
+        .agg(F.sum(F.col("copies") - 1).alias("repeats"))
         .join(speaker_totals(records, codes), "iso639_3")
-        .select("iso639_3", "repeats", "speaker_count", "without_repeats")
+        .join(speaker_totals(distinct, codes).toDF("iso639_3", "without_repeats"), "iso639_3")
         .withColumn("excess", F.try_subtract("speaker_count", "without_repeats"))
     )
 
@@ -116,9 +117,9 @@ def suggest_codes(records: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     equal = wanted.join(offered, "name").withColumn("distance", F.lit(0))
     unmatched = wanted.select("name").join(spellings, "name", "anti")
+    similar = one_edit_join(unmatched, spellings.toDF("spelling"))
     near = (
-        one_edit_join(unmatched, spellings.toDF("spelling"))
-        .join(offered.withColumnRenamed("name", "spelling"), "spelling")
+        lookup_join(offered.toDF("iso639_3", "spelling"), similar, "spelling")
         .select("name", "iso639_3")
         .distinct()
         .join(wanted, "name")
@@ -156,8 +157,13 @@ def speaker_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the attributes from lookups with those from the graph dump, before one replaces the other."""
-    return compare_attributes(fold_bindings(spark, data_dir), fold_graph(*graph_inputs(spark, data_dir)))
+    """Compare the attributes from lookups with those from the graph dump, before one replaces the other.
+
+    Both sides cover the catalogue's codes. The lookups are the flat results, updated by the stored responses.
+    """
+    triples, labels, codes = graph_inputs(spark, data_dir)
+    lookups = merge_folded(fold(read_table(spark, data_dir, "lookup_bindings")), fold(flatten_bindings(spark, data_dir)))
+    return compare_attributes(as_published(lookups).join(codes, "iso639_3", "semi"), fold_graph(triples, labels, codes))
 
 
 def name_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

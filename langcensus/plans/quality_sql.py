@@ -1,8 +1,8 @@
 """The data quality reports in DuckDB SQL."""
 
 from langcensus.functions.expressions_sql import is_code, name_key
-from langcensus.plans.codes_sql import CLEANED_RECORDS, CODED_ENTRIES
-from langcensus.plans.enrichment_sql import FOLD_BINDINGS
+from langcensus.plans.codes_sql import CLEANED_RECORDS, CODED_ENTRIES, KNOWN_CODES
+from langcensus.plans.enrichment_sql import FOLD_BINDINGS, MERGE_ENRICHMENT
 from langcensus.plans.knowledge_graph_sql import GRAPH_ATTRIBUTES
 from langcensus.plans.speakers_sql import AGGREGATE_SPEAKERS
 
@@ -31,8 +31,10 @@ _ATTRIBUTE_VALUES = """
     WHERE value <> ''
 """
 
+_LOOKED_UP = f"SELECT * EXCLUDE (change) FROM ({MERGE_ENRICHMENT}) WHERE iso639_3 IN ({KNOWN_CODES})"
+
 ATTRIBUTE_AGREEMENT = f"""
-WITH service AS ({_ATTRIBUTE_VALUES.format(FOLD_BINDINGS)}), dump AS ({_ATTRIBUTE_VALUES.format(GRAPH_ATTRIBUTES)})
+WITH service AS ({_ATTRIBUTE_VALUES.format(_LOOKED_UP)}), dump AS ({_ATTRIBUTE_VALUES.format(GRAPH_ATTRIBUTES)})
 SELECT field, count(*) FILTER (service.value = dump.value) AS equal,
        count(*) FILTER (service.value <> dump.value) AS different,
        count(*) FILTER (dump.value IS NULL) AS service_only, count(*) FILTER (service.value IS NULL) AS dump_only

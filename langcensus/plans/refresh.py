@@ -13,7 +13,6 @@ from langcensus.plans.reports import split_by_country, with_preservation_coeffic
 from langcensus.plans.speakers import load_speakers
 from langcensus.plans.tree import gather_files
 from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS
-from langcensus.sources.database import Database, load_database
 from langcensus.sources.tables import read_table
 from langcensus.sources.warehouse import Warehouse
 
@@ -22,7 +21,9 @@ log = logging.getLogger(__name__)
 STAGES = ("catalogue", "speakers", "enrichment", "reports")
 
 
-def refresh_warehouse(warehouse: Warehouse, data_dir: str, tree_dir: str | None = None) -> list[str]:
+def refresh_warehouse(
+    warehouse: Warehouse, data_dir: str, tree_dir: str | None = None, allow_empty: bool = True
+) -> list[str]:
     """Rebuild the three tables and the reports; return the stages that ran.
 
     A stage is marked as done in the same commit that publishes its table, so the marks are right
@@ -38,17 +39,18 @@ def refresh_warehouse(warehouse: Warehouse, data_dir: str, tree_dir: str | None
     if not pending or "catalogue" in pending:
         pending = list(STAGES)
         files = gather_files(tree_dir, warehouse) if tree_dir else read_table(spark, data_dir, "tree_files")
-        load_catalogue(files, warehouse, {f"refresh.{stage}": None for stage in STAGES} | done("catalogue"))
+        marks = {f"refresh.{stage}": None for stage in STAGES} | done("catalogue")
+        load_catalogue(files, warehouse, marks, allow_empty)
     else:
         log.info("continuing an unfinished refresh with: %s", ", ".join(pending))
 
     catalogue = warehouse.read(CATALOGUE.name)
     dependants = {
         "speakers": lambda: load_speakers(
-            read_table(spark, data_dir, "group_pages"), catalogue, warehouse, done("speakers")
+            read_table(spark, data_dir, "group_pages"), catalogue, warehouse, done("speakers"), allow_empty
         ),
         "enrichment": lambda: load_enrichment(
-            read_table(spark, data_dir, "lookup_responses"), catalogue, warehouse, done("enrichment")
+            read_table(spark, data_dir, "lookup_responses"), catalogue, warehouse, done("enrichment"), allow_empty
         ),
         "reports": lambda: write_reports(warehouse, done("reports")),
     }
@@ -56,11 +58,6 @@ def refresh_warehouse(warehouse: Warehouse, data_dir: str, tree_dir: str | None
     return pending
 
 
-def copy_to_database(warehouse: Warehouse, database: Database) -> None:
-    """Replace the catalogue, speaker and enrichment tables of a database in one transaction."""
-    load_database(database, *((table, warehouse.read(table.name)) for table in (CATALOGUE, SPEAKERS, ENRICHMENT)))
-
-
 def country_figures(catalogue: DataFrame, speakers: DataFrame, enrichment: DataFrame) -> DataFrame:
     """Per country: its languages, how many are safe or extinct, and how many each other table covers.
 
@@ -80,9 +77,13 @@ def country_figures(catalogue: DataFrame, speakers: DataFrame, enrichment: DataF
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tree_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree_dir: str | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Rebuild catalogue, speakers, attributes and reports from raw inputs; return the figures per country."""
     warehouse = Warehouse(spark, output_dir)
-    refresh_warehouse(warehouse, data_dir, tree_dir)
+    refresh_warehouse(warehouse, data_dir, tree_dir, allow_empty)
     return country_figures(*(warehouse.read(table.name) for table in (CATALOGUE, SPEAKERS, ENRICHMENT)))

@@ -198,9 +198,6 @@ def countries_by_extinction(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recreate the catalogue table from all stored entries, define its views and write all reports."""
     warehouse = Warehouse(spark, output_dir)
-    entries = warehouse.stage(CATALOGUE.name, read_table(spark, data_dir, "languages"))
-    warehouse.drop(CATALOGUE.name)
-    warehouse.create(CATALOGUE)
-    warehouse.commit(replace=[entries])
+    warehouse.publish({CATALOGUE.name: read_table(spark, data_dir, "languages").selectExpr(*CATALOGUE.casts)})
     write_reports(warehouse)
     return summarise_reports(warehouse)

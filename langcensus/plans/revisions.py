@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from langcensus.operators.lineage import measure
 from langcensus.schemas import CATALOGUE, Table
-from langcensus.sources.tables import read_tables
+from langcensus.sources.tables import has_one_of, read_tables, sorted_into_files
 from langcensus.sources.warehouse import Warehouse
 
+BUCKETS = 4096
+
 _KEY = CATALOGUE.key
 _VERSION_COLUMNS = {"revised_at": "timestamp", "revision_id": "bigint"}
 _STORED_COLUMNS = {**CATALOGUE.columns, **_VERSION_COLUMNS, "deleted": "boolean"}
@@ -34,6 +36,21 @@ def winning_versions(versions: DataFrame, *per: str) -> DataFrame:
     return winners.select(_KEY, *per, "winner.*")
 
 
+def signed_versions(changes: DataFrame) -> DataFrame:
+    """The versions that changes take away, with the ``sign`` -1, and those that they add, with 1."""
+    versions = changes.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)").select("sign", "version.*")
+    return versions.where("NOT deleted")
+
+
+def clustered(versions: DataFrame) -> DataFrame:
+    """Versions as they are stored: sorted by a hash ``bucket`` of their entry, so that a few are quickly found."""
+    return sorted_into_files(versions.select(*_STORED_COLUMNS, _bucket()), "bucket", _KEY)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(_KEY), F.lit(BUCKETS)).alias("bucket")
+
+
 class RevisedCatalogue:
     """A warehouse table of entries that takes edits without being rewritten each time.
 
@@ -45,24 +62,28 @@ class RevisedCatalogue:
     def __init__(self, warehouse: Warehouse, name: str = "revised_catalogue"):
         self.warehouse = warehouse
         self.base, self.edits = f"{name}/base", f"{name}/edits"
-        warehouse.create(Table(self.edits, _STORED_COLUMNS, _KEY))
+        warehouse.create(Table(self.edits, {**_STORED_COLUMNS, "bucket": "int"}, _KEY))
 
     def start_from(self, catalogue: DataFrame) -> None:
         """Store the entries, unless the table has been started before."""
         if not self.warehouse.exists(self.base):
-            self.warehouse.publish({self.base: as_versions(catalogue)})
+            self.warehouse.publish({self.base: clustered(as_versions(catalogue))})
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a load of revisions in one commit. Applying it again changes no entry."""
-        winners = winning_versions(revisions.select(*_STORED_COLUMNS))
+        winners = clustered(winning_versions(revisions.select(*_STORED_COLUMNS)))
         self.warehouse.commit(append=[self.warehouse.stage(self.edits, winners)])
         self.compact_if_due()
 
     def changes(self, revisions: DataFrame) -> DataFrame:
-        """The entries that a load would change, with their ``old`` version, if any, and their ``new`` one."""
-        stored = self.warehouse.read(self.base).union(self.warehouse.read(self.edits))
-        keys = measure(revisions.select(_KEY).distinct()).for_join()
-        versions = stored.join(keys, _KEY, "semi").withColumn("is_stored", F.lit(True))
+        """The entries that a load would change, with their ``old`` version, if any, and their ``new`` one.
+
+        Of the stored entries, only the buckets that the load touches are read.
+        """
+        keys = measure(revisions.select(_KEY).distinct())
+        touched = has_one_of("bucket", keys.rows.select(_bucket()).agg(F.collect_set("bucket")).first()[0])
+        stored = self.warehouse.read(self.base).union(self.warehouse.read(self.edits)).where(touched).drop("bucket")
+        versions = stored.join(keys.for_join(), _KEY, "semi").withColumn("is_stored", F.lit(True))
         versions = versions.unionByName(revisions.withColumn("is_stored", F.lit(False)))
         version = F.struct(*_STORED_COLUMNS)
         pairs = versions.groupBy(_KEY).agg(
@@ -73,14 +94,14 @@ class RevisedCatalogue:
 
     def entries(self) -> DataFrame:
         """The current entries, each with the ``revision_id`` that made it; null if never edited."""
-        return self._current_versions().where("NOT deleted").drop("revised_at", "deleted")
+        return self._current_versions().where("NOT deleted").drop("revised_at", "deleted", "bucket")
 
     def compact_if_due(self) -> None:
         warehouse = self.warehouse
         if warehouse.row_count(self.edits) > warehouse.row_count(self.base):
             current = self._current_versions()
-            warehouse.publish({self.base: current, self.edits: current.limit(0)})
-        warehouse.merge_small_loads(self.edits)
+            warehouse.publish({self.base: clustered(current), self.edits: current.limit(0)})
+        warehouse.merge_small_loads(self.edits, arrange=clustered)
 
     def _current_versions(self) -> DataFrame:
         """One version per entry. While few entries are edited, the others are not shuffled."""

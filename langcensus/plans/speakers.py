@@ -1,39 +1,53 @@
 """Speakers per language, summed from the records of people groups."""
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langcensus.functions.columns import most_frequent
-from langcensus.functions.numbers import exact_sum, sum_of_numbers, whole_part
 from langcensus.operators.concurrency import run_together
 from langcensus.operators.constraints import broken_rules
-from langcensus.operators.lineage import checkpoint, measure
+from langcensus.operators.exact_sums import add_digit_groups, whole_total, with_digit_groups
+from langcensus.operators.lineage import checkpoint, checkpoint_with, measure
+from langcensus.plans.catalogue import choose_catalogue
 from langcensus.plans.codes import known_codes, only_known, report_coverage, stored_codes
 from langcensus.schemas import SPEAKERS, SPEAKERS_32_BIT
 from langcensus.sources.database import Database, load_database, read_database_table
-from langcensus.sources.loading import is_unloaded, reload_table
-from langcensus.sources.pages import COMPLETE, complete_records, find_stops, summarise_pages
-from langcensus.sources.tables import read_tables
+from langcensus.sources.loading import reload_table
+from langcensus.sources.pages import COMPLETE, unpack_crawls
+from langcensus.sources.tables import read_table, read_tables
 from langcensus.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EXPORT = "exports/speakers"
 RAW_EXPORT = "exports/people_groups_raw"
 REJECTED_CRAWLS = "quarantine/crawls"
 OVERSIZED_TOTALS = "quarantine/speaker_totals"
+TOO_LARGE = "the total of speakers does not fit 64 bits"
 PREVIEW_ROWS = 10
 
 
 def speaker_totals(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """The ``speaker_count`` of each known code with a record: summed exactly, then truncated.
+    """The ``speaker_count`` of each known code with a record: summed exactly, then truncated; null beyond 64 bits.
 
     Records are summed by their code as written, so only its few spellings have to be cleaned.
     """
-    per_spelling = records.groupBy("rol3").agg(sum_of_numbers("population_pgac").alias("population"))
-    total = whole_part(exact_sum("population")).alias("speaker_count")
-    return only_known(per_spelling, codes).groupBy("iso639_3").agg(total)
+    per_spelling = add_digit_groups(with_digit_groups(records, "population_pgac"), "rol3")
+    per_code = add_digit_groups(only_known(per_spelling, codes), "iso639_3")
+    return per_code.groupBy("iso639_3").agg(whole_total().alias("speaker_count"))
+
+
+def usable_totals(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`speaker_totals` for an analysis, with a warning that names the codes whose total it has to do without."""
+    oversized = F.collect_list(F.when(F.isnull("speaker_count"), F.col("iso639_3")))
+    totals, found = checkpoint_with(speaker_totals(records, codes), codes=F.array_join(F.sort_array(oversized), ", "))
+    if found["codes"]:
+        log.warning("left out because %s: %s", TOO_LARGE, found["codes"])
+    return totals
 
 
 def speaker_table(records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -42,59 +56,93 @@ def speaker_table(records: DataFrame, codes: DataFrame) -> DataFrame:
     Names are counted by an aggregation of their own. The built-in ``mode`` would hold all names of
     a code in the memory of one task.
     """
-    per_spelling = records.groupBy("rol3", F.col("primary_language_name").alias("name")).agg(
-        F.count("*").alias("records"), sum_of_numbers("population_pgac").alias("population")
-    )
-    return (
-        only_known(per_spelling, codes)
-        .groupBy("iso639_3", "name")
-        .agg(F.sum("records").alias("records"), exact_sum("population").alias("population"))
-        .groupBy("iso639_3")
-        .agg(
-            most_frequent("name", "records")["value"].alias("language_name"),
-            whole_part(exact_sum("population")).alias("speaker_count"),
-        )
-    )
+    per_spelling = as_tallies(records).groupBy("rol3", "name", "power").agg(*_added_tallies())
+    return speakers_of_tallies(tally_by_code(per_spelling, codes))
+
+
+def as_tallies(records: DataFrame) -> DataFrame:
+    """The groups of digits of each record's population, with its ``name``; the first counts as one of ``records``."""
+    groups = with_digit_groups(records.withColumnRenamed("primary_language_name", "name"), "population_pgac")
+    return groups.withColumn("records", F.col("is_first").cast("int"))
+
+
+def tally_by_code(tallies: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add tallies up in rows of two kinds: by known code and ``name``, and by known code and ``power``."""
+    sets = [["iso639_3", "name"], ["iso639_3", "power"]]
+    return only_known(tallies, codes).groupingSets(sets, "iso639_3", "name", "power").agg(*_added_tallies())
+
+
+def speakers_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The speaker table from the result of :func:`tally_by_code`."""
+    name = most_frequent("name", "records")["value"]
+    return tallies.groupBy("iso639_3").agg(name.alias("language_name"), whole_total().alias("speaker_count"))
+
+
+def _added_tallies() -> list[Column]:
+    return [F.sum(column).alias(column) for column in ("records", "digits")]
+
+
+def oversized_totals(speakers: DataFrame) -> DataFrame:
+    """The rows of a speaker table that have no count, with the ``reason``."""
+    return speakers.where("speaker_count IS NULL").withColumn("reason", F.lit(TOO_LARGE))
+
+
+def by_products(speakers: DataFrame) -> dict[str, DataFrame]:
+    """The export of a speaker table, and the list of its oversized totals."""
+    return {EXPORT: speakers.orderBy("iso639_3"), OVERSIZED_TOTALS: oversized_totals(speakers)}
 
 
 def load_speakers(
-    pages: DataFrame, catalogue: DataFrame, warehouse: Warehouse, notes: Mapping[str, Any] | None = None
+    pages: DataFrame,
+    catalogue: DataFrame,
+    warehouse: Warehouse,
+    notes: Mapping[str, Any] | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
-    """Replace the speaker table with the totals of all complete crawls.
+    """Replace the speaker table and its export with the totals of all complete crawls.
 
-    Incomplete crawls are rejected whole and listed. The raw records and the result are exported,
-    and the coverage of the catalogue's codes is logged and noted as ``speakers.coverage``.
+    Incomplete crawls are rejected whole and listed, and the raw records are exported, even if the load is
+    refused. The coverage of the catalogue's codes is logged and noted as ``speakers.coverage``.
     """
-    (codes, code_count), stops = run_together(
-        warehouse.spark, lambda: stored_codes(catalogue), lambda: measure(find_stops(summarise_pages(pages)))
+    (codes, code_count), (records, stops) = run_together(
+        warehouse.spark, lambda: stored_codes(catalogue), lambda: unpack_crawls(pages)
     )
-    records = checkpoint(complete_records(pages, stops))
     speakers = measure(speaker_table(records, codes))
-    by_products = {
-        REJECTED_CRAWLS: stops.rows.where(F.col("outcome") != COMPLETE).toDF("crawl_id", "reason", "page"),
-        RAW_EXPORT: records,
-        EXPORT: speakers.rows.orderBy("iso639_3"),
-    }
+    rejected = stops.where(F.col("outcome") != COMPLETE).toDF("crawl_id", "reason", "page")
+    inputs = {REJECTED_CRAWLS: rejected, RAW_EXPORT: records}
     notes = {"speakers.coverage": report_coverage("speakers", speakers.row_count, code_count), **(notes or {})}
-    reload_table(warehouse, SPEAKERS, speakers.rows, codes, is_unloaded(warehouse, SPEAKERS), by_products, notes)
+    reload_table(warehouse, SPEAKERS, speakers.rows, codes, allow_empty, inputs, notes, by_products(speakers.rows))
     return warehouse.read(SPEAKERS.name)
 
 
-def aggregate_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each catalogued language its usual name and its total of speakers, from flat records."""
+def aggregate_speakers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each catalogued language its usual name and its total of speakers, from flat records.
+
+    A total beyond 64 bits is null, and its code is listed in ``quarantine/speaker_totals``.
+    """
     records, catalogue = read_tables(spark, data_dir, "people_groups", "languages")
-    return speaker_table(records, known_codes(catalogue))
+    speakers = checkpoint(speaker_table(records, known_codes(catalogue)))
+    Warehouse(spark, output_dir).publish({OVERSIZED_TOTALS: oversized_totals(speakers)})
+    return speakers
 
 
 def speakers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of the speaker table by code."""
-    first = aggregate_speakers(spark, data_dir).orderBy("iso639_3").limit(PREVIEW_ROWS)
+    records, catalogue = read_tables(spark, data_dir, "people_groups", "languages")
+    first = speaker_table(records, known_codes(catalogue)).orderBy("iso639_3").limit(PREVIEW_ROWS)
     return first.select(F.row_number().over(Window.orderBy("iso639_3")).alias("position"), "*")
 
 
-def build_speakers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_speakers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    codes_from: str = "languages",
+    allow_empty: bool = True,
+) -> DataFrame:
     """Turn stored pages of people groups into the speaker table, with raw snapshot and export."""
-    return load_speakers(*read_tables(spark, data_dir, "group_pages", "languages"), Warehouse(spark, output_dir))
+    warehouse, pages = Warehouse(spark, output_dir), read_table(spark, data_dir, "group_pages")
+    return load_speakers(pages, choose_catalogue(warehouse, data_dir, codes_from), warehouse, allow_empty=allow_empty)
 
 
 def load_speakers_database(
@@ -105,7 +153,9 @@ def load_speakers_database(
     Without a ``database``, a local session uses one in its own memory.
     """
     database = database or Database.in_process(spark)
-    judged = checkpoint(aggregate_speakers(spark, data_dir).withColumn("reason", broken_rules(SPEAKERS_32_BIT)))
+    records, catalogue = read_tables(spark, data_dir, "people_groups", "languages")
+    reason = F.when(F.isnull("speaker_count"), TOO_LARGE).otherwise(broken_rules(SPEAKERS_32_BIT))
+    judged = checkpoint(speaker_table(records, known_codes(catalogue)).withColumn("reason", reason))
     Warehouse(spark, output_dir).publish({OVERSIZED_TOTALS: judged.where("reason IS NOT NULL")})
     load_database(database, (SPEAKERS_32_BIT, judged.where("reason IS NULL")))
     return read_database_table(spark, database, SPEAKERS_32_BIT)

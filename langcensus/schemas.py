@@ -76,6 +76,7 @@ SPEAKERS_32_BIT = replace(
     columns={**SPEAKERS.columns, "speaker_count": "int"},
     required=("iso639_3", "speaker_count"),
     value_range={"speaker_count": INT32_RANGE},
+    refers_to=None,
 )
 
 ENRICHMENT = Table(
@@ -120,4 +121,7 @@ INPUT_SCHEMAS = {
     ),
     "graph_triples": "s string, p string, o string",
     "entity_labels": "entity string, lang string, label string",
+    "listings": (
+        "crawl_id bigint, listing array<string>, faults array<struct<page: int, http_status: int, body: string>>"
+    ),
 }

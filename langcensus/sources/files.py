@@ -51,6 +51,18 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.root}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that is not taken, creating missing parents."""
+        target = self._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._system.rename(self._path(name), target):
+            raise OSError(f"cannot move {self.root}/{name} to {new_name}")
+
+    def matching(self, parent: str, prefix: str) -> list[str]:
+        """The names in a folder, which may be missing, that start with the prefix."""
+        listed = self._system.listStatus(self._path(parent)) if self.exists(parent) else []
+        return [f"{parent}/{name}" for item in listed if (name := item.getPath().getName()).startswith(prefix)]
+
     def remove(self, name: str) -> None:
         self._system.delete(self._path(name), True)
 

@@ -8,7 +8,7 @@ from urllib.request import Request, urlopen
 
 from langcensus import __version__
 from langcensus.session import send_with_tasks
-from langcensus.sources.pages import PAGE_SIZE, RECORD_FIELDS
+from langcensus.sources.pages import RECORD_FIELDS
 from langcensus.sources.service import Lookup, PageRequest
 
 send_with_tasks(__name__)
@@ -29,14 +29,14 @@ class SparqlEndpoint:
 
 @dataclass(frozen=True)
 class PagedEndpoint:
-    """A service for ``fetch_pages``. A listing is a query string of filters, or ``''`` for all records."""
+    """A service for ``crawl_listings``. A listing is a query string of filters, or ``''`` for all records."""
 
     url: str
     parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30
 
     def __call__(self, request: PageRequest) -> tuple[int, str]:
-        paging = {"page": request.page, "limit": PAGE_SIZE, "fields": ",".join(RECORD_FIELDS)}
+        paging = {"page": request.page, "limit": request.size, "fields": ",".join(RECORD_FIELDS)}
         query = {**self.parameters, **dict(parse_qsl(request.listing)), **paging}
         return _get(self.url, query, "application/json", self.timeout_seconds)
 

@@ -35,6 +35,7 @@ def reload_table(
     allow_empty: bool = False,
     by_products: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
+    companions: Mapping[str, DataFrame] | None = None,
 ) -> int:
     """Replace all rows of a table, creating it if it is missing, and return their number.
 
@@ -43,8 +44,8 @@ def reload_table(
     an empty load, unless it is allowed. Keys must be among ``parent_keys``, by default the codes
     of the warehouse table that this one refers to.
 
-    ``by_products``, such as exports and quarantines, are published before the check, so they are
-    there even if it fails. ``notes`` are committed with the rows.
+    ``by_products``, such as raw exports and quarantines, are published before the check, so they are
+    there even if it fails. ``notes`` and the ``companions`` tables are committed with the rows.
     """
     warehouse.create(table)
     if parent_keys is None and table.refers_to:
@@ -53,9 +54,10 @@ def reload_table(
     observation = Observation()
     typed = rows.selectExpr(*table.casts)
     observed = typed.observe(observation, F.count(broken_rules(table)).alias("bad"))
-    *published, staged = warehouse.stage_all({**(by_products or {}), table.name: observed})
-    if published:
-        warehouse.commit(replace=published)
+    by_products = by_products or {}
+    *others, staged = warehouse.stage_all({**by_products, **(companions or {}), table.name: observed})
+    if by_products:
+        warehouse.commit(replace=others[: len(by_products)])
     offered, written = staged.row_count, warehouse.read_staged(staged)
 
     bad_keys = _bad_keys(written, table.key, parent_keys)
@@ -63,16 +65,11 @@ def reload_table(
         raise LoadRefused(table.name, offered, _report_bad_rows(warehouse, table, written, bad_keys))
     if not offered and not allow_empty:
         raise LoadRefused(table.name, 0, 0)
-    warehouse.commit(replace=[staged], notes=notes)
+    warehouse.commit(replace=[*others[len(by_products) :], staged], notes=notes)
     log.info("loaded %d rows into %s/%s", offered, warehouse.root, table.name)
     return offered
 
 
-def is_unloaded(warehouse: Warehouse, table: Table) -> bool:
-    """Whether the table is missing or empty, so that an empty load would destroy nothing."""
-    return warehouse.row_count(table.name) == 0
-
-
 def _bad_keys(rows: DataFrame, key: str, parent_keys: DataFrame | None) -> DataFrame:
     findings = {f"{key} is repeated": repeated_values(rows, key)}
     if parent_keys is not None:

@@ -7,10 +7,10 @@ only if every page up to there arrived intact; a partial crawl would understate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langcensus.functions.columns import ColumnLike, let, record, unpack_once
+from langcensus.functions.columns import let, record, unpack_once
 from langcensus.functions.json_text import parse_json, quote_fractions
 from langcensus.operators.joins import lookup_join
-from langcensus.operators.lineage import Measured, checkpoint, measure
+from langcensus.operators.lineage import Measured, checkpoint, measure, new_folder, write_table
 from langcensus.sources.service import HTTP_OK
 from langcensus.sources.tables import read_table, spread
 
@@ -29,16 +29,9 @@ RECORD_FIELDS = {
 def summarise_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by its number of ``records`` and its ``outcome`` for the crawl.
 
-    The outcome is null for a full page, after which the crawl goes on.
+    The outcome is null for a full page, after which the crawl goes on. The records' fields are skipped unread.
     """
-    arrived = F.col("http_status").eqNullSafe(HTTP_OK)
-    counted = spread(pages).select("*", unpack_once(record(records=F.when(arrived, _record_count("body")))))
-    outcome = (
-        F.when(~arrived, "failed_page")
-        .when(F.isnull("records"), "bad_body")
-        .when(F.col("records") < PAGE_SIZE, COMPLETE)
-    )
-    return counted.select("crawl_id", "page", "fetched_at", "records", outcome.alias("outcome"))
+    return _read_pages(pages, parse_json("body", "array<struct<>>")).drop("listing")
 
 
 def find_stops(summaries: DataFrame) -> DataFrame:
@@ -81,31 +74,43 @@ def audit_crawls(summaries: DataFrame, stops: DataFrame | Measured) -> DataFrame
     )
 
 
-def complete_records(pages: DataFrame, stops: Measured) -> DataFrame:
-    """The records of all complete crawls, as written, with their ``page`` and their ``pos`` on it.
+def unpack_crawls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of all complete crawls, as written, with their ``page`` and ``pos``; and the stops of all crawls.
 
-    Only page numbers are joined to their crawl. The bodies are shuffled once, by crawl and page,
-    which both merges copies and keeps a long crawl spread out.
+    Each body is parsed once, into a table of its three fields. Which rows of that table count, one for each
+    page of a complete crawl, is settled on page numbers alone.
     """
-    key = ["crawl_id", "page"]
-    numbered = lookup_join(pages.select(key).distinct(), stops, "crawl_id")
-    accepted = numbered.where((F.col("outcome") == COMPLETE) & F.col("page").between(1, F.col("stop_page")))
-    bodies = pages.select(*key, "body").dropDuplicates(key).join(accepted.select(key).hint("merge"), key)
     schema = "array<struct<" + ", ".join(f"{field}: string" for field in RECORD_FIELDS) + ">>"
-    records = bodies.select(*key, F.posexplode(parse_json(quote_fractions("body"), schema)).alias("pos", "record"))
-    return records.select(*key, "pos", *(F.col("record")[field].alias(name) for field, name in RECORD_FIELDS.items()))
+    parsed = _read_pages(pages, parse_json(quote_fractions("body"), schema)).drop("fetched_at")
+    parsed = write_table(parsed.withColumn("row", F.monotonically_increasing_id()), new_folder(pages.sparkSession, "pages"))
+    stops, key = measure(find_stops(parsed)), ["crawl_id", "page"]
 
+    filled = parsed.where("records > 0")
+    numbered = lookup_join(filled.groupBy(key).agg(F.min("row").alias("row")), stops, "crawl_id")
+    accepted = numbered.where((F.col("outcome") == COMPLETE) & F.col("page").between(1, F.col("stop_page")))
+    listings = filled.join(measure(accepted.select("row")).for_join(), "row", "semi")
+    records = listings.select(*key, F.posexplode("listing").alias("pos", "record"))
+    fields = (F.col("record")[field].alias(name) for field, name in RECORD_FIELDS.items())
+    return records.select(*key, "pos", *fields), stops.rows
 
-def _record_count(body: ColumnLike) -> Column:
-    """The length of a JSON array of objects, whose fields are skipped unread; else null."""
-    listing = parse_json(body, "array<struct<>>")
-    return let(listing, lambda items: F.when(~F.exists(items, F.isnull), F.array_size(items)))
+
+def _read_pages(pages: DataFrame, items: Column) -> DataFrame:
+    """Each page with its ``items`` as ``listing``, if it arrived and they are all objects."""
+    arrived = F.col("http_status").eqNullSafe(HTTP_OK)
+    listing = F.when(arrived, let(items, lambda found: F.when(~F.exists(found, F.isnull), found)))
+    read = spread(pages).select("*", unpack_once(record(listing=listing))).withColumn("records", F.array_size("listing"))
+    outcome = (
+        F.when(~arrived, "failed_page")
+        .when(F.isnull("records"), "bad_body")
+        .when(F.col("records") < PAGE_SIZE, COMPLETE)
+    )
+    return read.select("crawl_id", "page", "fetched_at", "records", outcome.alias("outcome"), "listing")
 
 
 def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the pages of all complete crawls into one raw table of people-group records."""
-    pages = read_table(spark, data_dir, "group_pages")
-    return complete_records(pages, measure(find_stops(summarise_pages(pages))))
+    records, _ = unpack_crawls(read_table(spark, data_dir, "group_pages"))
+    return records
 
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,11 +50,12 @@ class Lookup(NamedTuple):
 
 
 class PageRequest(NamedTuple):
-    """What the people-group service is asked."""
+    """What the people-group service is asked: a page of ``size`` records of whatever the caller calls a listing."""
 
-    listing: str
+    listing: Any
     page: int
     attempt: int
+    size: int
 
 
 class Attempt(NamedTuple):
@@ -72,13 +73,17 @@ class Journal:
     """A shared folder with one file for each answered request, holding all its attempts.
 
     A file is stored as soon as the answer is in, long before its task ends. So neither a repeated
-    task nor a restarted job asks the service again for something that it has answered.
+    task nor a restarted job asks the service again for something that it has answered. With
+    ``keep_failures``, a request that used up its attempts is not made again either.
     """
 
-    def __init__(self, folder: str, policy: RetryPolicy, is_answer: Callable[[object], bool]):
+    def __init__(
+        self, folder: str, policy: RetryPolicy, is_answer: Callable[[object], bool], keep_failures: bool = False
+    ):
         self._system, self._folder = task_file_system(folder)
         self._policy = policy
         self._is_answer = is_answer
+        self._keep_failures = keep_failures
         self._system.create_dir(self._folder)
 
     def ask(self, name: str, service: Callable, request: Callable[[int], Lookup | PageRequest]) -> list[Attempt]:
@@ -91,7 +96,7 @@ class Journal:
         draft = f"{path}.{uuid.uuid4().hex}.unanswered"
         with self._system.open_output_stream(draft) as file:
             file.write(json.dumps([attempt._asdict() for attempt in attempts]).encode())
-        if attempts[-1].answered:
+        if attempts[-1].answered or self._keep_failures:
             self._system.move(draft, path)
         self._policy.sleep(self._policy.pause)
         return attempts
@@ -120,12 +125,12 @@ def attempt_batch(attempts: list[Attempt], **request: object) -> pa.RecordBatch:
 
 
 def load_json(body: str | None) -> object:
-    """The value of a well-formed JSON text, else None."""
+    """The value of a well-formed JSON text, with numbers of any length as floats; else None."""
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        return json.loads(body or "", parse_constant=refuse)
-    except ValueError:
+        return json.loads(body or "", parse_constant=refuse, parse_int=float)
+    except (ValueError, RecursionError):
         return None

@@ -1,9 +1,10 @@
 """The input tables: one Parquet file or folder each, read with a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,3 +36,14 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def sorted_into_files(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows so that each Parquet file and row group has a narrow range of the columns, and can be skipped."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def has_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """A test for many whole numbers that reaches the Parquet scan."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -5,11 +5,17 @@ written by Spark to a folder of its own, and a small numbered manifest then name
 are current::
 
     <root>/catalogue/load-<id>/part-*.parquet
-    <root>/exports/catalogue/load-<id>/part-*.csv
     <root>/_manifests/0000000007.json
 
 One manifest can switch several tables and record a job's progress with them, which is what makes
 cascades atomic and jobs restartable. A warehouse expects one writing process at a time.
+
+Exports and reports are for readers that know nothing of manifests, so they have fixed paths::
+
+    <root>/exports/catalogue/part-*.csv
+    <root>/reports/language_count/part-*.parquet
+
+They are written below ``<root>/editions`` and renamed into place, and the edition before is kept there.
 """
 
 import copy
@@ -33,6 +39,8 @@ from langcensus.sources.tables import small_table
 
 EXPORTS = "exports/"
 
+_AT_FIXED_PATHS = (EXPORTS, "reports/")
+
 # Tables that keep a few rows of a large input. Written as they come, they would be countless tiny files.
 _SPARSE = ("quarantine/", "refused/", "audits/")
 _VIEW_SOURCE = "spark.langcensus.view."
@@ -78,7 +86,7 @@ class Warehouse:
         return sorted(self._current()["tables"])
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned frame."""
+        """The table as it is now. Later loads do not change the returned frame, but those of a fixed path end it."""
         entry = self._current()["tables"][name]
         return self._scan(name, entry["folders"], entry["schema"])
 
@@ -104,7 +112,7 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write rows to a new folder of the table, where readers do not look until the commit."""
-        folder, observation = f"{name}/load-{uuid.uuid4().hex}", Observation()
+        folder, observation = _new_load(name), Observation()
         if name.startswith(_SPARSE):
             rows = rows.hint("rebalance")
         counted = rows.observe(observation, F.count("*").alias("rows"))
@@ -126,7 +134,7 @@ class Warehouse:
         self, replace: Iterable[Staged] = (), append: Iterable[Staged] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
         """Make staged rows and notes visible together. A replaced table empties its dependants."""
-        replace, append = list(replace), list(append)
+        replace, append = list(map(self._put_in_place, replace)), list(append)
 
         def apply(manifest: dict) -> None:
             tables = manifest["tables"]
@@ -145,13 +153,16 @@ class Warehouse:
         """Replace all rows of several tables in one step."""
         self.commit(replace=self.stage_all(tables), notes=notes)
 
-    def merge_small_loads(self, name: str, max_loads: int = 16) -> None:
-        """Rewrite the smaller half of a table's loads as one, once appends have left too many."""
+    def merge_small_loads(
+        self, name: str, max_loads: int = 16, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the smaller half of a table's loads as one, arranged as given, once appends have left too many."""
         entry = self._current()["tables"][name]
         if len(entry["folders"]) <= max_loads:
             return
         small = sorted(entry["folders"], key=entry["folders"].get, reverse=True)[max_loads // 2 :]
-        merged = self.stage(name, self._scan(name, small, entry["schema"]).hint("rebalance"))
+        rows = self._scan(name, small, entry["schema"])
+        merged = self.stage(name, arrange(rows) if arrange else rows.hint("rebalance"))
 
         def swap(manifest: dict) -> None:
             folders = manifest["tables"][name]["folders"]
@@ -176,6 +187,20 @@ class Warehouse:
                     self._own_folders.remove(folder)
                     del self._replaced_at[folder]
 
+    def superseded(self) -> list[str]:
+        """The folders of loads that are not current. They may be removed while no job reads or writes the warehouse."""
+        manifest = self._current()
+        loads = {load for name in manifest["tables"] for load in self._folder.matching(_home_of_loads(name), "load-")}
+        return [f"{self.root}/{folder}" for folder in sorted(loads - _folders(manifest))]
+
+    def _put_in_place(self, staged: Staged) -> Staged:
+        if not staged.table.startswith(_AT_FIXED_PATHS):
+            return staged
+        if self._folder.exists(staged.table):
+            self._folder.move(staged.table, _new_load(staged.table))
+        self._folder.move(staged.folder, staged.table)
+        return staged._replace(folder=staged.table)
+
     def _scan(self, name: str, folders: Iterable[str], schema: str) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
@@ -211,6 +236,14 @@ class Warehouse:
                     self.expose(name)
 
 
+def _home_of_loads(table: str) -> str:
+    return f"editions/{table}" if table.startswith(_AT_FIXED_PATHS) else table
+
+
+def _new_load(table: str) -> str:
+    return f"{_home_of_loads(table)}/load-{uuid.uuid4().hex}"
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010}.json"
 

@@ -75,9 +75,12 @@ def after_each_delivery(rows: DataFrame, warehouse: Warehouse, update: Callable[
     return rows.writeStream.outputMode("update").foreachBatch(deliver)
 
 
+def updated(stored: DataFrame, changed: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows with those of the changed keys replaced. Null is a key like any other."""
+    both = stored.withColumn("age", F.lit(1)).unionByName(changed.withColumn("age", F.lit(0)))
+    return both.groupBy(*keys).agg(F.min_by(F.struct(stored.columns), "age").alias("row")).select("row.*")
+
+
 def upsert(warehouse: Warehouse, name: str, key: str, changed: DataFrame) -> None:
     """Replace the rows of the changed keys in a small table, such as one row per code or day."""
-    stored = warehouse.read(name)
-    both = stored.withColumn("age", F.lit(1)).unionByName(changed.withColumn("age", F.lit(0)))
-    newest = both.groupBy(key).agg(F.min_by(F.struct(stored.columns), "age").alias("row"))
-    warehouse.publish({name: newest.select("row.*")})
+    warehouse.publish({name: updated(warehouse.read(name), changed, key)})

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from langcensus.functions.entries import STATUS_COLUMNS, country_items, has_status
 from langcensus.operators.lineage import checkpoint
 from langcensus.plans.reports import monitor_countries, with_preservation_coefficient
-from langcensus.plans.revisions import RevisedCatalogue, as_versions
+from langcensus.plans.revisions import RevisedCatalogue, as_versions, clustered, signed_versions
 from langcensus.sources.warehouse import Warehouse
 from langcensus.streaming.feeds import after_each_delivery, start
 
@@ -30,7 +30,7 @@ def track_preservation(
     """
     entries = RevisedCatalogue(warehouse, LIVE_CATALOGUE)
     if not warehouse.exists(LIVE_MONITOR):
-        warehouse.publish({entries.base: as_versions(catalogue), LIVE_MONITOR: monitor_countries(catalogue)})
+        warehouse.publish({entries.base: clustered(as_versions(catalogue)), LIVE_MONITOR: monitor_countries(catalogue)})
     return start(after_each_delivery(revisions, warehouse, partial(_apply, entries)), warehouse, LIVE_MONITOR, interval)
 
 
@@ -51,7 +51,7 @@ def _apply(entries: RevisedCatalogue, revisions: DataFrame) -> None:
         .where("languages_in_total > 0")
     )
     monitor, edits = warehouse.stage_all(
-        {LIVE_MONITOR: with_preservation_coefficient(counts), entries.edits: changes.select("new.*")}
+        {LIVE_MONITOR: with_preservation_coefficient(counts), entries.edits: clustered(changes.select("new.*"))}
     )
     warehouse.commit(replace=[monitor], append=[edits])
     entries.compact_if_due()
@@ -59,7 +59,6 @@ def _apply(entries: RevisedCatalogue, revisions: DataFrame) -> None:
 
 def _signed_items(changes: DataFrame) -> DataFrame:
     """What each country item adds to the counts: -1 for an old version and 1 for a new one."""
-    versions = changes.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)").select("sign", "version.*")
-    items = versions.where("NOT deleted").withColumn("item", F.explode(country_items()))
+    items = signed_versions(changes).withColumn("item", F.explode(country_items()))
     by_status = (F.when(has_status(status), F.col("sign")).otherwise(0) for status in STATUS_COLUMNS.values())
     return items.select(F.trim("item"), *by_status, "sign")

@@ -1,60 +1,67 @@
 """Three views of the people-group feed: its distinct records, speaker totals, and daily intake."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from langcensus.functions.columns import most_frequent
-from langcensus.functions.numbers import is_decimal, sum_of_numbers, whole_part
+from langcensus.functions.numbers import is_decimal
 from langcensus.functions.times import utc_day
-from langcensus.plans.codes import mark_known, only_known, stored_codes
+from langcensus.operators.exact_sums import whole_total, with_digit_groups
+from langcensus.operators.lineage import checkpoint_with
+from langcensus.plans.codes import mark_known, stored_codes
+from langcensus.plans.speakers import as_tallies, speakers_of_tallies, tally_by_code
 from langcensus.schemas import INPUT_SCHEMAS, SPEAKERS, Table
-from langcensus.session import send_with_tasks
+from langcensus.sources.tables import has_one_of, sorted_into_files
 from langcensus.sources.warehouse import Warehouse
-from langcensus.streaming.feeds import STATE_ON_DISK, after_each_delivery, start, upsert
+from langcensus.streaming.feeds import STATE_ON_DISK, after_each_delivery, start, updated
 
-send_with_tasks(__name__)
+_RECORD_COLUMNS = dict(column.split() for column in INPUT_SCHEMAS["people_groups"].split(","))
+_INTAKE_COUNTS = {"records": "bigint", "unmatched": "bigint", "bad_populations": "bigint"}
+_DIGIT_GROUPS = {"power": "bigint", "digits": "bigint"}
 
-LANDED_RECORDS = "landed_records"
-LIVE_SPEAKERS = Table(
-    name="live_speakers", columns={**SPEAKERS.columns, "name_records": "bigint", "records": "bigint"}, key="iso639_3"
-)
-DAILY_INTAKE = Table(
-    name="daily_intake",
-    columns={
-        "day": "date",
-        "records": "bigint",
-        "unmatched": "bigint",
-        "bad_populations": "bigint",
-        "speakers": "bigint",
-    },
-    key="day",
+# Landed records are stored by their reporting day within a cycle of this many days.
+_DAY_SLOTS = 16_384
+
+LANDED_RECORDS = Table(name="landed_records", columns={**_RECORD_COLUMNS, "day_slot": "int"}, key="record_id")
+LIVE_SPEAKERS = Table(name="live_speakers", columns=SPEAKERS.columns, key="iso639_3")
+SPEAKER_TALLIES = Table(
+    name="tallies/speakers",
+    columns={"iso639_3": "string", "name": "string", "records": "bigint", **_DIGIT_GROUPS},
+    key="iso639_3",
 )
+DAILY_INTAKE = Table(name="daily_intake", columns={"day": "date", **_INTAKE_COUNTS, "speakers": "bigint"}, key="day")
+INTAKE_TALLIES = Table(name="tallies/intake", columns={"day": "date", **_INTAKE_COUNTS, **_DIGIT_GROUPS}, key="day")
 
 
 def land_records(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each distinct record to ``landed_records`` once, however far apart its copies arrive.
 
-    Spark's streaming deduplication does not merge copies before its shuffle, so each batch of rows
-    does that first. Otherwise a record delivered a million times would all go to one task.
+    The stream keeps no state. Copies share their reporting day, so a delivery is compared with just the
+    landed records of its own days, which the table's order lets it read without the rest.
     """
-    thinned = records.mapInArrow(_merge_copies, records.schema)
-    writer = thinned.dropDuplicates().writeStream.format("parquet").option("path", f"{warehouse.root}/{LANDED_RECORDS}")
-    return start(writer, warehouse, LANDED_RECORDS, interval, STATE_ON_DISK)
+    warehouse.create(LANDED_RECORDS)
+    writer = after_each_delivery(records, warehouse, partial(_land, warehouse))
+    return start(writer, warehouse, LANDED_RECORDS.name, interval)
 
 
 def landed_records(warehouse: Warehouse) -> DataFrame:
     """The distinct records of all finished deliveries."""
-    return warehouse.spark.read.schema(INPUT_SCHEMAS["people_groups"]).parquet(f"{warehouse.root}/{LANDED_RECORDS}")
+    return warehouse.read(LANDED_RECORDS.name).drop("day_slot")
+
 
+def _land(warehouse: Warehouse, delivery: DataFrame) -> None:
+    def arrange(rows: DataFrame) -> DataFrame:
+        return sorted_into_files(rows, "day_slot", "reported_at", "record_id")
 
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    name, slot = LANDED_RECORDS.name, F.pmod(F.unix_date(utc_day("reported_at")), F.lit(_DAY_SLOTS))
+    arrived = delivery.distinct().withColumn("day_slot", F.coalesce(slot, F.lit(-1)))
+    arrived, seen = checkpoint_with(arrived, slots=F.collect_set("day_slot"))
+    landed = warehouse.read(name).where(has_one_of("day_slot", seen["slots"]))
+    new = arrived.join(landed, [arrived[column].eqNullSafe(landed[column]) for column in _RECORD_COLUMNS], "anti")
+    warehouse.commit(append=[warehouse.stage(name, arrange(new))])
+    warehouse.merge_small_loads(name, arrange=arrange)
 
 
 def track_speakers(
@@ -62,50 +69,32 @@ def track_speakers(
 ) -> StreamingQuery:
     """Keep ``live_speakers`` equal to the speaker table of all records so far.
 
-    The state counts records per code and per name. Counts only grow, so a code's usual name is
-    either the stored one or one that the delivery mentions, and the rest of the state is not read.
+    The state counts records per code and name, and sums digits per code and power. Counts only grow, so a
+    code's usual name is either the stored one or one that the delivery mentions, and no other is read.
     """
     warehouse.create(LIVE_SPEAKERS)
+    warehouse.create(SPEAKER_TALLIES)
     codes, _ = stored_codes(catalogue)
-    counts = (
-        only_known(records.withColumnRenamed("primary_language_name", "name"), codes)
-        .groupingSets([["iso639_3"], ["iso639_3", "name"]], "iso639_3", "name")
-        .agg(
-            F.count("*").alias("count"),
-            whole_part(sum_of_numbers("population_pgac")).alias("speaker_count"),
-            (F.grouping("name") == 1).alias("is_total"),
-        )
-    )
-    writer = after_each_delivery(counts, warehouse, partial(_update_speakers, warehouse))
+    tallies = tally_by_code(as_tallies(records), codes)
+    writer = after_each_delivery(tallies, warehouse, partial(_update_speakers, warehouse))
     return start(writer, warehouse, LIVE_SPEAKERS.name, interval, STATE_ON_DISK)
 
 
 def live_speakers(warehouse: Warehouse) -> DataFrame:
     """The speaker table as of the last delivery."""
-    return warehouse.read(LIVE_SPEAKERS.name).select(*SPEAKERS.columns)
+    return warehouse.read(LIVE_SPEAKERS.name)
 
 
-def _update_speakers(warehouse: Warehouse, counts: DataFrame) -> None:
-    changed = counts.select(
-        "iso639_3",
-        F.col("name").alias("language_name"),
-        "speaker_count",
-        F.col("count").alias("name_records"),
-        F.when(F.col("is_total"), F.col("count")).alias("records"),
-    )
-    name = most_frequent("language_name", "name_records")
-    current = (
-        warehouse.read(LIVE_SPEAKERS.name)
-        .unionByName(changed)
-        .groupBy("iso639_3")
-        .agg(
-            name["value"].alias("language_name"),
-            F.max_by("speaker_count", "records").alias("speaker_count"),
-            (-name["rarity"]).alias("name_records"),
-            F.max("records").alias("records"),
-        )
-    )
-    warehouse.publish({LIVE_SPEAKERS.name: current})
+def _update_speakers(warehouse: Warehouse, changed: DataFrame) -> None:
+    """Keep per code the newest sum of each power and, under a null power, the leading name."""
+    stored = warehouse.read(SPEAKER_TALLIES.name)
+    both = stored.withColumn("age", F.lit(1)).unionByName(changed.withColumn("age", F.lit(0)))
+    precedence = F.struct(F.when(F.isnull("power"), -F.col("records")), "name", "age")
+    kept = both.where("power IS NOT NULL OR name IS NOT NULL").groupBy("iso639_3", "power")
+    kept = kept.agg(F.min_by(F.struct(stored.columns), precedence).alias("row")).select("row.*")
+    tallies = warehouse.stage(SPEAKER_TALLIES.name, kept)
+    speakers = warehouse.stage(LIVE_SPEAKERS.name, speakers_of_tallies(warehouse.read_staged(tallies)))
+    warehouse.commit(replace=[tallies, speakers])
 
 
 def track_intake(
@@ -116,22 +105,30 @@ def track_intake(
     A late report corrects its day. Records without a time are counted under a null day.
     """
     warehouse.create(DAILY_INTAKE)
+    warehouse.create(INTAKE_TALLIES)
     codes, _ = stored_codes(catalogue)
-    known = F.col("known")
-    days = (
-        mark_known(records, codes)
-        .groupBy(utc_day("reported_at").alias("day"))
+    known, is_first = F.col("known"), F.col("is_first")
+    tallies = (
+        with_digit_groups(mark_known(records, codes), "population_pgac")
+        .groupBy(utc_day("reported_at").alias("day"), "power")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(~known).alias("unmatched"),
-            F.count_if(~is_decimal("population_pgac")).alias("bad_populations"),
-            whole_part(sum_of_numbers(F.when(known, F.col("population_pgac")))).alias("speakers"),
+            F.count_if(is_first).alias("records"),
+            F.count_if(is_first & ~known).alias("unmatched"),
+            F.count_if(is_first & ~is_decimal("population_pgac")).alias("bad_populations"),
+            F.sum(F.when(known, F.col("digits")).otherwise(0)).alias("digits"),
         )
     )
-    writer = after_each_delivery(days, warehouse, partial(upsert, warehouse, DAILY_INTAKE.name, DAILY_INTAKE.key))
+    writer = after_each_delivery(tallies, warehouse, partial(_update_intake, warehouse))
     return start(writer, warehouse, DAILY_INTAKE.name, interval)
 
 
+def _update_intake(warehouse: Warehouse, changed: DataFrame) -> None:
+    tallies = warehouse.stage(INTAKE_TALLIES.name, updated(warehouse.read(INTAKE_TALLIES.name), changed, "day", "power"))
+    counts = (F.sum(count).alias(count) for count in _INTAKE_COUNTS)
+    days = warehouse.read_staged(tallies).groupBy("day").agg(*counts, whole_total().alias("speakers"))
+    warehouse.commit(replace=[tallies, warehouse.stage(DAILY_INTAKE.name, days)])
+
+
 def daily_intake(warehouse: Warehouse) -> DataFrame:
     """The figures per day as of the last delivery."""
     return warehouse.read(DAILY_INTAKE.name)

@@ -55,8 +55,7 @@ def stored(data_dir, name):
 
 def exported(warehouse, name):
     """The rows of an export, as Python's own CSV reader sees them."""
-    (folder,) = warehouse.locations(name)
-    for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+    for part in sorted(Path(warehouse.root.removeprefix("file:"), name).rglob("*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             yield from csv.DictReader(file)
 

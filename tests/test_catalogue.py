@@ -45,11 +45,12 @@ def test_a_second_build_from_real_folders_leaves_one_copy(spark, awkward_dir, wa
     assert rows(catalogue.build_catalogue(spark, "unused", warehouse.root, tree_dir)) == first
 
 
-def test_an_empty_tree_does_not_wipe_out_a_loaded_catalogue(spark, awkward_dir, empty_dir, warehouse):
+def test_an_empty_tree_wipes_out_the_catalogue_only_if_that_is_allowed(spark, awkward_dir, empty_dir, warehouse):
     loaded = catalogue.build_catalogue(spark, awkward_dir, warehouse.root).count()
     with pytest.raises(LoadRefused):
-        catalogue.build_catalogue(spark, empty_dir, warehouse.root)
+        catalogue.build_catalogue(spark, empty_dir, warehouse.root, allow_empty=False)
     assert warehouse.read(CATALOGUE.name).count() == loaded > 0
+    assert catalogue.build_catalogue(spark, empty_dir, warehouse.root, allow_empty=True).isEmpty()
 
 
 def test_a_bad_twin_does_not_quarantine_the_good_one(spark):

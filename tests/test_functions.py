@@ -1,6 +1,5 @@
 import datetime
 import sys
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -48,25 +47,11 @@ def test_parts_of_paths(spark):
 
 def test_only_decimal_numbers_count(spark):
     valid = ["1", " -2.5 ", "+40", "1e3", "2.5E-2", ".5", "5.", "9223372036854775807.999"]
-    zero = [None, "", "1,200", "12d", "NaN", "Infinity", "\t1", "1\n", "0e999999999999", "1e-999999999"]
-    expected = {value: Decimal(value) for value in valid} | dict.fromkeys(zero, 0) | {"1e20": None, "1e999999999": None}
-    assert_maps(spark, numbers.number_or_zero("value"), expected)
+    invalid = [None, "", "1,200", "12d", "NaN", "Infinity", "\t1", "1\n"]
+    assert_maps(spark, numbers.is_decimal("value"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
     assert_maps(spark, numbers.is_negative("value"), {"-1e-999": True, " -.01": True, "-0.0e5": False, "-1x": False})
 
 
-def test_totals_are_exact_and_null_when_they_cannot_be_held(spark):
-    def total(*values):
-        table = small_table(spark, [(value,) for value in values], "value string")
-        return table.agg(numbers.whole_part(numbers.sum_of_numbers("value"))).first()[0]
-
-    assert total("1.6", "1.6", "junk") == 3
-    assert total(*["0.1"] * 10) == 1
-    assert total("-1.6", "-1.3") == -2
-    assert total("9007199254740992", "1") == 9007199254740993
-    assert total("9e18", "9e18") is None
-    assert total("1e30", "5") is None
-
-
 def test_ratios_round_half_up_and_percentages_to_even(spark):
     pairs = spark.range(1, 801).select(F.col("id").alias("b"), F.explode(F.sequence(F.lit(0), "id")).alias("a"))
     assert pairs.where(numbers.rounded_ratio("a", "b") != F.expr("((2000 * a + b) div (2 * b)) / 1000")).isEmpty()

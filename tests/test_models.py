@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from langcensus.models import country_effects, endangerment, hotspots, macroareas, speaker_counts
+from langcensus.models import country_effects, endangerment, features, hotspots, macroareas, speaker_counts
 from langcensus.plans.codes_sql import KNOWN_CODES
 from langcensus.plans.speakers_sql import SPEAKER_TOTALS
 from langcensus.sources.tables import read_table, read_tables
@@ -187,3 +187,12 @@ def test_planted_country_effects_are_told_apart_from_language_size(spark):
 def test_country_effects_are_finite_on_any_input(spark, request, tables):
     effects = rows(country_effects.country_preservation_effects(spark, request.getfixturevalue(tables)))
     assert all(math.isfinite(value) for row in effects for value in row[1:])
+
+
+@pytest.mark.parametrize(
+    "job", [endangerment.predict_endangerment, country_effects.country_preservation_effects, hotspots.endangerment_hotspots]
+)
+def test_a_fit_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch, job):
+    monkeypatch.setattr(features, "MAX_STEPS", 2)
+    with pytest.raises(features.NotConverged):
+        job(spark, sample_dir)

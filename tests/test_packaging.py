@@ -6,14 +6,13 @@ import sys
 from pyspark import cloudpickle
 
 from langcensus.functions import ini
-from langcensus.operators import graph, nearest
+from langcensus.operators import fuzzy, nearest
 from langcensus.plans import crawling, lookups
 from langcensus.sources import file_tree, http
-from langcensus.streaming import records
 
 TASK_CODE = [
-    *[ini._parse, ini._resolve, graph._breadth_first, graph._nodes_on_cycles, nearest._search_tile],
-    *[crawling._ask, crawling.PAGE_POLICY, lookups._ask, file_tree._visit, records._merge_copies],
+    *[ini._parse, ini._Resolver, fuzzy._variants, nearest._search_tile],
+    *[crawling._follow, crawling.PAGE_POLICY, lookups._ask, file_tree._visit],
     *[http.SparqlEndpoint("https://graph.invalid"), http.PagedEndpoint("https://groups.invalid")],
 ]
 

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from langcensus.plans import demography, enrichment, geography, history, quality, reports, speakers, tree
+from langcensus.plans import enrichment, geography, history, quality, reports, speakers, tree
+from langcensus.plans.codes import known_codes
+from langcensus.plans.revisions import RevisedCatalogue
 from langcensus.sources import pages, responses
 from langcensus.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.support import frame, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +18,14 @@ def whole_plans(spark):
         yield
 
 
+def on_stored_records(operator):
+    def job(spark, data_dir):
+        records, catalogue = (read_table(spark, data_dir, name) for name in ("people_groups", "languages"))
+        return operator(records, known_codes(catalogue))
+
+    return job
+
+
 def columns_read(plan):
     return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
@@ -26,7 +36,7 @@ def columns_read(plan):
         (reports.language_count, set()),
         (reports.countries_by_preservation, {"countries", "status"}),
         (geography.endangerment_grid, {"latitude", "longitude", "status"}),
-        (demography.speaker_concentration, {"rol3", "population_pgac", "iso639_3"}),
+        (on_stored_records(speakers.speaker_totals), {"rol3", "population_pgac", "iso639_3"}),
         (history.status_transitions, {"glottocode", "status", "revised_at", "revision_id", "deleted"}),
     ],
 )
@@ -41,7 +51,7 @@ def test_one_shuffle_after_a_partial_aggregation(spark, small_dir, job):
     assert "partial_" in plan.split("Exchange hashpartitioning")[1]
 
 
-@pytest.mark.parametrize("job", [speakers.aggregate_speakers, enrichment.binding_conflicts, pages.crawl_audit])
+@pytest.mark.parametrize("job", [on_stored_records(speakers.speaker_table), enrichment.binding_conflicts, pages.crawl_audit])
 def test_no_window_gathers_the_rows_of_a_key(spark, small_dir, job):
     assert not re.search("Window|SinglePartition|Python", plan_of(job(spark, small_dir)))
 
@@ -58,3 +68,15 @@ def test_documents_are_parsed_once_whatever_is_filtered_afterwards(spark, small_
     assert plan_of(tree.catalogue_candidates(files).where("name > ''")).count("read_ini(") == 1
     assert plan_of(pages.find_stops(pages.summarise_pages(stored_pages))).count("from_json(") == 1
     assert plan_of(responses.flatten_bindings(spark, small_dir).where("iso > ''")).count("from_json(") == 1
+
+
+def test_records_are_unpacked_without_reading_or_shuffling_a_body_again(spark, small_dir):
+    plan = plan_of(pages.scan_json_pages(spark, small_dir))
+    assert not re.search("body|from_json|Exchange hashpartitioning", plan)
+
+
+def test_a_small_load_of_revisions_reads_only_its_buckets(spark, small_dir, warehouse):
+    table = RevisedCatalogue(warehouse)
+    table.start_from(read_table(spark, small_dir, "languages"))
+    changes = table.changes(frame(spark, "language_revisions", [{"glottocode": "abcd1234"}, {"glottocode": "b"}]))
+    assert re.search(r"PushedFilters: \[In\(bucket, \[\d+,\d+\]\)", plan_of(changes))

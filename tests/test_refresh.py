@@ -1,6 +1,6 @@
 import pytest
 
-from langcensus.plans import refresh
+from langcensus.plans import handover, refresh
 from langcensus.plans.refresh_sql import COUNTRY_FIGURES
 from langcensus.schemas import CATALOGUE, ENRICHMENT, SPEAKERS
 from langcensus.sources.database import Database, read_database_table
@@ -64,6 +64,6 @@ def test_a_failed_catalogue_stops_all_later_stages(awkward_dir, warehouse, tmp_p
 
 def test_all_three_tables_are_copied_to_a_database(spark, unbroken):
     database = Database.in_process(spark)
-    refresh.copy_to_database(unbroken, database)
+    handover.copy_warehouse(unbroken, database)
     for table in (CATALOGUE, SPEAKERS, ENRICHMENT):
         assert_same(read_database_table(spark, database, table), unbroken.read(table.name))

@@ -104,7 +104,7 @@ def test_answers_outlive_a_task_that_dies_after_them(spark, tmp_path, warehouse)
     assert calls(tmp_path / "fresh") == [1, 2, 3, 4]
 
 
-def test_listings_are_fetched_to_their_ends(spark, warehouse):
+def test_listings_are_fetched_to_their_ends_and_only_once(spark, warehouse):
     def service(request):
         code, size = request.listing.split()
         if code == "ddd" and request.page == 2 or request.page == 5 and request.attempt == 1:
@@ -114,9 +114,18 @@ def test_listings_are_fetched_to_their_ends(spark, warehouse):
 
     sizes = ["aaa 1737", "bbb 400", "ccc 0", "ddd 900"]
     listings = small_table(spark, list(enumerate(sizes)), "crawl_id long, listing string")
-    pages = crawling.fetch_pages(listings, service, warehouse, no_waiting())
-    assert rows(pages.groupBy("crawl_id").count()) == [(0, 32), (1, 8), (2, 4), (3, 4)]
-    speakers = load_speakers(pages, frame(spark, "languages", CATALOGUE), warehouse)
+    pages = rows(crawling.crawl_listings(listings, service, warehouse, policy=no_waiting()).drop("body"))
+    assert len(pages) == 18 + 5 + 1 + 2
+    assert [page for page in pages if page[-1] != "full"] == [
+        (0, 18, 1, 200, 37, "last"),
+        (1, 5, 2, 200, 0, "last"),
+        (2, 1, 1, 200, 0, "last"),
+        (3, 2, 3, 502, None, "failed"),
+    ]
+    assert rows(warehouse.read(crawling.FAILED_CRAWLS)) == [(3, 2, "status 502")]
+    continued = crawling.crawl_listings(listings, lambda request: (200, "[]"), warehouse, policy=no_waiting())
+    assert rows(continued.drop("body")) == pages
+    speakers = load_speakers(warehouse.read(crawling.FETCHED_PAGES), frame(spark, "languages", CATALOGUE), warehouse)
     assert rows(speakers) == [("aaa", None, 1737), ("bbb", None, 400)]
 
 
@@ -131,6 +140,6 @@ def test_http_endpoints_send_their_parameters_and_pass_refusals_on(monkeypatch):
 
     monkeypatch.setattr(http, "urlopen", open_url)
     assert http.SparqlEndpoint("https://graph.invalid")(Lookup(1, [], "ASK { }", 1)) == (429, "later")
-    assert http.PagedEndpoint("https://groups.invalid", {"key": "a&b"})(PageRequest("region=7", 3, 1)) == (200, '["ä"]')
+    assert http.PagedEndpoint("https://groups.invalid", {"key": "a&b"})(PageRequest("region=7", 3, 1, 100)) == (200, '["ä"]')
     assert sent[0] == ({"query": ["ASK { }"]}, 120)
     assert sent[1][0].items() >= {"key": ["a&b"], "region": ["7"], "page": ["3"], "limit": ["100"]}.items()
