@@ -108,22 +108,22 @@ def host_reputations(
         prior_strength = 1 / (correlation + (1 - correlation) / (others + 1)) - 1
         rated = rated.withColumns({"alpha": prior_strength * prior_mean + bad, "strength": prior_strength + pages})
         rated = rated.drop("pages", "bad")
-    bound = beta_quantile(alpha, strength - alpha, 1 - confidence)
+    bound = beta_lower_bound(alpha, strength - alpha, confidence)
     return rated.select("host", (alpha / strength).alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of a beta distribution, from the nearly normal distribution of its log-odds."""
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The rate that a beta distribution exceeds with a probability of one half or more.
 
-    def digamma(shape: Column) -> Column:
-        return F.log(shape + 0.5) - 1 / shape
-
-    def trigamma(shape: Column) -> Column:
-        return 1 / (shape + 0.5) + F.pow(shape, -2)
-
-    alpha, beta = (F.greatest(shape, F.lit(1e-9)) for shape in (alpha, beta))
-    spread = NormalDist().inv_cdf(probability) * F.sqrt(trigamma(alpha) + trigamma(beta))
-    return 1 / (1 + F.exp(digamma(beta) - digamma(alpha) - spread))
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, 1942).
+    """
+    z = NormalDist().inv_cdf(confidence)
+    variance, other_variance = (1 / (9 * F.greatest(shape, F.lit(1e-9))) for shape in (alpha, beta))
+    mean, other_mean = 1 - variance, 1 - other_variance
+    margin = mean**2 - z**2 * variance
+    inverse_root = (mean * other_mean + z * F.sqrt(variance * other_mean**2 + other_variance * margin)) / margin
+    bound = alpha / (alpha + beta * F.greatest(inverse_root, F.lit(0.0)) ** 3)
+    return F.when((mean > 0) & (margin > 0), bound).otherwise(0.0)
 
 
 def _sums() -> list[Column]:

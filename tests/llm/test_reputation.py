@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from langcensus.llm import jobs
-from langcensus.llm.reputation import Rule, beta_quantile, filter_urls
+from langcensus.llm.reputation import Rule, beta_lower_bound, filter_urls
 from tests.llm.corpus import table
 from tests.support import assert_same, dicts, plan_of, stored
 
@@ -42,10 +42,12 @@ def test_hosts_lean_on_their_domain_until_their_own_labels_speak(spark, at_any_s
     outcomes = [row for n in range(8) for row in labelled(f"h{n}.spam.co.uk", 18 + n % 3, 2)]
     outcomes += [row for n in range(40) for row in labelled(f"h{n}.fine{n % 8}.co.uk", n % 4, 18)]
     outcomes += labelled("hacked.fine0.co.uk", 190, 10) + labelled("unlucky.fine1.co.uk", 1, 0) * 50
+    outcomes += labelled("new.spam.co.uk", 1, 0)
     outcomes += [(None, True), ("no scheme", True), ("http://new.fine2.co.uk/", None)]
     expected = {
         "http://h0.spam.co.uk/": "block",
         "http://user@NEW.spam.co.uk.:8080/": "block",
+        "http://unseen.spam.co.uk/pardoned": "allow",
         "http://h1.spam.co.uk/pardoned": "allow",
         "http://hacked.fine0.co.uk/": "block",
         "http://new.fine0.co.uk/": "allow",
@@ -58,11 +60,14 @@ def test_hosts_lean_on_their_domain_until_their_own_labels_speak(spark, at_any_s
     judged = dicts(filter_urls(pages, table(spark, outcomes, OUTCOMES), rules))
     assert {row["url"]: row["verdict"] for row in judged} == expected
     assert all(0 <= row["bad_rate_bound"] < row["bad_rate"] < 1 for row in judged)
+    rates = {row["host"]: row["bad_rate"] for row in judged}
+    assert rates["unseen.spam.co.uk"] > 0.8 and rates["new.fine0.co.uk"] < 0.4
 
 
 def test_the_bound_is_near_the_true_quantile(spark):
-    shapes = table(spark, [(2.0, 2.0), (9.0, 3.0), (5.0, 40.0), (300.0, 100.0)], "a double, b double")
-    for a, b, bound in shapes.select("a", "b", beta_quantile(F.col("a"), F.col("b"), 0.05)).collect():
+    shapes = [(2.0, 2.0), (9.0, 3.0), (5.0, 40.0), (300.0, 100.0), (2.2, 0.35), (0.2, 3.0), (0.01, 0.01)]
+    shapes = table(spark, shapes, "a double, b double")
+    for a, b, bound in shapes.select("a", "b", beta_lower_bound(F.col("a"), F.col("b"), 0.95)).collect():
         assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(a, b, 200_000), 0.05), abs=0.025)
 
 
