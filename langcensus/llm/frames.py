@@ -56,9 +56,11 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from function(batch)
+                yield from function(batch.rename_columns(names))
 
-    return rows.mapInArrow(apply, schema)
+    # Spark would read a dot in a name as the path of a field.
+    names = rows.columns
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(apply, schema)
 
 
 def derive_columns(
