@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import langcensus
 from langcensus import models, plans, sources
 from langcensus.plans.catalogue import CODE_SOURCES
 from langcensus.plans.handover import EXPORT_JOBS, copy_warehouse
