@@ -10,7 +10,7 @@ The log-odds add up what the *shape* of a block says, which is learned, and what
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +27,11 @@ from langcensus.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# How pages mark their parts: by element, by role, and by a word in a class or id.
+# How pages mark their parts: by element, by role, by a word in a class or id that is no mere modifier, by heading.
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
-BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+BOILERPLATE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
 BOILERPLATE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|foot|gdpr|meta|modal|pager|reply|replies|side|tags)(?![a-z])|(?<![a-z])nav|nav(?![a-z])"
     r"|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|discussion|footer|login|masthead"
@@ -38,6 +40,12 @@ BOILERPLATE_WORDS = re.compile(
 )
 HEADER_WORDS = re.compile(r"header|(?<![a-z])head(?![a-z])")
 CONTENT_WORDS = re.compile(r"article|(?<![a-z])(?:content|entry|main|post|story)(?![a-z])")
+MODIFIER_NAMES = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+APPENDIX_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|comentarios|commentaires|kommentare)[\d\W]*",
+    re.IGNORECASE,
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("blockquote p pre".split())
 
@@ -48,6 +56,8 @@ NEXT_BLOCK_COST, SAME_PARENT_COST = 1.5, 0.25
 
 _CAPACITY_UNITS = 1000
 
+Marks = dict[Element, int]
+
 
 class Shape(NamedTuple):
     """What a block looks like, in few enough values that a corpus can be counted by shape."""
@@ -148,14 +158,20 @@ def _steps_apart(one: Element, other: Element) -> int:
     return steps
 
 
-def _marks(page: Page) -> dict[Element, int]:
-    """For each element, whether it lies in what the page marks as boilerplate (-1), content (1) or an article (2)."""
-    sizes, holds_main = Counter(), set()
+def _subtree_sums(page: Page, measure: Callable[[Block], float]) -> dict[Element, float]:
+    sums = dict.fromkeys(page.elements, 0)
     for block in page.blocks:
-        sizes[block.element] += _prose_size(block)
+        sums[block.element] += measure(block)
+    for element in reversed(page.elements[1:]):
+        sums[element.parent] += sums[element]
+    return sums
+
+
+def _marks(page: Page) -> Marks:
+    """For each element, whether it lies in what the page marks as boilerplate (-1), content (1) or an article (2)."""
+    sizes, holds_main = _subtree_sums(page, _prose_size), set()
     root, *elements = page.elements
     for element in reversed(elements):
-        sizes[element.parent] += sizes[element]
         if element.tag in ("h1", "main") or element in holds_main:
             holds_main.add(element.parent)
 
@@ -173,6 +189,7 @@ def _own_mark(element: Element, around: int, is_wrapper: bool) -> int:
     tag, attributes = element.tag, element.attributes
     role = attributes.get("role")
     names = " ".join(attributes[name] for name in ("class", "id", "itemprop") if name in attributes)
+    names = names and MODIFIER_NAMES.sub("", names)
     is_page_header = not around and (tag == "header" or names and HEADER_WORDS.search(names))
     is_content = tag == "main" or role == "main" or names and CONTENT_WORDS.search(names)
     is_boilerplate = tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or names and BOILERPLATE_WORDS.search(names)
@@ -188,11 +205,12 @@ def _prose_size(block: Block) -> float:
 
 def _odds_by_place(page: Page) -> Iterator[float]:
     marks = _marks(page)
-    candidates = [block for block in page.blocks if marks[block.element] >= 0]
-    headline = _headline(candidates, page.title, marks)
-    article = _article(page, candidates, headline, marks)
-    for block in page.blocks:
-        if marks[block.element] < 0:
+    containers = _containers(page, marks)
+    candidates = _candidates(page, marks, containers)
+    headline = _headline(candidates.values(), page.title, marks)
+    article = _article(page, candidates.values(), headline, marks, containers)
+    for number, block in enumerate(page.blocks):
+        if number not in candidates:
             yield IN_BOILERPLATE
         elif block is headline:
             yield HEADLINE
@@ -203,37 +221,66 @@ def _odds_by_place(page: Page) -> Iterator[float]:
             yield OUTSIDE_ARTICLE
 
 
-def _headline(candidates: Sequence[Block], title: str, marks: dict[Element, int]) -> Block | None:
-    """The heading of the article: in marked content if any is, echoed by the title if any is."""
+def _containers(page: Page, marks: Marks) -> dict[Element, Element]:
+    """For each element, the smallest one around it, itself included, that has several blocks or a mark of its own."""
+    blocks = _subtree_sums(page, lambda block: 1)
+    root, *elements = page.elements
+    containers = {root: root}
+    for element in elements:
+        is_container = blocks[element] > 1 or marks[element] > marks[element.parent]
+        containers[element] = element if is_container else containers[element.parent]
+    return containers
+
+
+def _candidates(page: Page, marks: Marks, containers: dict[Element, Element]) -> dict[int, Block]:
+    """By number, the blocks that neither their markup, a heading above them nor a legal notice gives away."""
+    candidates, appendix = {}, None
+    for number, block in enumerate(page.blocks):
+        box = block.element.box
+        if appendix and _steps_apart(box, appendix) != box.depth - appendix.depth:
+            appendix = None
+        if box.tag in HEADINGS and box.tag != "h1" and APPENDIX_HEADING.fullmatch(block.text):
+            appendix = appendix or containers[box]
+        mark = marks[block.element]
+        if not appendix and (mark > 0 or mark == 0 and (box.tag in PARAGRAPHS or "©" not in block.text)):
+            candidates[number] = block
+    return candidates
+
 
-    def rank(block: Block) -> tuple:
-        return marks[block.element], block.link_share < 1, block.text in title and len(block.text)
+def _headline(candidates: Iterable[Block], title: str, marks: Marks) -> Block | None:
+    """The heading of the article: preferably in marked content, echoed by the title, and of the first level."""
 
-    headings = [block for block in candidates if block.element.box.tag in HEADINGS]
-    likely = [block for block in headings if block.element.box.tag == "h1" or title.startswith(block.text)]
-    return max(likely, key=rank, default=None)
+    def merit(block: Block) -> float:
+        echo = 0.5 * (block.text in title) + title.startswith(block.text)
+        level = {"h1": 0.4, "h2": 0.1}.get(block.element.box.tag, -2)
+        return marks[block.element] + echo + level - (0 if echo else 3 * block.link_share)
 
+    headings = (block for block in candidates if block.element.box.tag in HEADINGS and merit(block) > 0)
+    return max(headings, key=merit, default=None)
 
-def _article(page: Page, candidates: Sequence[Block], headline: Block | None, marks: dict[Element, int]) -> set[Element]:
+
+def _article(
+    page: Page, candidates: Iterable[Block], headline: Block | None, marks: Marks, containers: dict[Element, Element]
+) -> set[Element]:
     """The elements of the article: the container with the most prose, its likes, and all within them.
 
-    Only the best-marked blocks compete, and the prose that follows the headline counts more.
+    Only blocks that are as well marked as the headline compete. Marked prose counts more, and so does the
+    container of the first paragraph after the headline.
     """
-    best_mark = max((marks[block.element] for block in candidates if block is headline or not headline), default=0)
+    least_mark = marks[headline.element] if headline else 0
     scores, lead, after_headline = Counter(), None, False
     for block in candidates:
-        box = block.element.box
-        container = box.parent if box.parent and box.tag not in ("article", "main", "td") else box
-        if marks[block.element] >= best_mark and _prose_size(block):
+        container = containers[block.element]
+        if marks[block.element] >= least_mark and _prose_size(block):
             scores[container] += _prose_size(block)
-            if container.parent and marks[container.parent] >= best_mark:
-                scores[container.parent] += _prose_size(block) / 3
-            if after_headline and (box.tag in PARAGRAPHS or block.text.count(" ") >= 10):
+            if container.parent and marks[container.parent] >= least_mark:
+                scores[containers[container.parent]] += _prose_size(block) / 3
+            if after_headline and (block.element.box.tag in PARAGRAPHS or block.text.count(" ") >= 10):
                 lead, after_headline = container, False
         after_headline |= block is headline
     if lead:
         scores[lead] *= 5
-    core = max(scores, key=scores.get, default=None)
+    core = max(scores, key=lambda container: scores[container] * (1 + 2 * marks[container]), default=None)
     if core is None:
         return set()
     while marks[core] == 2 and marks[core.parent] == 2:

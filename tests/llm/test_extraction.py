@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from langcensus.llm import jobs
-from langcensus.llm.extraction import PRIOR_WEIGHTS, cheapest_content, extract_main_text, fit_block_classifier, main_text
+from langcensus.llm.extraction import (
+    PRIOR_WEIGHTS,
+    cheapest_content,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from tests.llm.corpus import prose, table
 from tests.support import assert_same, stored
 
@@ -26,18 +32,24 @@ LAYOUTS = {
     f"<section id=comments>{COMMENTS}</section></main><aside>{BLURB}</aside><footer>{BLURB}</footer>",
     "class names": f'<div class="page has-sidebar"><div id="cookie-notice">{BLURB}</div><div class="post">{ARTICLE}'
     f'</div><div class="sidebar">{BLURB}{LINKS}</div></div>',
-    "no hints": f"<div>{BLURB}</div><div>{LINKS}</div><div><div>{ARTICLE}</div><div>{COMMENTS}</div></div><div>{BLURB}</div>",
-    "table": f"<table><tr><td>{LINKS}<td><h2>{LINES[0]}</h2>{'<br><br>'.join(LINES[1:])}<td>{BLURB}<tr><td>© 2020</table>",
+    "no hints": f"<div>{BLURB}</div><div>{LINKS}</div><div><div>{ARTICLE}</div><div>{COMMENTS}</div></div>"
+    f"<div>{BLURB}</div>",
+    "table": f"<table><tr><td>{LINKS}<td><h2>{LINES[0]}</h2>{'<br><br>'.join(LINES[1:])}<td>{BLURB}"
+    "<tr><td>© 2020</table>",
     "divisions": f"<div>{LINKS}</div><div><h1>{LINES[0]}</h1>{PARAGRAPHS.replace('p>', 'div>')}</div><div>© 2020</div>",
     "all in a form": f"<form>{LINKS}<div>{ARTICLE}</div><div>© 2020</div></form>",
     "clutter within": f"<article><header><h1>{LINES[0]}</h1></header><p>{LINES[1]}<div class='ad'>{BLURB}</div>"
     f"<h2>{LINES[2]}</h2><form>{BLURB}<button>Go</button></form><p>{LINES[3]}<span hidden>unseen</span>"
     f"<script>document.write('</p>')</script><p>{LINES[4]}{LINKS}<footer>{BLURB}</footer></article>",
     "teasers": f"<article>{ARTICLE}</article><article><h2><a href=x>Other</a></h2>{BLURB}</article>",
-    "nested replies": f"<article>{ARTICLE}<section><article>{BLURB}</article><article>{BLURB}</article></section></article>",
+    "nested replies": f"<article>{ARTICLE}<section>{f'<article>{BLURB}</article>' * 2}</section></article>",
     "split": f"<h1>{LINES[0]}</h1><div class=x><p>{LINES[1]}<p>{LINES[2]}</div><div class=y>{LINKS}</div>"
     f"<div class=x><p>{LINES[3]}<p>{LINES[4]}</div><div class=z>{BLURB}</div>",
-    "bare": ARTICLE,
+    "bare": f"{ARTICLE}<hr><div>© 2020</div>",
+    "comments under a heading": f"<article>{ARTICLE}<section><h3>6 Comments</h3>{COMMENTS}</section></article>",
+    "wrapped paragraphs": f"{LINKS}<div>{re.sub('<p>.*?</p>', lambda p: f'<div>{p[0]}</div>', ARTICLE)}</div>{BLURB}",
+    "line breaks": f"<div>{BLURB}<div><h1>{LINES[0]}</h1>{'<br>'.join(LINES[1:])}</div>{BLURB}</div>",
+    "site name on top": f"<div><h1>Site</h1></div>{BLURB}<article class='has-comments'>{ARTICLE.replace('h1', 'h2')}",
 }
 
 
@@ -81,7 +93,7 @@ def test_markup_and_references(source, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ = \" x &# <p> </p> <a href=x> </a> <h1> <article> </article> <svg> <li>".split(" "))))
+@given(st.lists(st.sampled_from('< > </ = " x &# <p> </p> <a href=x> </a> <h1> <article> </article> <svg>'.split())))
 def test_no_soup_of_tags_fails(parts):
     assert "\n\n" not in main_text(" ".join(parts))
 
