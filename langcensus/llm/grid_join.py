@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langcensus.llm import arrays
-from langcensus.llm.frames import KEY, derive_columns, map_batches, with_key
+from langcensus.llm.frames import derive_columns, map_batches, with_key
 from langcensus.llm.links import LINK_SUMMARY, assign_components, describe_copies, summarise_links
 from langcensus.llm.vectors import as_matrix, is_sound, measure_space
 from langcensus.operators.lineage import checkpoint, scratch_tables
@@ -119,7 +119,7 @@ def _sorted_blocks(
 
 
 def _near_blocks(boxes: DataFrame, count: int, dimensions: int, epsilon: float) -> DataFrame:
-    """The pairs ``left <= right`` of intervals whose boxes are within epsilon, sought within such pairs of their parents."""
+    """The pairs ``left <= right`` of intervals whose boxes are within epsilon, sought only in such pairs of parents."""
     if count <= 1:
         return boxes.selectExpr("block AS left", "block AS right")
     parents = boxes.groupBy(F.expr(f"block DIV {FAN_OUT} AS block")).agg(
@@ -130,12 +130,15 @@ def _near_blocks(boxes: DataFrame, count: int, dimensions: int, epsilon: float)
     for side in ("left", "right"):
         parts = boxes.selectExpr(f"block DIV {FAN_OUT}", "block", "low", "high")
         pairs = pairs.join(parts.toDF(f"{side}_parent", side, f"{side}_low", f"{side}_high"), f"{side}_parent")
-    gaps = (f"left_low[{axis}] - right_high[{axis}], right_low[{axis}] - left_high[{axis}]" for axis in range(dimensions))
+    gap_along = "left_low[{0}] - right_high[{0}], right_low[{0}] - left_high[{0}]"
+    gaps = map(gap_along.format, range(dimensions))
     distance = F.sqrt(F.expr(" + ".join(f"pow(greatest(0, {gap}), 2)" for gap in gaps)))
     return pairs.where((F.col("left") <= F.col("right")) & (distance <= epsilon)).select("left", "right")
 
 
-def _join_blocks(batch: pa.RecordBatch, axes: np.ndarray, min_cosine: float, epsilon: float) -> Iterator[pa.RecordBatch]:
+def _join_blocks(
+    batch: pa.RecordBatch, axes: np.ndarray, min_cosine: float, epsilon: float
+) -> Iterator[pa.RecordBatch]:
     for pair in batch.to_struct_array():
         left, right = pair["left_rows"].values, pair["right_rows"].values
         rows = left if pair["left"] == pair["right"] else pa.concat_arrays([left, right])
@@ -165,7 +168,10 @@ class _Sequence:
             return
         middle = (longer.start + longer.stop) // 2
         first, second = slice(longer.start, middle), slice(middle, longer.stop)
-        parts = [(first, first), (first, second), (second, second)] if one == other else [(first, shorter), (second, shorter)]
+        if one == other:
+            parts = [(first, first), (first, second), (second, second)]
+        else:
+            parts = [(first, shorter), (second, shorter)]
         for part in parts:
             yield from self.join(*part)
 
@@ -176,7 +182,8 @@ class _Sequence:
         # At the threshold itself, the rounding of the unit vectors must not decide.
         left, right = np.nonzero(np.abs(cosines - self.min_cosine) <= _ROUNDING)
         here, there = self.vectors[one][left], self.vectors[other][right]
-        cosines[left, right] = np.sum(here * there, axis=1) / np.sqrt(np.sum(here**2, axis=1) * np.sum(there**2, axis=1))
+        norms = np.sqrt(np.sum(here**2, axis=1) * np.sum(there**2, axis=1))
+        cosines[left, right] = np.sum(here * there, axis=1) / norms
         linked = cosines >= self.min_cosine
         left, right = np.nonzero(np.triu(linked, 1) if one == other else linked)
         rows = np.r_[one, other]

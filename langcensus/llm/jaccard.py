@@ -208,7 +208,7 @@ def _tiles(rows: DataFrame, bound: Fraction, block_entries: int, store: Store) -
     """Each row once for every tile in which it may have a link. Rows with the same least column share blocks."""
     weight = F.greatest(F.size("columns") / block_entries, F.lit(1 / BLOCK_ROWS))
     probed = F.slice("columns", 1, F.col("probes"))
-    slim = rows.select("node", "size", probed.alias("probed"), F.array_min("columns").alias("cluster"), weight.alias("weight"))
+    slim = rows.withColumns({"probed": probed, "cluster": F.array_min("columns"), "weight": weight}).drop("columns")
     clusters = slim.groupBy("cluster").agg(F.ceil(F.sum("weight")).alias("blocks"))
     block = F.xxhash64("cluster", F.pmod(F.xxhash64("node"), F.col("blocks")))
     placed = store(slim.join(clusters, "cluster").select("node", "size", "probed", block.alias("block")))

@@ -67,7 +67,7 @@ def mix_sources(
     size: Column | None = None,
     identity: Column | None = None,
 ) -> Mix:
-    """Take ``share`` of the corpus's size, divided among its sources by weight, and no document over ``max_passes`` times.
+    """Take ``share`` of the corpus's size, divided among its sources by weight, in at most ``max_passes`` over each.
 
     ``sources`` is an array of each document's sources, by default just its ``source``. ``size`` defaults to the
     words of ``text``, and ``identity``, which is hashed with the seed, to ``doc_id`` and ``text``. Documents are
@@ -82,7 +82,8 @@ def mix_sources(
     sources = F.array("source") if sources is None else F.coalesce(sources, F.array())
     pattern = F.array_sort(F.array_distinct(sources.cast("array<string>")))
     size = count_words("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.xxhash64("doc_id", "text") if identity is None else identity), 2)
+    identity = F.xxhash64("doc_id", "text") if identity is None else identity
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 2)
 
     drawn = docs.select(pattern.alias("pattern"), draw.alias("draw"), size.alias("size"))
     drawn, figures = checkpoint_with(drawn, rows=F.count("*"))

@@ -55,7 +55,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, breadth: int
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10, breadth: int = 160) -> float | None:
-    """The share of the queries' true ``k`` nearest, by brute force, that ``search_index`` finds; None if there are none."""
+    """The share of the true ``k`` nearest, by brute force, that ``search_index`` finds; None if there are none."""
     found = search_index(index, queries, k, breadth).select("query_id", "vec_id", F.lit(1).alias("found"))
     exact = _merged_search(index, queries, k, _compare_all).join(found, ["query_id", "vec_id"], "left")
     return exact.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
@@ -73,7 +73,8 @@ def _build_shard(rows: pa.Table, degree: int, breadth: int) -> pa.Table:
     node, ids = np.unique([np.argsort(shuffled)[vector.ravel()], ids], axis=1)
     graph = SmallWorld(vectors[shuffled], degree)
     graph.build(breadth)
-    flat = {"ids": ids, "id_counts": np.bincount(node), "vectors": graph.vectors.ravel(), "neighbours": graph.neighbours}
+    flat = {"ids": ids, "id_counts": np.bincount(node)}
+    flat |= {"vectors": graph.vectors.ravel(), "neighbours": graph.neighbours}
     lists = {name: arrays.as_lists(values, [len(values)]) for name, values in flat.items()}
     return pa.table({"shard": rows["shard"][:1], "degree": [degree], **lists})
 

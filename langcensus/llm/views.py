@@ -143,9 +143,10 @@ def _rate_tokens(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, toke
     is_rare = labels == (share <= 0.5)
     rate, in_rare = (is_rare.sum() + 1) / (len(labels) + 2), np.repeat(is_rare, counts)
     seen, seen_rare = np.bincount(codes, minlength=tokens), np.bincount(codes[in_rare], minlength=tokens)
-    odds = np.log1p(seen_rare / (_PRIOR_DOCUMENTS * rate)) - np.log1p((seen - seen_rare) / (_PRIOR_DOCUMENTS * (1 - rate)))
+    seen_common = seen - seen_rare
+    odds = np.log1p(seen_rare / (_PRIOR_DOCUMENTS * rate)) - np.log1p(seen_common / (_PRIOR_DOCUMENTS * (1 - rate)))
     odds[seen < 2] = 0
-    evidence = seen_rare * np.log(_TELLTALE_RATE / rate) + (seen - seen_rare) * np.log((1 - _TELLTALE_RATE) / (1 - rate))
+    evidence = seen_rare * np.log(_TELLTALE_RATE / rate) + seen_common * np.log((1 - _TELLTALE_RATE) / (1 - rate))
     telltale = _TELLTALE_RATE * sigmoid(evidence + np.log(_TELLTALE_SHARE)) * (odds > 0)
 
     is_suspect = ((odds > 0) & (2 * seen_rare > seen))[codes[in_rare]]
@@ -155,7 +156,8 @@ def _rate_tokens(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, toke
     while np.abs(pull - before).max(initial=0) > _PULL_TOLERANCE:
         caused = 1 - (1 - _UNEXPLAINED) * np.exp(np.bincount(document, np.log1p(-pull)[suspect]))
         pull, before = pull * np.bincount(suspect, 1 / caused[document]) / (seen[suspects] + _PRIOR_DOCUMENTS), pull
-    return pd.DataFrame({"odds": odds, "telltale": telltale, "pull": np.bincount(suspects, pull, tokens)}, dtype=np.float32)
+    pull = np.bincount(suspects, pull, tokens)
+    return pd.DataFrame({"odds": odds, "telltale": telltale, "pull": pull}, dtype=np.float32)
 
 
 def _summarise(known: pd.DataFrame, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -167,4 +169,5 @@ def _summarise(known: pd.DataFrame, codes: np.ndarray, counts: np.ndarray) -> np
 
     mean_odds = summed(known["odds"]) / np.maximum(counts, 1)
     chances = [-np.expm1(summed(np.log1p(-known[name]))) for name in ("telltale", "pull")]
-    return np.column_stack([mean_odds, np.tanh(mean_odds), *(4 * chance**power for chance in chances for power in (1, 8))])
+    mild_and_sharp = (4 * chance**power for chance in chances for power in (1, 8))
+    return np.column_stack([mean_odds, np.tanh(mean_odds), *mild_and_sharp])

@@ -19,7 +19,8 @@ def brute_force(ids, points, min_cosine):
 @pytest.mark.parametrize(("dimensions", "min_cosine", "block_rows"), [(3, 0.998, 9), (24, 0.9, 400)])
 def test_links_match_brute_force(spark, dimensions, min_cosine, block_rows):
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(40, dimensions))[chance.integers(40, size=600)] + chance.normal(size=(600, dimensions)) / 3
+    centres = chance.normal(size=(40, dimensions))
+    points = centres[chance.integers(40, size=600)] + chance.normal(size=(600, dimensions)) / 3
     points = np.vstack([points, points[:20], 4 * points[:5]]).astype(np.float32).astype(float)
     ids = chance.permutation(len(points)).tolist()
     vectors = table(spark, zip(ids, points.tolist()), VECTORS)
@@ -28,7 +29,8 @@ def test_links_match_brute_force(spark, dimensions, min_cosine, block_rows):
 
 
 def test_distant_blocks_are_never_paired(spark):
-    boxes = table(spark, [(n, [float(n)], [n + 0.5]) for n in range(100)], "block long, low array<double>, high array<double>")
+    in_a_row = [(n, [float(n)], [n + 0.5]) for n in range(100)]
+    boxes = table(spark, in_a_row, "block long, low array<double>, high array<double>")
     expected = [(left, right) for left in range(100) for right in (left, left + 1) if right < 100]
     assert rows(grid_join._near_blocks(boxes, 100, 1, epsilon=0.6)) == rows(expected)
 

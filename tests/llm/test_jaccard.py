@@ -15,7 +15,8 @@ from tests.support import assert_same, stored
 
 def brute_force(records, width, threshold):
     texts = [words_of(text) for _, text in records]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    starts = [range(max(len(words) - width + 1, bool(words))) for words in texts]
+    sets = [{tuple(words[start : start + width]) for start in own} for words, own in zip(texts, starts)]
 
     def linked(one, other):
         return sets[one] and len(sets[one] & sets[other]) >= Fraction(str(threshold)) * len(sets[one] | sets[other])

@@ -38,7 +38,8 @@ def test_no_routing_moves_more_or_repeats_less(sizes, quota_a, quota_b):
 
 
 def test_overlapping_sources_get_their_targets_under_any_partitioning(spark):
-    chance, patterns = random.Random(0), [["web"]] * 6 + [["web", "news"], ["news", "web", "news"], ["news"], [None], None]
+    chance = random.Random(0)
+    patterns = [["web"]] * 6 + [["web", "news"], ["news", "web", "news"], ["news"], [None], None]
     records = [(n, chance.choice(patterns), chance.randrange(30)) for n in range(3000)]
     docs = table(spark, records, "doc_id long, tags array<string>, words long")
 
@@ -67,7 +68,8 @@ def test_odd_rows(spark):
     mix = mix_sources(docs, repeating_weights(5, 2, 1))
     odd_size = sum(len(words_of(text)) for text in ODD_TEXTS)
     sizes = {row["source"]: (row["source_size"], row["target"]) for row in dicts(mix.sources)}
-    assert sizes == {"": (4, 12), "empty": (0, 0), "long": (300_000, 299_992 - 2 * odd_size), None: (odd_size, 3 * odd_size)}
+    rest = 299_992 - 2 * odd_size
+    assert sizes == {"": (4, 12), "empty": (0, 0), "long": (300_000, rest), None: (odd_size, 3 * odd_size)}
     assert set(rows(mix.documents.select("source", "copies", "draw"))) == {
         (source, copies, "mine") for source, copies in [("", 3), ("empty", 0), ("long", 1), (None, 3)]
     }

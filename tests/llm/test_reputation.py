@@ -31,7 +31,8 @@ def test_the_longest_rule_decides_and_odd_rows_stay(spark):
     pages = table(spark, [case[:1] for case in JUDGED * 2], "url string")
     pages = pages.withColumns({name: F.lit("mine") for name in ("host", "verdict", "bad_rate", "domain")})
     judged = filter_urls(pages, table(spark, [], OUTCOMES), jobs.URL_RULES)
-    assert_same(judged.select("url", "host", "path", "rule", "verdict", "domain"), [(*case, "mine") for case in JUDGED * 2])
+    expected = [(*case, "mine") for case in JUDGED * 2]
+    assert_same(judged.select("url", "host", "path", "rule", "verdict", "domain"), expected)
     assert "Python" not in plan_of(judged)
 
 
