@@ -64,7 +64,8 @@ def ini_values(content: ColumnLike, wanted: Mapping[str, tuple[str, str]]) -> Co
 
     def describe(sections: dict[str, dict[str, str]]) -> dict:
         resolver = _Resolver(sections)
-        found = {name: resolver.value(*place) for name, place in wanted.items() if place[1] in sections.get(place[0], ())}
+        present = {name: (section, key) for name, (section, key) in wanted.items() if key in sections.get(section, ())}
+        found = {name: resolver.value(*place) for name, place in present.items()}
         return {**found, "unreadable": [name for name in found if found[name] is None], "sections": list(sections)}
 
     names = pa.list_(pa.string())

@@ -39,7 +39,8 @@ def with_digit_groups(rows: DataFrame, number: ColumnLike) -> DataFrame:
         CASE WHEN scale = 0 AND length(figures) <= {_WIDTH} THEN array(reverse(figures))
              ELSE regexp_extract_all(reverse({aligned}), '.{{1,{_WIDTH}}}', 0) END
     """
-    groups = rows.select("*", unpack_once(parts)).select("*", F.posexplode(F.expr(lowest_first)).alias("place", "group"))
+    parsed = rows.select("*", unpack_once(parts))
+    groups = parsed.select("*", F.posexplode(F.expr(lowest_first)).alias("place", "group"))
     return groups.select(
         *rows.columns,
         F.expr(f"(scale - pmod(scale, {_WIDTH})) DIV {_WIDTH} + place AS power"),
@@ -85,7 +86,8 @@ def _carry(groups: Column) -> Column:
         value = F.try_add(F.try_multiply(state["value"], step_between(state, group)), group["digits"])
         return record(power=group["power"], value=value, inexact=F.lit(False))
 
-    whole = F.aggregate(F.concat(F.reverse(F.filter(groups, lambda group: group["power"] >= 0)), units), start, downward)
+    highest_first = F.reverse(F.filter(groups, lambda group: group["power"] >= 0))
+    whole = F.aggregate(F.concat(highest_first, units), start, downward)
 
     def truncated(fraction: Column) -> Column:
         floor = F.try_add(whole["value"], fraction["value"])

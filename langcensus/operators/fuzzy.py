@@ -57,7 +57,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
         letters[ends - 1] = 0
 
-        powers, inverses = (np.cumprod(np.full(len(letters) + 1, pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+        factors = _BASE, pow(_BASE, -1, 2**64)
+        powers, inverses = (np.cumprod(np.full(len(letters) + 1, factor, np.uint64)) for factor in factors)
         sums = np.insert(np.cumsum(letters * powers[:-1]), 0, 0)
         hashes = (sums[:-1] - sums[starts]) * inverses[starts] + (sums[ends] - sums[1:]) * inverses[starts + 1]
         is_distinct = (letters != np.roll(letters, 1)) | (letters == 0)

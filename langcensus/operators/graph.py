@@ -84,7 +84,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             colours = store(_colours(edges, store))
             found.append(colours.where("ahead = behind").select("node", "ahead"))
             undecided = colours.where("ahead != behind").select("node", F.struct("ahead", "behind"))
-            edges, remaining = _trim(_at_both_ends(edges, undecided).where("at_src = at_dst").select("src", "dst"), store)
+            within_colours = _at_both_ends(edges, undecided).where("at_src = at_dst")
+            edges, remaining = _trim(within_colours.select("src", "dst"), store)
         members = store(reduce(DataFrame.union, found).join(nodes, "node"))
         is_cycle = F.expr("count(*) > 1 OR bool_or(loops) AS is_cycle")
         smallest = members.groupBy("root").agg(F.min("name").alias("component"), is_cycle).where("is_cycle")
@@ -119,7 +120,9 @@ def _colours(edges: DataFrame, store: Store) -> DataFrame:
     changed travel along edges. A node also takes the label of its label, and offers its own in the other
     direction to that. With these shortcuts a chain or ring needs only logarithmically many passes.
     """
-    both_ways = F.array(record(forward=F.lit(True), src="src", dst="dst"), record(forward=F.lit(False), src="dst", dst="src"))
+    both_ways = F.array(
+        record(forward=F.lit(True), src="src", dst="dst"), record(forward=F.lit(False), src="dst", dst="src")
+    )
     arcs = edges.select(F.inline(both_ways))
 
     def offers(pointers: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -42,7 +44,7 @@ class Measured(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -50,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="langcensus-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

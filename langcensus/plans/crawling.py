@@ -46,7 +46,8 @@ def crawl_listings(
     are listed in ``audits/failed_crawls``. Up to ``connections`` crawls are under way at a time. Running the same
     ``edition`` again asks only for pages that have no stored reply; name a new one to ask afresh.
     """
-    crawls = listings.select("crawl_id", "listing", F.sha2(F.to_json(F.struct("crawl_id", "listing")), 256).alias("digest"))
+    digest = F.sha2(F.to_json(F.struct("crawl_id", "listing")), 256)
+    crawls = listings.select("crawl_id", "listing", digest.alias("digest"))
     follow = partial(_follow, service, page_size, policy, f"{warehouse.root}/crawls/journal/{edition}")
     replies = crawls.repartition(connections, "crawl_id").mapInArrow(
         follow, f"crawl_id bigint, page bigint, records bigint, {ATTEMPT_SCHEMA}"

@@ -12,7 +12,10 @@ from langcensus.plans.speakers import speaker_table
 from langcensus.sources.tables import read_tables
 from langcensus.sources.warehouse import Warehouse
 
-CATALOGUE, CODES, SPEAKERS, ATTRIBUTES = (f"revised/{name}" for name in ("catalogue", "codes", "speakers", "enrichment"))
+CATALOGUE = "revised/catalogue"
+CODES = "revised/codes"
+SPEAKERS = "revised/speakers"
+ATTRIBUTES = "revised/enrichment"
 
 
 class RevisedCensus:
@@ -41,7 +44,8 @@ class RevisedCensus:
         flags = (F.bool_or(flag).alias(flag) for flag in ("at_start", "was_known"))
         counts = checkpoint(both.groupBy("iso639_3").agg(F.sum("entries").alias("entries"), *flags))
 
-        known, came = F.broadcast(counts.where("entries > 0")), F.broadcast(counts.where("entries > 0 AND NOT was_known"))
+        known = F.broadcast(counts.where("entries > 0"))
+        came = F.broadcast(counts.where("entries > 0 AND NOT was_known"))
         tables = {
             name: warehouse.read(name).join(known, "iso639_3", "semi").union(added)
             for name, added in self._dependent_rows(came).items()

@@ -162,7 +162,8 @@ def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides cover the catalogue's codes. The lookups are the flat results, updated by the stored responses.
     """
     triples, labels, codes = graph_inputs(spark, data_dir)
-    lookups = merge_folded(fold(read_table(spark, data_dir, "lookup_bindings")), fold(flatten_bindings(spark, data_dir)))
+    older, newer = read_table(spark, data_dir, "lookup_bindings"), flatten_bindings(spark, data_dir)
+    lookups = merge_folded(fold(older), fold(newer))
     return compare_attributes(as_published(lookups).join(codes, "iso639_3", "semi"), fold_graph(triples, labels, codes))
 
 

@@ -156,14 +156,18 @@ def weigh_languages(files: DataFrame) -> DataFrame:
     entries = read_entries(files.where(is_metadata_file())).where(F.col("level").isin("family", "language"))
     entries = checkpoint(entries.select("path", "level", "status"))
     languages = entries.where("level = 'language'").drop("level")
-    families = entries.where("level = 'family'").select(folder_path("path").alias("folder"), F.col("path").alias("family"))
+    families = entries.where("level = 'family'").select(folder_path("path"), "path").toDF("folder", "family")
     climbs = languages.select("*", F.posexplode(folders_above("path")).alias("up", "folder"))
     child = F.coalesce(F.lag("family").over(Window.partitionBy("path").orderBy("up")), "path")
     is_living = ~has_status(EXTINCT).eqNullSafe(True)
     descents = checkpoint(
-        lookup_join(climbs, families, "folder").select("path", "up", "family", child.alias("child"), is_living.alias("lives"))
+        lookup_join(climbs, families, "folder").select(
+            "path", "up", "family", child.alias("child"), is_living.alias("lives")
+        )
+    )
+    sizes = descents.groupBy("family").agg(
+        F.count_distinct("child").alias("children"), F.count_if("lives").alias("living")
     )
-    sizes = descents.groupBy("family").agg(F.count_distinct("child").alias("children"), F.count_if("lives").alias("living"))
     lines = lookup_join(descents, sizes, "family").groupBy("path")
     lines = lines.agg(
         F.max_by("family", "up").alias("lineage"),

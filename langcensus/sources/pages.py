@@ -82,7 +82,8 @@ def unpack_crawls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     schema = "array<struct<" + ", ".join(f"{field}: string" for field in RECORD_FIELDS) + ">>"
     parsed = _read_pages(pages, parse_json(quote_fractions("body"), schema)).drop("fetched_at")
-    parsed = write_table(parsed.withColumn("row", F.monotonically_increasing_id()), new_folder(pages.sparkSession, "pages"))
+    folder = new_folder(pages.sparkSession, "pages")
+    parsed = write_table(parsed.withColumn("row", F.monotonically_increasing_id()), folder)
     stops, key = measure(find_stops(parsed)), ["crawl_id", "page"]
 
     filled = parsed.where("records > 0")
@@ -98,7 +99,8 @@ def _read_pages(pages: DataFrame, items: Column) -> DataFrame:
     """Each page with its ``items`` as ``listing``, if it arrived and they are all objects."""
     arrived = F.col("http_status").eqNullSafe(HTTP_OK)
     listing = F.when(arrived, let(items, lambda found: F.when(~F.exists(found, F.isnull), found)))
-    read = spread(pages).select("*", unpack_once(record(listing=listing))).withColumn("records", F.array_size("listing"))
+    read = spread(pages).select("*", unpack_once(record(listing=listing)))
+    read = read.withColumn("records", F.array_size("listing"))
     outcome = (
         F.when(~arrived, "failed_page")
         .when(F.isnull("records"), "bad_body")

@@ -123,7 +123,8 @@ def track_intake(
 
 
 def _update_intake(warehouse: Warehouse, changed: DataFrame) -> None:
-    tallies = warehouse.stage(INTAKE_TALLIES.name, updated(warehouse.read(INTAKE_TALLIES.name), changed, "day", "power"))
+    newest = updated(warehouse.read(INTAKE_TALLIES.name), changed, "day", "power")
+    tallies = warehouse.stage(INTAKE_TALLIES.name, newest)
     counts = (F.sum(count).alias(count) for count in _INTAKE_COUNTS)
     days = warehouse.read_staged(tallies).groupBy("day").agg(*counts, whole_total().alias("speakers"))
     warehouse.commit(replace=[tallies, warehouse.stage(DAILY_INTAKE.name, days)])

@@ -62,7 +62,8 @@ def write_cases(folder):
 def test_totals_are_exact_and_those_beyond_64_bits_are_named(spark, tmp_path, warehouse, caplog):
     data_dir, oversized = write_cases(tmp_path / "data"), [code for code, _, total in EXPECTED if total is None]
     assert rows(speakers.aggregate_speakers(spark, data_dir, warehouse.root)) == EXPECTED
-    assert rows(warehouse.read(speakers.OVERSIZED_TOTALS)) == [(code, "X", None, speakers.TOO_LARGE) for code in oversized]
+    listed = rows(warehouse.read(speakers.OVERSIZED_TOTALS))
+    assert listed == [(code, "X", None, speakers.TOO_LARGE) for code in oversized]
     demography.speaker_concentration(spark, data_dir)
     assert ", ".join(oversized) in caplog.text
 

@@ -56,7 +56,8 @@ def test_a_build_takes_the_catalogue_that_it_is_told_to(spark, tmp_path, warehou
 
 
 def test_an_empty_build_is_refused_or_loaded_as_the_caller_says(spark, tmp_path, empty_dir, warehouse):
-    speakers.build_speakers(spark, write_tables(tmp_path / "data", languages=[ENTRY], group_pages=[PAGE]), warehouse.root)
+    data_dir = write_tables(tmp_path / "data", languages=[ENTRY], group_pages=[PAGE])
+    speakers.build_speakers(spark, data_dir, warehouse.root)
     for build in (speakers.build_speakers, enrichment.build_enrichment):
         with pytest.raises(LoadRefused):
             build(spark, empty_dir, warehouse.root, allow_empty=False)

@@ -33,7 +33,11 @@ def corrupted(body):
         yield text
 
 
-@pytest.mark.parametrize("find_stops", [lambda stored: pages.find_stops(pages.summarise_pages(stored)), lambda stored: pages.unpack_crawls(stored)[1]])
+@pytest.mark.parametrize(
+    "find_stops",
+    [lambda stored: pages.find_stops(pages.summarise_pages(stored)), lambda stored: pages.unpack_crawls(stored)[1]],
+    ids=["counting", "unpacking"],
+)
 def test_a_page_is_accepted_exactly_if_it_is_an_array_of_objects(spark, find_stops):
     bodies = list(corrupted('[{"ROL3":"aaa","PopulationPGAC":1.5},{}]'))
     stored = [{"crawl_id": number, "page": 1, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
@@ -43,7 +47,7 @@ def test_a_page_is_accepted_exactly_if_it_is_an_array_of_objects(spark, find_sto
 
 def test_an_answer_is_accepted_exactly_if_it_has_an_array_of_bindings(spark):
     bodies = list(corrupted('{"results":{"bindings":[{"iso":{"value":"aaa"}}]}}'))
-    stored = [{"batch_id": number, "attempt": 1, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
+    stored = [{"batch_id": batch, "attempt": 1, "http_status": 200, "body": body} for batch, body in enumerate(bodies)]
     answers = rows(responses.choose_answers(frame(spark, "lookup_responses", stored)))
     accepted = {bodies[number]: bindings is not None for number, bindings in answers}
     assert accepted == {body: _has_bindings(load_json(body)) for body in bodies}

@@ -190,7 +190,8 @@ def test_country_effects_are_finite_on_any_input(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    "job", [endangerment.predict_endangerment, country_effects.country_preservation_effects, hotspots.endangerment_hotspots]
+    "job",
+    [endangerment.predict_endangerment, country_effects.country_preservation_effects, hotspots.endangerment_hotspots],
 )
 def test_a_fit_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch, job):
     monkeypatch.setattr(features, "MAX_STEPS", 2)

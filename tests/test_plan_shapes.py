@@ -51,7 +51,9 @@ def test_one_shuffle_after_a_partial_aggregation(spark, small_dir, job):
     assert "partial_" in plan.split("Exchange hashpartitioning")[1]
 
 
-@pytest.mark.parametrize("job", [on_stored_records(speakers.speaker_table), enrichment.binding_conflicts, pages.crawl_audit])
+@pytest.mark.parametrize(
+    "job", [on_stored_records(speakers.speaker_table), enrichment.binding_conflicts, pages.crawl_audit]
+)
 def test_no_window_gathers_the_rows_of_a_key(spark, small_dir, job):
     assert not re.search("Window|SinglePartition|Python", plan_of(job(spark, small_dir)))
 

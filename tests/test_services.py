@@ -140,6 +140,7 @@ def test_http_endpoints_send_their_parameters_and_pass_refusals_on(monkeypatch):
 
     monkeypatch.setattr(http, "urlopen", open_url)
     assert http.SparqlEndpoint("https://graph.invalid")(Lookup(1, [], "ASK { }", 1)) == (429, "later")
-    assert http.PagedEndpoint("https://groups.invalid", {"key": "a&b"})(PageRequest("region=7", 3, 1, 100)) == (200, '["ä"]')
+    groups = http.PagedEndpoint("https://groups.invalid", {"key": "a&b"})
+    assert groups(PageRequest("region=7", 3, 1, 100)) == (200, '["ä"]')
     assert sent[0] == ({"query": ["ASK { }"]}, 120)
     assert sent[1][0].items() >= {"key": ["a&b"], "region": ["7"], "page": ["3"], "limit": ["100"]}.items()

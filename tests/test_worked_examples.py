@@ -109,7 +109,11 @@ EXPECTED = {
         (None, False, 1, 0, 0, 0, 0),
     ],
     "name_disagreements": [("ccc", "speakers", " Gamma", 1), ("nan", "enrichment", "Nu", 0)],
-    "source_gaps_by_macroarea": [("North", 3, 0, 2, 0, 0, 0), ("North,South", 1, 0, 0, 0, 1, 0), (None, 5, 2, 0, 4, 4, 3)],
+    "source_gaps_by_macroarea": [
+        ("North", 3, 0, 2, 0, 0, 0),
+        ("North,South", 1, 0, 0, 0, 1, 0),
+        (None, 5, 2, 0, 4, 4, 3),
+    ],
     "preservation_by_month": [
         *((month, "PG", 5, 3, int(month == MONTHS[-1]), 0.6) for month in MONTHS),
         *((month, country, 1, 1, 0, 1.0) for month in MONTHS for country in ("ID", "")),
@@ -180,7 +184,7 @@ def test_a_watchlist_has_five_languages_and_ties_go_by_code(spark, tmp_path):
 def test_a_status_that_half_left_halves_in_every_period(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        languages=named("glottocode status countries", ("a", "shifting", "PG"), ("b", "shifting", ""), ("c", "shifting", "")),
+        languages=named("glottocode status countries", ("a", "shifting", "PG"), ("b", "shifting"), ("c", "shifting")),
         language_revisions=named(
             "revision_id revised_at deleted glottocode status",
             (1, at("2024-01-01"), False, "b", "extinct"),
