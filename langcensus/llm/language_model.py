@@ -36,11 +36,18 @@ send_with_tasks(__name__)
 
 ROOT_PSEUDOCOUNT = 0.1
 SHARD_TOKENS = 5_000_000
+SHARD_PART_SCORES = 1_000_000
+
+# More distinct tokens than the average document has. It only sizes shards.
+_USUAL_VOCABULARY = 2000
 
 # Stand-ins among the hashes: the end of a text, all tokens that followed a state just once, the empty context.
 _END, _SEEN_ONCE, _ROOT = 1, 2, 3
 
-_SUMS = f"{KEY} long, copies long, n_tokens long, n_known long, base_score double, score double"
+_PART_SCORES = Packets(
+    key=np.int64, copies=np.uint32, n_tokens=np.uint32, n_known=np.uint32, base_score=np.float64, score=np.float64
+)
+_SCORES = f"{KEY} long, n_tokens long, n_known long, base_score double, score double"
 
 
 class SuffixTree(NamedTuple):
@@ -110,12 +117,11 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
     served = model.successors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.greatest(load, F.lit(1)) - 1)))
     both = served.unionByName(asked, allowMissingColumns=True).repartition("shard", "lane")
     both = both.sortWithinPartitions("shard", "lane", F.col("tokens").isNull())
-    parts = both.mapInArrow(partial(_sum_scores, tree=tree), _SUMS)
 
-    sums = parts.groupBy(KEY).agg(
-        *(F.expr(f"sum({name}) DIV sum(copies) AS {name}") for name in ("n_tokens", "n_known")),
-        *(F.expr(f"sum({name}) / sum(copies) AS {name}") for name in ("base_score", "score")),
-    )
+    # A document has a part of its score in each shard that has one of its distinct tokens.
+    document_shards = shard_count(docs.sparkSession, docs.count() * min(shards, _USUAL_VOCABULARY), SHARD_PART_SCORES)
+    parts = both.mapInArrow(partial(_score_tokens, tree=tree, document_shards=document_shards), _PART_SCORES.schema)
+    sums = parts.groupBy("shard").applyInArrow(_add_part_scores, _SCORES)
     return keyed.select(KEY, "doc_id").join(sums.hint("merge"), KEY).drop(KEY)
 
 
@@ -308,7 +314,7 @@ def _locate_tokens(batch: pa.RecordBatch, tree: Broadcast, shards: int) -> Itera
     yield _token_packets(tree.value).pack(arrays.shard_of(tokens, shards), key=key, token=tokens, state=state)
 
 
-def _sum_scores(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score_tokens(batches: Iterator[pa.RecordBatch], tree: Broadcast, document_shards: int) -> Iterator[pa.RecordBatch]:
     """Stream each shard's tokens past its counts, which come first, and add their scores up by document."""
     states, loaded, predictor = tree.value, None, None
     for batch in batches:
@@ -321,13 +327,23 @@ def _sum_scores(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[
                 asked = _token_packets(states).unpack(batch.slice(first, length))
                 predicted = predictor.predict(asked.token, asked.state)
                 starts, n_tokens = arrays.runs(asked.key)
-                yield pa.record_batch(
-                    {
-                        KEY: asked.key[starts],
-                        "copies": np.add.reduceat(asked.token == _END, starts, dtype=np.int64),
-                        "n_tokens": n_tokens,
-                        "n_known": np.add.reduceat(predicted.is_known, starts, dtype=np.int64),
-                        "base_score": np.add.reduceat(np.log10(predicted.root_probability), starts),
-                        "score": np.add.reduceat(np.log10(predicted.probability), starts),
-                    }
+                yield _PART_SCORES.pack(
+                    arrays.shard_of(asked.key[starts], document_shards),
+                    key=asked.key[starts],
+                    copies=np.add.reduceat(asked.token == _END, starts, dtype=np.int64),
+                    n_tokens=n_tokens,
+                    n_known=np.add.reduceat(predicted.is_known, starts, dtype=np.int64),
+                    base_score=np.add.reduceat(np.log10(predicted.root_probability), starts),
+                    score=np.add.reduceat(np.log10(predicted.probability), starts),
                 )
+
+
+def _add_part_scores(packets: pa.Table) -> pa.Table:
+    """Repeated rows share a key, so its sums are divided by the number of texts that ended under it."""
+    parts = _PART_SCORES.unpack(packets)
+    keys, copies, codes = arrays.totals(parts.key, parts.copies)
+    n_tokens, n_known, base_score, score = (
+        np.bincount(codes, values) / copies for values in (parts.n_tokens, parts.n_known, parts.base_score, parts.score)
+    )
+    counts = {"n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64)}
+    return pa.table({KEY: keys, **counts, "base_score": base_score, "score": score})

@@ -67,7 +67,7 @@ def patterned(seed):
 
 def assert_scores(result, records, plain):
     expected = rows((doc_id, *plain.score(text)) for doc_id, text in records)
-    assert rows(result) == [pytest.approx(row, rel=1e-9, abs=1e-9) for row in expected]
+    assert rows(result) == [(*row[:3], *(pytest.approx(score, rel=1e-9) for score in row[3:])) for row in expected]
 
 
 def test_scores_match_a_plain_tree(spark, small_batches, at_any_size):

@@ -11,7 +11,7 @@ TASK_CODE = [
     *[bpe.Tokenizer, cotraining._Model, cotraining.CoTraining(), views.text_view, extraction.main_text],
     *[grid_join._join_blocks, neighbours._build_shard, neighbours._best_ids],
     *[jaccard._describe_sets, jaccard._shared_entries, jaccard._assemble_rows, jaccard._link_tile],
-    *[language_model._count_successors, language_model._merge_successors, language_model._sum_scores],
+    *[language_model._count_successors, language_model._merge_successors, language_model._score_tokens],
     *[repeats._sight_anchors, repeats._cut_pieces, repeats._earliest_windows, repeats._cut_repeats],
 ]
 
