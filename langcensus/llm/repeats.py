@@ -37,7 +37,7 @@ SUFFIX_SHARD_BYTES = 256 << 10
 
 _MAX_PIECE_WINDOWS = 255
 _CACHED_POSITIONS = 1 << 15
-_PIECES_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 2 << 20
 
 _SHARED, _EARLIEST = "_llm_shared", "_llm_earliest"
 _SIGHTINGS = Packets(key=np.int64, start=np.int32, windows=np.uint8, anchor=np.int64, weight=np.uint32)
@@ -170,29 +170,41 @@ def _window_runs(lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _cut_pieces(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the shared pieces. Under a hot anchor each window is a piece, and goes by its own hash."""
+    """The distinct shared pieces, each for the shard of its anchor.
+
+    Under a hot anchor, which is null here, each window becomes a piece and goes by its own hash. Copies are
+    merged before that, so a text that is merely copied very often is not multiplied.
+    """
+
+    def addressed(pieces: pa.Table, route: np.ndarray) -> list[pa.RecordBatch]:
+        return pieces.drop_columns("anchor").add_column(0, "shard", [arrays.shard_of(route, shards)]).to_batches()
+
     data, offsets = arrays.from_binary(batch["text"])
-    doc_id = batch["doc_id"].cast(pa.int64())
     text, start, windows = _window_runs(batch[_SHARED], offsets)
-    anchor = batch[_SHARED].flatten().field("anchor")
-    is_hot, anchor = anchor.is_null().to_numpy(zero_copy_only=False), anchor.fill_null(0).to_numpy()
-
-    parts = np.where(is_hot, windows, 1)
-    piece, starts = arrays.owners(parts), arrays.ranges(start, parts)
-    lengths = np.where(is_hot, width, windows + width - 1)
-    for first in range(0, len(piece), _PIECES_AT_ONCE):
-        these, start = piece[first : first + _PIECES_AT_ONCE], starts[first : first + _PIECES_AT_ONCE]
-        length, route, hot, row = lengths[these], anchor[these], is_hot[these], text[these]
-        cut = data[arrays.ranges(start, length)]
-        route[hot] = hash_spans(cut, arrays.offsets_of(length)[:-1][hot], length[hot])
-        pieces = {
-            "shard": arrays.shard_of(route, shards),
-            "doc_id": doc_id.take(row),
-            "key": batch[KEY].take(row),
-            "start": (start - offsets[row]).astype(np.int32),
-            "bytes": arrays.as_binary(cut, length),
-        }
-        yield from _in_corpus_order(pa.table(pieces)).to_batches()
+    origins = pa.table({"doc_id": batch["doc_id"].cast(pa.int64()), "key": batch[KEY]}).take(text)
+    origins = origins.append_column("anchor", batch[_SHARED].flatten().field("anchor"))
+    for pieces in _distinct_spans(origins, start - offsets[text], data, start, windows + width - 1):
+        ordinary, hot = pieces.filter(pieces["anchor"].is_valid()), pieces.filter(pieces["anchor"].is_null())
+        yield from addressed(ordinary, ordinary["anchor"].to_numpy())
+
+        hot_data, hot_offsets = arrays.from_binary(hot["bytes"])
+        counts = np.diff(hot_offsets) - width + 1
+        sources = hot.select(origins.column_names).take(arrays.owners(counts))
+        in_text, in_data = arrays.ranges(hot["start"].to_numpy(), counts), arrays.ranges(hot_offsets[:-1], counts)
+        for singles in _distinct_spans(sources, in_text, hot_data, in_data, np.full(len(in_data), width)):
+            cut, bounds = arrays.from_binary(singles["bytes"])
+            yield from addressed(singles, hash_spans(cut, bounds[:-1], np.diff(bounds)))
+
+
+def _distinct_spans(
+    origins: pa.Table, in_text: np.ndarray, data: np.ndarray, in_data: np.ndarray, lengths: np.ndarray
+) -> Iterator[pa.Table]:
+    """Add each span's ``start`` in its text and its ``bytes``, for a bounded number of bytes at a time."""
+    for first, count in zip(*arrays.runs(np.cumsum(lengths) // _BYTES_AT_ONCE)):
+        these = slice(first, first + count)
+        cut = arrays.as_binary(data[arrays.ranges(in_data[these], lengths[these])], lengths[these])
+        spans = origins[these].append_column("start", [in_text[these].astype(np.int32)])
+        yield _in_corpus_order(spans.append_column("bytes", cut))
 
 
 def _in_corpus_order(pieces: pa.Table) -> pa.Table:

@@ -5,13 +5,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from langcensus.llm import jobs
+from langcensus.llm import jobs, repeats
 from langcensus.llm.difference_cover import suffix_array
+from langcensus.llm.frames import KEY
 from langcensus.llm.repeats import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
 from tests.support import assert_same, dicts, stored
@@ -54,6 +56,15 @@ def test_plans_for_huge_tables_give_the_same(spark, as_if_huge):
     assert_same(remove_repeats(table(spark, corpus()), hot_anchor_count=4), brute_force(corpus(), 100))
 
 
+def test_copies_under_a_hot_anchor_are_merged_before_their_windows_are_spread():
+    copies, piece = 5000, {"start": 0, "windows": 41, "anchor": None}
+    texts = {"doc_id": range(copies), KEY: range(copies), "text": [prose(0, 40)[:140]] * copies}
+    listed = pa.list_(pa.struct({"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64()}))
+    batch = pa.record_batch(texts | {repeats._SHARED: pa.array([[piece]] * copies, listed)})
+    spread = pa.Table.from_batches(list(repeats._cut_pieces(batch, width=100, shards=8)))
+    assert spread["start"].to_pylist() == list(range(41)) and len(spread["shard"].unique()) > 4
+
+
 def test_very_long_texts_are_read_to_their_end(spark):
     ending = prose("ending", 40)
     records = [(1, f"{prose(1, 150_000)} {ending}"), (2, "a" * 1_000_000 + ending)]
