@@ -12,6 +12,8 @@ from langcensus.session import shuffle_partitions, task_rows
 # A key that is just hot is seen this often while keys are counted, which tells its size to about 3%.
 _SIGHTINGS = 1000
 
+_SALT = "_join_salt"
+
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The values of ``key`` that have too many rows for one task.
@@ -40,7 +42,7 @@ def lookup_join(
         lookup = measure(lookup)
     if lookup.fits_broadcast or not (hot := hot_keys(facts if source is None else source, key)):
         return facts.join(lookup.for_join(), key, how)
-    return _salted(facts, key, hot).join(_replicated(lookup.rows, key, hot), [key, "salt"], how).drop("salt")
+    return _salted(facts, key, hot).join(_replicated(lookup.rows, key, hot), [key, _SALT], how).drop(_SALT)
 
 
 def fan_out_join(rows: DataFrame, values: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
@@ -51,8 +53,8 @@ def fan_out_join(rows: DataFrame, values: DataFrame, key: str, hot: Sequence[Any
     if not hot:
         return rows.join(values, key, "left")
     pieces = _salted(values, key, hot).withColumn("matched", F.lit(True))
-    joined = _replicated(rows, key, hot).join(pieces, [key, "salt"], "left")
-    return joined.where(F.col("matched") | ~is_among(key, hot)).drop("salt", "matched")
+    joined = _replicated(rows, key, hot).join(pieces, [key, _SALT], "left")
+    return joined.where(F.col("matched") | ~is_among(key, hot)).drop(_SALT, "matched")
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:
@@ -63,10 +65,11 @@ def is_among(key: str, values: Sequence[Any]) -> Column:
 
 def _salted(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
     """A hash of the row and its partition spreads even exact copies, and a repeated task salts alike."""
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    return rows.withColumn("salt", F.when(is_among(key, hot), salt).otherwise(0).cast("int"))
+    hashable = (F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind and "`" not in name)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn(_SALT, F.when(is_among(key, hot), salt).otherwise(0).cast("int"))
 
 
 def _replicated(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
     last_salt = F.when(is_among(key, hot), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
