@@ -9,12 +9,12 @@ an edit leaves all entries before it as they are.
 
 import base64
 import os
-import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -30,7 +30,8 @@ send_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 18
+_SHORT_PIECE_BYTES = 64
 
 
 class Tokenizer:
@@ -40,7 +41,8 @@ class Tokenizer:
         self.tokens, self.pattern = tokens, pattern
         self._split = regex.compile(pattern).findall
         self._rank = {token: rank for rank, token in enumerate(tokens)}
-        self._longest = max(map(len, tokens), default=0)
+        self._lengths = np.array(list(map(len, tokens)))
+        self._longest = int(self._lengths.max(initial=0))
         self._beginnings = {token[:end] for token in tokens for end in range(len(token) + 1)}
         self._halves = halves or {}
         self._merged = {pair: token for token, pair in self._halves.items()}
@@ -48,14 +50,31 @@ class Tokenizer:
             self._recover_merges()
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
         self._advance = lru_cache(_REMEMBERED)(self._tokens_ending)
-        self._packed_piece = lru_cache(_REMEMBERED)(self._pack_piece)
 
     def __reduce__(self) -> tuple:
         return Tokenizer, (self.tokens, self.pattern, self._halves)
 
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._packed_piece, self._split(text)))
+    def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text. Every distinct piece is encoded once, and all short ones in step."""
+        pieces, counts = arrays.from_lists(pa.array(list(map(self._split, texts)), pa.list_(pa.binary())))
+        coded = pieces.dictionary_encode()
+        data, offsets = arrays.from_binary(coded.dictionary)
+        starts, ends = offsets[:-1], offsets[1:]
+        tables, ends_token = np.zeros(len(data), np.int32), np.zeros(len(data), bool)
+        is_short = ends - starts <= _SHORT_PIECE_BYTES
+        for start, end in zip(starts[~is_short], ends[~is_short]):
+            tables[start:end] = table = self.extend(data[start:end].tobytes(), [])
+            ends_token[start + np.cumsum(self._lengths[self.ids(table)]) - 1] = True
+
+        starts, last = starts[is_short], ends[is_short] - 1
+        self._fill_in_step(tables, data, starts, last)
+        while len(last):
+            ends_token[last] = True
+            last = last - self._lengths[tables[last]]
+            starts, last = starts[last >= starts], last[last >= starts]
+        by_piece = arrays.as_lists(tables[ends_token], np.diff(arrays.offsets_of(ends_token)[offsets]))
+        ids, lengths = arrays.from_lists(by_piece.take(coded.indices))
+        return arrays.as_lists(ids, np.diff(arrays.offsets_of(lengths)[arrays.offsets_of(counts)]))
 
     def table(self, text: str, old_text: str = "", old_table: Sequence[int] = ()) -> list[int]:
         """The last token of each byte prefix of each piece. Entries that an older text has already are reused."""
@@ -90,9 +109,24 @@ class Tokenizer:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def _pack_piece(self, piece: str) -> bytes:
-        ids = self.ids(self.extend(piece.encode(), []))
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _fill_in_step(self, tables: np.ndarray, data: np.ndarray, places: np.ndarray, lasts: np.ndarray) -> None:
+        """What ``extend`` does, for many pieces at once. Each distinct question of a step is asked only once."""
+        tails, tail, done = [b""], np.zeros(len(places), np.int64), 0
+        while len(places):
+            move, moves = pd.factorize(tail << 8 | data[places])
+            tails, endings = zip(*(self._advance(tails[key >> 8] + (key & 255).to_bytes()) for key in moves.tolist()))
+            tokens = np.array([token for ending in endings for token, _ in ending])
+            undecided, choice = places, arrays.offsets_of(list(map(len, endings)))[move]
+            while len(undecided):
+                tables[undecided] = tokens[choice]
+                follows = self._lengths[tokens[choice]] <= done
+                undecided, choice = undecided[follows], choice[follows]
+                pair, pairs = pd.factorize(tokens[choice] << 32 | tables[undecided - self._lengths[tokens[choice]]])
+                is_valid = np.fromiter(map(self._may_follow, (pairs % 2**32).tolist(), (pairs >> 32).tolist()), bool)
+                undecided, choice = undecided[~is_valid[pair]], choice[~is_valid[pair]] + 1
+            numbers, tails = pd.factorize(np.array(tails, object))
+            goes_on = places < lasts
+            tail, places, lasts, done = numbers[move[goes_on]], places[goes_on] + 1, lasts[goes_on], done + 1
 
     def _pieces(self, text: str) -> Iterator[tuple[int, bytes]]:
         pieces = [piece.encode() for piece in self._split(text)]
@@ -148,8 +182,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def encode_batch(batch: pa.RecordBatch) -> list[pa.Array]:
-        packed = [tokenizer.packed_ids(text) for text in arrays.python_texts(batch["text"])]
-        return [arrays.as_lists(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])]
+        return [tokenizer.encode_all(arrays.python_texts(batch["text"]))]
 
     return derive_columns(docs, encode_batch, "token_ids array<int>", drop=["text"])
 

@@ -32,10 +32,10 @@ def packed(ids):
 
 @pytest.mark.parametrize("name", [bpe.DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
 @settings(deadline=None, max_examples=300, derandomize=True)
-@given(TEXTS)
-def test_ids_are_those_of_tiktoken(name, text):
+@given(st.lists(TEXTS, max_size=4))
+def test_ids_are_those_of_tiktoken(name, texts):
     own, expected = both(name)
-    assert own.packed_ids(text) == packed(expected(text))
+    assert own.encode_all(texts).to_pylist() == list(map(expected, texts))
 
 
 def test_the_table_holds_the_encoding_of_every_prefix():
