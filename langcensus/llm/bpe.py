@@ -76,6 +76,16 @@ class Tokenizer:
         ids, lengths = arrays.from_lists(by_piece.take(coded.indices))
         return arrays.as_lists(ids, np.diff(arrays.offsets_of(lengths)[arrays.offsets_of(counts)]))
 
+    def decode_all(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null if one of them is null or unknown."""
+        ids, counts = arrays.from_lists(lists)
+        ids = ids.fill_null(-1).to_numpy()
+        unknown = (ids < 0) | (ids >= len(self.tokens))
+        data, offsets = arrays.from_binary(pa.array(self.tokens, pa.binary()).take(pa.array(ids, mask=unknown)))
+        bounds = arrays.offsets_of(counts)
+        is_valid = np.diff(np.searchsorted(np.flatnonzero(unknown), bounds)) == 0
+        return pc.if_else(is_valid, arrays.as_binary(data, np.diff(offsets[bounds])), None)
+
     def table(self, text: str, old_text: str = "", old_table: Sequence[int] = ()) -> list[int]:
         """The last token of each byte prefix of each piece. Entries that an older text has already are reused."""
         old_pieces, pieces = dict(self._pieces(old_text)), list(self._pieces(text))
@@ -189,18 +199,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. A null list is empty; one with a null or unknown id gives null."""
-    vocabulary = pa.array(tokenizer.tokens, pa.binary())
-
-    def decode_batch(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids, counts = arrays.from_lists(batch["token_ids"])
-        ids = ids.fill_null(-1).to_numpy()
-        unknown = (ids < 0) | (ids >= len(vocabulary))
-        data, offsets = arrays.from_binary(vocabulary.take(pa.array(ids, mask=unknown)))
-        bounds = arrays.offsets_of(counts)
-        is_valid = np.diff(np.searchsorted(np.flatnonzero(unknown), bounds)) == 0
-        return [pc.if_else(is_valid, arrays.as_binary(data, np.diff(offsets[bounds])), None)]
-
-    return derive_columns(encoded, decode_batch, "decoded binary")
+    return derive_columns(encoded, lambda batch: [tokenizer.decode_all(batch["token_ids"])], "decoded binary")
 
 
 def encode_revised(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

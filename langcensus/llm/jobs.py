@@ -48,17 +48,16 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give the number of tokens and the digests of both results."""
+    tokenizer = bpe.read_tokenizer(ranks_path)
 
-    def digest_ids(batch: pa.RecordBatch) -> list[pa.Array]:
-        lists = (ids.values.to_numpy().astype("<u4") for ids in batch["token_ids"])
-        return [pa.array([hashlib.sha256(ids).hexdigest() for ids in lists])]
+    def digest(batch: pa.RecordBatch) -> list[pa.Array]:
+        packed_ids = (ids.values.to_numpy().astype("<u4") for ids in batch["token_ids"])
+        decoded = tokenizer.decode_all(batch["token_ids"]).to_pylist()
+        return [pa.array([hashlib.sha256(value).hexdigest() for value in values]) for values in (packed_ids, decoded)]
 
-    tokenizer = bpe.read_tokenizer(ranks_path)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokenizer), tokenizer)
-    n_tokens, decoded_digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
-    counted = decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), decoded_digest.alias("decoded_sha256"))
-    digested = derive_columns(counted, digest_ids, "ids_sha256 string", drop=["token_ids"])
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokenizer)
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return derive_columns(counted, digest, "ids_sha256 string, decoded_sha256 string", drop=["token_ids"])
 
 
 def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
