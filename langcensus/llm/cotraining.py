@@ -110,7 +110,11 @@ def _describe(keyed: DataFrame, labels: DataFrame, settings: CoTraining) -> Data
     majorities = (F.when(mean != 0.5, (mean > 0.5).cast("long")).alias(target) for target, mean in means.items())
     known = labels.groupBy("doc_id").agg(F.struct(*majorities).alias("labels"))
     rows = keyed.select(
-        KEY, "doc_id", "text", F.xxhash64("text").alias("draw"), metadata_view(keyed, settings.metadata).alias("metadata")
+        KEY,
+        "doc_id",
+        "text",
+        F.xxhash64("text").alias("draw"),
+        metadata_view(keyed, settings.metadata).alias("metadata"),
     )
     described = derive_columns(rows, lambda batch: [text_view(batch["text"])], f"content {VIEW}", drop=["text"])
     return lookup_join(described, known, "doc_id", "left", source=keyed)
@@ -153,11 +157,14 @@ def _fit(
         for view in VIEWS:
             rows = keys.get_indexer(np.array([*truth.index, *taught[target, view]], np.int64))
             labels = np.array([*truth, *taught[target, view].values()], float)
-            views[view], held_out[view] = fit_view(examples[view].take(rows).combine_chunks(), labels, len(truth))
+            seen = examples[view].take(rows).combine_chunks()
+            pa.default_memory_pool().release_unused()
+            views[view], held_out[view] = fit_view(seen, labels, len(truth))
         rate = (truth.sum() + 1) / (len(truth) + 2)
         independent_views = [-math.log(rate / (1 - rate)), 1, 1]
         blend = fit_logistic(np.column_stack(list(held_out.values())), truth.to_numpy(float), 1.0, independent_views)
         models[target] = _Model(views, blend, rate)
+    pa.default_memory_pool().release_unused()
     return models
 
 
