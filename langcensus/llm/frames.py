@@ -57,6 +57,8 @@ def map_batches(
         for batch in batches:
             if batch.num_rows:
                 yield from function(batch.rename_columns(names))
+        # The worker outlives the task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # Spark would read a dot in a name as the path of a field.
     names = rows.columns

@@ -171,13 +171,14 @@ def _hot_columns(texts: DataFrame, width: int, least_entries: int) -> pd.Series:
 def _shared_entries(packets: pa.Table, hot: Broadcast, shards: int) -> pa.Table:
     """Count the entries of each column, and send those of columns with several to their rows."""
     entries = _ENTRIES.unpack(packets)
-    columns, counts, codes = arrays.totals(entries.column)
-    estimates = hot.value.reindex(columns).to_numpy()
-    commonness = np.ceil(4 * np.log2(np.where(np.isnan(estimates), counts, estimates))).astype(np.uint8)[codes]
-    shared = np.flatnonzero(commonness)
-    key, column = entries.key[shared], entries.column[shared]
-    shard = arrays.shard_of(key, shards)
-    return pa.table(_SHARED_ENTRIES.pack(shard, key=key, column=column, commonness=commonness[shared]))
+    ordered = np.sort(entries.column)
+    columns, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    sizes = pd.concat([hot.value, pd.Series(repeats + 1.0, columns)])
+    sizes = sizes[~sizes.index.duplicated()]
+    found = sizes.index.get_indexer(entries.column)
+    key, column = entries.key[found >= 0], entries.column[found >= 0]
+    commonness = np.ceil(4 * np.log2(sizes.to_numpy()))[found[found >= 0]]
+    return pa.table(_SHARED_ENTRIES.pack(arrays.shard_of(key, shards), key=key, column=column, commonness=commonness))
 
 
 def _assemble_rows(head_packets: pa.Table, entry_packets: pa.Table, bound: Fraction) -> pa.Table:
