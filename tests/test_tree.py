@@ -143,7 +143,7 @@ def test_dialects_inherit_from_the_nearest_language_above(spark, data_dir):
 
 def test_each_family_splits_its_weight_among_its_children(spark, data_dir):
     languages, families = (entries_by_folder(data_dir, level) for level in ("language", "family"))
-    above = {place: (place[:depth] for depth in range(len(place))) for place in languages}
+    above = {place: [place[:depth] for depth in range(len(place))] for place in languages}
     lines = {place: [*(folder for folder in folders if folder in families), place] for place, folders in above.items()}
     children, living = defaultdict(set), defaultdict(list)
     for place, line in lines.items():
