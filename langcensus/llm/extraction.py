@@ -50,7 +50,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("blockquote p pre".split())
 
 # Log-odds of content by place, the most that shape may add or take, and the costs of cutting between blocks.
-IN_BOILERPLATE, OUTSIDE_ARTICLE, IN_ARTICLE, HEADLINE = -9.0, -3.5, 4.0, 5.0
+# Together they let a paragraph outside the article in if content surrounds it, but not if it only borders on it.
+IN_BOILERPLATE, OUTSIDE_ARTICLE, IN_ARTICLE, HEADLINE = -9.0, -4.5, 4.0, 5.0
 MOST_FROM_SHAPE = 2.5
 NEXT_BLOCK_COST, SAME_PARENT_COST = 1.5, 0.25
 
