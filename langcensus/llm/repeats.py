@@ -67,12 +67,13 @@ def remove_repeats(
     shared, shared_bytes = _shared_pieces(keyed.select(KEY, "text"), min_bytes, hot_anchor_count)
     shards = shard_count(docs.sparkSession, shared_bytes, SUFFIX_SHARD_BYTES)
 
+    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _earliest_windows(_distinct_pieces(batches), min_bytes).to_batches()
+
     # Both uses take the same columns, so that the texts are shuffled only once.
     marked = keyed.join(shared.hint("merge"), KEY, "left")
     pieces = map_batches(marked, partial(_cut_pieces, width=min_bytes, shards=shards), _PIECES)
-    earliest = pieces.groupBy("shard").applyInArrow(
-        lambda shard: _earliest_windows(shard, min_bytes), f"{KEY} long, start int, windows int"
-    )
+    earliest = pieces.groupBy("shard").applyInArrow(sort_shard, f"{KEY} long, start int, windows int")
     earliest = earliest.groupBy(KEY).agg(F.collect_list(F.struct("start", "windows")).alias(_EARLIEST))
     return derive_columns(
         marked.join(earliest.hint("merge"), KEY, "left"),
@@ -214,9 +215,16 @@ def _in_corpus_order(pieces: pa.Table) -> pa.Table:
     return pieces.filter(arrays.first_sightings(codes))
 
 
-def _earliest_windows(shard: pa.Table, width: int) -> pa.Table:
-    """The runs of windows that occur in no earlier place."""
-    pieces = _in_corpus_order(shard)
+def _distinct_pieces(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """A shard in corpus order. Copies go as they arrive, since every batch of the corpus may send the same piece."""
+    kept = []
+    for batch in batches:
+        kept = [_in_corpus_order(pa.concat_tables([*kept, pa.table(batch)]))]
+    return kept[0]
+
+
+def _earliest_windows(pieces: pa.Table, width: int) -> pa.Table:
+    """Of pieces in corpus order, the runs of windows that occur in no earlier place."""
     data, offsets = arrays.from_binary(pieces["bytes"])
     has_window = np.zeros(len(data), bool)
     has_window[arrays.ranges(offsets[:-1], np.diff(offsets) - width + 1)] = True

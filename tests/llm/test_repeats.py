@@ -65,6 +65,13 @@ def test_copies_under_a_hot_anchor_are_merged_before_their_windows_are_spread():
     assert spread["start"].to_pylist() == list(range(41)) and len(spread["shard"].unique()) > 4
 
 
+def test_a_shard_keeps_only_the_earliest_copy_of_a_piece_that_every_batch_sends():
+    def sent_by(doc_id):
+        return pa.record_batch({"doc_id": [doc_id], "key": [doc_id], "start": [0], "bytes": [b"piece"]})
+
+    assert repeats._distinct_pieces(map(sent_by, [7, 9, 3, 8])).to_batches() == [sent_by(3)]
+
+
 def test_very_long_texts_are_read_to_their_end(spark):
     ending = prose("ending", 40)
     records = [(1, f"{prose(1, 150_000)} {ending}"), (2, "a" * 1_000_000 + ending)]
