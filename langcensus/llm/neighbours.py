@@ -2,6 +2,9 @@
 
 Vectors are dealt to shards of bounded size by a hash of their id, so no cluster of them can overload one.
 Blocks of queries visit every shard, and the best that each shard finds are merged.
+
+Shards go to tasks by their number. They are few bytes and much work, so hashing them, or merging small partitions
+as adaptive execution does, would leave cores idle.
 """
 
 import math
@@ -10,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langcensus.llm import arrays
@@ -24,7 +27,7 @@ send_with_tasks(__name__)
 
 QUERY_BLOCK_ROWS = 16_384
 
-_INDEX = "shard long, degree long, ids array<long>, id_counts array<long>, vectors array<double>, neighbours array<int>"
+_INDEX = "shard int, degree long, ids array<long>, id_counts array<long>, vectors array<double>, neighbours array<int>"
 
 
 def build_index(vectors: DataFrame, degree: int = 16, breadth: int = 64, shard_rows: int = 16_384) -> DataFrame:
@@ -39,8 +42,9 @@ def build_index(vectors: DataFrame, degree: int = 16, breadth: int = 64, shard_r
     if degree < 2:
         raise ValueError("degree must be at least 2")
     space = measure_space(vectors)
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shard_count(vectors.sparkSession, space.vectors, shard_rows)))
-    shards = _sound_rows(vectors, space.dimensions).withColumn("shard", shard).groupBy("shard")
+    count = shard_count(vectors.sparkSession, space.vectors, shard_rows)
+    dealt = _sound_rows(vectors, space.dimensions).withColumn("shard", _dealt_by_id(count))
+    shards = dealt.repartitionById(count, "shard").groupBy("shard")
     return checkpoint(shards.applyInArrow(lambda rows: _build_shard(rows, degree, breadth), _INDEX))
 
 
@@ -61,6 +65,10 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10, breadth: i
     return exact.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
 
+def _dealt_by_id(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
 def _sound_rows(vectors: DataFrame, dimensions: int) -> DataFrame:
     rows = vectors.where(F.col("vec_id").isNotNull() & is_sound(dimensions))
     return rows.select(F.col("vec_id").cast("long"), "embedding")
@@ -89,11 +97,10 @@ def _merged_search(
 ) -> DataFrame:
     last_shard, dimensions = index.selectExpr("max(shard)", "max(size(vectors) DIV size(id_counts))").first()
     queries = _sound_rows(queries, dimensions or 0).distinct()
-    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
-    asked = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+    shards, blocks = (last_shard or 0) + 1, max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
+    asked = queries.groupBy(_dealt_by_id(blocks).alias("block"))
     asked = asked.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard or 0).cast("long"))))
-    served = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def visit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row in batch.to_struct_array():
@@ -107,7 +114,8 @@ def _merged_search(
                 beam = search(graph, as_matrix(some.field("embedding")))
                 yield _best_ids(some.field("vec_id").to_numpy(), beam, ids, id_counts, k)
 
-    visits = served.join(asked.hint("merge"), ["shard", "block"])
+    # A merge join buffers its right side: each graph is shuffled and held once, while the blocks stream past it.
+    visits = asked.repartitionById(shards, "shard").join(index.repartitionById(shards, "shard").hint("merge"), "shard")
     found = map_batches(visits, visit, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

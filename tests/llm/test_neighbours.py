@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from langcensus.llm import jobs
+from langcensus.llm import jobs, neighbours
 from langcensus.llm.neighbours import build_index, measure_recall, search_index
 from langcensus.llm.small_world import SmallWorld
 from tests.llm.corpus import ODD_VECTORS, VECTORS, table
@@ -45,6 +45,21 @@ def test_measured_recall_rises_with_the_breadth(spark, sample_dir):
     assert measure_recall(index, vectors, k=1, breadth=1) < 0.9 <= measure_recall(index, vectors, k=1)
 
 
+def test_each_shard_is_built_by_a_task_of_its_own(spark, sample_dir):
+    index = build_index(spark.read.parquet(f"{sample_dir}/embeddings.parquet"))
+    places = index.select("shard", F.spark_partition_id())
+    assert_same(places, [(shard, shard) for shard in range(spark.sparkContext.defaultParallelism)])
+
+
+def test_a_saved_index_answers_alike_in_blocks_of_any_size(spark, sample_dir, tmp_path, monkeypatch):
+    vectors = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
+    index, queries = build_index(vectors), vectors.where("vec_id % 10 = 0")
+    expected = [tuple(row) for row in search_index(index, queries).collect()]
+    index.write.parquet(str(tmp_path / "index"))
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 7)
+    assert_same(search_index(spark.read.parquet(str(tmp_path / "index")), queries), expected)
+
+
 def test_job_on_the_sample(spark, sample_dir):
     points = {row["vec_id"]: np.array(row["embedding"]) for row in stored(sample_dir, "embeddings")}
     found, exact = dicts(jobs.find_nearest_vectors(spark, sample_dir)), set()
