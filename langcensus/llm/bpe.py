@@ -177,6 +177,9 @@ def read_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tok
     """Read a file with a base64 token and its rank on each line, by default from the folder ``TOKENIZER_DIR``.
 
     Only the submitting process needs the file: the vocabulary travels with the tasks.
+
+    The ``pattern`` takes its letters and numbers from the installed ``regex`` package. A tokenizer built on
+    another version of Unicode may cut a text differently at characters that only one of the two knows.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as file:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in filter(None, map(bytes.split, file))}
