@@ -2,15 +2,16 @@
 
 The tokens of a text are its words, with A to Z lower-cased, and one end. A *state* of the tree is a context:
 some tokens that precede a token. Its parent is the same context without its oldest token, and the root is
-the empty one. A context is retained if it is frequent and predicts otherwise than its parent does. A token
+the empty one. A context is retained if it predicts otherwise than its parent does, however rare it is. A token
 is predicted from the longest retained suffix of what precedes it, by absolute discounting:
 
     P(token | state) = (max(count - 1, 0) + distinct * P(token | parent)) / total
     P(token | root)  = (count + 0.1) / (total + 0.1 * (distinct + 1))
 
-Only the shape of the tree is broadcast: at most ``2 * depth / min_share`` contexts can be frequent. The
-counts of next tokens grow with the corpus. They stay in a table that is sharded by token, so that one
-shard can follow a token from any state down to the root. Words are compared by their 64-bit hashes.
+The *trunk* is the contexts so common that one would overload a shard. Only its shape is broadcast, at most
+``2 * depth / trunk_share`` contexts. Its counts of next tokens stay in a table that is sharded by token, so that
+one shard can follow a token from any of its states down to the root. All other states are in ``branches``: they
+grow with the corpus and stay in a table sharded by context hash. Words are compared by their 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,7 +26,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from langcensus.llm import arrays
+from langcensus.llm import arrays, branches
+from langcensus.llm.branches import END, ROOT, SEEN_ONCE
+from langcensus.llm.bundles import unbundle
 from langcensus.llm.frames import KEY, map_batches, shard_count, with_key
 from langcensus.llm.packets import Packets
 from langcensus.llm.words import hash_words
@@ -36,49 +39,80 @@ send_with_tasks(__name__)
 
 ROOT_PSEUDOCOUNT = 0.1
 SHARD_TOKENS = 5_000_000
+SHARD_WINDOWS = 1_500_000
 SHARD_PART_SCORES = 1_000_000
 
 # More distinct tokens than the average document has. It only sizes shards.
 _USUAL_VOCABULARY = 2000
 
-# Stand-ins among the hashes: the end of a text, all tokens that followed a state just once, the empty context.
-_END, _SEEN_ONCE, _ROOT = 1, 2, 3
+# So many of the commonest tokens travel in a short form. It only saves bytes.
+_COMMON_TOKENS = 1 << 20
 
+# The sieves of all shards together. The fuller they get, the more windows travel in vain; no score changes.
+_SIEVE_BYTES = 8 << 20
+
+_QUESTIONS = Packets(asker=np.int32, token=np.int64, state=np.uint32)
+_ANSWERS = Packets(pair=np.int64, probability=np.float64, left_out=np.float64)
+_PART_GAINS = Packets(key=np.int64, gain=np.float64)
 _PART_SCORES = Packets(
     key=np.int64, copies=np.uint32, n_tokens=np.uint32, n_known=np.uint32, base_score=np.float64, score=np.float64
 )
 _SCORES = f"{KEY} long, n_tokens long, n_known long, base_score double, score double"
 
 
+class Routes(NamedTuple):
+    """How windows get to the branches: the ``depth`` of the tree, the number of ``shards``, the ``common`` tokens.
+
+    Once the tree is pruned, ``sieves`` hold back windows for which a shard certainly has no branch.
+    """
+
+    depth: int
+    shards: int
+    common: Broadcast
+    sieves: Broadcast | None = None
+
+    @property
+    def sieve_bytes(self) -> int:
+        return _SIEVE_BYTES // self.shards + 1
+
+
 class SuffixTree(NamedTuple):
     """A trained model.
 
-    ``states`` has a row per frequent context, the root first: its hash ``context``, its ``depth``, the row of
+    ``states`` has a row per context of the trunk, the root first: its hash ``context``, its ``depth``, the row of
     its ``parent``, the ``total`` and ``distinct`` tokens that followed it, its ``divergence`` from the parent in
     bits, and whether it is ``retained``. ``successors`` has the counts of next tokens, in a row per shard.
+    ``branches`` has all other retained states, in a row per shard, and ``routes`` tells how to reach them.
     """
 
     states: pd.DataFrame
     successors: DataFrame
     shards: int
+    branches: DataFrame
+    routes: Routes
 
     @property
     def train_tokens(self) -> int:
         return int(self.states["total"][0])
 
+    def count_retained(self) -> int:
+        """The number of retained states, in the trunk and in all branches."""
+        return int(self.states["retained"].sum()) + (self.branches.agg(F.sum("states")).first()[0] or 0)
+
 
 def train_suffix_tree(
-    docs: DataFrame, depth: int = 4, min_share: float = 2e-5, min_divergence: float = 0.01
+    docs: DataFrame, depth: int = 4, trunk_share: float = 2e-5, min_divergence: float = 0.01
 ) -> SuffixTree:
     """Learn from every ``text``, whole; a null text is empty and a repeated row counts again.
 
-    A context of up to ``depth`` tokens is retained if it precedes at least ``min_share`` of all tokens and the
-    Kullback-Leibler divergence of its predictions from its parent's is at least ``min_divergence`` bits. The
-    suffixes of a retained context are retained too. A model of no rows gives every token probability one.
+    A context of up to ``depth`` tokens is retained if the Kullback-Leibler divergence of its predictions from its
+    parent's is at least ``min_divergence`` bits. The suffixes of a retained context are retained too. Contexts
+    that precede ``trunk_share`` of all tokens are kept in the trunk, which decides where they are stored and never
+    changes a result. A model of no rows gives every token probability one.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select("text")
-    states, tokens = _frequent_contexts(texts, depth, min_share)
+    states, tokens = _frequent_contexts(texts, depth, trunk_share)
     shards = shard_count(docs.sparkSession, tokens, SHARD_TOKENS)
 
     shape, counts = broadcast(states), _count_packets(states)
@@ -86,16 +120,25 @@ def train_suffix_tree(
     merged = counted.groupBy("shard").applyInArrow(
         lambda packets: _merge_successors(packets, shape.value), f"{counts.schema}, tokens long"
     )
-    successors = checkpoint(merged)
+    successors = _settle(merged)
     states = states.join(_sum_per_state(successors, states, _sizes, ["total", "distinct"]))
     gains = _sum_per_state(successors, states, _gains, ["gain"])
     states["divergence"] = gains["gain"] / states["total"].clip(lower=1)
 
-    retained = np.array((states["total"] >= min_share * tokens) & (states["divergence"] >= min_divergence))
+    common = broadcast(_common_tokens(successors, shape, shards))
+    routes = Routes(depth, shard_count(docs.sparkSession, tokens, SHARD_WINDOWS), common)
+    grown = _grow_branches(texts, broadcast(states), successors, shards, routes, min_divergence)
+    anchors = grown.select(F.explode("anchors")).distinct().toArrow()[0].to_numpy()
+    sieves = np.zeros((routes.shards, routes.sieve_bytes), np.uint8)
+    for shard, sieve in grown.select("shard", "sieve").collect():
+        sieves[shard] = np.frombuffer(sieve, np.uint8)
+    routes = routes._replace(sieves=broadcast(sieves))
+
+    retained = np.array((states["divergence"] >= min_divergence) | states["context"].isin(anchors))
     retained[0] = True
     for _ in range(depth):
         retained[states["parent"][retained]] = True
-    return SuffixTree(states.assign(retained=retained), successors, shards)
+    return SuffixTree(states.assign(retained=retained), successors, shards, grown, routes)
 
 
 def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
@@ -118,13 +161,25 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
     both = served.unionByName(asked, allowMissingColumns=True).repartition("shard", "lane")
     both = both.sortWithinPartitions("shard", "lane", F.col("tokens").isNull())
 
-    # A document has a part of its score in each shard that has one of its distinct tokens.
-    document_shards = shard_count(docs.sparkSession, docs.count() * min(shards, _USUAL_VOCABULARY), SHARD_PART_SCORES)
+    # A document has a part of its score in each shard that has one of its distinct tokens or contexts.
+    documents = docs.count()
+    document_shards, gain_shards = (
+        shard_count(docs.sparkSession, documents * min(count, _USUAL_VOCABULARY), SHARD_PART_SCORES)
+        for count in (shards, model.routes.shards)
+    )
+    gains = _branch_gains(keyed, tree, model, gain_shards, document_shards)
     parts = both.mapInArrow(partial(_score_tokens, tree=tree, document_shards=document_shards), _PART_SCORES.schema)
-    sums = parts.groupBy("shard").applyInArrow(_add_part_scores, _SCORES)
+    sums = parts.unionByName(gains).groupBy("shard").applyInArrow(_add_part_scores, _SCORES)
     return keyed.select(KEY, "doc_id").join(sums.hint("merge"), KEY).drop(KEY)
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark free the shuffles that made them now instead of at a garbage collection."""
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def _count_packets(states: pd.DataFrame) -> Packets:
     return Packets(token=np.int64, state=np.min_scalar_type(len(states)), count=np.int64)
 
@@ -135,7 +190,7 @@ def _token_packets(states: pd.DataFrame) -> Packets:
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, counts = hash_words(texts)
-    return np.insert(words, np.cumsum(counts), _END), counts + 1
+    return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
 class _Contexts:
@@ -147,7 +202,7 @@ class _Contexts:
     def __init__(self, tokens: np.ndarray, counts: np.ndarray):
         self._tokens, self._place = tokens, arrays.ranges(0, counts)
         self.depth, self.positions = 0, np.arange(len(tokens))
-        self.hashes = self.parents = np.full(len(tokens), _ROOT)
+        self.hashes = self.parents = np.full(len(tokens), ROOT)
 
     def lengthen(self) -> None:
         self.keep(self._place[self.positions] >= self.depth)
@@ -159,8 +214,8 @@ class _Contexts:
         self.positions, self.hashes = self.positions[wanted], self.hashes[wanted]
 
 
-def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[pd.DataFrame, int]:
-    """All contexts that reach ``min_share``, and some that reach half of it; also the number of tokens.
+def _frequent_contexts(texts: DataFrame, depth: int, trunk_share: float) -> tuple[pd.DataFrame, int]:
+    """All contexts that reach ``trunk_share``, and some that reach half of it; also the number of tokens.
 
     A batch reports only what reaches half the share within it. What it holds back adds up to less than
     half the share of the corpus, so no frequent context can be missed.
@@ -171,7 +226,7 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
         contexts = _Contexts(tokens, counts)
         for _ in range(depth + 1):
             distinct, seen, codes = arrays.totals(contexts.hashes)
-            parents, is_frequent = np.empty_like(distinct), seen >= min_share / 2 * len(tokens)
+            parents, is_frequent = np.empty_like(distinct), seen >= trunk_share / 2 * len(tokens)
             parents[codes] = contexts.parents
             found = {"depth": np.full(len(seen), contexts.depth), "context": distinct, "parent": parents, "seen": seen}
             yield pa.record_batch(found).filter(is_frequent)
@@ -182,8 +237,8 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
     summed = reports.groupBy("depth", "context", "parent").agg(F.sum("seen").alias("seen"))
     summed, figures = checkpoint_with(summed, tokens=F.max("seen"))
     tokens = figures["tokens"] or 0
-    frequent = summed.where((F.col("depth") > 0) & (F.col("seen") >= min_share / 2 * tokens)).drop("seen")
-    root = pd.DataFrame({"depth": [0], "context": [_ROOT], "parent": [_ROOT]})
+    frequent = summed.where((F.col("depth") > 0) & (F.col("seen") >= trunk_share / 2 * tokens)).drop("seen")
+    root = pd.DataFrame({"depth": [0], "context": [ROOT], "parent": [ROOT]})
     states = pd.concat([root, frequent.toArrow().to_pandas()]).sort_values(["depth", "context"], ignore_index=True)
     return states.assign(parent=pd.Index(states["context"]).get_indexer(states["parent"]), retained=True), tokens
 
@@ -215,7 +270,7 @@ def _count_successors(batch: pa.RecordBatch, tree: Broadcast, shards: int) -> It
 def _merge_successors(packets: pa.Table, states: pd.DataFrame) -> pa.Table:
     """Add up one shard's counts and pass them on from each state to its parent.
 
-    Discounting leaves nothing of a count of one, so such tokens are only counted, under ``_SEEN_ONCE``.
+    Discounting leaves nothing of a count of one, so such tokens are only counted, under ``SEEN_ONCE``.
     """
     layout, width = _count_packets(states), len(states)
     entries, parent = layout.unpack(packets), states["parent"].to_numpy()
@@ -230,7 +285,7 @@ def _merge_successors(packets: pa.Table, states: pd.DataFrame) -> pa.Table:
         listed = (seen > 1) | (level == 0)
         once_states, once_counts, _ = arrays.totals(state[~listed])
         found.append((tokens[code[listed]], state[listed], seen[listed]))
-        found.append((np.full(len(once_states), _SEEN_ONCE), once_states, once_counts))
+        found.append((np.full(len(once_states), SEEN_ONCE), once_states, once_counts))
         pairs = code * width + parent[state]
     token, state, count = map(np.concatenate, zip(*found))
     order, shard = np.argsort(token), np.full(len(token), packets["shard"][0].as_py())
@@ -260,7 +315,7 @@ def _sum_per_state(
 
 
 def _sizes(entries: SimpleNamespace, _: pd.DataFrame) -> list[np.ndarray]:
-    return [entries.count, np.where(entries.token == _SEEN_ONCE, entries.count, 1)]
+    return [entries.count, np.where(entries.token == SEEN_ONCE, entries.count, 1)]
 
 
 def _gains(entries: SimpleNamespace, states: pd.DataFrame) -> list[np.ndarray]:
@@ -287,7 +342,7 @@ class _Predictor:
         self.parent, self._total, self._distinct = (states[name].to_numpy() for name in ("parent", "total", "distinct"))
         codes, tokens = pd.factorize(entries.token)
         self._tokens, self._pairs = pd.Index(tokens), pd.Index(codes * len(states) + entries.state)
-        self._counts = np.append(np.where(entries.token == _SEEN_ONCE, 0, entries.count), 0)
+        self._counts = np.append(np.where(entries.token == SEEN_ONCE, 0, entries.count), 0)
 
     def predict(self, tokens: np.ndarray, states: np.ndarray, left_out: int = 0) -> _Prediction:
         at_root = self._tokens.get_indexer(tokens) * len(self.parent)
@@ -330,7 +385,7 @@ def _score_tokens(batches: Iterator[pa.RecordBatch], tree: Broadcast, document_s
                 yield _PART_SCORES.pack(
                     arrays.shard_of(asked.key[starts], document_shards),
                     key=asked.key[starts],
-                    copies=np.add.reduceat(asked.token == _END, starts, dtype=np.int64),
+                    copies=np.add.reduceat(asked.token == END, starts, dtype=np.int64),
                     n_tokens=n_tokens,
                     n_known=np.add.reduceat(predicted.is_known, starts, dtype=np.int64),
                     base_score=np.add.reduceat(np.log10(predicted.root_probability), starts),
@@ -347,3 +402,117 @@ def _add_part_scores(packets: pa.Table) -> pa.Table:
     )
     counts = {"n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64)}
     return pa.table({KEY: keys, **counts, "base_score": base_score, "score": score})
+
+
+def _common_tokens(successors: DataFrame, tree: Broadcast, shards: int) -> pd.Index:
+    """The commonest tokens of each shard, by falling count."""
+
+    def report(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for shard in range(len(batch)):
+            entries = _count_packets(tree.value).unpack(batch.slice(shard, 1))
+            at_root = np.flatnonzero(entries.state == 0)
+            best = at_root[np.argsort(-entries.count[at_root])[: _COMMON_TOKENS // shards + 1]]
+            yield pa.record_batch({"token": entries.token[best], "seen": entries.count[best]})
+
+    reports = map_batches(successors, report, "token long, seen long").toArrow()
+    return pd.Index(reports.sort_by([("seen", "descending")])["token"].to_numpy())
+
+
+def _send_windows(batch: pa.RecordBatch, tree: Broadcast, routes: Routes) -> Iterator[pa.RecordBatch]:
+    """Send each token whose context leaves the trunk at a retained state to the shard of that branch."""
+    states = tree.value
+    tokens, counts = _tokenise(batch["text"])
+    anchor = _longest_states(tokens, counts, states.assign(retained=True))
+    depth = states["depth"].to_numpy(np.min_scalar_type(routes.depth))[anchor]
+    can_grow = (depth < routes.depth) & (depth <= arrays.ranges(0, counts))
+    at = np.flatnonzero(can_grow & states["retained"].to_numpy()[anchor])
+    branch = arrays.mix(states["context"].to_numpy()[anchor[at]] + tokens[at - depth[at] - 1])
+    shard = arrays.shard_of(branch, routes.shards)
+    if routes.sieves is not None:
+        passed = np.flatnonzero(branches.may_be_retained(routes.sieves.value, shard, branch))
+        at, shard = at[passed], shard[passed]
+    fields = {"anchor_depth": depth[at]}
+    if KEY in batch.schema.names:
+        fields["key"] = np.repeat(batch[KEY].to_numpy(), counts)[at]
+    yield branches.pack_windows(tokens, routes.depth, routes.common.value, at, shard, **fields)
+
+
+def _grow_branches(
+    texts: DataFrame, tree: Broadcast, successors: DataFrame, shards: int, routes: Routes, min_divergence: float
+) -> DataFrame:
+    """Count the branches, fetch from the trunk what their anchors predict, and keep the states that diverge."""
+    windows = map_batches(texts, partial(_send_windows, tree=tree, routes=routes), branches.SCHEMA)
+    counted = windows.groupBy("shard").applyInArrow(
+        lambda packets: branches.count(packets, routes.common.value, min_divergence), branches.SCHEMA
+    )
+    counted = _settle(counted)
+    questions = map_batches(counted, partial(_ask_anchors, tree=tree, shards=shards), _QUESTIONS.schema)
+    asked = successors.groupBy("shard").cogroup(questions.groupBy("shard"))
+    answers = asked.applyInArrow(lambda counts, packets: _answer(counts, packets, tree.value), _ANSWERS.schema)
+    answered = counted.groupBy("shard").cogroup(answers.groupBy("shard"))
+    pruned = answered.applyInArrow(
+        lambda counts, packets: branches.prune(counts, _ANSWERS.unpack(packets), min_divergence, routes.sieve_bytes),
+        f"{branches.SCHEMA}, states long, anchors array<long>, sieve binary",
+    )
+    return _settle(pruned)
+
+
+def _ask_anchors(batch: pa.RecordBatch, tree: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    trunk = pd.Index(tree.value["context"])
+    for shard, counted in zip(batch["shard"].to_numpy(), map(unbundle, batch["bundle"])):
+        anchor = trunk.get_indexer(counted.parent)[counted.state]
+        pairs = branches.pair_hashes(counted.parent[counted.state], counted.token)
+        asked = (anchor >= 0) & arrays.first_sightings(pairs)
+        token, asker = counted.token[asked], np.full(asked.sum(), shard)
+        yield _QUESTIONS.pack(arrays.shard_of(token, shards), asker=asker, token=token, state=anchor[asked])
+
+
+def _answer(counts: pa.Table, questions: pa.Table, states: pd.DataFrame) -> pa.Table:
+    predictor, asked = _Predictor(_count_packets(states).unpack(counts), states), _QUESTIONS.unpack(questions)
+    answers = _ANSWERS.pack(
+        asked.asker,
+        pair=branches.pair_hashes(states["context"].to_numpy()[asked.state], asked.token),
+        probability=predictor.predict(asked.token, asked.state).probability,
+        left_out=predictor.predict(asked.token, asked.state, left_out=1).probability,
+    )
+    return pa.table(answers)
+
+
+def _branch_gains(
+    keyed: DataFrame, tree: Broadcast, model: SuffixTree, gain_shards: int, document_shards: int
+) -> DataFrame:
+    """What all branches add to each document's score, as one more part of it."""
+    windows = map_batches(keyed, partial(_send_windows, tree=tree, routes=model.routes), branches.SCHEMA)
+    both = model.branches.drop("anchors", "sieve").unionByName(windows, allowMissingColumns=True)
+    both = both.repartition("shard").sortWithinPartitions("shard", F.col("states").isNull())
+    parts = both.mapInArrow(partial(_score_windows, routes=model.routes, shards=gain_shards), _PART_GAINS.schema)
+    sums = parts.groupBy("shard").applyInArrow(
+        lambda packets: _add_part_gains(packets, document_shards), _PART_SCORES.schema
+    )
+    return _settle(sums)
+
+
+def _score_windows(batches: Iterator[pa.RecordBatch], routes: Routes, shards: int) -> Iterator[pa.RecordBatch]:
+    """Stream each shard's windows past its branches, which come first, and add their gains up by document."""
+    loaded, retained = None, None
+    for batch in batches:
+        keys, gains = [], []
+        for shard, states, value in zip(batch["shard"].to_numpy(), batch["states"], batch["bundle"]):
+            if states.is_valid:
+                loaded, retained = shard, branches.Branches(value)
+            elif shard == loaded:
+                windows = branches.unpack_windows(value, routes.common.value)
+                starts, _ = arrays.runs(windows.key)
+                keys.append(windows.key[starts])
+                gains.append(np.add.reduceat(retained.gains(windows.tokens, windows.anchor_depth), starts))
+        if keys:
+            key, gain = np.concatenate(keys), np.concatenate(gains)
+            key, gain = key[gain != 0], gain[gain != 0]
+            yield _PART_GAINS.pack(arrays.shard_of(key, shards), key=key, gain=gain)
+
+
+def _add_part_gains(packets: pa.Table, document_shards: int) -> pa.Table:
+    parts = _PART_GAINS.unpack(packets)
+    codes, keys = pd.factorize(parts.key)
+    fields = dict.fromkeys(_PART_SCORES.others, np.zeros(len(keys))) | {"score": np.bincount(codes, parts.gain)}
+    return pa.table(_PART_SCORES.pack(arrays.shard_of(keys, document_shards), key=keys, **fields))

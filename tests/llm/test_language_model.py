@@ -17,15 +17,14 @@ END = " "
 
 
 class PlainTree:
-    def __init__(self, texts, depth=4, min_share=2e-5, min_divergence=0.01):
+    def __init__(self, texts, depth=4, min_divergence=0.01):
         self.depth, self.counts = depth, defaultdict(Counter)
         for text in texts:
             for history, token in self.events(text):
                 for start in range(len(history) + 1):
                     self.counts[history[start:]][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.counts.items()})
-        frequent = [context for context, total in self.totals.items() if total >= min_share * self.totals[()]]
-        passed = [context for context in frequent if context and self.divergence(context) >= min_divergence]
+        passed = [context for context in self.totals if context and self.divergence(context) >= min_divergence]
         self.retained = {()} | {context[start:] for context in passed for start in range(len(context))}
 
     def events(self, text):
@@ -73,14 +72,33 @@ def assert_scores(result, records, plain):
 def test_scores_match_a_plain_tree(spark, small_batches, at_any_size):
     training = list(enumerate([*map(patterned, range(60)), *ODD_TEXTS, "hot " * 4000]))
     scored = [*training, training[0], (0, "a b y"), (None, "x b y unseen"), (None, None), (99, patterned(99))]
-    model = train_suffix_tree(table(spark, training), depth=3, min_share=0.004)
-    plain = PlainTree([text for _, text in training], depth=3, min_share=0.004)
-    assert model.states["retained"].sum() == len(plain.retained)
+    model = train_suffix_tree(table(spark, training), depth=3, trunk_share=0.004)
+    plain = PlainTree([text for _, text in training], depth=3)
+    assert model.count_retained() == len(plain.retained)
     assert {("a", "b"), ("x", "b")} <= plain.retained and ("c", "a", "b") not in plain.retained
     extras = {name: F.lit("mine") for name in ("score", "shard", "tokens", "lane")}
     assert_scores(score_texts(table(spark, scored).withColumns(extras), model), scored, plain)
 
 
+def test_a_rare_phrase_is_learned_from_a_large_corpus(spark):
+    phrases = ["ruby key opens north", "jade key opens south"]
+    texts = ["filler " * 400_000, *phrases * 3]
+    model, plain = train_suffix_tree(table(spark, list(enumerate(texts)))), PlainTree(texts)
+    assert ("ruby", "key", "opens") in plain.retained
+    scored = list(enumerate([*phrases, "ruby key opens south"]))
+    assert_scores(score_texts(table(spark, scored), model), scored, plain)
+    assert len(model.states) < model.count_retained() == len(plain.retained)
+
+
+@pytest.mark.parametrize("trunk_share", [0.02, 1.0])
+def test_the_size_of_the_trunk_changes_no_result(spark, trunk_share):
+    texts = [*map(patterned, range(30)), *[prose(7, 40, 500)] * 3, *[prose(8, 40, 500)] * 2, "", "a"]
+    model, plain = train_suffix_tree(table(spark, list(enumerate(texts))), trunk_share=trunk_share), PlainTree(texts)
+    assert model.count_retained() == len(plain.retained)
+    scored = list(enumerate([*texts, patterned(99), "unseen a b"]))
+    assert_scores(score_texts(table(spark, scored), model), scored, plain)
+
+
 def test_each_state_is_a_distribution():
     plain = PlainTree(map(patterned, range(20)))
     for state in plain.retained:

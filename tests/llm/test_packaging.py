@@ -12,6 +12,7 @@ TASK_CODE = [
     *[grid_join._join_blocks, neighbours._build_shard, neighbours._best_ids],
     *[jaccard._describe_sets, jaccard._shared_entries, jaccard._assemble_rows, jaccard._link_tile],
     *[language_model._count_successors, language_model._merge_successors, language_model._score_tokens],
+    *[language_model._send_windows, language_model._ask_anchors, language_model._answer, language_model._score_windows],
     *[repeats._sight_anchors, repeats._cut_pieces, repeats._earliest_windows, repeats._cut_repeats],
 ]
 
