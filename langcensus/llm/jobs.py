@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from langcensus.llm import bpe, cotraining, extraction, grid_join, jaccard, language_model, mixing, neighbours, repeats
 from langcensus.llm.frames import derive_columns
-from langcensus.llm.reputation import Rule, filter_urls, url_path
+from langcensus.llm.reputation import Rule, filter_urls, read_public_suffixes, url_path
 from langcensus.llm.tables import read_corpus_table
 from langcensus.llm.words import count_words
 from langcensus.operators.lineage import checkpoint
@@ -100,16 +100,18 @@ def measure_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_urls(spark: SparkSession, data_dir: str, suffixes_path: str | None = None) -> DataFrame:
     """Allow or block the URL of every page, by the standing rules or else by the reputation of its host.
 
     A page shows the document whose id ends its path. It is bad if that is labelled as poor or as toxic.
+    ``suffixes_path`` names a public suffix list to use in place of the one in the package.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_corpus_table(spark, data_dir, "labels")
     doc_id = F.regexp_extract(url_path("url"), r"/([0-9]+)(?:\.html?|/)?$", 1).try_cast("long")
     outcomes = pages.withColumn("doc_id", doc_id).join(labels.distinct(), "doc_id")
-    judged = filter_urls(pages, outcomes.selectExpr("url", "quality = 0 OR toxic = 1 AS bad"), URL_RULES)
+    outcomes = outcomes.selectExpr("url", "quality = 0 OR toxic = 1 AS bad")
+    judged = filter_urls(pages, outcomes, URL_RULES, suffixes=read_public_suffixes(suffixes_path))
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 

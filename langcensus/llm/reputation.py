@@ -6,19 +6,19 @@ scatters is estimated from the labelled pages. A host with few labels so leans o
 many speaks for itself, and it is blocked only if even the lower bound of its posterior is too high.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from importlib.resources import files
+from pathlib import Path
 from statistics import NormalDist
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langcensus.operators.joins import lookup_join
-from langcensus.operators.lineage import Measured, measure
-
-# Common public suffixes of more than one label. The last label of a host always counts as a suffix.
-PUBLIC_SUFFIXES = ("ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au")
-PUBLIC_SUFFIXES += ("com.br", "com.cn", "com.mx", "com.tr", "edu.au", "gov.uk", "net.au", "org.au", "org.uk")
+from langcensus.operators.lineage import Measured, checkpoint, measure
+from langcensus.sources.tables import small_table
 
 LEVELS = ("site", "domain", "suffix", "web")
 
@@ -45,19 +45,27 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def read_public_suffixes(path: str | None = None) -> list[str]:
+    """The rules of a local file in the format of publicsuffix.org; by default, of the list in this package."""
+    source = Path(path) if path else files(__package__) / "public_suffix_list.dat"
+    lines = map(str.split, source.read_text(encoding="utf-8").splitlines())
+    return [words[0] for words in lines if words and not words[0].startswith("//")]
+
+
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+    suffixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Judge each ``url``, learning from ``outcomes``, which have a ``url`` and whether that page was ``bad``.
 
     Adds ``host``, ``path``, the host's posterior ``bad_rate`` and its lower bound ``bad_rate_bound`` at the given
     confidence, the longest ``rule`` that fits, and the ``verdict``. That is the rule's if there is one; else it is
     ``block`` if the bound exceeds ``max_bad_rate``, and ``allow`` otherwise. Of two equal rules, blocking wins.
+    ``suffixes`` are public suffix rules, such as ``co.uk``, ``*.ck`` or ``!www.ck``; by default the whole list.
 
     A null URL or one without ``://`` has an empty host, which teaches nothing and is judged like any unknown one.
     Null outcomes are ignored, and a URL with several outcomes counts once, with their mean. Every page keeps
@@ -80,11 +88,12 @@ def filter_urls(
 
 
 def host_reputations(
-    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = PUBLIC_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] | None = None
 ) -> DataFrame:
     """For each ``host``, labelled or not, the posterior mean ``bad_rate`` and its lower ``bad_rate_bound``."""
     per_url = outcomes.where("bad IS NOT NULL").groupBy("url").agg(F.avg(F.col("bad").cast("double")).alias("bad"))
-    children = _with_levels(per_url.withColumn("host", url_host("url")), suffixes).where("site != ''")
+    listed = _suffix_table(hosts.sparkSession, read_public_suffixes() if suffixes is None else suffixes)
+    children = _with_levels(per_url.withColumn("host", url_host("url")), listed).where("site != ''")
     children = children.withColumn("pages", F.lit(1.0))
 
     # Upward, a group counts only as many independent pages as its correlated ones are worth.
@@ -99,7 +108,7 @@ def host_reputations(
     # Downward, a group's prior is its parent's posterior without what the group itself contributed.
     web = children.agg(*_sums()).first()
     alpha, strength, pages, bad = map(F.col, ("alpha", "strength", "pages", "bad"))
-    rated = _with_levels(hosts.select("host"), suffixes)
+    rated = _with_levels(hosts.select("host"), listed)
     rated = rated.withColumns({"alpha": F.lit(1 + (web["bad"] or 0.0)), "strength": F.lit(2 + (web["pages"] or 0.0))})
     for level, groups, correlation in reversed(evidence):
         rated = lookup_join(rated, groups, level, "left").fillna(0.0, ["pages", "bad"])
@@ -154,14 +163,40 @@ def _correlation(groups: DataFrame, parent: str) -> float:
     return min(max(excess / reach, LEAST_CORRELATION), MOST_CORRELATION)
 
 
-def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``LEVELS``. The site is the host without user, port or final dot; an IP address is its own domain."""
-    site, suffix_labels = F.col("site"), F.lit(1)
-    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        suffix_labels = F.when(F.substring_index(site, ".", -labels).isin(*suffixes), labels).otherwise(suffix_labels)
+class _SuffixTable(NamedTuple):
+    rows: DataFrame
+    most_labels: int
+
+
+def _suffix_table(spark: SparkSession, suffixes: Sequence[str]) -> _SuffixTable:
+    """A row for each name that rules speak of, both in Unicode and in Punycode, with the kinds of these rules."""
+    marks = defaultdict(set)
+    for rule in map(str.lower, suffixes):
+        name = rule.removeprefix("*.").removeprefix("!")
+        labels = (label if label.isascii() else "xn--" + label.encode("punycode").decode() for label in name.split("."))
+        for spelling in (name, ".".join(labels)):
+            marks[spelling].add(rule.removesuffix(name))
+    rows = [(name, "" in found, "*." in found, "!" in found) for name, found in marks.items()]
+    table = small_table(spark, rows, "ending string, is_suffix boolean, is_wildcard boolean, is_exception boolean")
+    return _SuffixTable(checkpoint(table), max((name.count(".") + 1 for name in marks), default=0))
+
+
+def _with_levels(hosts: DataFrame, suffixes: _SuffixTable) -> DataFrame:
+    """Add the ``LEVELS``. The site is the host without user, port or final dot; an IP address is its own domain.
+
+    An exception decides the suffix, or else the longest rule that fits. The last label always counts as a suffix.
+    """
+    site = F.col("site")
     is_address = site.rlike(r"^(\[.*\]|[0-9.]+)$")
     named = hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?$", ""))
-    return named.withColumn("suffix_labels", suffix_labels).withColumns(
+    named = named.withColumns({"longest": F.lit(1), "excepted": F.lit(None).cast("int")})
+    for labels in range(1, suffixes.most_labels + 1):
+        ending = F.when(F.regexp_count(site, F.lit(r"\.")) + 1 >= labels, F.substring_index(site, ".", -labels))
+        named = named.withColumn("ending", ending).join(F.broadcast(suffixes.rows), "ending", "left")
+        longest = F.when(F.col("is_wildcard"), labels + 1).when(F.col("is_suffix"), labels).otherwise(F.col("longest"))
+        excepted = F.when(F.col("is_exception"), labels - 1).otherwise(F.col("excepted"))
+        named = named.withColumns({"longest": longest, "excepted": excepted}).drop(*suffixes.rows.columns)
+    return named.withColumn("suffix_labels", F.coalesce("excepted", "longest")).withColumns(
         {
             "domain": F.when(is_address, site).otherwise(F.expr("substring_index(site, '.', -suffix_labels - 1)")),
             "suffix": F.when(is_address, "(address)").otherwise(F.expr("substring_index(site, '.', -suffix_labels)")),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from langcensus.llm import jobs
-from langcensus.llm.reputation import Rule, beta_lower_bound, filter_urls
+from langcensus.llm.reputation import Rule, beta_lower_bound, filter_urls, read_public_suffixes
 from tests.llm.corpus import table
 from tests.support import assert_same, dicts, plan_of, stored
 
@@ -65,6 +65,32 @@ def test_hosts_lean_on_their_domain_until_their_own_labels_speak(spark, at_any_s
     assert rates["unseen.spam.co.uk"] > 0.8 and rates["new.fine0.co.uk"] < 0.4
 
 
+def rates_beside_spam(spark, endings, **options):
+    """Per ending, the rates of a new host of the bad site "spam" and of a new host of another site."""
+    # The hosts and their outcomes are made up for the test.
+    outcomes = [(f"http://old.spam.{ending}/{page}", True) for ending in endings for page in range(20)]
+    outcomes += [(f"http://old.fine.{ending}/{page}", False) for ending in endings for page in range(20)]
+    urls = [f"http://new.{site}.{ending}/" for ending in endings for site in ("spam", "other")]
+    judged = filter_urls(table(spark, zip(urls), "url string"), table(spark, outcomes, OUTCOMES), **options)
+    rates = {row["host"]: row["bad_rate"] for row in dicts(judged)}
+    return {ending: (rates[f"new.spam.{ending}"], rates[f"new.other.{ending}"]) for ending in endings}
+
+
+def test_sites_under_any_public_suffix_are_domains_of_their_own(spark):
+    public = ["co.il", "com.sg", "gov.au", "github.io", "any.ck", "s3.amazonaws.com", "zz"]
+    public += ["公司.cn", "xn--55qx5d.cn"]
+    registered = ["example.com", "www.ck", "city.kobe.jp", "amazonaws.com"]
+    rates = rates_beside_spam(spark, public + registered)
+    assert [ending for ending, (spam, other) in rates.items() if spam > other] == public
+
+
+def test_another_suffix_list_can_be_given(spark, tmp_path):
+    path = tmp_path / "suffixes.dat"
+    path.write_text("// made up for the test\n\nexample.com and a remark\n")
+    rates = rates_beside_spam(spark, ["example.com", "co.il"], suffixes=read_public_suffixes(str(path)))
+    assert [ending for ending, (spam, other) in rates.items() if spam > other] == ["example.com"]
+
+
 def test_the_bound_is_near_the_true_quantile(spark):
     shapes = [(2.0, 2.0), (9.0, 3.0), (5.0, 40.0), (300.0, 100.0), (2.2, 0.35), (0.2, 3.0), (0.01, 0.01)]
     shapes = table(spark, shapes, "a double, b double")
